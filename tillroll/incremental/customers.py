@@ -47,12 +47,12 @@ class StoredTotals:
     def start_from(self, history: DataFrame) -> None:
         """Take in the raw history, unless that has been done."""
         self.ledger.start_from(history)
-        self._catch_up()
+        self._catch_up(HISTORY_BATCH)
 
     def add(self, messages: DataFrame, batch: int | None = None) -> int:
         """Take in feed messages as this batch, or as the next; return its number."""
         batch = self.ledger.add(messages, batch)
-        self._catch_up()
+        self._catch_up(batch)
         return batch
 
     def as_of(self) -> date:
@@ -66,11 +66,11 @@ class StoredTotals:
         """The totals with all model features, for which products have to be counted."""
         return with_features(self.table.read(), as_of or self.as_of())
 
-    def _catch_up(self) -> None:
+    def _catch_up(self, last: int) -> None:
         """Fold in the ledger's batches that the totals lack, also one that a stop has left behind."""
         done = self.table.last_batch()
         for batch in self.ledger.batches():
-            if batch > done:
+            if done < batch <= last:
                 self._fold(self.ledger.read([batch]), batch)
 
     def _fold(self, lines: DataFrame, batch: int) -> None:

@@ -30,7 +30,8 @@ def fit_centres(points: DataFrame, settings: ClusterSettings = ClusterSettings()
     is then placed on the worst-served customer, so that only a lack of different customers gives
     fewer than ``k``.
     """
-    estimator = KMeans(k=settings.k, seed=settings.seed, maxIter=settings.max_iterations)
+    # The default block solver fails outright when the start has fewer than k centres.
+    estimator = KMeans(k=settings.k, seed=settings.seed, maxIter=settings.max_iterations, solver="row")
     fitted = estimator.fit(with_vectors(points))
     found = zip(fitted.clusterCenters(), fitted.summary.clusterSizes, strict=False)
     centres = [tuple(centre.tolist()) for centre, size in found if size > 0]

@@ -1,6 +1,8 @@
 """Business parameters. The defaults are the rules in force."""
 
-from dataclasses import dataclass
+import tomllib
+from dataclasses import asdict, dataclass, replace
+from typing import Self
 
 
 @dataclass(frozen=True)
@@ -49,3 +51,15 @@ class Settings:
     segments: SegmentRules = SegmentRules()
     lapsed: LapsedRule = LapsedRule()
     clusters: ClusterSettings = ClusterSettings()
+
+    @classmethod
+    def from_toml(cls, text: str) -> Self:
+        """The defaults, changed by a TOML document with a table per field, such as ``[segments]``."""
+        defaults, changes = cls(), tomllib.loads(text)
+        known = asdict(defaults)
+        for table, values in changes.items():
+            if table not in known or not isinstance(values, dict):
+                raise ValueError(f"{table} is none of the settings tables {', '.join(known)}")
+            if unknown := values.keys() - known[table].keys():
+                raise ValueError(f"[{table}] has no setting {', '.join(sorted(unknown))}")
+        return cls(**{table: replace(getattr(defaults, table), **values) for table, values in changes.items()})

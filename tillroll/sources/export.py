@@ -5,7 +5,7 @@ import re
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tillroll.sources.schemas import LINE_COLUMNS, RAW_SCHEMA
+from tillroll.sources.schemas import CSV_QUOTING, LINE_COLUMNS, RAW_SCHEMA
 from tillroll.sources.tables import BYTES_PER_TRIGGER
 
 EXPORT_ENCODING = "ISO-8859-1"
@@ -14,10 +14,10 @@ EXPORT_ENCODING = "ISO-8859-1"
 def _dialect(encoding: str) -> dict[str, str | bool]:
     """Fields go by position whatever the header says; short and long records are padded or cut."""
     return {
+        **CSV_QUOTING,
         "header": True,
         "enforceSchema": True,
         "mode": "PERMISSIVE",
-        "escape": '"',
         "encoding": encoding,
         "recursiveFileLookup": True,
     }
@@ -57,7 +57,8 @@ def preview_export(spark: SparkSession, folder: str, count: int = 5, encoding: s
     Only the leading files are opened: one at first, and twice as many while they hold too few records.
     """
     records = spark.read.schema(RAW_SCHEMA).options(**_dialect(encoding)).csv(folder)
-    files = _in_natural_order(records.inputFiles())
+    # The file metadata writes a path without a host as file:/..., the file list as file:///...
+    files = _in_natural_order([path.replace(":///", ":/", 1) for path in records.inputFiles()])
     opened = 1
     while True:
         leading = F.lit(files[:opened]).cast("array<string>")

@@ -8,12 +8,13 @@ from pyspark.sql import functions as F
 
 from tillroll.errors import NoDataError
 from tillroll.sources import files
+from tillroll.sources.schemas import CSV_QUOTING
 from tillroll.sources.tables import empty_table
 
 # Text has to come back as it was written: " 7" and "7" are two customers.
 _DIALECT = {
+    **CSV_QUOTING,
     "header": True,
-    "escape": '"',
     "lineSep": "\n",
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,

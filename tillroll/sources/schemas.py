@@ -14,6 +14,9 @@ LINE_COLUMNS = (
 CLEAN_COLUMNS = (*LINE_COLUMNS, "TotalPrice")
 EXPORT_HEADER = ",".join(LINE_COLUMNS)
 
+# In every CSV file, read or written, a quote inside quotes is doubled and no other character escapes.
+CSV_QUOTING = {"escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 RAW_SCHEMA = ", ".join(f"{name} string" for name in LINE_COLUMNS)
 FEED_SCHEMA = f"message_id bigint, received_at timestamp_ntz, {RAW_SCHEMA.lower()}"
 CLEAN_SCHEMA = (
