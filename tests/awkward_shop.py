@@ -94,7 +94,8 @@ def _record(values: tuple, quoting: int) -> str:
 def _export(dice: random.Random) -> list[tuple]:
     lines = [values for _, values in _sales(dice, OPENING, FEED_OPENING, 200)]
     plain = [_record(values, csv.QUOTE_MINIMAL) for values in lines]
-    damaged = ["", "   ", EXPORT_HEADER, "5,A,CUT SHORT,2", ",", f"{plain[0]},ninth", "6,A,MUG, RED,1,2024-01-05,2,9,Home"]
+    shifted = "6,A,MUG, RED,1,2024-01-05,2,9,Home"
+    damaged = ["", "   ", EXPORT_HEADER, "5,A,CUT SHORT,2", ",", f"{plain[0]},ninth", shifted]
     files = {
         1: [EXPORT_HEADER],
         2: [EXPORT_HEADER, "", "1,A,£5 CAFÉ,1,2024-01-05,2,9,Home", " 2 ,,,,"],

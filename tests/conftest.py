@@ -7,6 +7,8 @@ from pyspark.sql import SparkSession
 
 from tests.awkward_shop import write_awkward_shop
 
+JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
+
 # Each example is a Spark job over many values, so a few will do, and shrinking would take minutes.
 settings.register_profile(
     "spark", max_examples=10, deadline=None, derandomize=True, phases=[Phase.explicit, Phase.generate]
@@ -23,6 +25,10 @@ def spark(tmp_path_factory):
         .config("spark.sql.session.timeZone", "Europe/London")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
+        # The tests run thousands of tiny jobs, in which compiling costs more than running.
+        .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
+        .config("spark.sql.codegen.cache.maxEntries", "2000")
+        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()

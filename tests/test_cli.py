@@ -1,4 +1,5 @@
 import csv
+import shlex
 
 import pytest
 
@@ -18,7 +19,7 @@ def run(spark, tmp_path, capsys):
     write_parquet(tmp_path / "feed" / "1.parquet", [message(1, "2024-05-02", customer="3")], FEED_FIELDS)
 
     def run_command(command: str, status: int = 0) -> list[list[str]]:
-        assert main(command.replace("@", f"{tmp_path}/").split()) == status
+        assert main([word.replace("@", f"{tmp_path}/") for word in shlex.split(command)]) == status
         printed = capsys.readouterr()
         return [text.split() for text in (printed.err if status else printed.out).splitlines()]
 
@@ -39,6 +40,10 @@ def test_from_export_to_dashboard(run, tmp_path):
 def test_jobs_on_the_history(run):
     assert run("clean @raw_lines @out")[1][:3] == ["3", "2", "1"]
     assert ["customer_segments", "2", "610.0"] in run("rebuild @raw_lines @out first")
+    statement = "SELECT segment, TotalPrice FROM transactions JOIN customers USING (CustomerID) ORDER BY 1"
+    assert run(f'sql @raw_lines "{statement}"')[1] == ["Champion", "600.0"]
+    assert run("winback @raw_lines @out") == [["Exported", "0", "customers"]]
+    assert run("backfill @raw_lines @out")[1] == ["2024-05", "Champion", "1", "600.0", "1"]
     run("fit @raw_lines @model")
     assert ["1", "True", "1"] in run("score @raw_lines @model @out --feed @feed")
 

@@ -3,17 +3,18 @@ from itertools import product
 
 import pytest
 
-from tests.support import assert_rows, clean, frame, line, orders
-from tillroll.errors import NoDataError, OversizedInputError
+from tests.support import assert_matches_sql, assert_rows, clean, frame, line, orders
+from tillroll.errors import NoDataError
 from tillroll.operators import panels
 from tillroll.operators.customers import RFM, features, rfm
 from tillroll.operators.distributions import box_statistics, quintile_scores, revenue_concentration
 from tillroll.operators.retention import at_risk_customers
 from tillroll.operators.revenue import monthly_revenue, monthly_trend
-from tillroll.operators.segments import label, segment_summary
+from tillroll.operators.segments import label, rule_scenarios, segment_summary
 from tillroll.operators.timeline import labels_on
+from tillroll.queries.segments_sql import SEGMENT_RULE_SCENARIOS
+from tillroll.queries.shop import Shop
 from tillroll.settings import SegmentRules
-from tillroll.sources.tables import settings_rows
 
 RFM_SCHEMA = "CustomerID string, recency double, frequency bigint, monetary double"
 
@@ -148,7 +149,8 @@ def test_segment_filter(spark):
     assert_rows(panels.filter_choices(labelled.limit(0)), [("All", 1, 0, 0, None)])
 
 
-def test_a_settings_table_that_is_not_small_is_refused(spark):
-    assert len(settings_rows(spark.range(3), "centres", at_most=3)) == 3
-    with pytest.raises(OversizedInputError):
-        settings_rows(spark.range(4), "centres", at_most=3)
+def test_many_rule_sets_are_tried_in_several_passes(spark, awkward_shop):
+    shop = Shop(spark, awkward_shop)
+    labelled, rule_sets = shop.labelled(), shop.table("segment_rules")
+    assert_matches_sql(rule_scenarios(labelled, rule_sets, per_pass=1), awkward_shop, SEGMENT_RULE_SCENARIOS)
+    assert rule_scenarios(labelled, rule_sets.limit(0)).count() == 0

@@ -41,6 +41,15 @@ def numbers(spark, *values):
     return frame(spark, [(value,) for value in values], "n int")
 
 
+@pytest.mark.parametrize("broadcast_limit", [0, 100])
+def test_unseen_rows_are_told_apart_exactly_with_and_without_a_broadcast(spark, tmp_path, monkeypatch, broadcast_limit):
+    monkeypatch.setattr("tillroll.sources.state.MAX_BROADCAST_HASHES", broadcast_limit)
+    schema, same_hash = "a int, b int", [(1, None), (None, 1)]
+    table = GrowingTable(spark, str(tmp_path), schema)
+    table.append(frame(spark, same_hash[:1], schema), 0)
+    assert_rows(table.append_unseen(frame(spark, same_hash, schema), ["a", "b"], 1), same_hash[1:])
+
+
 def test_a_growing_table_hides_an_unfinished_batch_and_keeps_a_finished_one(spark, tmp_path):
     table = GrowingTable(spark, str(tmp_path), "n int")
     assert table.read().count() == 0

@@ -6,10 +6,13 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, clean, configured, frame, line, run_sql
+from tillroll.errors import NoDataError, OversizedInputError
 from tillroll.models import diagnostics, repurchase
+from tillroll.models.centres import MAX_CENTRES, nearest_centre
 from tillroll.models.kmeans import ClusterModel, cluster
 from tillroll.models.mixture import soft_segments
 from tillroll.models.scaling import MODEL_FEATURES, Z_COLUMNS, Scaling
@@ -124,6 +127,18 @@ def test_kmeans_from_given_centres_equals_twenty_plain_iterations(spark, shop):
     assert_rows(models.kmeans_from_start_centres(spark, shop), expected)
 
 
+def test_start_centres_must_be_usable_and_few(spark):
+    def nearest_of(count: int, value: Column):
+        given = spark.range(count).toDF("centre_id").withColumns(dict.fromkeys(["centre_name", *MODEL_FEATURES], value))
+        return nearest_centre(feature_table(spark, [[41.6] * 7]), given, Scaling((0.0,) * 7, (1.0,) * 7))
+
+    assert nearest_of(MAX_CENTRES, F.col("centre_id")).first().centre_id == 42
+    with pytest.raises(OversizedInputError):
+        nearest_of(MAX_CENTRES + 1, F.col("centre_id"))
+    with pytest.raises(NoDataError):
+        nearest_of(2, F.lit(float("nan")))
+
+
 def silhouette(points: np.ndarray, clusters: np.ndarray) -> float:
     scores = []
     for apart, own in zip(distances(points, points), clusters, strict=True):

@@ -57,7 +57,7 @@ def run_roughly(spark, job, data_dir: str, landing: Path):
     for _ in deliveries(data_dir, landing):
         job.run(stream_feed(spark, str(landing)))
     lose_last_commit(job)
-    return job.run(stream_feed(spark, str(landing)))
+    return job.run(stream_feed(spark, str(landing))).result()
 
 
 @pytest.mark.parametrize(
@@ -98,7 +98,7 @@ def test_a_product_returns_to_the_list_with_its_full_revenue(spark, tmp_path):
         os.utime(path, (number, number))
     job = feed.WeeklyTopProducts(spark, str(tmp_path / "job"))
     job.list_length = 1
-    result = job.run(stream_feed(spark, str(tmp_path / "landing"), bytes_per_trigger=1))
+    result = job.run(stream_feed(spark, str(tmp_path / "landing"), bytes_per_trigger=1)).result()
     assert job.table.last_batch() == 2
     assert_rows(result.select("rank_no", "StockCode", "revenue_GBP"), [(1, "A", 16.0)])
 
@@ -107,7 +107,7 @@ def test_export_files_are_read_once_even_if_they_look_old(spark, tmp_path):
     files = [[line("1"), line("1", country="Côte")], [line("1", quantity="1.0"), line("2"), ("cut", "short")]]
     (tmp_path / "landing").mkdir()
     job = feed.CountryRevenue(spark, str(tmp_path / "job"))
-    assert job.run(stream_export(spark, str(tmp_path / "landing"))).count() == 0
+    assert not job.run(stream_export(spark, str(tmp_path / "landing"))).table.exists()
     for number, records in enumerate(files):
         path = tmp_path / "landing" / f"{number}.csv"
         with open(path, "w", encoding="latin-1", newline="") as file:

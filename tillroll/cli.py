@@ -15,17 +15,20 @@ from tillroll.incremental.ledger import Ledger
 from tillroll.incremental.months import StoredMonths
 from tillroll.operators.cleaning import clean_lines, cleaning_report
 from tillroll.operators.customers import features
+from tillroll.operators.orders import order_totals
+from tillroll.operators.timeline import sizes_over_time
 from tillroll.plans import campaigns, ingest
 from tillroll.plans.dashboard import chart_series, refresh_dashboard
 from tillroll.plans.rebuild import MartRebuild
 from tillroll.plans.reconciliation import reconcile
 from tillroll.plans.report import render
-from tillroll.plans.segmentation import run_segmentation
+from tillroll.plans.sales import Sales
+from tillroll.plans.segmentation import register_views, run_segmentation
 from tillroll.queries.catalogue import QUERIES
 from tillroll.settings import Settings
 from tillroll.sources.export import EXPORT_ENCODING, preview_export, read_physical_lines, stream_export
 from tillroll.sources.schemas import LINE_COLUMNS
-from tillroll.sources.scratch import release_scratch
+from tillroll.sources.scratch import materialize, release_scratch
 from tillroll.sources.tables import read_feed, read_history, stream_feed, write_table
 from tillroll.streaming import centres, customers, feed
 
@@ -62,6 +65,7 @@ ARGUMENTS = {
     "store": {"help": "folder of the job's stored tables; give the same one to continue"},
     "data": {"help": "folder of the shop's Parquet tables"},
     "run_id": {"help": "name of this rebuild; give the same one to continue after a stop"},
+    "statement": {"help": "Spark SQL over the views customers and transactions"},
     "name": {"choices": QUERIES, "metavar": "name", "help": "one of: %(choices)s"},
     "feed_job": {"choices": FEED_JOBS},
     "history_job": {"choices": HISTORY_JOBS},
@@ -88,6 +92,10 @@ def job(name: str, *arguments: str) -> Callable[[Job], Job]:
     return register
 
 
+def _clean_history(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
+    return clean_lines(read_history(spark, options.history), options.settings.cleaning)
+
+
 @job("run", "export", "output", "--settings")
 def run(spark, options):
     """Clean the CSV export, cluster and label the customers, and write the marts and the report."""
@@ -133,8 +141,7 @@ def rebuild(spark, options):
 @job("reconcile", "history", "marts", "--settings")
 def reconcile_marts(spark, options):
     """Check that the marts agree with each other and with the history."""
-    lines = clean_lines(read_history(spark, options.history), options.settings.cleaning)
-    return reconcile(lines, options.marts)
+    return reconcile(_clean_history(spark, options), options.marts)
 
 
 @job("dashboard", "marts")
@@ -150,11 +157,33 @@ def charts(spark, options):
     return points.orderBy("chart", "point_no")
 
 
+@job("sql", "history", "statement", "--output", "--settings")
+def sql(spark, options):
+    """Run a statement over the labelled customers and the clean transactions."""
+    register_views(Sales.from_raw(read_history(spark, options.history), options.settings))
+    result = spark.sql(options.statement)
+    return write_table(result, f"{options.output}/result") if options.output else result
+
+
+@job("winback", "history", "output", "--settings")
+def winback(spark, options):
+    """Export every valuable lapsed customer as CSV, for a win-back campaign."""
+    lines = materialize(_clean_history(spark, options).drop("Description"), "clean_lines")
+    return f"Exported {campaigns.export_winback_list(lines, options.output, options.settings.lapsed).count()} customers"
+
+
+@job("backfill", "history", "output", "--settings")
+def backfill(spark, options):
+    """Write every customer's label as it stood at each month's end."""
+    orders = materialize(order_totals(_clean_history(spark, options)), "orders")
+    snapshots = campaigns.backfill_snapshots(orders, options.output, options.settings.segments)
+    return sizes_over_time(snapshots).orderBy("month", "segment")
+
+
 @job("fit", "history", "model", "--settings")
 def fit(spark, options):
     """Fit scaling and clusters to the history, and save them."""
-    lines = clean_lines(read_history(spark, options.history), options.settings.cleaning)
-    campaigns.fit_and_save(features(lines), options.model, options.settings.clusters)
+    campaigns.fit_and_save(features(_clean_history(spark, options)), options.model, options.settings.clusters)
     return f"Saved the model in {options.model}"
 
 
@@ -198,19 +227,19 @@ def update_months(spark, options):
 def watch_export(spark, options):
     """Keep the country mart current as CSV files land."""
     countries = feed.CountryRevenue(spark, options.store, options.settings)
-    return countries.run(stream_export(spark, options.export), options.every)
+    return countries.run(stream_export(spark, options.export), options.every).result()
 
 
 @job("stream", "feed_job", "feed", "store", "--every", "--settings")
 def stream(spark, options):
     """Run a streaming job over the feed alone."""
     chosen = FEED_JOBS[options.feed_job](spark, options.store, options.settings)
-    return chosen.run(stream_feed(spark, options.feed), options.every)
+    return chosen.run(stream_feed(spark, options.feed), options.every).result()
 
 
 def _after_history(spark: SparkSession, chosen: customers.HistoryJob, options: argparse.Namespace) -> DataFrame:
     chosen.start_from(read_history(spark, options.history))
-    return chosen.run(stream_feed(spark, options.feed), options.every)
+    return chosen.run(stream_feed(spark, options.feed), options.every).result()
 
 
 @job("follow", "history_job", "history", "feed", "store", "--every", "--settings")

@@ -4,8 +4,8 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Spark's casts are laxer than the till: they would read "6d" as 6 and "2024" as New Year's Day.
-# These patterns decide what is handed to a cast; the cast then refuses values such as 30 February.
-NUMBER = r"^\s*+[+-]?[\d.]++(?:[eE][+-]?\d++)?\s*+\z"
+# These decide what is handed to a cast; the cast then refuses the likes of "1.2.3" and 30 February.
+NUMBER_CHARACTERS = "0123456789.+-eE \t\n\r\f\v"
 MONTH_FIRST_TIME = r"^(\d{1,2})/(\d{1,2})/(?!0000)(\d{4}) (\d{1,2}:\d{2})\z"
 ISO_TIME = r"^\s*+(?!0000)\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})?)?)?\s*+\z"
 
@@ -18,7 +18,8 @@ def is_blank(text: Column) -> Column:
 def parse_number(text: Column) -> Column:
     """The finite number written in decimal or exponent notation, outer white space ignored."""
     value = text.try_cast("double")
-    return F.when(text.rlike(NUMBER) & (F.abs(value) < float("inf")), value)
+    nothing_else = F.btrim(text, F.lit(NUMBER_CHARACTERS)) == ""
+    return F.when(nothing_else & (F.abs(value) < float("inf")), value)
 
 
 def parse_time(text: Column) -> Column:

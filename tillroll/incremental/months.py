@@ -48,7 +48,7 @@ class StoredMonths:
         pending = [batch for batch in self.ledger.batches() if batch not in applied]
         if not pending:
             return []
-        touched = self.ledger.partitions_of(self.ledger.read(pending))
+        touched = list(self.ledger.rows_by_partition(self.ledger.read(pending)))
         lines = self.ledger.read().where(is_one_of("month", touched))
         orders = order_totals(lines, F.count("first_received_at").alias("new_lines"))
         replace_partitions(monthly_revenue(orders, F.sum("new_lines").alias("new_lines")), self.path, "month")

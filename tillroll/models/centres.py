@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.errors import NoDataError
+from tillroll.errors import NoDataError, OversizedInputError
 from tillroll.models.scaling import MODEL_FEATURES, Z_COLUMNS, Point, Scaling, training_points
-from tillroll.sources.tables import settings_rows
 
+# Centres are parameters of a model and become part of the plan, so their number is checked.
 MAX_CENTRES = 1000
 
 
@@ -40,13 +40,18 @@ def assign(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
     return measured.withColumns({"cluster": nearest, "sq_distance": shortest}).drop("distances")
 
 
+def member_means(points: DataFrame, centres: Sequence[Point]) -> dict[int, Point]:
+    """The mean of the points nearest to each centre, by its index. A centre without points is absent."""
+    means = assign(points, centres).groupBy("cluster").avg(*Z_COLUMNS).collect()
+    return {cluster: tuple(mean) for cluster, *mean in sorted(means)}
+
+
 def refine(points: DataFrame, centres: Sequence[Point], iterations: int) -> list[Point]:
     """Move each centre to the mean of its points until nothing moves. One without points stays."""
     centres = list(centres)
-    mean = F.array(*map(F.avg, Z_COLUMNS))
     for _ in range(iterations):
-        means = dict(assign(points, centres).groupBy("cluster").agg(mean).collect())
-        moved = [tuple(means.get(cluster, centre)) for cluster, centre in enumerate(centres)]
+        means = member_means(points, centres)
+        moved = [means.get(cluster, centre) for cluster, centre in enumerate(centres)]
         if moved == centres:
             break
         centres = moved
@@ -56,7 +61,9 @@ def refine(points: DataFrame, centres: Sequence[Point], iterations: int) -> list
 def _usable(start_centres: DataFrame) -> list[Row]:
     """The given centres whose values are all finite, by ``centre_id``, each with its ``plain`` point."""
     table = start_centres.select("centre_id", "centre_name", F.array(*MODEL_FEATURES).alias("plain"))
-    given = settings_rows(table, "centres", MAX_CENTRES)
+    given = table.take(MAX_CENTRES + 1)
+    if len(given) > MAX_CENTRES:
+        raise OversizedInputError(f"There are more than {MAX_CENTRES} start centres")
     if usable := [row for row in given if all(map(math.isfinite, row.plain))]:
         return sorted(usable)
     raise NoDataError("No start centre has finite values for all model features")

@@ -8,7 +8,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.models.centres import assign, centre_array, centre_table, refine
+from tillroll.models.centres import assign, centre_array, centre_table, member_means, refine
 from tillroll.models.scaling import MODEL_FEATURES, Z_COLUMNS, Point, Scaling, training_points
 from tillroll.settings import ClusterSettings
 from tillroll.sources.tables import write_table
@@ -40,7 +40,8 @@ def fit_centres(points: DataFrame, settings: ClusterSettings = ClusterSettings()
         distance, *worst_served = assign(points, centres).agg(farthest).first()[0]
         if distance < SAME_PLACE:
             break
-        centres = refine(points, [*centres, tuple(worst_served)], settings.max_iterations)
+        refined = refine(points, [*centres, tuple(worst_served)], settings.max_iterations)
+        centres = [refined[number] for number in member_means(points, refined)]
     return sorted(centres, key=lambda centre: (-centre[SPEND], centre))
 
 

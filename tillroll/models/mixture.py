@@ -66,7 +66,8 @@ class Mixture:
         log_peaks = np.log(self.shares) - log_volumes
 
         def evaluate(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-            whitened = (points - means[:, None]) @ whiteners.transpose(0, 2, 1)
+            # Unlike a blocked matrix product, einsum gives equal points the same result to the last bit.
+            whitened = np.einsum("kij,knj->kni", whiteners, points - means[:, None])
             log_joint = log_peaks - np.square(whitened).sum(axis=2).T / 2
             highest = log_joint.max(axis=1, keepdims=True)
             relative = np.exp(log_joint - highest)

@@ -46,7 +46,7 @@ def as_of_day(rows: DataFrame, time: str = "InvoiceDate") -> date:
 
 
 def with_rfm(totals: DataFrame, as_of: date | Column) -> DataFrame:
-    """Add ``recency`` and ``monetary`` to totals, and leave out customers whose spend rounds to nothing."""
+    """Add ``recency`` and ``monetary`` to totals, and leave out customers who spent under half a penny."""
     return totals.withColumns(
         {
             "recency": F.datediff(F.lit(as_of), "last_purchase_at").cast("double"),

@@ -1,5 +1,6 @@
 """The five rule-based segments, and what each of them is worth. Labels never depend on clustering."""
 
+import math
 from dataclasses import fields
 
 from pyspark.sql import DataFrame, Window
@@ -16,13 +17,12 @@ from tillroll.functions.money import (
 )
 from tillroll.functions.periods import month_of
 from tillroll.functions.rules import SEGMENTS, UNLABELLED, label_under, segment_label
-from tillroll.operators.skew import join_customers
+from tillroll.operators.skew import join_customers, salt
 from tillroll.settings import SegmentRules
-from tillroll.sources.tables import settings_rows
 
 # Column names for the labels of SEGMENTS, in the same order.
 SEGMENT_COLUMNS = ("champion", "loyal", "at_risk", "new_one_time", "regular")
-MAX_RULE_SETS = 10_000
+RULE_SETS_PER_PASS = 10_000
 
 
 def label(customers: DataFrame, rules: SegmentRules = SegmentRules()) -> DataFrame:
@@ -53,30 +53,33 @@ def revenue_shares(labelled: DataFrame) -> DataFrame:
     )
 
 
-def rule_scenarios(labelled: DataFrame, rule_sets: DataFrame) -> DataFrame:
-    """Segment sizes and spend under each set of thresholds, and how many customers would move in.
-
-    ``rule_sets`` has ``rule_set_id`` and the fields of SegmentRules. Once their number is checked,
-    the sets travel with the plan as one array, and a single pass over the customers tries them all.
-    """
-    rule_sets = rule_sets.select("rule_set_id", *(field.name for field in fields(SegmentRules)))
-    settings_rows(rule_sets, "rule sets", MAX_RULE_SETS)
-    all_sets = rule_sets.agg(F.collect_list(F.struct("*"))).scalar()
-    relabelled = labelled.select("*", F.explode(all_sets).alias("limits")).select(
+def _relabelled(labelled: DataFrame, few_sets: DataFrame) -> DataFrame:
+    """Each customer's label under each of a few rule sets, which reach every task as one array."""
+    limits = F.explode(few_sets.agg(F.collect_list(F.struct("*"))).scalar())
+    return labelled.withColumn("limits", limits).select(
         "limits.rule_set_id",
         label_under(F.col("limits")).alias("segment"),
         F.col("segment").alias("in_force"),
         "monetary",
     )
-    every_label = rule_sets.select("rule_set_id", F.explode(F.lit(list(SEGMENTS))).alias("segment"))
-    return (
-        relabelled.unionByName(every_label, allowMissingColumns=True)
-        .groupBy("rule_set_id", "segment")
-        .agg(
-            F.count("in_force").alias("customers"),
-            F.coalesce(rounded_sum("monetary"), F.lit(0.0)).alias("total_GBP"),
-            F.count_if(F.col("in_force") != F.col("segment")).alias("moved_in"),
-        )
+
+
+def rule_scenarios(labelled: DataFrame, rule_sets: DataFrame, per_pass: int = RULE_SETS_PER_PASS) -> DataFrame:
+    """Segment sizes and spend under each set of thresholds, and how many customers would move in.
+
+    ``rule_sets`` has ``rule_set_id`` and the fields of SegmentRules. One pass over the customers tries
+    about ``per_pass`` of them; a larger table takes further passes.
+    """
+    rule_sets = rule_sets.select("rule_set_id", *(field.name for field in fields(SegmentRules)))
+    passes = math.ceil(rule_sets.count() / per_pass)
+    labels = rule_sets.select("rule_set_id", F.explode(F.lit(list(SEGMENTS))).alias("segment"))
+    labels = labels.withColumns({"in_force": F.lit(None), "monetary": F.lit(0.0)})
+    for turn in range(passes):
+        labels = labels.unionByName(_relabelled(labelled, rule_sets.where(salt(["rule_set_id"], passes) == turn)))
+    return labels.groupBy("rule_set_id", "segment").agg(
+        F.count("in_force").alias("customers"),
+        rounded_sum("monetary").alias("total_GBP"),
+        F.count_if(F.col("in_force") != F.col("segment")).alias("moved_in"),
     )
 
 

@@ -18,25 +18,24 @@ def labels_on(orders: DataFrame, days: list[date], rules: SegmentRules = Segment
     """Every customer's RFM values and label on each of ``days``, from the orders dated before that day.
 
     The result has the day as ``as_of`` and the label of the day before it as ``previous_segment``.
-    Undated orders count on the last day only. However many days there are, the orders are read
-    once: each is booked to the first day that sees it, and running sums carry it on. No window holds
-    more rows than there are days.
+    Undated orders count on the last day only. The work on the orders does not grow with the days: each
+    order is booked to the first day that sees it, and running sums carry it on. No window holds more
+    rows than there are days. ``orders`` should be a stored table.
     """
     calendar = F.lit(sorted(days)).cast("array<date>")
     unseen_on = F.size(F.filter(calendar, lambda day: day <= day_of()))
     step = F.when(F.col("InvoiceDate").isNull(), len(days) - 1).otherwise(unseen_on)
-    opens_invoice = F.col("step") == F.min("step").over(Window.partitionBy("CustomerID", "InvoiceNo"))
+    booked = orders.withColumn("step", step)
+    first_bookings = booked.groupBy("CustomerID", "InvoiceNo").agg(F.min("step").alias("step"))
     changes = (
-        orders.withColumn("step", step)
-        .groupBy("CustomerID", "InvoiceNo", "step")
-        .agg(F.sum("revenue").alias("revenue"), F.max("InvoiceDate").alias("latest"))
-        .withColumn("opens_invoice", opens_invoice)
+        booked.drop("InvoiceNo")
+        .unionByName(first_bookings, allowMissingColumns=True)
         .where(F.col("step") < len(days))
         .groupBy("CustomerID", "step")
         .agg(
             F.sum("revenue").alias("revenue"),
-            F.max("latest").alias("latest"),
-            F.count_if("opens_invoice").alias("invoices"),
+            F.max("InvoiceDate").alias("latest"),
+            F.count("InvoiceNo").alias("invoices"),
         )
     )
     so_far = Window.partitionBy("CustomerID").orderBy("step")

@@ -1,5 +1,7 @@
 """The few file operations that DataFrames lack, on whichever file system a path names."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -31,13 +33,11 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
 
 
 class OwnFolder:
-    """A folder that this process creates, and that it therefore may remove."""
+    """A new folder with a random name inside ``parent``. Having made it, this process may remove it."""
 
-    def __init__(self, spark: SparkSession, path: str):
-        self.path = path
-        self._file_system, self._location = _locate(spark, path)
-        if self._file_system.exists(self._location):
-            raise FileExistsError(path)
+    def __init__(self, spark: SparkSession, parent: str):
+        self.path = f"{parent}/tillroll-{uuid.uuid4().hex}"
+        self._file_system, self._location = _locate(spark, self.path)
         self._file_system.mkdirs(self._location)
 
     def remove(self) -> None:

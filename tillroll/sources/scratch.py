@@ -37,7 +37,7 @@ def scratch_folder(spark: SparkSession, name: str) -> str:
     with _lock:
         application, shared = spark.sparkContext.applicationId, shared_folder(spark)
         if (application, shared) not in _roots:
-            _roots[application, shared] = OwnFolder(spark, f"{shared}/tillroll-{uuid.uuid4().hex}")
+            _roots[application, shared] = OwnFolder(spark, shared)
         return f"{_roots[application, shared].path}/{name}-{uuid.uuid4().hex}"
 
 

@@ -7,6 +7,7 @@ time may write to a folder.
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillroll.errors import NoDataError
@@ -14,6 +15,9 @@ from tillroll.functions.keys import is_one_of, same_key
 from tillroll.sources import files
 from tillroll.sources.tables import empty_table, write_table
 
+# Up to this many 64-bit hashes, a few hundred megabytes in memory, are broadcast.
+MAX_BROADCAST_HASHES = 10_000_000
+
 
 class GrowingTable:
     """A table that gains a numbered batch of rows at a time, in ``<folder>/batch=<number>``."""
@@ -49,24 +53,34 @@ class GrowingTable:
     def append_unseen(self, rows: DataFrame, key: Sequence[str], batch: int) -> DataFrame:
         """As ``append``, for those of ``rows`` whose ``key`` no earlier batch holds.
 
-        ``rows`` must be distinct by the key, and the key must determine the partition: only the
-        partitions that the rows fall into are read. The semi-join comes first because Spark can then
-        broadcast a batch that it finds to be small, and need not shuffle the stored table.
+        ``rows`` must be distinct by the key, and the key must determine the partition.
         """
         complete = self.batches()
         if complete and batch not in complete:
-            rows = write_table(rows, f"{self.folder}/incoming").alias("new")
-            stored = self.read(complete)
-            if self.partition:
-                stored = stored.where(is_one_of(self.partition, self.partitions_of(rows)))
-            matches = same_key("new", "old", key)
-            known = stored.select(*key).alias("old").join(rows, matches, "left_semi")
-            rows = rows.join(known, matches, "left_anti")
+            rows = write_table(rows, f"{self.folder}/incoming")
+            stored = self._possible_matches(self.read(complete), rows, key)
+            rows = rows.alias("new").join(stored.alias("old"), same_key("new", "old", key), "left_anti")
         return self.append(rows, batch)
 
-    def partitions_of(self, rows: DataFrame) -> list:
-        """The partition values that occur in ``rows``. They are calendar periods, and so are few."""
-        return [row[0] for row in rows.select(self.partition).distinct().collect()]
+    def rows_by_partition(self, rows: DataFrame) -> dict[str | None, int]:
+        """The number of ``rows`` in each partition. Partitions are calendar periods, and so are few."""
+        return dict(rows.groupBy(self.partition).count().collect())
+
+    def _possible_matches(self, stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Narrow the stored rows down before they are shuffled for the exact comparison with ``rows``.
+
+        Only the partitions that the batch falls into are read. If the batch is small enough, the hashes
+        of its keys are broadcast to that scan; a larger one meets the whole partitions in the join.
+        """
+        if self.partition:
+            sizes = self.rows_by_partition(rows)
+            stored, size = stored.where(is_one_of(self.partition, sizes)), sum(sizes.values())
+        else:
+            size = rows.count()
+        if size > MAX_BROADCAST_HASHES:
+            return stored
+        hashes = rows.select(F.xxhash64(*key).alias("key_hash"))
+        return stored.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("key_hash"), "left_semi")
 
 
 class CurrentTable:

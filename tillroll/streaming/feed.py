@@ -15,7 +15,6 @@ from tillroll.operators.products import PRODUCT, sales_figures
 from tillroll.operators.ranking import top_per_group
 from tillroll.sources.marts import TOP_PRODUCTS
 from tillroll.sources.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA
-from tillroll.sources.tables import empty_table
 from tillroll.streaming.distinct import WHOLE_LINE, count_sighted, drop_repeats, first_sightings
 from tillroll.streaming.job import StreamJob
 
@@ -57,10 +56,7 @@ class RunningFigures(StreamJob):
         return rows
 
     def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
-        figures = self.figures(stream)
-        if not self.table.exists():
-            self._store(empty_table(self.spark, figures.schema), 0)
-        return {"figures": figures.writeStream.outputMode("update").foreachBatch(self._store)}
+        return {"figures": self.figures(stream).writeStream.outputMode("update").foreachBatch(self._store)}
 
     def _store(self, changed: DataFrame, batch: int) -> None:
         self.table.publish(self.kept(self.table.updated_with(changed, self.key)), batch)

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
+from typing import Self
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -56,8 +57,8 @@ class StreamJob(ABC):
                 for name, writer in self.writers(stream).items()
             ]
 
-    def run(self, stream: DataFrame, every: str | None = None) -> DataFrame:
-        """Start the job, wait for its end, and return the result. If one query fails, the others stop too."""
+    def run(self, stream: DataFrame, every: str | None = None) -> Self:
+        """Start the job and wait for its end. If one query fails, the others stop too."""
         queries = self.start(stream, every)
         try:
             running = queries
@@ -66,4 +67,4 @@ class StreamJob(ABC):
         finally:
             for query in queries:
                 query.stop()
-        return self.result()
+        return self
