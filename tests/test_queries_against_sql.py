@@ -50,6 +50,8 @@ DEFINITIONS = {
     customers.purchase_rhythm: customers_sql.PURCHASE_RHYTHM,
     customers.repeat_conversion: customers_sql.REPEAT_CONVERSION,
     customers.cohort_retention: customers_sql.COHORT_RETENTION,
+    customers.repeat_purchase_curve: customers_sql.REPEAT_PURCHASE_CURVE,
+    customers.monthly_customer_flow: customers_sql.MONTHLY_CUSTOMER_FLOW,
     segments.segment_labels: segments_sql.SEGMENT_LABELS,
     segments.segment_revenue_share: segments_sql.SEGMENT_REVENUE_SHARE,
     segments.segment_box_stats: segments_sql.SEGMENT_BOX_STATS,
@@ -60,15 +62,18 @@ DEFINITIONS = {
     segments.segment_country_mix: segments_sql.SEGMENT_COUNTRY_MIX,
     segments.top_products_per_segment: segments_sql.TOP_PRODUCTS_PER_SEGMENT,
     segments.cancellation_impact: segments_sql.CANCELLATION_IMPACT,
+    segments.customer_id_variants: segments_sql.CUSTOMER_ID_VARIANTS,
     sales.monthly_trend_and_peak: sales_sql.MONTHLY_TREND_AND_PEAK,
     sales.country_revenue_share: sales_sql.COUNTRY_REVENUE_SHARE,
     sales.product_revenue_ranking: sales_sql.PRODUCT_REVENUE_RANKING,
     sales.description_conflicts: sales_sql.DESCRIPTION_CONFLICTS,
+    sales.product_cancellations: sales_sql.PRODUCT_CANCELLATIONS,
     dashboard.dashboard_refresh: dashboard_sql.DASHBOARD_HEADLINE,
     dashboard.chart_series: dashboard_sql.CHART_SERIES,
     dashboard.segment_filter_choices: dashboard_sql.SEGMENT_FILTER_CHOICES,
     models.scaled_features: models_sql.SCALED_FEATURES,
     models.nearest_centre: models_sql.NEAREST_CENTRE,
+    models.feature_drift: models_sql.FEATURE_DRIFT,
     updates.merge_feed_into_transactions: updates_sql.MERGED_TRANSACTIONS,
     updates.upsert_customer_segments: updates_sql.UPDATED_CUSTOMER_SEGMENTS,
     updates.refresh_touched_months: updates_sql.REFRESHED_MONTHS,

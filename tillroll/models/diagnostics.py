@@ -1,4 +1,4 @@
-"""Can the clusters be relied on? Refit them with other sizes and other seeds, and compare."""
+"""Can the clusters be relied on? Refit them with other sizes and seeds, and watch their input for drift."""
 
 from collections.abc import Iterable
 from dataclasses import replace
@@ -11,10 +11,13 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import percent
 from tillroll.models.centres import assign, centre_array
 from tillroll.models.kmeans import fit_centres, with_vectors
-from tillroll.models.scaling import training_points
+from tillroll.models.scaling import MODEL_FEATURES, model_ready, training_points
+from tillroll.operators.distributions import rank_bands
 from tillroll.parallel import side_by_side
 from tillroll.settings import ClusterSettings
 
+# By the usual rule of thumb, a population stability index above this is a major shift.
+MAJOR_SHIFT = 0.25
 TRIAL_TYPE = (
     "struct<k int, customers bigint, centres array<array<double>>, sizes array<bigint>, "
     "cost double, silhouette double>"
@@ -109,3 +112,43 @@ def seed_stability(
     overlaps = compared.groupBy(*keys, "cluster_a", "cluster_b").agg(F.sum("count").alias("count"))
     costs = compared.groupBy(*keys).agg(F.sum("cost_a").alias("cost_a"), F.sum("cost_b").alias("cost_b"))
     return agreement(overlaps, *keys).join(costs, keys)
+
+
+def feature_drift(fitted_to: DataFrame, current: DataFrame, bands: int = 10) -> DataFrame:
+    """How far each model feature has moved from the customers that a model was ``fitted_to``.
+
+    ``stability_index`` is the population stability index over the exact deciles of the earlier table:
+    0 for the same distribution. Half a customer is added to every band, so that an empty one has a
+    logarithm. ``refit`` marks a major shift.
+    """
+    band_of = rank_bands(model_ready(fitted_to), MODEL_FEATURES, bands)
+    placed = [
+        F.struct(F.lit(name).alias("feature"), band.alias("band"), F.col(name).cast("double").alias("value"))
+        for name, band in band_of.items()
+    ]
+    earlier, later = (
+        model_ready(customers).select(F.lit(period).alias("period"), F.inline(F.array(*placed)))
+        for period, customers in (("before", fitted_to), ("now", current))
+    )
+    counts = (
+        earlier.unionByName(later)
+        .groupBy("feature", "band")
+        .pivot("period", ["before", "now"])
+        .agg(F.count("value").alias("customers"), F.sum("value").alias("total"))
+        .fillna(0)
+    )
+
+    def share(period: str) -> Column:
+        smoothed = F.col(f"{period}_customers") + 0.5
+        return smoothed / F.sum(smoothed).over(Window.partitionBy("feature"))
+
+    return (
+        counts.withColumn("shift", (share("now") - share("before")) * F.ln(share("now") / share("before")))
+        .groupBy("feature")
+        .agg(
+            F.try_divide(F.sum("before_total"), F.sum("before_customers")).alias("mean_before"),
+            F.try_divide(F.sum("now_total"), F.sum("now_customers")).alias("mean_now"),
+            F.sum("shift").alias("stability_index"),
+            (F.sum("shift") > MAJOR_SHIFT).alias("refit"),
+        )
+    )

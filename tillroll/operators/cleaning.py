@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.errors import NoDataError
-from tillroll.functions.parsing import parse_number, parse_time
+from tillroll.functions.parsing import is_blank, parse_number, parse_time
 from tillroll.functions.rules import is_credit, is_valid_line, line_checks, reject_reason
 from tillroll.settings import CleaningRules
 from tillroll.sources.schemas import CLEAN_COLUMNS, LINE_COLUMNS
@@ -47,6 +47,12 @@ def credit_lines(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> Data
     return type_lines(raw).where(is_credit(rules)).select(*CLEAN_COLUMNS).distinct()
 
 
+def sales_and_credits(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """The clean lines and the credits of known customers, from one scan. Credits have a negative quantity."""
+    wanted = is_valid_line(rules) | (is_credit(rules) & ~is_blank(F.col("CustomerID")))
+    return type_lines(raw).where(wanted).select(*LINE_COLUMNS).distinct()
+
+
 def rejected_lines(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """The rows that fail a rule, as they came, with the first ``reason``. Also works on a stream."""
     numbers = _parsed(raw.withColumn("original", F.struct(*raw.columns)), "Quantity", "UnitPrice")

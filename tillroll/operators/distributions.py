@@ -4,6 +4,8 @@ Spark's exact percentile gathers a whole group in one task. Here values are coun
 placed by a distributed running sum, so a segment can be of any size.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -89,28 +91,34 @@ def box_statistics(labelled: DataFrame) -> DataFrame:
     )
 
 
-def quintile_scores(labelled: DataFrame) -> DataFrame:
-    """Score customers from 1 to 5 on each metric, by the share of customers who are strictly worse.
+def rank_bands(customers: DataFrame, metrics: Sequence[str], bands: int) -> dict[str, Column]:
+    """For each metric, an expression for its band from 1, by the share of ``customers`` with a lower value.
 
-    Only the value at which each score begins, fifteen numbers at most, is brought back to the
-    customers. Joining on the value instead would send all one-time buyers to one task.
+    Only the value at which each band begins is brought back into the expression. Joining customers
+    to their value's band instead would send all one-time buyers to one task.
     """
-    higher_is_better = labelled.withColumn("recency", -F.col("recency"))
-    counts = metric_values(higher_is_better).groupBy("metric", "value").count()
-    worse = F.col("reached") - F.col("count")
+    counts = customers.unpivot([], list(metrics), "metric", "value").groupBy("metric", "value").count()
+    lower = F.col("reached") - F.col("count")
     steps = (
         running_sums(counts, ["value"], {"reached": F.col("count")}, ["metric"])
-        .groupBy("metric", (_quotient(worse * SCORES, F.col("reached_total")) + 1).alias("score"))
+        .groupBy("metric", (_quotient(lower * bands, F.col("reached_total")) + 1).alias("band"))
         .agg(F.min("value").alias("begins"))
         .collect()
     )
 
-    def score(metric: str) -> Column:
-        earned = [F.when(F.col(metric) >= step.begins, step.score) for step in steps if step.metric == metric]
-        return F.array_max(F.array(F.lit(1), *earned))
+    def band(metric: str) -> Column:
+        reached = [F.when(F.col(metric) >= step.begins, step.band) for step in steps if step.metric == metric]
+        return F.array_max(F.array(F.lit(1), *reached))
+
+    return {metric: band(metric) for metric in metrics}
 
+
+def quintile_scores(labelled: DataFrame) -> DataFrame:
+    """Score customers from 1 to 5 on each metric, by the share of customers who are strictly worse."""
+    higher_is_better = labelled.withColumn("recency", -F.col("recency"))
+    scores = rank_bands(higher_is_better, RFM, SCORES)
+    scored = higher_is_better.withColumns({name: scores[metric] for metric, name in SCORE_COLUMNS.items()})
     names = list(SCORE_COLUMNS.values())
-    scored = higher_is_better.withColumns({name: score(metric) for metric, name in SCORE_COLUMNS.items()})
     return scored.select("CustomerID", *names, F.concat_ws("", *names).alias("rfm_code"), "segment")
 
 

@@ -1,9 +1,10 @@
 """What sells. A product is a stock code under one description; null is a value of either."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import line_revenue, line_units, percent, rounded
+from tillroll.functions.periods import day_of
 from tillroll.operators.ranking import ranked, top_per_group
 from tillroll.operators.skew import join_customers
 from tillroll.sources.marts import TOP_PRODUCTS
@@ -68,3 +69,37 @@ def description_conflicts(lines: DataFrame) -> DataFrame:
         )
         .where(F.col("descriptions") > 1)
     )
+
+
+def product_cancellations(movements: DataFrame) -> DataFrame:
+    """For each stock code with a credit among ``sales_and_credits``: how much comes back, and how soon.
+
+    Credits carry no link to their sale, so each is matched to the latest day, up to its own, on which
+    the customer bought that code. Undated ones, and those with no such day, are ``units_unmatched``.
+    ``mean_days_to_cancel`` is weighted by units. The window sees one row per day.
+    """
+    sale, sold, cancelled = F.col("Quantity") > 0, F.col("sold"), F.col("cancelled")
+    by_day = Window.partitionBy("CustomerID", "StockCode").orderBy("day")
+    unmatched = F.sum(F.when(F.col("days").isNull(), cancelled).otherwise(0))
+    return (
+        movements.where(F.col("StockCode").isNotNull())
+        .groupBy("CustomerID", "StockCode", day_of().alias("day"))
+        .agg(
+            F.sum(F.when(sale, line_units()).otherwise(0)).alias("sold"),
+            F.sum(F.when(sale, 0).otherwise(-line_units())).alias("cancelled"),
+            F.sum(F.when(~sale, -line_revenue())).alias("refunded"),
+        )
+        .withColumn("days", F.datediff("day", F.max(F.when(sold > 0, F.col("day"))).over(by_day)))
+        .groupBy("StockCode")
+        .agg(
+            F.sum(sold).cast("double").alias("units_sold"),
+            F.sum(cancelled).cast("double").alias("units_cancelled"),
+            percent(F.sum(cancelled), F.sum(sold)).alias("cancelled_pct"),
+            rounded(F.sum("refunded"), 2).alias("cancelled_GBP"),
+            unmatched.cast("double").alias("units_unmatched"),
+            F.try_divide(F.sum(cancelled.cast("double") * F.col("days")), F.sum(cancelled) - unmatched).alias(
+                "mean_days_to_cancel"
+            ),
+        )
+        .where(F.col("units_cancelled") > 0)
+    )

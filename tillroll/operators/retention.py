@@ -4,13 +4,15 @@ Orders are reduced to one row per customer and day, or month, before any window.
 bounds every group, however much a customer buys.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import exact, line_revenue, percent, rounded
 from tillroll.functions.periods import day_of, month_number, month_of
 from tillroll.functions.rules import is_lapsed
-from tillroll.operators.customers import by_spend
+from tillroll.operators.customers import as_of_day, by_spend
 from tillroll.operators.orders import dated
 from tillroll.operators.ranking import top, top_per_group
 from tillroll.operators.skew import join_customers
@@ -18,14 +20,19 @@ from tillroll.settings import LapsedRule
 
 
 def _purchase_days(orders: DataFrame) -> DataFrame:
-    """One row per customer and ``day`` on which they bought: its ``day_no`` and the ``gap`` before it."""
+    """One row per customer and ``day`` on which they bought: its ``revenue``, ``day_no`` and the ``gap`` before it."""
     in_order = Window.partitionBy("CustomerID").orderBy("day")
-    days = dated(orders).select("CustomerID", day_of().alias("day")).distinct()
+    days = dated(orders).groupBy("CustomerID", day_of().alias("day")).agg(F.sum("revenue").alias("revenue"))
     return days.withColumns(
         {"day_no": F.row_number().over(in_order), "gap": F.datediff("day", F.lag("day").over(in_order))}
     )
 
 
+def _purchase_months(orders: DataFrame) -> DataFrame:
+    """One row per customer and ``month`` in which they bought, with its ``revenue``."""
+    return dated(orders).groupBy("CustomerID", month_of().alias("month")).agg(F.sum("revenue").alias("revenue"))
+
+
 def purchase_rhythm(orders: DataFrame, labelled: DataFrame) -> DataFrame:
     """The gaps between each repeat customer's purchase days; ``overdue`` if this silence is the longest."""
     habits = (
@@ -46,14 +53,25 @@ def purchase_rhythm(orders: DataFrame, labelled: DataFrame) -> DataFrame:
     )
 
 
-def repeat_conversion(orders: DataFrame) -> DataFrame:
-    """By month of first purchase: how many customers bought on a second day, and after how long."""
-    customers, repeaters = F.count("*"), F.count("days_to_repeat")
+def _beginnings(orders: DataFrame) -> DataFrame:
+    """Each customer's ``first_day``, their ``first_spend`` on it, and the ``days_to_repeat`` if they came back."""
     return (
         _purchase_days(orders)
         .where(F.col("day_no") <= 2)
         .groupBy("CustomerID")
-        .agg(F.min("day").alias("first_day"), F.max("gap").alias("days_to_repeat"))
+        .agg(
+            F.min("day").alias("first_day"),
+            F.min_by("revenue", "day").alias("first_spend"),
+            F.max("gap").alias("days_to_repeat"),
+        )
+    )
+
+
+def repeat_conversion(orders: DataFrame) -> DataFrame:
+    """By month of first purchase: how many customers bought on a second day, and after how long."""
+    customers, repeaters = F.count("*"), F.count("days_to_repeat")
+    return (
+        _beginnings(orders)
         .groupBy(month_of("first_day").alias("cohort"))
         .agg(
             customers.alias("customers"),
@@ -64,15 +82,64 @@ def repeat_conversion(orders: DataFrame) -> DataFrame:
     )
 
 
+def repeat_purchase_curve(orders: DataFrame, spend_bands: Sequence[int] = (100, 250, 500)) -> DataFrame:
+    """The chance of a second purchase within so many ``days`` of the first, by what was spent on the first day.
+
+    This is the Kaplan-Meier estimate: a recent newcomer counts as ``waiting`` for as long as they have
+    been a customer, and not as lost after that. There is a row for each number of days after which
+    somebody returned. ``orders`` should be a stored table.
+    """
+    band = F.array_max(F.array(F.lit(0), *(F.when(F.col("first_spend") >= start, start) for start in spend_bands)))
+    days_so_far = F.datediff(F.lit(as_of_day(orders)), "first_day") - 1
+    outcomes = (
+        _beginnings(orders)
+        .groupBy(band.alias("first_spend_from_GBP"), F.coalesce("days_to_repeat", days_so_far).alias("days"))
+        .agg(F.count("*").alias("ended"), F.count("days_to_repeat").alias("returned"))
+    )
+    by_band = Window.partitionBy("first_spend_from_GBP")
+    still_away = F.product(1 - F.col("returned") / F.col("waiting")).over(by_band.orderBy("days"))
+    return (
+        outcomes.withColumn("waiting", F.sum("ended").over(by_band.orderBy(F.desc("days"))))
+        .where(F.col("returned") > 0)
+        .select("first_spend_from_GBP", "days", "waiting", "returned", ((1 - still_away) * 100).alias("repeat_pct"))
+    )
+
+
+def customer_flow(orders: DataFrame) -> DataFrame:
+    """Split each month's buyers and revenue into new, retained from the month before, and reactivated.
+
+    ``lost_customers`` bought in the calendar month before but not in this one.
+    """
+    months_away = month_number("month") - F.lag(month_number("month")).over(
+        Window.partitionBy("CustomerID").orderBy("month")
+    )
+    away = F.col("months_away")
+    kinds = {"new": away.isNull(), "retained": away == 1, "reactivated": away > 1}
+    month_before = Window.orderBy(month_number("month")).rangeBetween(-1, -1)
+    buyers_before = F.coalesce(F.max("customers").over(month_before), F.lit(0))
+    return (
+        _purchase_months(orders)
+        .withColumn("months_away", months_away)
+        .groupBy("month")
+        .agg(
+            F.count("*").alias("customers"),
+            *(F.count_if(applies).alias(f"{kind}_customers") for kind, applies in kinds.items()),
+            *(
+                rounded(F.sum(F.when(applies, F.col("revenue")).otherwise(0)), 0).alias(f"{kind}_GBP")
+                for kind, applies in kinds.items()
+            ),
+        )
+        .withColumn("lost_customers", buyers_before - F.col("retained_customers"))
+    )
+
+
 def cohort_retention(orders: DataFrame) -> DataFrame:
     """For each monthly cohort of new customers: how many buy in each later month, and for how much."""
     active = F.count("*")
     # Everyone buys in their cohort's own month, so no later month has more active customers.
     cohort_size = F.max(active).over(Window.partitionBy("cohort"))
     return (
-        dated(orders)
-        .groupBy("CustomerID", month_of().alias("month"))
-        .agg(F.sum("revenue").alias("revenue"))
+        _purchase_months(orders)
         .withColumn("cohort", F.min("month").over(Window.partitionBy("CustomerID")))
         .withColumn("months_since", month_number("month") - month_number("cohort"))
         .groupBy("cohort", "months_since")

@@ -17,6 +17,7 @@ from tillroll.functions.money import (
 )
 from tillroll.functions.periods import month_of
 from tillroll.functions.rules import SEGMENTS, UNLABELLED, label_under, segment_label
+from tillroll.operators.customers import as_of_day, rfm
 from tillroll.operators.skew import join_customers, salt
 from tillroll.settings import SegmentRules
 
@@ -140,3 +141,21 @@ def cancellation_impact(
             segment_label(rules, spend="net_GBP").alias("net_segment"),
         )
     )
+
+
+def id_variants(orders: DataFrame, rules: SegmentRules = SegmentRules()) -> DataFrame:
+    """Labelled customers who look like one ``account`` under several ids, and their label if those were merged.
+
+    Ids are compared exactly everywhere else, so a spreadsheet's "7.0" or a padded " 7" splits a
+    customer's history and can cost them their label. ``orders`` should be a stored table.
+    """
+    account = F.regexp_replace(F.trim("CustomerID"), r"^(\d+)\.0+\z", "$1")
+    today = as_of_day(orders)
+    apart = label(rfm(orders, today), rules).select(account.alias("account"), "CustomerID", "monetary", "segment")
+    merged = label(rfm(orders.withColumn("CustomerID", account), today), rules).select(
+        F.col("CustomerID").alias("account"),
+        F.col("monetary").alias("merged_monetary"),
+        F.col("segment").alias("merged_segment"),
+    )
+    split = apart.groupBy("account").agg(F.count("*").alias("variants")).where(F.col("variants") > 1)
+    return apart.join(split, "account").join(merged, "account")

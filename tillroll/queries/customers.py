@@ -82,3 +82,13 @@ def repeat_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each monthly cohort of new customers, followed month by month."""
     return retention.cohort_retention(Shop(spark, data_dir).orders())
+
+
+def repeat_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How soon first-time buyers come back, by the size of their first purchase, allowing for recent ones."""
+    return retention.repeat_purchase_curve(Shop(spark, data_dir).stored_orders())
+
+
+def monthly_customer_flow(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's new, retained, reactivated and lost customers, and the revenue of each kind."""
+    return retention.customer_flow(Shop(spark, data_dir).orders())

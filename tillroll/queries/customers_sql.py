@@ -100,3 +100,44 @@ SELECT strftime(started, '%Y-%m') AS cohort, date_diff('month', started, sale_da
     round(sum(revenue))::DOUBLE AS revenue_GBP
 FROM clean JOIN starts USING (CustomerID) WHERE sale_day IS NOT NULL
 GROUP BY cohort, months_since, cohort_size"""
+
+REPEAT_PURCHASE_CURVE = f"""{HISTORY},
+visits AS (
+    SELECT list(sale_day ORDER BY sale_day) AS visit, first(revenue ORDER BY sale_day) AS first_spend
+    FROM (SELECT CustomerID, sale_day, sum(revenue) AS revenue FROM clean WHERE sale_day IS NOT NULL GROUP BY ALL)
+    GROUP BY CustomerID),
+spans AS (
+    SELECT list_max([start FOR start IN [0, 100, 250, 500] IF first_spend >= start]) AS first_spend_from_GBP,
+        visit[2] - visit[1] AS gap, coalesce(visit[2], (SELECT as_of - 1 FROM today)) - visit[1] AS watched
+    FROM visits),
+steps AS (
+    SELECT first_spend_from_GBP, gap::INT AS days,
+        (SELECT count(*) FROM spans AS other
+            WHERE other.first_spend_from_GBP = spans.first_spend_from_GBP AND other.watched >= spans.gap) AS waiting,
+        count(*) AS returned
+    FROM spans WHERE gap IS NOT NULL GROUP BY first_spend_from_GBP, gap)
+SELECT *,
+    100 - 100 * product(1 - returned / waiting) OVER (PARTITION BY first_spend_from_GBP ORDER BY days) AS repeat_pct
+FROM steps"""
+
+MONTHLY_CUSTOMER_FLOW = f"""{HISTORY},
+active AS (
+    SELECT CustomerID, date_trunc('month', sale_day) AS started, sum(revenue) AS revenue
+    FROM clean WHERE sale_day IS NOT NULL GROUP BY ALL),
+expected AS (SELECT CustomerID, started + INTERVAL 1 MONTH AS started, true AS bought_before FROM active),
+flow AS (
+    SELECT started, revenue, CASE
+        WHEN revenue IS NULL THEN 'lost'
+        WHEN bought_before THEN 'retained'
+        WHEN started = min(started) OVER (PARTITION BY CustomerID) THEN 'new'
+        ELSE 'reactivated' END AS kind
+    FROM active FULL JOIN expected USING (CustomerID, started))
+SELECT strftime(started, '%Y-%m') AS month, count(revenue) AS customers,
+    count(*) FILTER (kind = 'new') AS new_customers,
+    count(*) FILTER (kind = 'retained') AS retained_customers,
+    count(*) FILTER (kind = 'reactivated') AS reactivated_customers,
+    coalesce(round(sum(revenue) FILTER (kind = 'new')), 0)::DOUBLE AS new_GBP,
+    coalesce(round(sum(revenue) FILTER (kind = 'retained')), 0)::DOUBLE AS retained_GBP,
+    coalesce(round(sum(revenue) FILTER (kind = 'reactivated')), 0)::DOUBLE AS reactivated_GBP,
+    count(*) FILTER (kind = 'lost') AS lost_customers
+FROM flow GROUP BY started HAVING customers > 0"""

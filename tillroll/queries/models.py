@@ -5,11 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.models import centres, diagnostics, mixture, repurchase
 from tillroll.models.scaling import Z_COLUMNS, Scaling
 from tillroll.operators import clusters
-from tillroll.operators.cleaning import clean_lines
-from tillroll.operators.customers import features
 from tillroll.plans import campaigns
 from tillroll.queries.shop import Shop
-from tillroll.sources.schemas import LINE_COLUMNS
 from tillroll.sources.scratch import scratch_folder
 
 
@@ -66,8 +63,13 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit to the history and save; then assign the customers of history and feed with the reloaded model."""
     shop, folder = Shop(spark, data_dir), scratch_folder(spark, "model")
     campaigns.fit_and_save(shop.features(), folder)
-    all_lines = clean_lines(shop.history().unionByName(shop.feed().select(*LINE_COLUMNS)))
-    return campaigns.score_with_saved_model(features(all_lines), folder, scratch_folder(spark, "scores"))
+    return campaigns.score_with_saved_model(shop.features_with_feed(), folder, scratch_folder(spark, "scores"))
+
+
+def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the feed has moved each model feature, and so whether a saved model is due for a refit."""
+    shop = Shop(spark, data_dir)
+    return diagnostics.feature_drift(shop.features(), shop.features_with_feed())
 
 
 def soft_segments(spark: SparkSession, data_dir: str) -> DataFrame:

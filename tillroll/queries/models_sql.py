@@ -42,3 +42,24 @@ FEATURES_UNDER_SAVED_SCALING = f"""{HISTORY_AND_FEED}
 SELECT CustomerID, CustomerID NOT IN (SELECT CustomerID FROM labelled) AS is_new,
     [{", ".join(f"z_{name}" for name in FEATURES)}] AS features
 FROM (SELECT CustomerID, {Z_VALUES} FROM all_labelled)"""
+
+_VALUES = f"SELECT unnest({list(FEATURES)}) AS feature, unnest([{', '.join(FEATURES)}]) AS x"
+
+FEATURE_DRIFT = f"""{HISTORY_AND_FEED},
+deciles AS (
+    SELECT *, 1 + 10 * (rank() OVER (PARTITION BY feature ORDER BY x) - 1) // count(*) OVER (PARTITION BY feature)
+        AS band
+    FROM ({_VALUES} FROM labelled)),
+placed AS (
+    SELECT feature, band, x AS earlier, NULL AS later FROM deciles
+    UNION ALL
+    SELECT feature, coalesce(band, 1), NULL, x
+    FROM ({_VALUES} FROM all_labelled) ASOF LEFT JOIN deciles USING (feature, x)),
+shares AS (
+    SELECT feature, (count(earlier) + 0.5) / sum(count(earlier) + 0.5) OVER (PARTITION BY feature) AS was,
+        (count(later) + 0.5) / sum(count(later) + 0.5) OVER (PARTITION BY feature) AS became
+    FROM placed GROUP BY feature, band),
+means AS (SELECT feature, avg(earlier) AS mean_before, avg(later) AS mean_now FROM placed GROUP BY feature)
+SELECT feature, mean_before, mean_now, sum((became - was) * ln(became / was)) AS stability_index,
+    stability_index > 0.25 AS refit
+FROM shares JOIN means USING (feature) GROUP BY feature, mean_before, mean_now"""

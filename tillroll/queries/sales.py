@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import products, revenue, sketches
-from tillroll.operators.cleaning import valid_lines
+from tillroll.operators.cleaning import sales_and_credits, valid_lines
 from tillroll.queries.shop import Shop
 from tillroll.sources.scratch import materialize
 
@@ -28,6 +28,11 @@ def description_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return products.description_conflicts(Shop(spark, data_dir).lines())
 
 
+def product_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of each stock code is cancelled, which the product mart does not subtract, and how soon."""
+    return products.product_cancellations(sales_and_credits(Shop(spark, data_dir).history()))
+
+
 def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """The most often ordered stock codes, with estimated counts."""
     return sketches.frequent_products(Shop(spark, data_dir).lines())

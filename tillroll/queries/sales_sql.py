@@ -1,6 +1,6 @@
 """Plain-SQL definitions of the queries on months, countries and products."""
 
-from tillroll.queries.shop_sql import HISTORY, PRODUCT_ORDER
+from tillroll.queries.shop_sql import HISTORY, LINE, PRODUCT_ORDER, REVENUE
 
 MONTHLY_TREND_AND_PEAK = f"""{HISTORY},
 totals AS (
@@ -41,6 +41,23 @@ SELECT StockCode, count(DISTINCT Description) AS descriptions, main_description,
     round(sum(revenue) FILTER (Description <> main_description), 2)::DOUBLE AS other_revenue_GBP
 FROM named JOIN usual USING (StockCode) GROUP BY StockCode, main_description HAVING descriptions > 1"""
 
+PRODUCT_CANCELLATIONS = f"""{HISTORY},
+credits AS (
+    SELECT DISTINCT {LINE} FROM typed
+    WHERE reason = 'cancelled' AND Quantity < 0 AND Quantity > -1000 AND UnitPrice > 0 AND StockCode IS NOT NULL),
+traced AS (
+    SELECT StockCode, -Quantity AS units, -({REVENUE}) AS refund, InvoiceDate::DATE - (
+        SELECT max(sale_day) FROM clean
+        WHERE clean.CustomerID = credits.CustomerID AND clean.StockCode = credits.StockCode
+            AND sale_day <= credits.InvoiceDate::DATE) AS delay
+    FROM credits),
+sold AS (SELECT StockCode, sum(Quantity) AS total FROM clean GROUP BY StockCode)
+SELECT StockCode, coalesce(total, 0) AS units_sold, sum(units) AS units_cancelled,
+    100 * sum(units) / total AS cancelled_pct, round(sum(refund), 2)::DOUBLE AS cancelled_GBP,
+    coalesce(sum(units) FILTER (delay IS NULL), 0) AS units_unmatched,
+    sum(units * delay) / sum(units) FILTER (delay IS NOT NULL) AS mean_days_to_cancel
+FROM traced LEFT JOIN sold USING (StockCode) GROUP BY StockCode, total"""
+
 # The exact figures that the two approximate queries estimate.
 LINES_PER_STOCK_CODE = f"""{HISTORY}
 SELECT StockCode, count(*) AS line_count FROM clean WHERE StockCode IS NOT NULL GROUP BY StockCode"""

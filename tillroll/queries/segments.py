@@ -71,3 +71,8 @@ def cancellation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whose spend and label are overstated because cancellations are dropped, not subtracted."""
     shop = Shop(spark, data_dir)
     return segments.cancellation_impact(shop.labelled(), credit_lines(shop.history()))
+
+
+def customer_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Customers whose history is split over several spellings of one id, and the label they would have."""
+    return segments.id_variants(Shop(spark, data_dir).stored_orders())

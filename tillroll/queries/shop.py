@@ -9,6 +9,7 @@ from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.customers import features, rfm
 from tillroll.operators.orders import order_totals
 from tillroll.operators.segments import label
+from tillroll.sources.schemas import LINE_COLUMNS
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import read_feed, read_history, stream_feed
 
@@ -64,5 +65,8 @@ class Shop:
     def features(self) -> DataFrame:
         return features(self.lines())
 
+    def features_with_feed(self) -> DataFrame:
+        return features(clean_lines(self.history().unionByName(self.feed().select(*LINE_COLUMNS))))
+
     def clustered(self) -> DataFrame:
         return cluster(label(self.features()))
