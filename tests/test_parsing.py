@@ -6,7 +6,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import configured, frame
-from tillroll.functions.money import line_revenue, rounded, rounded_ratio
+from tillroll.functions.money import line_price, line_revenue, rounded, rounded_ratio
 from tillroll.functions.parsing import parse_number, parse_time
 from tillroll.functions.periods import month_of, seconds_between, week_of
 
@@ -34,7 +34,7 @@ TIMES = {
 
 def parsed(spark, parse, texts) -> dict:
     rows = frame(spark, [(text,) for text in texts], "text string")
-    return dict(rows.select("text", parse(F.col("text"))).collect())
+    return dict(rows.select("text", parse("text")).collect())
 
 
 def test_numbers(spark):
@@ -75,6 +75,13 @@ def test_money_is_summed_and_rounded_like_decimals(spark, lines):
     assert list(actual) == list(map(float, pence))
 
 
+@given(st.lists(st.decimals("-9999999", "9999999", places=8), min_size=20, max_size=50))
+def test_prices_keep_eight_decimals_and_large_ones_stay_exact(spark, prices):
+    prices += map(Decimal, ["0.00000001", "1.005", "9999999.99999999", "10000000", "123456789012.345"])
+    rows = frame(spark, [(float(price),) for price in prices], "UnitPrice double")
+    assert [price for price, in rows.select(line_price()).collect()] == prices
+
+
 def test_periods_ignore_a_change_of_the_clocks(spark):
     rows = frame(
         spark,

@@ -8,9 +8,11 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from tests.support import assert_matches_sql, assert_rows, configured, frame
+from tests.support import assert_matches_sql, assert_rows, configured, frame, line, raw
 from tillroll.operators import customers, ranking
-from tillroll.operators.skew import join_customers
+from tillroll.operators.cleaning import clean_history, clean_lines, cleaning_report
+from tillroll.operators.orders import order_totals
+from tillroll.operators.skew import by_invoice, join_customers
 from tillroll.queries import customers as customer_queries
 from tillroll.queries import customers_sql, sales, sales_sql, segments, segments_sql
 from tillroll.queries.shop import Shop
@@ -79,11 +81,34 @@ def test_a_heavy_customer_is_spread_over_the_tasks_of_a_join(spark, as_if_large,
     assert largest_share(joined, F.spark_partition_id()) < 0.2
 
 
+def test_removing_repeats_and_summing_orders_share_one_shuffle(spark, sample_shop):
+    assert final_plan(Shop(spark, sample_shop).orders()).count("Exchange") == 1
+
+
+@pytest.mark.parametrize(
+    "heavy",
+    [
+        lambda number: line("7", invoice=str(number // 5), code=str(number)),
+        lambda number: line("7", code=str(number)),
+        lambda number: line("7"),
+    ],
+    ids=["customer", "invoice", "copies"],
+)
+def test_cleaning_stays_even_when_a_third_of_the_lines_belong_together(spark, as_if_large, heavy):
+    others = [line(str(number // 20), invoice=str(number // 5), code=str(number % 4)) for number in range(12_000)]
+    history = materialize(raw(spark, *others, *map(heavy, range(6000))), "history")
+    laid_out = by_invoice(history)
+    assert laid_out is history or largest_share(laid_out, F.spark_partition_id()) < 0.15
+    assert largest_share(clean_history(history), F.spark_partition_id()) < 0.15
+    assert_rows(order_totals(clean_history(history)), order_totals(clean_lines(history)).collect())
+    assert cleaning_report(history).first().rows_after == clean_lines(history).count()
+
+
 def test_features_scan_and_parse_the_history_once(spark, sample_shop):
     lines = Shop(spark, sample_shop).lines()
     plan = final_plan(customers.features(lines, customers.as_of_day(lines)))
     assert plan.count("FileScan") == 1
-    assert plan.count("regexp_replace(") == 1
+    assert plan.count("concat(") == 1
     assert "IsNotNull(customerid)" in plan
     assert "Expand" not in plan and "SinglePartition" not in plan and "Python" not in plan
 

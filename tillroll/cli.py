@@ -5,6 +5,7 @@ import inspect
 import logging
 import sys
 from collections.abc import Callable, Sequence
+from datetime import date
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +14,9 @@ from tillroll.errors import JobError
 from tillroll.incremental.customers import StoredLabels
 from tillroll.incremental.ledger import Ledger
 from tillroll.incremental.months import StoredMonths
-from tillroll.operators.cleaning import clean_lines, cleaning_report
-from tillroll.operators.customers import features
+from tillroll.operators.cleaning import clean_history, cleaning_report
+from tillroll.operators.customers import RFM, features, rfm
+from tillroll.operators.distributions import rfm_statistics
 from tillroll.operators.orders import order_totals
 from tillroll.operators.timeline import sizes_over_time
 from tillroll.plans import campaigns, ingest
@@ -25,6 +27,7 @@ from tillroll.plans.report import render
 from tillroll.plans.sales import Sales
 from tillroll.plans.segmentation import register_views, run_segmentation
 from tillroll.queries.catalogue import QUERIES
+from tillroll.session import session_builder
 from tillroll.settings import Settings
 from tillroll.sources.export import EXPORT_ENCODING, preview_export, read_physical_lines, stream_export
 from tillroll.sources.schemas import LINE_COLUMNS
@@ -71,6 +74,8 @@ ARGUMENTS = {
     "history_job": {"choices": HISTORY_JOBS},
     "--settings": {"type": _settings_file, "default": Settings(), "help": "TOML file of changed settings"},
     "--rows": {"type": int, "default": 5},
+    "--as-of": {"type": date.fromisoformat, "help": "count recency from this day, not the one after the latest sale"},
+    "--month": {"action": "append", "help": "replace only this month, as yyyy-MM; may be given several times"},
     "--encoding": {"help": "character set of the files"},
     "--period": {"choices": ("week", "month", "quarter"), "default": "month", "help": "arrivals per batch"},
     "--every": {"help": "keep running, with a micro-batch at this interval, such as '5 minutes'"},
@@ -93,7 +98,7 @@ def job(name: str, *arguments: str) -> Callable[[Job], Job]:
 
 
 def _clean_history(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return clean_lines(read_history(spark, options.history), options.settings.cleaning)
+    return clean_history(read_history(spark, options.history), options.settings.cleaning)
 
 
 @job("run", "export", "output", "--settings")
@@ -130,6 +135,13 @@ def clean(spark, options):
     return cleaning_report(history, rules)
 
 
+@job("rfm", "history", "output", "--as-of", "--settings")
+def write_rfm(spark, options):
+    """Write every customer's recency, frequency and monetary value, and summarise them."""
+    values = rfm(order_totals(_clean_history(spark, options)), options.as_of).select("CustomerID", *RFM)
+    return rfm_statistics(write_table(values, f"{options.output}/rfm"))
+
+
 @job("rebuild", "history", "marts", "run_id", "--settings")
 def rebuild(spark, options):
     """Rebuild the marts from the history, or finish a rebuild that was stopped."""
@@ -160,7 +172,7 @@ def charts(spark, options):
 @job("sql", "history", "statement", "--output", "--settings")
 def sql(spark, options):
     """Run a statement over the labelled customers and the clean transactions."""
-    register_views(Sales.from_raw(read_history(spark, options.history), options.settings))
+    register_views(Sales.storing(_clean_history(spark, options), options.settings))
     result = spark.sql(options.statement)
     return write_table(result, f"{options.output}/result") if options.output else result
 
@@ -172,11 +184,11 @@ def winback(spark, options):
     return f"Exported {campaigns.export_winback_list(lines, options.output, options.settings.lapsed).count()} customers"
 
 
-@job("backfill", "history", "output", "--settings")
+@job("backfill", "history", "output", "--month", "--settings")
 def backfill(spark, options):
     """Write every customer's label as it stood at each month's end."""
     orders = materialize(order_totals(_clean_history(spark, options)), "orders")
-    snapshots = campaigns.backfill_snapshots(orders, options.output, options.settings.segments)
+    snapshots = campaigns.backfill_snapshots(orders, options.output, options.settings.segments, options.month)
     return sizes_over_time(snapshots).orderBy("month", "segment")
 
 
@@ -193,7 +205,7 @@ def score(spark, options):
     raw = read_history(spark, options.history)
     if options.feed:
         raw = raw.unionByName(read_feed(spark, options.feed).select(*LINE_COLUMNS))
-    current = features(clean_lines(raw, options.settings.cleaning))
+    current = features(clean_history(raw, options.settings.cleaning))
     assignments = campaigns.score_with_saved_model(current, options.model, options.output)
     return assignments.groupBy("cluster", "is_new").count().orderBy("cluster", "is_new")
 
@@ -280,7 +292,7 @@ def main(arguments: Sequence[str] | None = None) -> int:
     options = parse(arguments)
     logging.basicConfig(format="%(asctime)s %(message)s")
     logging.getLogger("tillroll").setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("tillroll").config("spark.ui.enabled", "false").getOrCreate()
+    spark = session_builder().getOrCreate()
     try:
         outcome = options.job(spark, options)
         print(outcome if isinstance(outcome, str) else render(outcome))

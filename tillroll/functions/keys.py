@@ -6,9 +6,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def same_key(left: str, right: str, key: Sequence[str]) -> list[Column]:
-    """Join conditions on ``key`` between the frames aliased ``left`` and ``right``."""
-    return [F.col(f"{left}.{name}").eqNullSafe(F.col(f"{right}.{name}")) for name in key]
+def same_key(left: str, right: str, key: Sequence[str]) -> Column:
+    """The join condition on ``key`` between the frames aliased ``left`` and ``right``."""
+    return F.expr(" AND ".join(f"{left}.{name} <=> {right}.{name}" for name in key))
 
 
 def is_one_of(name: str, values: Collection) -> Column:

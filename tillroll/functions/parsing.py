@@ -3,31 +3,32 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# Spark's casts are laxer than the till: they would read "6d" as 6 and "2024" as New Year's Day.
-# These decide what is handed to a cast; the cast then refuses the likes of "1.2.3" and 30 February.
-NUMBER_CHARACTERS = "0123456789.+-eE \t\n\r\f\v"
-MONTH_FIRST_TIME = r"^(\d{1,2})/(\d{1,2})/(?!0000)(\d{4}) (\d{1,2}:\d{2})\z"
-ISO_TIME = r"^\s*+(?!0000)\d{4}-\d{2}-\d{2}(?:[ T]\d{2}:\d{2}(?::\d{2}(?:\.\d+)?(?:Z|[+-]\d{2}:\d{2})?)?)?\s*+\z"
+# Spark's casts are laxer than the till: they would read "6d" as 6 and "2024" as New Year's Day. They are
+# also slow to refuse a value. These patterns decide what is handed to a cast.
+NUMBER = r"^\s*+[+-]?+(?:\d++\.?+\d*+|\.\d++)(?:[eE][+-]?+\d++)?+\s*+\z"
+MONTH_FIRST_TIME = r"^\d\d?+/\d\d?+/(?!0000)\d{4} \d\d?+:\d\d\z"
+ISO_TIME = r"^\s*+(?!0000)\d{4}-\d\d-\d\d(?:[ T]\d\d:\d\d(?::\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)?)?)?\s*+\z"
 
 
-def is_blank(text: Column) -> Column:
-    """True for text that is empty or only spaces. A tab is not blank."""
-    return F.trim(text) == ""
+def is_blank(name: str) -> Column:
+    """True where a text column is empty or only spaces. A tab is not blank."""
+    return F.expr(f"trim({name}) = ''")
 
 
-def parse_number(text: Column) -> Column:
-    """The finite number written in decimal or exponent notation, outer white space ignored."""
-    value = text.try_cast("double")
-    nothing_else = F.btrim(text, F.lit(NUMBER_CHARACTERS)) == ""
-    return F.when(nothing_else & (F.abs(value) < float("inf")), value)
+def parse_number(name: str) -> Column:
+    """The finite number that a text column holds in decimal or exponent notation, outer white space ignored."""
+    value = f"try_cast({name} AS double)"
+    return F.expr(f"if({name} RLIKE r'{NUMBER}' AND abs({value}) < double('inf'), {value}, NULL)")
 
 
-def parse_time(text: Column) -> Column:
-    """The wall-clock time written as ``5/12/2024 9:03`` (month first) or in ISO 8601.
+def parse_time(name: str) -> Column:
+    """The wall-clock time that a text column holds as ``5/12/2024 9:03`` (month first) or in ISO 8601.
 
     The result has no zone, and a written offset is ignored, so neither the session's zone nor a
     change of the clocks can move a sale to another hour or day.
     """
-    reordered = F.regexp_replace(text, MONTH_FIRST_TIME, "$3-$1-$2 $4")
-    iso = F.when(text.rlike(MONTH_FIRST_TIME), reordered).when(text.rlike(ISO_TIME), text)
-    return iso.try_cast("timestamp_ntz")
+    month_and_day = f"replace(substring_index({name}, '/', 2), '/', '-')"
+    year_and_time = f"substring_index({name}, '/', -1)"
+    reordered = f"concat(left({year_and_time}, 4), '-', {month_and_day}, substring({year_and_time}, 5))"
+    iso = f"if({name} RLIKE r'{MONTH_FIRST_TIME}', {reordered}, if({name} RLIKE r'{ISO_TIME}', {name}, NULL))"
+    return F.expr(f"try_cast({iso} AS timestamp_ntz)")

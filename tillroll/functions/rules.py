@@ -26,9 +26,9 @@ UNLABELLED = "Unlabelled"
 def line_checks(rules: CleaningRules = CleaningRules()) -> dict[str, Column]:
     """What a typed line must satisfy, in order, by the reason given if it does not. Null fails."""
     return {
-        "no_customer": ~is_blank(F.col("CustomerID")),
-        "no_invoice": F.col("InvoiceNo").isNotNull(),
-        "cancelled": ~F.col("InvoiceNo").startswith(rules.cancellation_prefix),
+        "no_customer": F.isnotnull("CustomerID") & ~is_blank("CustomerID"),
+        "no_invoice": F.isnotnull("InvoiceNo"),
+        "cancelled": ~F.startswith("InvoiceNo", F.lit(rules.cancellation_prefix)),
         "bad_quantity": F.col("Quantity") > 0,
         "bad_price": F.col("UnitPrice") > 0,
         "over_cap": F.col("Quantity") < rules.quantity_cap,

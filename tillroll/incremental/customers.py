@@ -6,9 +6,8 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import line_price, line_revenue, line_units
 from tillroll.incremental.ledger import HISTORY_BATCH, Ledger
-from tillroll.operators.customers import RFM, as_of_day, with_features, with_rfm
+from tillroll.operators.customers import RFM, as_of_day, combined, line_totals, with_features, with_rfm
 from tillroll.operators.segments import label
 from tillroll.settings import CleaningRules, Settings
 from tillroll.sources.state import CurrentTable, GrowingTable
@@ -77,24 +76,13 @@ class StoredTotals:
         values = lines.unpivot("CustomerID", list(self.counts.values()), "field", "value").dropna().distinct()
         first_seen = self.counted.append_unseen(values, values.columns, batch)
         counts = {name: (F.col("field") == field).cast("bigint") for name, field in self.counts.items()}
-        sums = {
-            "revenue": line_revenue(),
-            "units": line_units(),
-            "price_sum": line_price(),
-            "line_count": F.lit(1),
-        }
-        least = {"first_purchase_at": F.col("InvoiceDate")}
-        greatest = {"last_purchase_at": F.col("InvoiceDate"), "changed_in": F.lit(batch)}
-        parts = _per_customer(lines, sums | least | greatest).unionByName(
+        amounts = line_totals()
+        parts = _per_customer(lines, amounts | {"changed_in": F.lit(batch)}).unionByName(
             _per_customer(first_seen, counts), allowMissingColumns=True
         )
         if self.table.exists():
             parts = parts.unionByName(self.table.read())
-        totals = parts.groupBy("CustomerID").agg(
-            *(F.sum(name).alias(name) for name in sums | counts),
-            *(F.min(name).alias(name) for name in least),
-            *(F.max(name).alias(name) for name in greatest),
-        )
+        totals = parts.groupBy("CustomerID").agg(*combined(amounts | counts), F.max("changed_in").alias("changed_in"))
         self.table.publish(totals, batch)
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.periods import day_of, month_of
-from tillroll.operators.cleaning import valid_lines
+from tillroll.operators.cleaning import clean_history, valid_lines
 from tillroll.settings import CleaningRules
 from tillroll.sources import files
 from tillroll.sources.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, LINE_COLUMNS
@@ -31,7 +31,9 @@ class Ledger(GrowingTable):
 
     def start_from(self, history: DataFrame) -> None:
         """Store the raw ``history`` as the first batch, unless that has been done."""
-        self.add(history.withColumn("received_at", F.lit(None).cast("timestamp_ntz")), HISTORY_BATCH)
+        if HISTORY_BATCH not in self.batches():
+            added = {"first_received_at": F.lit(None).cast("timestamp_ntz"), "month": month_of()}
+            self.append_unseen(clean_history(history, self.rules).withColumns(added), LINE_COLUMNS, HISTORY_BATCH)
 
     def add(self, messages: DataFrame, batch: int | None = None) -> int:
         """Store the new clean lines of feed ``messages`` as this batch, or as the next; return its number."""

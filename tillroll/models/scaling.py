@@ -48,19 +48,18 @@ class Scaling:
     @classmethod
     def fit(cls, customers: DataFrame) -> Self:
         """Measure the model-ready customers in one aggregation."""
-        means = F.array(*(F.coalesce(F.avg(name), F.lit(0.0)) for name in MODEL_FEATURES))
+        means = [f"coalesce(avg({name}), 0)" for name in MODEL_FEATURES]
         # Floating-point noise can leave a constant with a tiny deviation, so the extremes decide.
-        deviations = F.array(
-            *(F.when(F.min(name) < F.max(name), F.stddev_samp(name)).otherwise(0) for name in MODEL_FEATURES)
-        )
-        size, *moments = model_ready(customers).agg(F.count("*"), means, deviations).first()
+        deviations = [f"if(min({name}) < max({name}), stddev_samp({name}), 0)" for name in MODEL_FEATURES]
+        arrays = (F.array(*map(F.expr, moment)) for moment in (means, deviations))
+        size, *moments = model_ready(customers).agg(F.count("*"), *arrays).first()
         log.info("%d customers are ready for modelling", size)
         return cls(*map(tuple, moments))
 
     def apply(self, customers: DataFrame) -> DataFrame:
         """The model-ready customers, with a ``z_`` column added for each feature."""
         z_values = [
-            (F.col(name) - mean) / deviation if deviation else F.lit(0.0)
+            F.expr(f"({name} - {mean!r}D) / {deviation!r}D") if deviation else F.lit(0.0)
             for name, mean, deviation in zip(MODEL_FEATURES, self.means, self.deviations, strict=True)
         ]
         return model_ready(customers).withColumns(dict(zip(Z_COLUMNS, z_values, strict=True)))

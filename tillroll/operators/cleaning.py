@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from tillroll.errors import NoDataError
 from tillroll.functions.parsing import is_blank, parse_number, parse_time
 from tillroll.functions.rules import is_credit, is_valid_line, line_checks, reject_reason
+from tillroll.operators.skew import INVOICE, by_invoice
 from tillroll.settings import CleaningRules
 from tillroll.sources.schemas import CLEAN_COLUMNS, LINE_COLUMNS
 
@@ -13,7 +14,7 @@ PARSERS = {"Quantity": parse_number, "InvoiceDate": parse_time, "UnitPrice": par
 
 
 def _total_price() -> Column:
-    return (F.col("Quantity") * F.col("UnitPrice")).alias("TotalPrice")
+    return F.expr("Quantity * UnitPrice AS TotalPrice")
 
 
 def _parsed(raw: DataFrame, *names: str) -> DataFrame:
@@ -22,7 +23,7 @@ def _parsed(raw: DataFrame, *names: str) -> DataFrame:
     The values come out of a one-row generator. From a plain projection, Spark would copy the parsing
     into every later filter on them and so parse each value several times.
     """
-    values = F.struct(*(PARSERS[name](F.col(name)).alias(name) for name in names))
+    values = F.struct(*(PARSERS[name](name).alias(name) for name in names))
     untouched = [name for name in raw.columns if name not in names]
     return raw.select(*untouched, F.inline(F.array(values))).select(*raw.columns)
 
@@ -42,6 +43,11 @@ def clean_lines(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataF
     return valid_lines(raw, rules).select(*LINE_COLUMNS).distinct().select("*", _total_price())
 
 
+def clean_history(history: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """The ``clean_lines`` of a stored table, laid out so that steps per invoice need no further shuffle."""
+    return clean_lines(by_invoice(history), rules)
+
+
 def credit_lines(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """Every line once that cancels a sale."""
     return type_lines(raw).where(is_credit(rules)).select(*CLEAN_COLUMNS).distinct()
@@ -49,8 +55,8 @@ def credit_lines(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> Data
 
 def sales_and_credits(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """The clean lines and the credits of known customers, from one scan. Credits have a negative quantity."""
-    wanted = is_valid_line(rules) | (is_credit(rules) & ~is_blank(F.col("CustomerID")))
-    return type_lines(raw).where(wanted).select(*LINE_COLUMNS).distinct()
+    wanted = is_valid_line(rules) | (is_credit(rules) & ~is_blank("CustomerID"))
+    return type_lines(by_invoice(raw)).where(wanted).select(*LINE_COLUMNS).distinct()
 
 
 def rejected_lines(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
@@ -62,14 +68,15 @@ def rejected_lines(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> Da
 def cleaning_report(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """One row that accounts for every raw row: kept, a surplus copy, or removed by which rule.
 
-    It takes one scan. Rejects lose their values before the shuffle that finds the copies, so they
-    cross it as one counter per reason.
+    It takes one scan. Rejects are only counted, so they lose all values but their invoice before the
+    search for copies.
     """
     kept = F.col("reason").isNull()
+    values = [name if name in INVOICE else F.when(kept, F.col(name)).alias(name) for name in LINE_COLUMNS]
     distinct = (
-        type_lines(raw)
+        type_lines(by_invoice(raw))
         .withColumn("reason", reject_reason(rules))
-        .groupBy("reason", *(F.when(kept, F.col(name)).alias(name) for name in LINE_COLUMNS))
+        .groupBy("reason", *values)
         .agg(F.count("*").alias("copies"))
     )
 
@@ -84,7 +91,7 @@ def cleaning_report(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> D
         *(raw_rows(F.col("reason") == reason).alias(reason) for reason in line_checks(rules)),
         (raw_rows(kept) - after).alias("duplicates"),
         F.count_if(kept & F.col("InvoiceDate").isNull()).alias("undated_kept"),
-        F.count_distinct("CustomerID").alias("customers"),
+        F.count_distinct(F.when(kept, F.col("CustomerID"))).alias("customers"),
     )
 
 

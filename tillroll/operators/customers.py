@@ -5,15 +5,15 @@ aggregate the totals here; incremental jobs keep them in storage and use the sam
 """
 
 import logging
+from collections.abc import Iterable
 from datetime import date, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.errors import NoDataError
-from tillroll.functions.money import percent, rounded, rounded_ratio
+from tillroll.functions.money import line_price, line_revenue, line_units, percent, rounded, rounded_ratio
 from tillroll.functions.periods import day_of
-from tillroll.operators.orders import order_totals
 from tillroll.operators.ranking import top
 from tillroll.sources.scratch import materialize
 
@@ -30,6 +30,8 @@ FEATURE_COLUMNS = (
     "purchase_spread_days",
     "country",
 )
+# The three parts of a line that the feature table tallies apart: its invoice, its product and its amounts.
+LINE_PARTS = (("InvoiceNo",), ("StockCode",), ("Country", "InvoiceDate", "Quantity", "UnitPrice"))
 
 
 def by_spend() -> list[Column]:
@@ -45,6 +47,24 @@ def as_of_day(rows: DataFrame, time: str = "InvoiceDate") -> date:
     return latest + timedelta(days=1)
 
 
+def line_totals() -> dict[str, Column]:
+    """What one line contributes to its customer's totals, apart from the distinct counts."""
+    return {
+        "revenue": line_revenue(),
+        "units": line_units(),
+        "price_sum": line_price(),
+        "line_count": F.expr("if(Quantity IS NULL, 0, 1)"),
+        "first_purchase_at": F.col("InvoiceDate"),
+        "last_purchase_at": F.col("InvoiceDate"),
+    }
+
+
+def combined(names: Iterable[str]) -> list[Column]:
+    """Aggregates that merge partial totals: the earliest first purchase, the latest last one, and sums."""
+    extremes = {"first_purchase_at": "min", "last_purchase_at": "max"}
+    return [F.expr(f"{extremes.get(name, 'sum')}({name}) AS {name}") for name in names]
+
+
 def with_rfm(totals: DataFrame, as_of: date | Column) -> DataFrame:
     """Add ``recency`` and ``monetary`` to totals, and leave out customers who spent under half a penny."""
     return totals.withColumns(
@@ -67,15 +87,6 @@ def with_features(totals: DataFrame, as_of: date | Column) -> DataFrame:
     )
 
 
-def _totals(orders: DataFrame, *more: Column) -> DataFrame:
-    return orders.groupBy("CustomerID").agg(
-        F.max("InvoiceDate").alias("last_purchase_at"),
-        F.count_distinct("InvoiceNo").alias("frequency"),
-        F.sum("revenue").alias("revenue"),
-        *more,
-    )
-
-
 def _anchored(totals: DataFrame, as_of: date | None) -> tuple[DataFrame, date]:
     """Settle the as-of day. It is read off the stored totals, which saves a second pass over the lines."""
     if as_of is None:
@@ -91,28 +102,37 @@ def rfm(orders: DataFrame, as_of: date | None = None) -> DataFrame:
     Undated orders count for frequency and monetary; with only those, recency is null. ``as_of``
     overrides the day after the latest order.
     """
-    return with_rfm(*_anchored(_totals(orders), as_of)).select("CustomerID", *RFM, "last_purchase_at")
+    totals = orders.groupBy("CustomerID").agg(
+        F.max("InvoiceDate").alias("last_purchase_at"),
+        F.count_distinct("InvoiceNo").alias("frequency"),
+        F.sum("revenue").alias("revenue"),
+    )
+    return with_rfm(*_anchored(totals, as_of)).select("CustomerID", *RFM, "last_purchase_at")
 
 
-def features(lines: DataFrame, as_of: date | None = None, orders: DataFrame | None = None) -> DataFrame:
+def features(lines: DataFrame, as_of: date | None = None) -> DataFrame:
     """The full feature table. ``country`` is where the customer's first order with a country went.
 
-    Invoices and products are counted in two narrow aggregations that meet on the customer. In one
-    aggregation, Spark would send every line through the shuffle three times, each with all the sums.
-    Pass ``orders`` if the order totals of these lines are stored already.
+    The lines are read once. Each is split into its LINE_PARTS, which leaves a customer one row per
+    invoice, per product and per country: the first two kinds are counted, and the third holds the sums.
+    A reseller's rows spread over all tasks until they have been reduced to a few.
     """
-    first_order = F.struct(F.isnull("Country"), F.isnull("InvoiceDate"), "InvoiceDate", "Country")
-    buying = _totals(
-        order_totals(lines) if orders is None else orders,
-        F.min("InvoiceDate").alias("first_purchase_at"),
-        F.sum("units").alias("units"),
-        F.sum("price_sum").alias("price_sum"),
-        F.min(first_order)["Country"].alias("country"),
-    )
-    choosing = lines.groupBy("CustomerID").agg(
-        F.count("*").alias("line_count"), F.count_distinct("StockCode").alias("product_variety")
+    amounts = line_totals()
+    own_part = [f"if(part = {part}, {name}, NULL) AS {name}" for part, names in enumerate(LINE_PARTS) for name in names]
+    counts = [F.count("InvoiceNo").alias("frequency"), F.count("StockCode").alias("product_variety")]
+    first_order = F.struct(F.isnull("Country"), F.isnull("first_purchase_at"), "first_purchase_at", "Country")
+    totals = (
+        lines.withColumn("part", F.explode(F.lit(list(range(len(LINE_PARTS))))))
+        .selectExpr("CustomerID", *own_part)
+        .withColumns(amounts)
+        .groupBy("CustomerID", "InvoiceNo", "StockCode", "Country")
+        .agg(*combined(amounts))
+        .groupBy("CustomerID", "Country")
+        .agg(*combined(amounts), *counts)
+        .groupBy("CustomerID")
+        .agg(*combined([*amounts, "frequency", "product_variety"]), F.min(first_order)["Country"].alias("country"))
     )
-    return with_features(*_anchored(buying.join(choosing, "CustomerID"), as_of)).select(*FEATURE_COLUMNS)
+    return with_features(*_anchored(totals, as_of)).select(*FEATURE_COLUMNS)
 
 
 def top_customers(customers: DataFrame, count: int = 10) -> DataFrame:

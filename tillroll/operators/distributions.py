@@ -107,8 +107,8 @@ def rank_bands(customers: DataFrame, metrics: Sequence[str], bands: int) -> dict
     )
 
     def band(metric: str) -> Column:
-        reached = [F.when(F.col(metric) >= step.begins, step.band) for step in steps if step.metric == metric]
-        return F.array_max(F.array(F.lit(1), *reached))
+        reached = [f"if({metric} >= {step.begins!r}D, {step.band}, 1)" for step in steps if step.metric == metric]
+        return F.array_max(F.array(F.lit(1), *map(F.expr, reached)))
 
     return {metric: band(metric) for metric in metrics}
 

@@ -3,23 +3,19 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import line_price, line_revenue, line_units, rounded
+from tillroll.functions.money import line_revenue, line_units, rounded
 from tillroll.operators.ranking import in_slices
 
 
 def order_totals(lines: DataFrame, *more: Column) -> DataFrame:
-    """Exact ``revenue``, ``units``, ``price_sum`` and any ``more``, per customer, invoice, time and country.
+    """The exact ``revenue`` and any ``more``, per customer, invoice, time and country.
 
     This is about a tenth of the lines and answers every question that is not about products. It also
     spreads a large customer over their invoices before anything is grouped by customer. An invoice
     booked at several times has several rows, so invoices are always counted as distinct numbers.
     """
-    return lines.groupBy("CustomerID", "InvoiceNo", "InvoiceDate", "Country").agg(
-        F.sum(line_revenue()).alias("revenue"),
-        F.sum(line_units()).alias("units"),
-        F.sum(line_price()).alias("price_sum"),
-        *more,
-    )
+    revenue = F.sum(line_revenue()).alias("revenue")
+    return lines.groupBy("CustomerID", "InvoiceNo", "InvoiceDate", "Country").agg(revenue, *more)
 
 
 def dated(rows: DataFrame) -> DataFrame:

@@ -34,14 +34,14 @@ def column_profile(raw: DataFrame) -> DataFrame:
     value = F.col("value")
     unreadable = F.coalesce(
         *(
-            F.when(F.col("position") == LINE_COLUMNS.index(name), parse(value).isNull())
+            F.when(F.col("position") == LINE_COLUMNS.index(name), parse("value").isNull())
             for name, parse in PARSERS.items()
         )
     )
     conditions = {
         "total_rows": F.lit(True),
         "null_rows": value.isNull(),
-        "blank_rows": is_blank(value),
+        "blank_rows": is_blank("value"),
     }
     figures = (
         raw.select(F.posexplode(F.array(*LINE_COLUMNS)).alias("position", "value"))
@@ -52,7 +52,7 @@ def column_profile(raw: DataFrame) -> DataFrame:
             *(F.sum(F.when(holds, F.col("count"))).alias(name) for name, holds in conditions.items()),
             F.count(value).alias("distinct_values"),
             F.max(F.length(value)).alias("max_length"),
-            F.sum(F.when(~is_blank(value) & unreadable, F.col("count"))).alias("unreadable_rows"),
+            F.sum(F.when(~is_blank("value") & unreadable, F.col("count"))).alias("unreadable_rows"),
         )
     )
     counts = [*conditions, "distinct_values", "unreadable_rows"]
@@ -63,10 +63,9 @@ def column_profile(raw: DataFrame) -> DataFrame:
 
 def _classified(physical_lines: DataFrame) -> DataFrame:
     """Add each line's ``text`` and, where it is a record, its number of ``fields``."""
-    text = F.col("text")
-    separators = F.regexp_count(F.regexp_replace(text, QUOTED, ""), F.lit(","))
+    separators = F.regexp_count(F.regexp_replace("text", QUOTED, ""), F.lit(","))
     return physical_lines.withColumn("text", F.decode("raw_bytes", EXPORT_ENCODING)).withColumn(
-        "fields", F.when((F.col("line_no") > 1) & ~is_blank(text), separators + 1)
+        "fields", F.when((F.col("line_no") > 1) & ~is_blank("text"), separators + 1)
     )
 
 

@@ -1,10 +1,15 @@
-"""Joins that stay even when one customer has a large share of all rows."""
+"""Shuffles that stay even when one customer or one invoice has a large share of all rows."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+INVOICE = ("CustomerID", "InvoiceNo")
+# Invoice sizes are judged on this share of the lines; fewer sightings of one invoice than this mean nothing.
+SAMPLED_SHARE = 0.01
+MIN_SIGHTINGS = 20
+
 
 def shuffle_partitions(rows: DataFrame) -> int:
     """The number of tasks over which the session spreads a shuffle."""
@@ -16,6 +21,20 @@ def salt(columns: Sequence[str], ways: Column | int) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(ways))
 
 
+def by_invoice(raw: DataFrame) -> DataFrame:
+    """The same rows, with each invoice's lines in one task, so that removing repeats and summing orders share a shuffle.
+
+    If some invoice has more than one task's fair share of the lines, they are left where they are.
+    Each later step then combines copies in place and spreads that invoice over all tasks. Finding out
+    takes a pass over two columns, so this pays for Parquet tables and not for CSV files.
+    """
+    sizes = raw.sample(SAMPLED_SHARE, seed=0).groupBy(*INVOICE).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    if total and largest > max(MIN_SIGHTINGS, total / shuffle_partitions(raw)):
+        return raw
+    return raw.repartition(*INVOICE)
+
+
 def join_customers(rows: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
     """Join distinct ``rows`` to their one row in ``customers``: an inner, left, semi or anti join.
 

@@ -1,5 +1,7 @@
 """Per-customer tables that marketing works from: whom to win back, past labels, and cluster assignments."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,7 +14,7 @@ from tillroll.operators.timeline import month_end_snapshots
 from tillroll.settings import ClusterSettings, LapsedRule, SegmentRules
 from tillroll.sources.marts import write_csv
 from tillroll.sources.scratch import materialize
-from tillroll.sources.tables import write_table
+from tillroll.sources.tables import replace_partitions, write_table
 
 
 def export_winback_list(lines: DataFrame, output: str, rule: LapsedRule = LapsedRule()) -> DataFrame:
@@ -22,9 +24,17 @@ def export_winback_list(lines: DataFrame, output: str, rule: LapsedRule = Lapsed
     return lapsed
 
 
-def backfill_snapshots(orders: DataFrame, output: str, rules: SegmentRules = SegmentRules()) -> DataFrame:
-    """Write every customer's month-end labels to ``segment_snapshots``, with one partition per month."""
-    return write_table(month_end_snapshots(orders, rules), f"{output}/segment_snapshots", partition="month")
+def backfill_snapshots(
+    orders: DataFrame, output: str, rules: SegmentRules = SegmentRules(), months: Sequence[str] | None = None
+) -> DataFrame:
+    """Write every customer's month-end labels to ``segment_snapshots``, and return the whole table.
+
+    Each month is a partition. Given ``months``, only those are replaced and the others stay as they are.
+    """
+    snapshots, path = month_end_snapshots(orders, rules), f"{output}/segment_snapshots"
+    if months is None:
+        return write_table(snapshots, path, partition="month")
+    return replace_partitions(snapshots.where(F.col("month").isin(*months)), path, "month")
 
 
 def fit_and_save(customers: DataFrame, folder: str, settings: ClusterSettings = ClusterSettings()) -> None:

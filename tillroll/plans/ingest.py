@@ -7,7 +7,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators.cleaning import clean_lines, rejected_lines, require_lines, valid_lines
+from tillroll.operators.cleaning import clean_history, rejected_lines, require_lines, valid_lines
 from tillroll.operators.profiling import file_audit, malformed_records
 from tillroll.settings import CleaningRules
 from tillroll.sources.export import EXPORT_ENCODING, read_export
@@ -32,7 +32,7 @@ def load_export(spark: SparkSession, folder: str, output: str, encoding: str = E
 def store_clean_lines(raw: DataFrame, output: str, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """Write the table ``clean_transactions``. Input without a valid line fails and leaves it as it was."""
     require_lines(valid_lines(raw, rules))
-    return write_table(clean_lines(raw, rules), f"{output}/clean_transactions")
+    return write_table(clean_history(raw, rules), f"{output}/clean_transactions")
 
 
 def quarantine_rejects(raw: DataFrame, output: str, rules: CleaningRules = CleaningRules()) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tillroll.errors import IncompleteMartsError
 from tillroll.functions.money import exact
-from tillroll.operators.cleaning import clean_lines
+from tillroll.operators.cleaning import clean_history
 from tillroll.parallel import side_by_side
 from tillroll.plans.sales import Sales
 from tillroll.settings import Settings
@@ -46,7 +46,7 @@ class MartRebuild:
         folder = f"{self.root}/clean_transactions"
         if files.exists(self.spark, self._marker(folder)):
             return Sales(self.spark.read.schema(CLEAN_SCHEMA).parquet(folder), self.settings)
-        sales = Sales(write_table(clean_lines(raw, self.settings.cleaning), folder), self.settings)
+        sales = Sales(write_table(clean_history(raw, self.settings.cleaning), folder), self.settings)
         files.write_text(self.spark, self._marker(folder))
         return sales
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from tillroll.models.kmeans import cluster
 from tillroll.operators import customers
-from tillroll.operators.cleaning import clean_lines, require_lines
+from tillroll.operators.cleaning import require_lines
 from tillroll.operators.orders import order_totals
 from tillroll.operators.products import top_products
 from tillroll.operators.revenue import country_revenue, monthly_revenue
@@ -33,8 +33,9 @@ class Sales:
         self.as_of = customers.as_of_day(self.orders)
 
     @classmethod
-    def from_raw(cls, raw: DataFrame, settings: Settings = Settings()) -> Self:
-        return cls(materialize(clean_lines(raw, settings.cleaning), "clean_lines"), settings)
+    def storing(cls, lines: DataFrame, settings: Settings = Settings()) -> Self:
+        """Start from clean lines that are not stored yet."""
+        return cls(materialize(lines, "clean_lines"), settings)
 
     @cached_property
     def labelled(self) -> DataFrame:
@@ -43,7 +44,7 @@ class Sales:
 
     @cached_property
     def features(self) -> DataFrame:
-        return materialize(customers.features(self.lines, self.as_of, self.orders), "features")
+        return materialize(customers.features(self.lines, self.as_of), "features")
 
     @cached_property
     def clustered(self) -> DataFrame:

@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tillroll.operators.cleaning import clean_lines
 from tillroll.operators.clusters import cluster_profile, top_customers_per_cluster
 from tillroll.operators.customers import top_customers
 from tillroll.operators.distributions import rfm_statistics
@@ -37,12 +38,15 @@ def register_views(sales: Sales) -> None:
 
 
 def _volumes(raw: DataFrame, sales: Sales) -> DataFrame:
-    loaded, kept = (rows.agg(F.count("*")).scalar() for rows in (raw, sales.lines))
+    steps = (raw, sales.lines, sales.features, sales.clustered)
+    loaded, kept, with_features, clustered = (rows.agg(F.count("*")).scalar() for rows in steps)
     return sales.orders.agg(F.count_distinct("CustomerID").alias("customers")).select(
         loaded.alias("rows_loaded"),
         kept.alias("rows_kept"),
         (loaded - kept).alias("rows_removed"),
         "customers",
+        with_features.alias("with_features"),
+        clustered.alias("clustered"),
         F.lit(sales.as_of).alias("as_of"),
     )
 
@@ -71,9 +75,9 @@ def run_segmentation(
     NoDataError and the earlier marts stay as they are.
     """
     raw = read_export(spark, export_folder)
-    sales = Sales.from_raw(raw, settings)
-    register_views(sales)
+    sales = Sales.storing(clean_lines(raw, settings.cleaning), settings)
     marts = sales.write_marts(output)
+    register_views(sales)
     report = render_sections(spark, _report_sections(raw, sales, marts))
     files.write_text(spark, f"{output}/report.txt", report)
     log.info("Wrote %d marts and report.txt to %s", len(marts), output)

@@ -14,14 +14,14 @@ from tillroll.sources.scratch import scratch_folder
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the marts, deliver the panels from them, and return the headline figures."""
     root = scratch_folder(spark, "marts")
-    Sales.from_raw(Shop(spark, data_dir).history()).write_marts(root)
+    Sales.storing(Shop(spark, data_dir).lines()).write_marts(root)
     return dashboard.refresh_dashboard(spark, root)["headline"]
 
 
 def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write four marts, and read from them the points of the country, month, segment and product charts."""
     root = scratch_folder(spark, "marts")
-    Sales.from_raw(Shop(spark, data_dir).history()).write_marts(root, dashboard.CHARTED_MARTS)
+    Sales.storing(Shop(spark, data_dir).lines()).write_marts(root, dashboard.CHARTED_MARTS)
     return dashboard.chart_series(spark, root)
 
 

@@ -62,6 +62,6 @@ def mart_rebuild_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the marts, and check that they agree with each other and with the clean lines."""
-    sales, root = Sales.from_raw(Shop(spark, data_dir).history()), scratch_folder(spark, "marts")
+    sales, root = Sales.storing(Shop(spark, data_dir).lines()), scratch_folder(spark, "marts")
     sales.write_marts(root, CHECKED_MARTS)
     return reconcile(sales.lines, root)

@@ -1,10 +1,13 @@
 """Clusters, soft segments and churn risk, learned from the customers' features."""
 
+from operator import call
+
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.models import centres, diagnostics, mixture, repurchase
 from tillroll.models.scaling import Z_COLUMNS, Scaling
 from tillroll.operators import clusters
+from tillroll.parallel import side_by_side
 from tillroll.plans import campaigns
 from tillroll.queries.shop import Shop
 from tillroll.sources.scratch import scratch_folder
@@ -69,7 +72,8 @@ def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
 def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far the feed has moved each model feature, and so whether a saved model is due for a refit."""
     shop = Shop(spark, data_dir)
-    return diagnostics.feature_drift(shop.features(), shop.features_with_feed())
+    before, now = side_by_side(spark, call, [shop.features, shop.features_with_feed]).values()
+    return diagnostics.feature_drift(before, now)
 
 
 def soft_segments(spark: SparkSession, data_dir: str) -> DataFrame:

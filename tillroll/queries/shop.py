@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.models.kmeans import cluster
-from tillroll.operators.cleaning import clean_lines
+from tillroll.operators.cleaning import clean_history
 from tillroll.operators.customers import features, rfm
 from tillroll.operators.orders import order_totals
 from tillroll.operators.segments import label
@@ -43,7 +43,7 @@ class Shop:
         return stream_feed(self.spark, self.path("line_feed"))
 
     def lines(self) -> DataFrame:
-        return clean_lines(self.history())
+        return clean_history(self.history())
 
     def stored_lines(self, *unused: str) -> DataFrame:
         """The clean lines for a query that reads them more than once, without the columns it leaves unused."""
@@ -54,7 +54,7 @@ class Shop:
 
     def stored_orders(self) -> DataFrame:
         """The revenue per order, for a query that reads it more than once."""
-        return materialize(self.orders().drop("units", "price_sum"), "orders")
+        return materialize(self.orders(), "orders")
 
     def rfm(self) -> DataFrame:
         return rfm(self.orders())
@@ -66,7 +66,7 @@ class Shop:
         return features(self.lines())
 
     def features_with_feed(self) -> DataFrame:
-        return features(clean_lines(self.history().unionByName(self.feed().select(*LINE_COLUMNS))))
+        return features(clean_history(self.history().unionByName(self.feed().select(*LINE_COLUMNS))))
 
     def clustered(self) -> DataFrame:
         return cluster(label(self.features()))

@@ -10,31 +10,19 @@ from tillroll.sources.schemas import FEED_SCHEMA, LINE_COLUMNS, RAW_SCHEMA
 BYTES_PER_TRIGGER = 64 * 2**30
 
 
-def _with_header_names(table: DataFrame, *leading: str) -> DataFrame:
+def _with_header_names(table: DataFrame) -> DataFrame:
     """Stored tables name their columns in lower case; the library uses the export's spelling."""
-    return table.select(*leading, *(F.col(name.lower()).alias(name) for name in LINE_COLUMNS))
-
-
-def _on_all_cores(scan: DataFrame) -> DataFrame:
-    """Deal out the rows of a scan that would leave most cores idle; a large scan is left as it is.
-
-    Parsing a line costs several times as much as moving it. Rows go by their position in the file,
-    which is even whatever they hold, and the same when a task is retried.
-    """
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    if scan.rdd.getNumPartitions() * 2 >= cores:
-        return scan
-    return scan.repartition(cores, F.col("_metadata.row_index"))
+    return table.withColumnsRenamed({name.lower(): name for name in LINE_COLUMNS})
 
 
 def read_history(spark: SparkSession, path: str) -> DataFrame:
     """The sales history as raw lines: eight text columns."""
-    return _with_header_names(_on_all_cores(spark.read.schema(RAW_SCHEMA.lower()).parquet(path)))
+    return _with_header_names(spark.read.schema(RAW_SCHEMA.lower()).parquet(path))
 
 
 def read_feed(spark: SparkSession, path: str) -> DataFrame:
     """The feed messages received so far: ``message_id``, ``received_at`` and a raw line."""
-    return _with_header_names(spark.read.schema(FEED_SCHEMA).parquet(path), "message_id", "received_at")
+    return _with_header_names(spark.read.schema(FEED_SCHEMA).parquet(path))
 
 
 def stream_feed(spark: SparkSession, path: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
@@ -42,7 +30,7 @@ def stream_feed(spark: SparkSession, path: str, bytes_per_trigger: int = BYTES_P
     parent, slash, name = path.rstrip("/").rpartition("/")
     reader = spark.readStream.schema(FEED_SCHEMA).option("maxBytesPerTrigger", bytes_per_trigger)
     # A file stream takes a plain path for a folder; as a pattern, the path may also name one file.
-    return _with_header_names(reader.parquet(f"{parent}{slash}{{{name}}}"), "message_id", "received_at")
+    return _with_header_names(reader.parquet(f"{parent}{slash}{{{name}}}"))
 
 
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
@@ -51,14 +39,17 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields))
 
 
+def _overwrite(rows: DataFrame, path: str, partition: str | None, mode: str) -> DataFrame:
+    rows.write.mode("overwrite").option("partitionOverwriteMode", mode).parquet(path, partitionBy=partition)
+    written = rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return written.select(*rows.columns) if partition else written
+
+
 def write_table(rows: DataFrame, path: str, partition: str | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``rows``, and return it as written."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "static")
-    writer.parquet(path, partitionBy=partition)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path).select(*rows.columns)
+    return _overwrite(rows, path, partition, "static")
 
 
-def replace_partitions(rows: DataFrame, path: str, partition: str) -> None:
-    """Replace the partitions that occur in ``rows``, and leave the table's others as they are."""
-    writer = rows.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, partitionBy=partition)
+def replace_partitions(rows: DataFrame, path: str, partition: str) -> DataFrame:
+    """Replace the partitions that occur in ``rows``, leave the others as they are, and return the table."""
+    return _overwrite(rows, path, partition, "dynamic")

@@ -8,20 +8,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tillroll.errors import NoDataError
-from tillroll.functions.money import line_revenue, rounded
-from tillroll.functions.periods import day_of, month_of
+from tillroll.functions.money import rounded
+from tillroll.functions.parsing import parse_time
 from tillroll.functions.rules import is_lapsed
 from tillroll.incremental.customers import INVOICES, StoredTotals
 from tillroll.incremental.ledger import HISTORY_BATCH
-from tillroll.operators.cleaning import clean_lines
+from tillroll.operators.cleaning import clean_history
 from tillroll.operators.customers import RFM, rfm
-from tillroll.operators.orders import dated, order_totals
+from tillroll.operators.orders import order_totals
 from tillroll.operators.segments import label
 from tillroll.operators.skew import join_customers
 from tillroll.settings import Settings
-from tillroll.sources.schemas import CLEAN_SCHEMA, LINE_COLUMNS
 from tillroll.sources.state import GrowingTable
-from tillroll.sources.tables import write_table
+from tillroll.sources.tables import empty_table, write_table
 from tillroll.streaming.job import StreamJob
 
 
@@ -77,41 +76,39 @@ class WinbackAlerts(HistoryJob):
     """Watch the history's valuable lapsed customers, and track what those who return have spent since.
 
     ``alerts`` gains one row per customer, in the batch that first sees them buy again. The result
-    keeps their figures current, and moves ``returned_at`` back if an earlier line arrives later.
+    keeps their figures current, and moves ``returned_at`` back if an earlier line arrives later. A batch
+    adds its new lines to stored totals; earlier ones are not summed again.
     """
 
+    ALERT_SCHEMA = "CustomerID string, returned_at timestamp_ntz"
+
     def __init__(self, spark: SparkSession, folder: str, settings: Settings = Settings()):
         super().__init__(spark, folder, settings)
-        schema = f"{CLEAN_SCHEMA}, last_purchase_at timestamp_ntz, month string"
-        self.comebacks = GrowingTable(spark, f"{folder}/comeback_lines", schema, partition="month")
-        self.alerts = GrowingTable(spark, f"{folder}/alerts", "CustomerID string, returned_at timestamp_ntz")
+        self.since_return = StoredTotals(spark, folder, settings.cleaning, INVOICES)
+        self.alerts = GrowingTable(spark, f"{folder}/alerts", self.ALERT_SCHEMA)
 
     def opening(self, history: DataFrame) -> DataFrame:
-        customers = rfm(order_totals(clean_lines(history, self.settings.cleaning)))
-        as_of = F.date_add("last_purchase_at", F.col("recency").cast("int"))
+        customers = rfm(order_totals(clean_history(history, self.settings.cleaning)))
         watch_list = customers.where(is_lapsed(self.settings.lapsed)).select(
-            "CustomerID", "last_purchase_at", as_of.alias("watched_from")
+            "CustomerID",
+            F.col("last_purchase_at").alias("left_at"),
+            F.date_add("last_purchase_at", F.col("recency").cast("int")).alias("watched_from"),
         )
         write_table(watch_list, f"{self.folder}/watch_list")
-        return self._figures(self.comebacks.read())
+        return empty_table(self.spark, f"{self.ALERT_SCHEMA}, days_away int, invoices bigint, revenue_GBP double")
 
     def following(self, messages: DataFrame, batch: int) -> DataFrame:
-        lines = write_table(dated(clean_lines(messages, self.settings.cleaning)), f"{self.folder}/incoming")
-        comebacks = (
-            join_customers(lines, self.spark.read.parquet(f"{self.folder}/watch_list"))
-            .where(day_of() >= F.col("watched_from"))
-            .drop("watched_from")
-            .withColumn("month", month_of())
-        )
-        returns = self._figures(self.comebacks.append_unseen(comebacks, LINE_COLUMNS, batch))
-        self.alerts.append_unseen(returns.select("CustomerID", "returned_at"), ["CustomerID"], batch)
-        return self._figures(self.comebacks.read())
-
-    @staticmethod
-    def _figures(comebacks: DataFrame) -> DataFrame:
-        return comebacks.groupBy("CustomerID").agg(
-            F.min("InvoiceDate").alias("returned_at"),
-            F.datediff(F.min("InvoiceDate"), F.max("last_purchase_at")).alias("days_away"),
-            F.count_distinct("InvoiceNo").alias("invoices"),
-            rounded(F.sum(line_revenue()), 2).alias("revenue_GBP"),
+        watch_list = self.spark.read.parquet(f"{self.folder}/watch_list")
+        is_comeback = parse_time("InvoiceDate").cast("date") >= F.col("watched_from")
+        self.since_return.add(join_customers(messages, watch_list).where(is_comeback), batch)
+        returned = self.since_return.table.read().join(watch_list, "CustomerID")
+        figures = returned.select(
+            "CustomerID",
+            F.col("first_purchase_at").alias("returned_at"),
+            F.datediff("first_purchase_at", "left_at").alias("days_away"),
+            F.col("frequency").alias("invoices"),
+            rounded("revenue", 2).alias("revenue_GBP"),
         )
+        just_returned = figures.join(self.table.read(), "CustomerID", "left_anti")
+        self.alerts.append(just_returned.select("CustomerID", "returned_at"), batch)
+        return figures
