@@ -73,7 +73,7 @@ def test_the_main_job_writes_marts_report_and_views_and_can_be_repeated(spark, t
     assert_rows(run.marts[CUSTOMER_SEGMENTS].select("CustomerID", "segment"), labels)
     assert_rows(spark.sql("SELECT CustomerID, segment FROM customers JOIN transactions USING (CustomerID)"), labels)
     assert (output / "report.txt").read_text() == run.report
-    assert run.report.splitlines()[3].split() == ["9", "4", "5", "4", "2024-05-02"]
+    assert run.report.splitlines()[3].split() == ["9", "4", "5", "4", "4", "3", "2024-05-02"]
 
 
 @pytest.mark.parametrize("useless", [line(customer=""), line(at="unknown")], ids=["no line", "no date"])

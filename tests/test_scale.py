@@ -12,7 +12,7 @@ from tests.support import assert_matches_sql, assert_rows, configured, frame, li
 from tillroll.operators import customers, ranking
 from tillroll.operators.cleaning import clean_history, clean_lines, cleaning_report
 from tillroll.operators.orders import order_totals
-from tillroll.operators.skew import by_invoice, join_customers
+from tillroll.operators.skew import invoices_fit_in_tasks, join_customers
 from tillroll.queries import customers as customer_queries
 from tillroll.queries import customers_sql, sales, sales_sql, segments, segments_sql
 from tillroll.queries.shop import Shop
@@ -86,19 +86,18 @@ def test_removing_repeats_and_summing_orders_share_one_shuffle(spark, sample_sho
 
 
 @pytest.mark.parametrize(
-    "heavy",
+    ("heavy", "by_invoice"),
     [
-        lambda number: line("7", invoice=str(number // 5), code=str(number)),
-        lambda number: line("7", code=str(number)),
-        lambda number: line("7"),
+        (lambda number: line("7", invoice=str(number // 5), code=str(number)), True),
+        (lambda number: line("7", code=str(number)), False),
+        (lambda number: line("7"), False),
     ],
     ids=["customer", "invoice", "copies"],
 )
-def test_cleaning_stays_even_when_a_third_of_the_lines_belong_together(spark, as_if_large, heavy):
+def test_cleaning_stays_even_when_a_third_of_the_lines_belong_together(spark, as_if_large, heavy, by_invoice):
     others = [line(str(number // 20), invoice=str(number // 5), code=str(number % 4)) for number in range(12_000)]
     history = materialize(raw(spark, *others, *map(heavy, range(6000))), "history")
-    laid_out = by_invoice(history)
-    assert laid_out is history or largest_share(laid_out, F.spark_partition_id()) < 0.15
+    assert invoices_fit_in_tasks(history) == by_invoice
     assert largest_share(clean_history(history), F.spark_partition_id()) < 0.15
     assert_rows(order_totals(clean_history(history)), order_totals(clean_lines(history)).collect())
     assert cleaning_report(history).first().rows_after == clean_lines(history).count()

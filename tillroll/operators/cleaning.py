@@ -1,12 +1,12 @@
 """From raw text to the clean lines that every analysis shares, and an account of what was dropped."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.errors import NoDataError
 from tillroll.functions.parsing import is_blank, parse_number, parse_time
 from tillroll.functions.rules import is_credit, is_valid_line, line_checks, reject_reason
-from tillroll.operators.skew import INVOICE, by_invoice
+from tillroll.operators.skew import INVOICE, invoices_fit_in_tasks
 from tillroll.settings import CleaningRules
 from tillroll.sources.schemas import CLEAN_COLUMNS, LINE_COLUMNS
 
@@ -43,9 +43,24 @@ def clean_lines(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataF
     return valid_lines(raw, rules).select(*LINE_COLUMNS).distinct().select("*", _total_price())
 
 
+def _once_each(history: DataFrame, wanted: Column) -> DataFrame:
+    """The distinct typed lines of a stored table that are ``wanted``, if possible partitioned by invoice.
+
+    Removing repeats and summing orders then share one shuffle. Within a task, one sort finds the
+    repeats, where ``distinct`` would fill two hash tables with nearly every line; the leading hash
+    makes that sort cheap and keeps an invoice's lines together. If one invoice is too large for a
+    task, copies are combined where they are read and the lines are spread by all their values.
+    """
+    if not invoices_fit_in_tasks(history):
+        return type_lines(history).where(wanted).select(*LINE_COLUMNS).distinct()
+    lines = type_lines(history.repartition(*INVOICE)).where(wanted)
+    copies = Window.partitionBy(F.xxhash64(*INVOICE), *LINE_COLUMNS).orderBy("InvoiceNo")
+    return lines.withColumn("copy_no", F.row_number().over(copies)).where("copy_no = 1").select(*LINE_COLUMNS)
+
+
 def clean_history(history: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """The ``clean_lines`` of a stored table, laid out so that steps per invoice need no further shuffle."""
-    return clean_lines(by_invoice(history), rules)
+    return _once_each(history, is_valid_line(rules)).select("*", _total_price())
 
 
 def credit_lines(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
@@ -55,8 +70,7 @@ def credit_lines(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> Data
 
 def sales_and_credits(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """The clean lines and the credits of known customers, from one scan. Credits have a negative quantity."""
-    wanted = is_valid_line(rules) | (is_credit(rules) & ~is_blank("CustomerID"))
-    return type_lines(by_invoice(raw)).where(wanted).select(*LINE_COLUMNS).distinct()
+    return _once_each(raw, is_valid_line(rules) | (is_credit(rules) & ~is_blank("CustomerID")))
 
 
 def rejected_lines(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
@@ -74,7 +88,7 @@ def cleaning_report(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> D
     kept = F.col("reason").isNull()
     values = [name if name in INVOICE else F.when(kept, F.col(name)).alias(name) for name in LINE_COLUMNS]
     distinct = (
-        type_lines(by_invoice(raw))
+        type_lines(raw.repartition(*INVOICE) if invoices_fit_in_tasks(raw) else raw)
         .withColumn("reason", reject_reason(rules))
         .groupBy("reason", *values)
         .agg(F.count("*").alias("copies"))

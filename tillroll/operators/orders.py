@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from tillroll.functions.money import line_revenue, line_units, rounded
 from tillroll.operators.ranking import in_slices
+from tillroll.sources.scratch import materialize
 
 
 def order_totals(lines: DataFrame, *more: Column) -> DataFrame:
@@ -37,7 +38,8 @@ def baskets(lines: DataFrame) -> DataFrame:
         rounded(F.sum(line_revenue()), 2).alias("basket_GBP"),
     )
     purchase_order = [F.asc_nulls_last("ordered_at"), "InvoiceNo"]
-    sliced = in_slices(totals, ["CustomerID", *purchase_order])
+    # Slicing samples its input first, which would otherwise parse and sum every line twice.
+    sliced = in_slices(materialize(totals, "baskets"), ["CustomerID", *purchase_order])
     key = ["CustomerID", "slice"]
     earlier = Window.partitionBy("CustomerID").orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
     carried = (

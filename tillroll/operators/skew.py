@@ -21,18 +21,15 @@ def salt(columns: Sequence[str], ways: Column | int) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(ways))
 
 
-def by_invoice(raw: DataFrame) -> DataFrame:
-    """The same rows, with each invoice's lines in one task, so that removing repeats and summing orders share a shuffle.
+def invoices_fit_in_tasks(raw: DataFrame) -> bool:
+    """Whether the lines can be partitioned by invoice: none has more than one task's fair share of them.
 
-    If some invoice has more than one task's fair share of the lines, they are left where they are.
-    Each later step then combines copies in place and spreads that invoice over all tasks. Finding out
-    takes a pass over two columns, so this pays for Parquet tables and not for CSV files.
+    The sample only chooses between two plans with the same result. Drawing it takes a pass over two
+    columns, which pays for Parquet tables and not for CSV files.
     """
     sizes = raw.sample(SAMPLED_SHARE, seed=0).groupBy(*INVOICE).count()
     largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-    if total and largest > max(MIN_SIGHTINGS, total / shuffle_partitions(raw)):
-        return raw
-    return raw.repartition(*INVOICE)
+    return not total or largest <= max(MIN_SIGHTINGS, total / shuffle_partitions(raw))
 
 
 def join_customers(rows: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
