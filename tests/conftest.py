@@ -3,9 +3,9 @@ from pathlib import Path
 
 import pytest
 from hypothesis import Phase, settings
-from pyspark.sql import SparkSession
 
 from tests.awkward_shop import write_awkward_shop
+from tillroll.session import session_builder
 
 JVM_OPTIONS = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC"
 
@@ -20,16 +20,14 @@ settings.load_profile("spark")
 def spark(tmp_path_factory):
     """A session in a zone whose clocks change, since no result may depend on the zone."""
     session = (
-        SparkSession.builder.master("local[*]")
+        session_builder()
+        .master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.sql.session.timeZone", "Europe/London")
         .config("spark.checkpoint.dir", str(tmp_path_factory.mktemp("shared")))
         .config("spark.driver.memory", "4g")
         # The tests run thousands of tiny jobs, in which compiling costs more than running.
         .config("spark.driver.extraJavaOptions", JVM_OPTIONS)
-        .config("spark.sql.codegen.cache.maxEntries", "2000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .getOrCreate()
     )

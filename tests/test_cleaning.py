@@ -1,10 +1,14 @@
 import pytest
 
-from tests.support import assert_rows, clean, line, raw
+from tests.support import LINE_FIELDS, assert_rows, clean, line, raw, write_parquet
 from tillroll.errors import NoDataError
-from tillroll.operators.cleaning import clean_lines, cleaning_report, rejected_lines
+from tillroll.operators.cleaning import clean_history, clean_lines, kept_lines, rejected_lines, tally_lines
+from tillroll.operators.losses import cleaning_report, revenue_bridge
 from tillroll.operators.profiling import column_profile
+from tillroll.plans.history import History
 from tillroll.plans.ingest import quarantine_rejects, store_clean_lines
+from tillroll.queries.customers import rfm_table
+from tillroll.queries.shop import Shop
 from tillroll.settings import CleaningRules
 
 # The faulty lines are made up for the test.
@@ -50,11 +54,29 @@ def test_rules_can_be_changed(spark):
 
 
 def test_report_accounts_for_every_row(spark):
-    assert_rows(cleaning_report(raw(spark, *EVERYTHING, *KEPT[:2])), [(19, 6, 13, 3, 1, 1, 3, 2, 1, 2, 1, 2)])
+    tally = tally_lines(raw(spark, *EVERYTHING, *KEPT[:2]))
+    assert_rows(cleaning_report(tally), [(19, 6, 13, 3, 1, 1, 3, 2, 1, 2, 1, 2)])
+
+
+def test_all_ways_to_clean_agree(spark):
+    lines = raw(spark, *EVERYTHING, *KEPT, line(quantity="999.0", at="5/1/2024 10:00"))
+    expected = clean_lines(lines).collect()
+    assert_rows(clean_history(lines), expected)
+    assert_rows(kept_lines(tally_lines(lines)), expected)
+
+
+def test_the_bridge_leads_from_the_booked_value_to_the_revenue(spark):
+    sold = [line(price="1.005")] * 3
+    dropped = [*[line(customer=None)] * 2, line(invoice="C1", quantity="-2"), line(quantity="5000000")]
+    unvalued = [line(price="tbc", at=None), line(quantity="1e300", at=None)]
+    assert_rows(
+        revenue_bridge(tally_lines(raw(spark, *sold, *dropped, *unvalued))),
+        [("2024-05", 50_000_003.02, 20.0, 0.0, -20.0, 0.0, 0.0, 50_000_000.0, 2.01, 1.01, 0), (None, *[0.0] * 9, 2)],
+    )
 
 
 def test_empty_input_gives_zeros(spark):
-    assert_rows(cleaning_report(raw(spark)), [(0,) * 12])
+    assert_rows(cleaning_report(tally_lines(raw(spark))), [(0,) * 12])
     figures = column_profile(raw(spark)).drop("column_name", "ordinal", "data_type")
     assert_rows(figures, [(0, 0, 0, 0, None, 0)] * 8)
 
@@ -67,6 +89,22 @@ def test_clean_table_is_replaced_but_never_by_nothing(spark, tmp_path):
     assert_rows(spark.read.parquet(str(tmp_path / "clean_transactions")).select("CustomerID"), [("3",)])
 
 
+def test_stored_lines_are_used_only_while_history_and_rules_are_the_same(spark, tmp_path):
+    path, shop = tmp_path / "invoice_lines.parquet", Shop(spark, str(tmp_path))
+
+    def reads_the_stored_table(lines) -> bool:
+        return all("clean_transactions" in file for file in lines.inputFiles())
+
+    write_parquet(path / "1.parquet", [line("1"), line("1"), line("2", quantity="2000")], LINE_FIELDS)
+    assert not reads_the_stored_table(shop.lines())
+    History(spark, str(path), str(tmp_path)).store_clean_lines()
+    assert reads_the_stored_table(shop.lines()) and reads_the_stored_table(shop.stored_lines())
+    assert_rows(rfm_table(spark, str(tmp_path)), [("1", 1.0, 1, 10.0)])
+    assert History(spark, str(path), str(tmp_path), CleaningRules(quantity_cap=5000)).lines().count() == 2
+    write_parquet(path / "1.parquet", [line("3")], LINE_FIELDS)
+    assert_rows(rfm_table(spark, str(tmp_path)), [("3", 1.0, 1, 10.0)])
+
+
 def test_quarantine_is_kept_by_reason_and_replaced_as_a_whole(spark, tmp_path):
     quarantine_rejects(raw(spark, *EVERYTHING), str(tmp_path))
     assert spark.read.parquet(str(tmp_path / "rejected_lines" / "reason=bad_price")).count() == 2

@@ -42,6 +42,7 @@ def test_jobs_on_the_history(run):
     assert ["customer_segments", "2", "610.0"] in run("rebuild @raw_lines @out first")
     statement = "SELECT segment, TotalPrice FROM transactions JOIN customers USING (CustomerID) ORDER BY 1"
     assert run(f'sql @raw_lines "{statement}"')[1] == ["Champion", "600.0"]
+    assert run("rfm @raw_lines @out --clean @out --as-of 2024-05-11")[1][:3] == ["recency", "2", "10.0"]
     assert run("winback @raw_lines @out") == [["Exported", "0", "customers"]]
     assert run("backfill @raw_lines @out")[1] == ["2024-05", "Champion", "1", "600.0", "1"]
     run("fit @raw_lines @model")

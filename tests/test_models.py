@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, clean, configured, frame, line, run_sql
 from tillroll.errors import NoDataError, OversizedInputError
-from tillroll.models import diagnostics, repurchase
+from tillroll.models import diagnostics, repurchase, spend
 from tillroll.models.centres import MAX_CENTRES, nearest_centre
 from tillroll.models.kmeans import ClusterModel, cluster
 from tillroll.models.mixture import soft_segments
@@ -255,3 +255,51 @@ def test_a_history_too_short_to_learn_from_ranks_by_recency(spark):
     outcome = repurchase.backtest(clean(spark, *(line(who, at=str(day)) for who, day in days.items())))
     assert_rows(outcome.predictions, [("1", 30.0, False, 0.75), ("2", 10.0, False, 0.9)])
     assert outcome.model_auc is None
+
+
+def test_lift_counts_outcomes_by_band_and_keeps_equal_probabilities_together(spark):
+    outcomes = [(0.1, False), (0.1, False), (0.1, True), (0.3, False), (0.5, True), (0.7, False), *[(0.9, True)] * 2]
+    assert_rows(
+        repurchase.lift(frame(spark, outcomes, "probability double, bought_again boolean"), bands=4),
+        [(1, 3, 10.0, 100 / 3, 50.0), (2, 1, 30.0, 0.0, 75.0), (3, 2, 60.0, 50.0, 100.0), (4, 2, 90.0, 100.0, 100.0)],
+    )
+
+
+def test_the_riskiest_bands_hold_more_than_their_share_of_churners(spark, sample_shop):
+    bands = models.repurchase_lift(spark, sample_shop).toPandas().sort_values("band")
+    assert list(bands.band) == list(range(1, 11))
+    customers_reached_pct = 100 * bands.customers.cumsum() / bands.customers.sum()
+    assert (bands.churners_reached_pct > customers_reached_pct)[:-1].all()
+
+
+def test_the_spend_forecast_ranks_a_held_out_period_better_than_the_last_periods_spend(spark, sample_shop):
+    lines = table(sample_shop, quality_sql.CLEAN_TRANSACTIONS).dropna(subset="InvoiceDate")
+    day = lines.InvoiceDate.max().normalize() - timedelta(days=89)
+    result = by_customer(spend.forecast(Shop(spark, sample_shop).stored_lines(), day.date()))
+
+    def spent_from(start: pd.Timestamp) -> pd.Series:
+        period = lines[lines.InvoiceDate.between(start, start + timedelta(days=90), inclusive="left")]
+        return period.TotalPrice.groupby("CustomerID").sum().reindex(result.index, fill_value=0)
+
+    actual, last_period = spent_from(day).rank(), spent_from(day - timedelta(days=90)).rank()
+    assert result.expected_GBP.rank().corr(actual) > last_period.corr(actual) > 0
+
+
+def test_the_spend_forecast_covers_every_labelled_customer(spark, awkward_shop):
+    result = models.spend_forecast(spark, awkward_shop)
+    labels = f"SELECT CustomerID, segment FROM ({segments_sql.SEGMENT_LABELS})"
+    assert_matches_sql(result.select("CustomerID", "segment"), awkward_shop, labels)
+    figures = by_customer(result)
+    assert figures.probability.between(0, 1).all() and np.isfinite(figures.if_buying_GBP).all()
+    np.testing.assert_allclose(figures.expected_GBP, figures.probability * figures.if_buying_GBP, atol=0.011)
+
+
+@pytest.mark.parametrize(
+    ("days", "expected"),
+    [(["2024-04-21"], (0.9, 30.0, 27.0)), (["2024-01-01", "2024-04-21"], (0.9, 60.0, 54.0))],
+    ids=["no buyer", "one buyer"],
+)
+def test_a_spend_forecast_from_almost_nothing_ignores_later_lines(spark, days, expected):
+    known = [line(invoice=day, at=day, quantity=str(3 * number)) for number, day in enumerate(days, start=1)]
+    lines = clean(spark, *known, line(at="2024-05-01", price="9000"), line("2", at="2024-05-01"))
+    assert_rows(spend.forecast(lines, date(2024, 5, 1)), [("1", "New / One-Time", *expected)])

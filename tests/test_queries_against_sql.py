@@ -28,6 +28,7 @@ DEFINITIONS = {
     quality.typed_lines: quality_sql.TYPED_LINES,
     quality.clean_transactions: quality_sql.CLEAN_TRANSACTIONS,
     quality.cleaning_report: quality_sql.CLEANING_REPORT,
+    quality.revenue_bridge: quality_sql.REVENUE_BRIDGE,
     quality.rejected_lines: quality_sql.REJECTED_LINES,
     quality.raw_column_profile: quality_sql.RAW_COLUMN_PROFILE,
     quality.export_file_audit: quality_sql.EXPORT_FILE_AUDIT,
@@ -51,6 +52,7 @@ DEFINITIONS = {
     customers.repeat_conversion: customers_sql.REPEAT_CONVERSION,
     customers.cohort_retention: customers_sql.COHORT_RETENTION,
     customers.repeat_purchase_curve: customers_sql.REPEAT_PURCHASE_CURVE,
+    customers.return_after_silence: customers_sql.RETURN_AFTER_SILENCE,
     customers.monthly_customer_flow: customers_sql.MONTHLY_CUSTOMER_FLOW,
     segments.segment_labels: segments_sql.SEGMENT_LABELS,
     segments.segment_revenue_share: segments_sql.SEGMENT_REVENUE_SHARE,

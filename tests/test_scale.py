@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, configured, frame, line, raw
 from tillroll.operators import customers, ranking
-from tillroll.operators.cleaning import clean_history, clean_lines, cleaning_report
+from tillroll.operators.cleaning import clean_history, clean_lines, tally_history
+from tillroll.operators.losses import cleaning_report
 from tillroll.operators.orders import order_totals
 from tillroll.operators.skew import invoices_fit_in_tasks, join_customers
 from tillroll.queries import customers as customer_queries
@@ -100,7 +101,8 @@ def test_cleaning_stays_even_when_a_third_of_the_lines_belong_together(spark, as
     assert invoices_fit_in_tasks(history) == by_invoice
     assert largest_share(clean_history(history), F.spark_partition_id()) < 0.15
     assert_rows(order_totals(clean_history(history)), order_totals(clean_lines(history)).collect())
-    assert cleaning_report(history).first().rows_after == clean_lines(history).count()
+    assert largest_share(tally_history(history), F.spark_partition_id()) < 0.15
+    assert cleaning_report(tally_history(history)).first().rows_after == clean_lines(history).count()
 
 
 def test_features_scan_and_parse_the_history_once(spark, sample_shop):

@@ -14,13 +14,15 @@ from tillroll.errors import JobError
 from tillroll.incremental.customers import StoredLabels
 from tillroll.incremental.ledger import Ledger
 from tillroll.incremental.months import StoredMonths
-from tillroll.operators.cleaning import clean_history, cleaning_report
+from tillroll.operators.cleaning import clean_history, tally_history
 from tillroll.operators.customers import RFM, features, rfm
 from tillroll.operators.distributions import rfm_statistics
+from tillroll.operators.losses import cleaning_report
 from tillroll.operators.orders import order_totals
 from tillroll.operators.timeline import sizes_over_time
 from tillroll.plans import campaigns, ingest
 from tillroll.plans.dashboard import chart_series, refresh_dashboard
+from tillroll.plans.history import History
 from tillroll.plans.rebuild import MartRebuild
 from tillroll.plans.reconciliation import reconcile
 from tillroll.plans.report import render
@@ -73,6 +75,7 @@ ARGUMENTS = {
     "feed_job": {"choices": FEED_JOBS},
     "history_job": {"choices": HISTORY_JOBS},
     "--settings": {"type": _settings_file, "default": Settings(), "help": "TOML file of changed settings"},
+    "--clean": {"help": "output folder of the clean job; its lines are used while they match the history"},
     "--rows": {"type": int, "default": 5},
     "--as-of": {"type": date.fromisoformat, "help": "count recency from this day, not the one after the latest sale"},
     "--month": {"action": "append", "help": "replace only this month, as yyyy-MM; may be given several times"},
@@ -97,8 +100,8 @@ def job(name: str, *arguments: str) -> Callable[[Job], Job]:
     return register
 
 
-def _clean_history(spark: SparkSession, options: argparse.Namespace) -> DataFrame:
-    return clean_history(read_history(spark, options.history), options.settings.cleaning)
+def _history(spark: SparkSession, options: argparse.Namespace) -> History:
+    return History(spark, options.history, options.clean, options.settings.cleaning)
 
 
 @job("run", "export", "output", "--settings")
@@ -129,16 +132,16 @@ def load(spark, options):
 @job("clean", "history", "output", "--settings")
 def clean(spark, options):
     """Write the clean lines and the rejected ones, and account for every row."""
-    history, rules = read_history(spark, options.history), options.settings.cleaning
-    ingest.quarantine_rejects(history, options.output, rules)
-    ingest.store_clean_lines(history, options.output, rules)
-    return cleaning_report(history, rules)
+    history = History(spark, options.history, options.output, options.settings.cleaning)
+    ingest.quarantine_rejects(history.raw(), options.output, history.rules)
+    history.store_clean_lines()
+    return cleaning_report(tally_history(history.raw(), history.rules))
 
 
-@job("rfm", "history", "output", "--as-of", "--settings")
+@job("rfm", "history", "output", "--as-of", "--clean", "--settings")
 def write_rfm(spark, options):
     """Write every customer's recency, frequency and monetary value, and summarise them."""
-    values = rfm(order_totals(_clean_history(spark, options)), options.as_of).select("CustomerID", *RFM)
+    values = rfm(order_totals(_history(spark, options).lines()), options.as_of).select("CustomerID", *RFM)
     return rfm_statistics(write_table(values, f"{options.output}/rfm"))
 
 
@@ -150,10 +153,10 @@ def rebuild(spark, options):
     return marts.totals()
 
 
-@job("reconcile", "history", "marts", "--settings")
+@job("reconcile", "history", "marts", "--clean", "--settings")
 def reconcile_marts(spark, options):
     """Check that the marts agree with each other and with the history."""
-    return reconcile(_clean_history(spark, options), options.marts)
+    return reconcile(_history(spark, options).lines(), options.marts)
 
 
 @job("dashboard", "marts")
@@ -169,33 +172,33 @@ def charts(spark, options):
     return points.orderBy("chart", "point_no")
 
 
-@job("sql", "history", "statement", "--output", "--settings")
+@job("sql", "history", "statement", "--output", "--clean", "--settings")
 def sql(spark, options):
     """Run a statement over the labelled customers and the clean transactions."""
-    register_views(Sales.storing(_clean_history(spark, options), options.settings))
+    register_views(Sales(_history(spark, options).stored_lines(), options.settings))
     result = spark.sql(options.statement)
     return write_table(result, f"{options.output}/result") if options.output else result
 
 
-@job("winback", "history", "output", "--settings")
+@job("winback", "history", "output", "--clean", "--settings")
 def winback(spark, options):
     """Export every valuable lapsed customer as CSV, for a win-back campaign."""
-    lines = materialize(_clean_history(spark, options).drop("Description"), "clean_lines")
+    lines = _history(spark, options).stored_lines("Description")
     return f"Exported {campaigns.export_winback_list(lines, options.output, options.settings.lapsed).count()} customers"
 
 
-@job("backfill", "history", "output", "--month", "--settings")
+@job("backfill", "history", "output", "--month", "--clean", "--settings")
 def backfill(spark, options):
     """Write every customer's label as it stood at each month's end."""
-    orders = materialize(order_totals(_clean_history(spark, options)), "orders")
+    orders = materialize(order_totals(_history(spark, options).lines()), "orders")
     snapshots = campaigns.backfill_snapshots(orders, options.output, options.settings.segments, options.month)
     return sizes_over_time(snapshots).orderBy("month", "segment")
 
 
-@job("fit", "history", "model", "--settings")
+@job("fit", "history", "model", "--clean", "--settings")
 def fit(spark, options):
     """Fit scaling and clusters to the history, and save them."""
-    campaigns.fit_and_save(features(_clean_history(spark, options)), options.model, options.settings.clusters)
+    campaigns.fit_and_save(features(_history(spark, options).lines()), options.model, options.settings.clusters)
     return f"Saved the model in {options.model}"
 
 

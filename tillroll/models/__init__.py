@@ -1 +1 @@
-"""Models fitted to customer features: scaling, k-means, a Gaussian mixture and a repurchase classifier."""
+"""Models fitted to customer features: scaling, k-means, a Gaussian mixture, churn risk and future spend."""

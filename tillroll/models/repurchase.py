@@ -8,17 +8,20 @@ from datetime import date, timedelta
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import line_revenue, percent
 from tillroll.functions.periods import day_of
 from tillroll.models.scaling import MODEL_FEATURES
 from tillroll.operators.customers import as_of_day, features
+from tillroll.operators.distributions import rank_bands
 from tillroll.parallel import side_by_side
 from tillroll.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+HORIZON = timedelta(days=90)
 REGULARISATION = 0.05
 
 
@@ -35,11 +38,19 @@ class Backtest:
 
 
 def examples(lines: DataFrame, day: date, horizon: timedelta) -> DataFrame:
-    """Features from the lines dated before ``day``, and ``bought_again`` within the horizon from it."""
-    in_horizon = (day_of() >= day) & (day_of() < day + horizon)
-    buyers = lines.where(in_horizon).select("CustomerID", F.lit(True).alias("bought_again")).distinct()
+    """Features from the lines dated before ``day``; ``bought_again`` and ``spent`` within the horizon from it."""
+    in_horizon = lines.where((day_of() >= day) & (day_of() < day + horizon))
+    buyers = in_horizon.groupBy("CustomerID").agg(F.sum(line_revenue()).cast("double").alias("spent"))
     known = features(lines.where(day_of() < day), as_of=day).select("CustomerID", *MODEL_FEATURES)
-    return known.join(buyers, "CustomerID", "left").fillna(False, "bought_again")
+    return known.join(buyers, "CustomerID", "left").withColumn("bought_again", F.col("spent").isNotNull())
+
+
+def consecutive_periods(lines: DataFrame, day: date, horizon: timedelta) -> tuple[DataFrame, DataFrame]:
+    """The stored ``examples`` of the horizon that ends before ``day``, and of the one that begins with it."""
+    stored = side_by_side(
+        lines.sparkSession, lambda start: materialize(examples(lines, start, horizon), "examples"), [day - horizon, day]
+    )
+    return stored[day - horizon], stored[day]
 
 
 def _has_both_outcomes(rows: DataFrame) -> bool:
@@ -76,18 +87,13 @@ def area_under_roc(rows: DataFrame, score: Column) -> float:
     return evaluator.evaluate(rows.select(score.alias("score"), _label()))
 
 
-def backtest(lines: DataFrame, horizon: timedelta = timedelta(days=90)) -> Backtest:
+def backtest(lines: DataFrame, horizon: timedelta = HORIZON) -> Backtest:
     """Learn two horizons before the as-of day and predict one horizon before it.
 
     The training outcomes end where the test period begins, so nothing from it informs a prediction.
     ``lines`` should be a stored table.
     """
-    today = as_of_day(lines)
-    training, test = side_by_side(
-        lines.sparkSession,
-        lambda day: materialize(examples(lines, day, horizon), "repurchase_examples"),
-        [today - 2 * horizon, today - horizon],
-    ).values()
+    training, test = consecutive_periods(lines, as_of_day(lines) - horizon, horizon)
     predict = learn(training, horizon)
     predictions = predict(test).select("CustomerID", "recency", "bought_again", "probability")
     if not _has_both_outcomes(test):
@@ -96,3 +102,25 @@ def backtest(lines: DataFrame, horizon: timedelta = timedelta(days=90)) -> Backt
     areas = [area_under_roc(predictions, score) for score in (F.col("probability"), -F.col("recency"))]
     log.info("Area under the ROC curve: %.4f for the model, %.4f for recency alone", *areas)
     return Backtest(predictions, *areas)
+
+
+def lift(predictions: DataFrame, bands: int = 10) -> DataFrame:
+    """A backtest's predictions against their outcomes, by ``band`` of probability from 1, the least likely to buy.
+
+    ``churners_reached_pct`` is the share of all who did not buy again that a campaign to this and all
+    lower bands would have reached. Equal probabilities share a band.
+    """
+    band = rank_bands(predictions, ["probability"], bands)["probability"]
+    customers, buyers = F.count("*"), F.count_if("bought_again")
+    churners = F.sum(customers - buyers)
+    reached = percent(churners.over(Window.orderBy("band")), churners.over(Window.partitionBy()))
+    return (
+        predictions.withColumn("band", band)
+        .groupBy("band")
+        .agg(
+            customers.alias("customers"),
+            (F.avg("probability") * 100).alias("predicted_pct"),
+            percent(buyers, customers).alias("bought_again_pct"),
+            reached.alias("churners_reached_pct"),
+        )
+    )

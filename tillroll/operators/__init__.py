@@ -3,6 +3,7 @@
 Parameters are named after the kind of frame they take:
 
 * ``raw``: invoice lines as eight text columns
+* ``tally``: distinct lines, valid or not, with their copies, from ``cleaning.tally_lines``
 * ``lines``: clean lines, from ``cleaning.clean_lines``
 * ``orders``: clean lines summed per invoice, from ``orders.order_totals``
 * ``customers``: one row per customer, from ``customers.rfm`` or ``customers.features``

@@ -1,11 +1,11 @@
-"""From raw text to the clean lines that every analysis shares, and an account of what was dropped."""
+"""From raw text to the clean lines that every analysis shares, and to those that are dropped."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.errors import NoDataError
 from tillroll.functions.parsing import is_blank, parse_number, parse_time
-from tillroll.functions.rules import is_credit, is_valid_line, line_checks, reject_reason
+from tillroll.functions.rules import is_credit, is_valid_line, reject_reason
 from tillroll.operators.skew import INVOICE, invoices_fit_in_tasks
 from tillroll.settings import CleaningRules
 from tillroll.sources.schemas import CLEAN_COLUMNS, LINE_COLUMNS
@@ -79,34 +79,23 @@ def rejected_lines(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> Da
     return numbers.select("original.*", reject_reason(rules).alias("reason")).dropna(subset="reason")
 
 
-def cleaning_report(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
-    """One row that accounts for every raw row: kept, a surplus copy, or removed by which rule.
+def tally_lines(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """Every distinct typed line, valid or not, with its number of ``copies`` and any ``reason`` to reject it.
 
-    It takes one scan. Rejects are only counted, so they lose all values but their invoice before the
-    search for copies.
+    One pass over the input thus gives both the ``kept_lines`` and the account of all the others.
     """
-    kept = F.col("reason").isNull()
-    values = [name if name in INVOICE else F.when(kept, F.col(name)).alias(name) for name in LINE_COLUMNS]
-    distinct = (
-        type_lines(raw.repartition(*INVOICE) if invoices_fit_in_tasks(raw) else raw)
-        .withColumn("reason", reject_reason(rules))
-        .groupBy("reason", *values)
-        .agg(F.count("*").alias("copies"))
-    )
-
-    def raw_rows(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("copies"))), F.lit(0))
-
-    before, after = raw_rows(F.lit(True)), F.count_if(kept)
-    return distinct.agg(
-        before.alias("rows_before"),
-        after.alias("rows_after"),
-        (before - after).alias("rows_removed"),
-        *(raw_rows(F.col("reason") == reason).alias(reason) for reason in line_checks(rules)),
-        (raw_rows(kept) - after).alias("duplicates"),
-        F.count_if(kept & F.col("InvoiceDate").isNull()).alias("undated_kept"),
-        F.count_distinct(F.when(kept, F.col("CustomerID"))).alias("customers"),
-    )
+    counted = type_lines(raw).groupBy(*LINE_COLUMNS).agg(F.count("*").alias("copies"))
+    return counted.select("*", _total_price(), reject_reason(rules).alias("reason"))
+
+
+def tally_history(history: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """The ``tally_lines`` of a stored table, if possible partitioned by invoice."""
+    return tally_lines(history.repartition(*INVOICE) if invoices_fit_in_tasks(history) else history, rules)
+
+
+def kept_lines(tally: DataFrame) -> DataFrame:
+    """The clean lines among tallied ones."""
+    return tally.where(F.col("reason").isNull()).select(*CLEAN_COLUMNS)
 
 
 def require_lines(lines: DataFrame) -> DataFrame:

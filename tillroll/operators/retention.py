@@ -105,6 +105,32 @@ def repeat_purchase_curve(orders: DataFrame, spend_bands: Sequence[int] = (100,
     )
 
 
+def return_after_silence(
+    orders: DataFrame, silences: Sequence[int] = range(30, 271, 30), horizon: int = 90, rule: LapsedRule = LapsedRule()
+) -> DataFrame:
+    """How often a customer whose recency had reached ``silent_days`` bought again within ``horizon`` days.
+
+    Every silence in a customer's past counts, if the history covers its whole horizon. ``valuable``
+    tells whether their spend until then was above that of the rule. ``orders`` should be a stored table.
+    """
+    in_order = Window.partitionBy("CustomerID").orderBy("day")
+    silent, lasted = F.col("silent_days"), F.col("lasted")
+    observed = F.datediff(F.lit(as_of_day(orders)), "day") >= silent + horizon
+    cases, returned = F.count("*"), F.count_if(lasted < silent + horizon)
+    return (
+        _purchase_days(orders)
+        .select(
+            "day",
+            F.lead("gap").over(in_order).alias("lasted"),
+            (rounded(F.sum("revenue").over(in_order), 2) > rule.monetary).alias("valuable"),
+        )
+        .withColumn("silent_days", F.explode(F.lit(list(silences))))
+        .where(observed & (lasted.isNull() | (lasted >= silent)))
+        .groupBy("silent_days", "valuable")
+        .agg(cases.alias("silences"), returned.alias("returned"), percent(returned, cases).alias("return_pct"))
+    )
+
+
 def customer_flow(orders: DataFrame) -> DataFrame:
     """Split each month's buyers and revenue into new, retained from the month before, and reactivated.
 

@@ -15,6 +15,8 @@ from tillroll.sources.tables import write_table
 
 log = logging.getLogger(__name__)
 
+CLEAN_TABLE = "clean_transactions"
+
 
 def audit_export(physical_lines: DataFrame, output: str) -> DataFrame:
     """Quarantine short and long records in ``malformed_records``, and return the audit of each file."""
@@ -32,7 +34,7 @@ def load_export(spark: SparkSession, folder: str, output: str, encoding: str = E
 def store_clean_lines(raw: DataFrame, output: str, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """Write the table ``clean_transactions``. Input without a valid line fails and leaves it as it was."""
     require_lines(valid_lines(raw, rules))
-    return write_table(clean_history(raw, rules), f"{output}/clean_transactions")
+    return write_table(clean_history(raw, rules), f"{output}/{CLEAN_TABLE}")
 
 
 def quarantine_rejects(raw: DataFrame, output: str, rules: CleaningRules = CleaningRules()) -> DataFrame:

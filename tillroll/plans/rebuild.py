@@ -43,7 +43,7 @@ class MartRebuild:
         return [mart for mart in MARTS if not files.exists(self.spark, self._marker(mart.path(self.root)))]
 
     def _sales(self, raw: DataFrame) -> Sales:
-        folder = f"{self.root}/clean_transactions"
+        folder = f"{self.root}/rebuild_lines"
         if files.exists(self.spark, self._marker(folder)):
             return Sales(self.spark.read.schema(CLEAN_SCHEMA).parquet(folder), self.settings)
         sales = Sales(write_table(clean_history(raw, self.settings.cleaning), folder), self.settings)

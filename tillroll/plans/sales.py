@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable
 from functools import cached_property
-from typing import Self
 
 from pyspark.sql import DataFrame
 
@@ -32,11 +31,6 @@ class Sales:
         self.orders = materialize(order_totals(lines), "orders")
         self.as_of = customers.as_of_day(self.orders)
 
-    @classmethod
-    def storing(cls, lines: DataFrame, settings: Settings = Settings()) -> Self:
-        """Start from clean lines that are not stored yet."""
-        return cls(materialize(lines, "clean_lines"), settings)
-
     @cached_property
     def labelled(self) -> DataFrame:
         """RFM values and segment, which take neither products nor a model."""

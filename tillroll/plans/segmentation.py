@@ -6,10 +6,12 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.operators.cleaning import clean_lines
+from tillroll.functions.rules import line_checks
+from tillroll.operators.cleaning import kept_lines, tally_lines
 from tillroll.operators.clusters import cluster_profile, top_customers_per_cluster
 from tillroll.operators.customers import top_customers
 from tillroll.operators.distributions import rfm_statistics
+from tillroll.operators.losses import cleaning_report
 from tillroll.operators.ranking import top
 from tillroll.operators.retention import at_risk_customers
 from tillroll.operators.segments import revenue_shares
@@ -19,6 +21,7 @@ from tillroll.settings import Settings
 from tillroll.sources import files
 from tillroll.sources.export import read_export
 from tillroll.sources.marts import COUNTRY_REVENUE, MONTHLY_REVENUE, SEGMENT_SUMMARY, Mart
+from tillroll.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
@@ -37,9 +40,10 @@ def register_views(sales: Sales) -> None:
     sales.lines.createOrReplaceTempView("transactions")
 
 
-def _volumes(raw: DataFrame, sales: Sales) -> DataFrame:
-    steps = (raw, sales.lines, sales.features, sales.clustered)
-    loaded, kept, with_features, clustered = (rows.agg(F.count("*")).scalar() for rows in steps)
+def _volumes(tally: DataFrame, sales: Sales) -> DataFrame:
+    loaded = tally.agg(F.sum("copies")).scalar()
+    steps = (sales.lines, sales.features, sales.clustered)
+    kept, with_features, clustered = (rows.agg(F.count("*")).scalar() for rows in steps)
     return sales.orders.agg(F.count_distinct("CustomerID").alias("customers")).select(
         loaded.alias("rows_loaded"),
         kept.alias("rows_kept"),
@@ -51,9 +55,10 @@ def _volumes(raw: DataFrame, sales: Sales) -> DataFrame:
     )
 
 
-def _report_sections(raw: DataFrame, sales: Sales, marts: dict[Mart, DataFrame]) -> dict[str, DataFrame]:
+def _report_sections(tally: DataFrame, sales: Sales, marts: dict[Mart, DataFrame]) -> dict[str, DataFrame]:
     return {
-        "Cleaning": _volumes(raw, sales),
+        "Cleaning": _volumes(tally, sales),
+        "Rows removed, by rule": cleaning_report(tally).select(*line_checks(), "duplicates"),
         "Recency, frequency and spend": rfm_statistics(sales.features),
         "Monthly revenue": marts[MONTHLY_REVENUE].orderBy(*MONTHLY_REVENUE.order()),
         "Top customers": top_customers(sales.features),
@@ -71,14 +76,14 @@ def run_segmentation(
 ) -> Segmentation:
     """Load, clean, profile, cluster and label; replace the marts and ``report.txt`` under ``output``.
 
-    The export is parsed and cleaned once. If no clean line or no date remains, the job ends with
-    NoDataError and the earlier marts stay as they are.
+    The export is read once. If no clean line or no date remains, the job ends with NoDataError and the
+    earlier marts stay as they are.
     """
-    raw = read_export(spark, export_folder)
-    sales = Sales.storing(clean_lines(raw, settings.cleaning), settings)
+    tally = materialize(tally_lines(read_export(spark, export_folder), settings.cleaning), "tally")
+    sales = Sales(kept_lines(tally), settings)
     marts = sales.write_marts(output)
     register_views(sales)
-    report = render_sections(spark, _report_sections(raw, sales, marts))
+    report = render_sections(spark, _report_sections(tally, sales, marts))
     files.write_text(spark, f"{output}/report.txt", report)
     log.info("Wrote %d marts and report.txt to %s", len(marts), output)
     return Segmentation(marts, report)

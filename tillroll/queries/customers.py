@@ -89,6 +89,11 @@ def repeat_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     return retention.repeat_purchase_curve(Shop(spark, data_dir).stored_orders())
 
 
+def return_after_silence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often customers come back after one to nine months of silence, and so when to call them lapsed."""
+    return retention.return_after_silence(Shop(spark, data_dir).stored_orders())
+
+
 def monthly_customer_flow(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's new, retained, reactivated and lost customers, and the revenue of each kind."""
     return retention.customer_flow(Shop(spark, data_dir).orders())

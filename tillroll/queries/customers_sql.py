@@ -141,3 +141,18 @@ SELECT strftime(started, '%Y-%m') AS month, count(revenue) AS customers,
     coalesce(round(sum(revenue) FILTER (kind = 'reactivated')), 0)::DOUBLE AS reactivated_GBP,
     count(*) FILTER (kind = 'lost') AS lost_customers
 FROM flow GROUP BY started HAVING customers > 0"""
+
+RETURN_AFTER_SILENCE = f"""{HISTORY},
+days AS (SELECT CustomerID, sale_day, sum(revenue) AS revenue FROM clean WHERE sale_day IS NOT NULL GROUP BY ALL),
+cases AS (
+    SELECT silent_days,
+        round(sum(other.revenue) FILTER (other.sale_day <= days.sale_day), 2) > 500 AS valuable,
+        bool_or(other.sale_day - days.sale_day BETWEEN 1 AND silent_days - 1) AS broken,
+        bool_or(other.sale_day - days.sale_day BETWEEN silent_days AND silent_days + 89) AS came_back
+    FROM (SELECT *, unnest(range(30, 271, 30))::INT AS silent_days FROM days) AS days
+    JOIN days AS other USING (CustomerID)
+    WHERE days.sale_day + silent_days + 90 <= (SELECT as_of FROM today)
+    GROUP BY CustomerID, days.sale_day, silent_days)
+SELECT silent_days, valuable, count(*) AS silences, count(*) FILTER (came_back) AS returned,
+    100 * count(*) FILTER (came_back) / count(*) AS return_pct
+FROM cases WHERE NOT broken GROUP BY silent_days, valuable"""

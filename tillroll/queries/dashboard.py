@@ -5,7 +5,6 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators import panels
 from tillroll.operators.segments import label
 from tillroll.plans import dashboard
-from tillroll.plans.sales import Sales
 from tillroll.queries.shop import Shop
 from tillroll.sources.marts import CUSTOMER_SEGMENTS
 from tillroll.sources.scratch import scratch_folder
@@ -14,14 +13,14 @@ from tillroll.sources.scratch import scratch_folder
 def dashboard_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the marts, deliver the panels from them, and return the headline figures."""
     root = scratch_folder(spark, "marts")
-    Sales.storing(Shop(spark, data_dir).lines()).write_marts(root)
+    Shop(spark, data_dir).sales().write_marts(root)
     return dashboard.refresh_dashboard(spark, root)["headline"]
 
 
 def chart_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write four marts, and read from them the points of the country, month, segment and product charts."""
     root = scratch_folder(spark, "marts")
-    Sales.storing(Shop(spark, data_dir).lines()).write_marts(root, dashboard.CHARTED_MARTS)
+    Shop(spark, data_dir).sales().write_marts(root, dashboard.CHARTED_MARTS)
     return dashboard.chart_series(spark, root)
 
 

@@ -7,7 +7,6 @@ from tillroll.operators.revenue import country_revenue, monthly_revenue
 from tillroll.operators.segments import segment_summary
 from tillroll.plans.rebuild import MartRebuild
 from tillroll.plans.reconciliation import CHECKED_MARTS, reconcile
-from tillroll.plans.sales import Sales
 from tillroll.queries.shop import Shop
 from tillroll.sources.marts import (
     COUNTRY_REVENUE,
@@ -62,6 +61,6 @@ def mart_rebuild_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the marts, and check that they agree with each other and with the clean lines."""
-    sales, root = Sales.storing(Shop(spark, data_dir).lines()), scratch_folder(spark, "marts")
+    sales, root = Shop(spark, data_dir).sales("Description"), scratch_folder(spark, "marts")
     sales.write_marts(root, CHECKED_MARTS)
     return reconcile(sales.lines, root)

@@ -1,10 +1,10 @@
-"""Clusters, soft segments and churn risk, learned from the customers' features."""
+"""Clusters, soft segments, churn risk and future spend, learned from the customers' features."""
 
 from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.models import centres, diagnostics, mixture, repurchase
+from tillroll.models import centres, diagnostics, mixture, repurchase, spend
 from tillroll.models.scaling import Z_COLUMNS, Scaling
 from tillroll.operators import clusters
 from tillroll.parallel import side_by_side
@@ -84,3 +84,13 @@ def soft_segments(spark: SparkSession, data_dir: str) -> DataFrame:
 def repurchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The predicted chance of buying again within 90 days, beside what each customer then did."""
     return repurchase.backtest(Shop(spark, data_dir).stored_lines("Description")).predictions
+
+
+def repurchase_lift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the predicted chances came true, tenth by tenth, and how many churners a campaign would reach."""
+    return repurchase.lift(repurchase_model(spark, data_dir))
+
+
+def spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every customer's chance of buying in the next 90 days, and the spend to expect from them."""
+    return spend.forecast(Shop(spark, data_dir).stored_lines("Description"))

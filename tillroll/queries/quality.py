@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import cleaning, profiling
+from tillroll.operators import cleaning, losses, profiling
 from tillroll.plans import ingest
 from tillroll.queries.shop import Shop
 from tillroll.sources.scratch import scratch_folder
@@ -20,7 +20,12 @@ def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw rows were kept, how many each rule removed, and how many customers remain."""
-    return cleaning.cleaning_report(Shop(spark, data_dir).history())
+    return losses.cleaning_report(cleaning.tally_history(Shop(spark, data_dir).history()))
+
+
+def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Why each month's revenue differs from the value booked: the pounds that each cleaning rule takes away."""
+    return losses.revenue_bridge(cleaning.tally_history(Shop(spark, data_dir).history()))
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,6 +1,6 @@
 """Plain-SQL definitions of the queries on typing, cleaning and the state of the input."""
 
-from tillroll.queries.shop_sql import COUNTS_BY_REASON, HISTORY, LINE, number, time, typed
+from tillroll.queries.shop_sql import COUNTS_BY_REASON, HISTORY, LINE, REASONS, number, time, typed
 
 TYPED_LINES = f"{HISTORY} SELECT {LINE}, TotalPrice FROM typed"
 
@@ -16,6 +16,20 @@ SELECT count(*) AS rows_before,
     (SELECT count(DISTINCT CustomerID) FROM clean) AS customers
 FROM typed"""
 
+_VALUE_BY_OUTCOME = ", ".join(
+    f"round(coalesce(sum(value) FILTER (outcome = '{outcome}'), 0), 2)::DOUBLE AS {outcome}_GBP"
+    for outcome in (*REASONS, "duplicates", "revenue")
+)
+
+REVENUE_BRIDGE = f"""{HISTORY},
+booked AS (
+    SELECT strftime(InvoiceDate, '%Y-%m') AS month, TRY_CAST(TotalPrice AS DECIMAL(23, 8)) AS value,
+        coalesce(reason, if(row_number() OVER (PARTITION BY {LINE}) = 1, 'revenue', 'duplicates')) AS outcome
+    FROM typed)
+SELECT month, round(coalesce(sum(value), 0), 2)::DOUBLE AS booked_GBP, {_VALUE_BY_OUTCOME},
+    count(*) FILTER (value IS NULL) AS unvalued_lines
+FROM booked GROUP BY month"""
+
 REJECTED_LINES = f"""
 SELECT {", ".join(f"sent.{name} AS {name}" for name in LINE.split(", "))}, reason
 FROM ({typed("invoice_lines", "original AS sent")}) WHERE reason IS NOT NULL"""

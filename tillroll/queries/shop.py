@@ -9,9 +9,11 @@ from tillroll.operators.cleaning import clean_history
 from tillroll.operators.customers import features, rfm
 from tillroll.operators.orders import order_totals
 from tillroll.operators.segments import label
+from tillroll.plans.history import History
+from tillroll.plans.sales import Sales
 from tillroll.sources.schemas import LINE_COLUMNS
 from tillroll.sources.scratch import materialize
-from tillroll.sources.tables import read_feed, read_history, stream_feed
+from tillroll.sources.tables import read_feed, stream_feed
 
 
 @dataclass(frozen=True)
@@ -22,6 +24,8 @@ class Shop:
     * ``line_feed``: live messages, each a line with ``message_id`` and ``received_at``
     * ``export_lines``: delivered CSV files, one row of bytes per physical line
     * ``segment_rules`` and ``start_centres``: small settings tables
+
+    If the ``clean`` job has written to the same folder, queries start from its table while that is current.
     """
 
     spark: SparkSession
@@ -33,8 +37,12 @@ class Shop:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
+    @property
+    def _history(self) -> History:
+        return History(self.spark, self.path("invoice_lines"), clean_folder=self.data_dir)
+
     def history(self) -> DataFrame:
-        return read_history(self.spark, self.path("invoice_lines"))
+        return self._history.raw()
 
     def feed(self) -> DataFrame:
         return read_feed(self.spark, self.path("line_feed"))
@@ -43,11 +51,14 @@ class Shop:
         return stream_feed(self.spark, self.path("line_feed"))
 
     def lines(self) -> DataFrame:
-        return clean_history(self.history())
+        return self._history.lines()
 
     def stored_lines(self, *unused: str) -> DataFrame:
         """The clean lines for a query that reads them more than once, without the columns it leaves unused."""
-        return materialize(self.lines().drop("TotalPrice", *unused), "clean_lines")
+        return self._history.stored_lines("TotalPrice", *unused)
+
+    def sales(self, *unused: str) -> Sales:
+        return Sales(self.stored_lines(*unused))
 
     def orders(self) -> DataFrame:
         return order_totals(self.lines())

@@ -15,10 +15,8 @@ REASON = """CASE
     WHEN UnitPrice IS NULL OR UnitPrice <= 0 THEN 'bad_price'
     WHEN Quantity >= 1000 THEN 'over_cap'
 END"""
-COUNTS_BY_REASON = ", ".join(
-    f"count(*) FILTER (reason = '{reason}') AS {reason}"
-    for reason in ("no_customer", "no_invoice", "cancelled", "bad_quantity", "bad_price", "over_cap")
-)
+REASONS = ("no_customer", "no_invoice", "cancelled", "bad_quantity", "bad_price", "over_cap")
+COUNTS_BY_REASON = ", ".join(f"count(*) FILTER (reason = '{reason}') AS {reason}" for reason in REASONS)
 
 
 def number(text: str) -> str:

@@ -33,6 +33,13 @@ def stream_feed(spark: SparkSession, path: str, bytes_per_trigger: int = BYTES_P
     return _with_header_names(reader.parquet(f"{parent}{slash}{{{name}}}"))
 
 
+def fingerprint(spark: SparkSession, path: str) -> str:
+    """A text that changes when a file of the table is added, removed or rewritten. No content is read."""
+    listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(path)
+    checksum = F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))
+    return listing.agg(F.concat_ws("_", F.count("*"), checksum)).first()[0]
+
+
 def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     """A frame with the given columns and no rows."""
     fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
