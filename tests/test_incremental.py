@@ -50,6 +50,16 @@ def test_unseen_rows_are_told_apart_exactly_with_and_without_a_broadcast(spark,
     assert_rows(table.append_unseen(frame(spark, same_hash, schema), ["a", "b"], 1), same_hash[1:])
 
 
+def test_a_large_batch_shuffles_only_the_partitions_that_hold_most_of_it(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillroll.sources.state.MAX_BROADCAST_HASHES", 3)
+    schema, key = "n int, month string", ["n", "month"]
+    table = GrowingTable(spark, str(tmp_path), schema, partition="month")
+    table.append(frame(spark, [(n, month) for month in ("jan", "feb", "now", None) for n in range(9)], schema), 0)
+    batch = frame(spark, [(1, "jan"), (9, "jan"), (2, None), *((n, "now") for n in (8, 9, 10))], schema)
+    assert_rows(table.possible_matches(batch, key), [(1, "jan"), (2, None), *((n, "now") for n in range(9))])
+    assert_rows(table.append_unseen(batch, key, 1), [(9, "jan"), (9, "now"), (10, "now")])
+
+
 def test_a_growing_table_hides_an_unfinished_batch_and_keeps_a_finished_one(spark, tmp_path):
     table = GrowingTable(spark, str(tmp_path), "n int")
     assert table.read().count() == 0

@@ -6,6 +6,8 @@ from itertools import combinations
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.feature import StandardScaler, VectorAssembler
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -56,6 +58,16 @@ def assert_nearest(points: np.ndarray, assigned: pd.DataFrame) -> np.ndarray:
     return centres
 
 
+def test_scaling_equals_that_of_a_spark_ml_pipeline(spark):
+    points = np.random.default_rng(1).lognormal(size=(30, 7))
+    points[:, 3], points[0, 0] = 2.0, np.nan
+    customers = feature_table(spark, points)
+    assembler = VectorAssembler(inputCols=list(MODEL_FEATURES), outputCol="plain", handleInvalid="skip")
+    pipeline = Pipeline(stages=[assembler, StandardScaler(inputCol="plain", outputCol="z", withMean=True)])
+    expected = [(row.CustomerID, *row.z) for row in pipeline.fit(customers).transform(customers).collect()]
+    assert_rows(Scaling.fit(customers).apply(customers).select("CustomerID", *Z_COLUMNS), expected)
+
+
 def test_kmeans_assigns_everyone_to_the_nearest_of_four_settled_centres(spark, shop):
     points, assigned = table(shop, models_sql.SCALED_FEATURES), by_customer(models.kmeans_clusters(spark, shop))
     assert list(assigned.index) == list(points.index)

@@ -33,12 +33,13 @@ def write_text(spark: SparkSession, path: str, text: str = "") -> None:
 
 
 class OwnFolder:
-    """A new folder with a random name inside ``parent``. Having made it, this process may remove it."""
+    """A new folder with a random name inside ``parent``, which this process removes at its end or earlier."""
 
     def __init__(self, spark: SparkSession, parent: str):
         self.path = f"{parent}/tillroll-{uuid.uuid4().hex}"
         self._file_system, self._location = _locate(spark, self.path)
         self._file_system.mkdirs(self._location)
+        self._file_system.deleteOnExit(self._location)
 
     def remove(self) -> None:
         self._file_system.delete(self._location, True)

@@ -47,7 +47,7 @@ def materialize(rows: DataFrame, name: str) -> DataFrame:
 
 
 def release_scratch(spark: SparkSession) -> None:
-    """Remove the scratch tables that this application made. Frames that read them stop working."""
+    """Remove this application's scratch tables now instead of at its end. Frames that read them stop working."""
     with _lock:
         for key in [key for key in _roots if key[0] == spark.sparkContext.applicationId]:
             _roots.pop(key).remove()

@@ -5,6 +5,7 @@ time may write to a folder.
 """
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -19,6 +20,12 @@ from tillroll.sources.tables import empty_table, write_table
 MAX_BROADCAST_HASHES = 10_000_000
 
 
+def _with_hash_among(stored: DataFrame, few_rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The stored rows whose key hashes like that of one of at most MAX_BROADCAST_HASHES others."""
+    hashes = few_rows.select(F.xxhash64(*key).alias("key_hash"))
+    return stored.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("key_hash"), "left_semi")
+
+
 class GrowingTable:
     """A table that gains a numbered batch of rows at a time, in ``<folder>/batch=<number>``."""
 
@@ -58,7 +65,7 @@ class GrowingTable:
         complete = self.batches()
         if complete and batch not in complete:
             rows = write_table(rows, f"{self.folder}/incoming")
-            stored = self._possible_matches(self.read(complete), rows, key)
+            stored = self.possible_matches(rows, key)
             rows = rows.alias("new").join(stored.alias("old"), same_key("new", "old", key), "left_anti")
         return self.append(rows, batch)
 
@@ -66,21 +73,21 @@ class GrowingTable:
         """The number of ``rows`` in each partition. Partitions are calendar periods, and so are few."""
         return dict(rows.groupBy(self.partition).count().collect())
 
-    def _possible_matches(self, stored: DataFrame, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-        """Narrow the stored rows down before they are shuffled for the exact comparison with ``rows``.
+    def possible_matches(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """The stored rows that have to be shuffled for the exact comparison with ``rows``.
 
-        Only the partitions that the batch falls into are read. If the batch is small enough, the hashes
-        of its keys are broadcast to that scan; a larger one meets the whole partitions in the join.
+        Only the partitions that the batch falls into are read. Those in which it has fewest rows, such as
+        old months with a few resent lines, are filtered by broadcast for as far as the limit allows. The
+        others take part in full.
         """
-        if self.partition:
-            sizes = self.rows_by_partition(rows)
-            stored, size = stored.where(is_one_of(self.partition, sizes)), sum(sizes.values())
-        else:
-            size = rows.count()
-        if size > MAX_BROADCAST_HASHES:
-            return stored
-        hashes = rows.select(F.xxhash64(*key).alias("key_hash"))
-        return stored.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("key_hash"), "left_semi")
+        stored = self.read()
+        if self.partition is None:
+            return _with_hash_among(stored, rows, key) if rows.count() <= MAX_BROADCAST_HASHES else stored
+        sizes = self.rows_by_partition(rows)
+        touched = sorted(sizes, key=sizes.get)
+        affordable = sum(total <= MAX_BROADCAST_HASHES for total in accumulate(map(sizes.get, touched)))
+        light, heavy = (is_one_of(self.partition, some) for some in (touched[:affordable], touched[affordable:]))
+        return _with_hash_among(stored.where(light), rows.where(light), key).unionByName(stored.where(heavy))
 
 
 class CurrentTable:

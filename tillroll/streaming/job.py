@@ -1,5 +1,6 @@
 """What all streaming jobs share: a folder, a way to start, and a way to work off a backlog."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -18,6 +19,7 @@ STATE_STORE_DEFAULTS = {
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+_starting = threading.Lock()
 
 
 @contextmanager
@@ -51,7 +53,7 @@ class StreamJob(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> list[StreamingQuery]:
         """Run a micro-batch ``every`` interval, such as "5 minutes"; without one, stop once caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        with _state_store_defaults(stream.sparkSession):
+        with _starting, _state_store_defaults(stream.sparkSession):
             return [
                 writer.trigger(**trigger).start(checkpointLocation=f"{self.folder}/checkpoints/{name}")
                 for name, writer in self.writers(stream).items()
