@@ -3,7 +3,7 @@ import shlex
 
 import pytest
 
-from tests.support import FEED_FIELDS, line, message, write_parquet
+from tests.support import FEED_FIELDS, LINE_FIELDS, line, message, write_parquet
 from tillroll.cli import main
 from tillroll.plans.report import render
 from tillroll.settings import ClusterSettings, SegmentRules, Settings
@@ -66,6 +66,14 @@ def test_a_query_can_be_written_to_a_table(run, spark, awkward_shop, tmp_path):
     assert spark.read.parquet(str(tmp_path / "out" / "top_customers")).count() == 10
 
 
+def test_queries_follow_the_settings_of_their_folder(run, tmp_path):
+    write_parquet(tmp_path / "shop" / "invoice_lines.parquet", [line("1"), line("2", quantity="2000")], LINE_FIELDS)
+    assert [row[:2] for row in run("query segment_labels @shop")[1:]] == [["1", "New"]]
+    changes = "[cleaning]\nquantity_cap = 5000\n[segments]\nchampion_monetary = 5\n"
+    (tmp_path / "shop" / "settings.toml").write_text(changes)
+    assert sorted(row[:2] for row in run("query segment_labels @shop")[1:]) == [["1", "Champion"], ["2", "Champion"]]
+
+
 def test_a_job_that_cannot_finish_says_why(run):
     assert run("dashboard @nowhere", status=1)[-1][:5] == ["tillroll:", "There", "are", "no", "customers"]
 

@@ -1,5 +1,7 @@
 """Every query whose result plain SQL can state gives exactly that result."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import assert_matches_sql
@@ -94,13 +96,23 @@ DEFINITIONS_WITHOUT_CLUSTER = {
 }
 
 
+@pytest.fixture(scope="module")
+def started(request, spark, shop):
+    """The queries of the selected tests, running side by side, since each alone leaves most cores idle."""
+    tests = [test for test in request.session.items if test.path == request.path]
+    selected = dict.fromkeys(test.callspec.params["query"] for test in tests)
+    pool = ThreadPoolExecutor(4)
+    yield {query: pool.submit(query, spark, shop) for query in selected}
+    pool.shutdown(cancel_futures=True)
+
+
 @pytest.mark.parametrize("query", DEFINITIONS)
-def test_query_equals_its_definition(spark, shop, query):
-    assert_matches_sql(query(spark, shop), shop, DEFINITIONS[query])
+def test_query_equals_its_definition(started, shop, query):
+    assert_matches_sql(started[query].result(), shop, DEFINITIONS[query])
 
 
 @pytest.mark.parametrize("query", DEFINITIONS_WITHOUT_CLUSTER)
-def test_query_equals_its_definition_apart_from_the_cluster(spark, shop, query):
-    result = query(spark, shop)
+def test_query_equals_its_definition_apart_from_the_cluster(started, shop, query):
+    result = started[query].result()
     assert_matches_sql(result.drop("cluster"), shop, DEFINITIONS_WITHOUT_CLUSTER[query])
     assert {row.cluster for row in result.collect()} == {0, 1, 2, 3}

@@ -103,6 +103,15 @@ def test_a_product_returns_to_the_list_with_its_full_revenue(spark, tmp_path):
     assert_rows(result.select("rank_no", "StockCode", "revenue_GBP"), [(1, "A", 16.0)])
 
 
+def test_a_feed_file_that_lands_with_an_old_time_is_still_read(spark, tmp_path):
+    job, landing = feed.MonthlyRevenue(spark, str(tmp_path / "job")), tmp_path / "landing"
+    write_parquet(landing / "fresh.parquet", [message(1, "2024-05-01", customer="1")], FEED_FIELDS)
+    job.run(stream_feed(spark, str(landing)))
+    write_parquet(landing / "restored.parquet", [message(2, "2024-05-01", customer="2")], FEED_FIELDS)
+    os.utime(landing / "restored.parquet", (1, 1))
+    assert_rows(job.run(stream_feed(spark, str(landing))).result(), [("2024-05", 20.0, 1, 2)])
+
+
 def test_export_files_are_read_once_even_if_they_look_old(spark, tmp_path):
     files = [[line("1"), line("1", country="Côte")], [line("1", quantity="1.0"), line("2"), ("cut", "short")]]
     (tmp_path / "landing").mkdir()

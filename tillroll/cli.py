@@ -273,7 +273,7 @@ def follow_centres(spark, options):
 
 @job("query", "name", "data", "--output")
 def query(spark, options):
-    """Run a ready-made query, under the default settings."""
+    """Run a ready-made query, under the settings.toml of the data folder if it has one."""
     result = QUERIES[options.name](spark, options.data)
     return write_table(result, f"{options.output}/{options.name}") if options.output else result
 

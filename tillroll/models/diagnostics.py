@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import percent
 from tillroll.models.centres import assign, centre_array
 from tillroll.models.kmeans import fit_centres, with_vectors
-from tillroll.models.scaling import MODEL_FEATURES, model_ready, training_points
+from tillroll.models.scaling import MODEL_FEATURES, Point, model_ready, training_points
 from tillroll.operators.distributions import rank_bands
-from tillroll.parallel import side_by_side
+from tillroll.parallel import CONCURRENT_JOBS, side_by_side
 from tillroll.settings import ClusterSettings
 
 # By the usual rule of thumb, a population stability index above this is a major shift.
@@ -22,6 +22,12 @@ TRIAL_TYPE = (
     "struct<k int, customers bigint, centres array<array<double>>, sizes array<bigint>, "
     "cost double, silhouette double>"
 )
+MAX_CUSTOMERS_SIDE_BY_SIDE = 4_000_000
+
+
+def _fits_at_once(points: DataFrame) -> int:
+    """Small fits overlap. Large ones take turns, since Spark ML caches a copy of the points for each."""
+    return CONCURRENT_JOBS if points.count() <= MAX_CUSTOMERS_SIDE_BY_SIDE else 1
 
 
 def compare_cluster_counts(
@@ -46,7 +52,8 @@ def compare_cluster_counts(
             values = (k, sum(sizes), centre_array(centres), sizes, cost, silhouette)
             return F.struct(*map(F.lit, values)).cast(TRIAL_TYPE)
 
-        trials = [row for row in side_by_side(spark, trial, counts).values() if row is not None]
+        fitted = side_by_side(spark, trial, counts, _fits_at_once(points))
+    trials = [row for row in fitted.values() if row is not None]
     table = spark.tvf.inline(F.array(*trials).cast(f"array<{TRIAL_TYPE}>"))
     return table.withColumn("is_best", F.row_number().over(Window.orderBy(F.desc("silhouette"), "k")) == 1)
 
@@ -90,9 +97,11 @@ def seed_stability(
     comparisons are made from those counts.
     """
     with training_points(customers) as (scaling, points):
-        fits = side_by_side(
-            customers.sparkSession, lambda seed: fit_centres(points, replace(settings, seed=seed)), seeds
-        )
+
+        def refit(seed: int) -> list[Point]:
+            return fit_centres(points, replace(settings, seed=seed))
+
+        fits = side_by_side(customers.sparkSession, refit, seeds, _fits_at_once(points))
     members = scaling.apply(customers)
     for place, centres in enumerate(fits.values()):
         names = {"cluster": f"cluster_{place}", "sq_distance": f"cost_{place}"}

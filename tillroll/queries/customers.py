@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import customers, distributions, retention
 from tillroll.operators.orders import baskets
-from tillroll.operators.segments import label
 from tillroll.plans.campaigns import export_winback_list
 from tillroll.queries.shop import Shop
 from tillroll.sources.scratch import scratch_folder
@@ -59,19 +58,21 @@ def invoice_baskets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def at_risk_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten most valuable customers who have stopped buying."""
-    return retention.at_risk_customers(Shop(spark, data_dir).rfm())
+    shop = Shop(spark, data_dir)
+    return retention.at_risk_customers(shop.rfm(), rule=shop.settings.lapsed)
 
 
 def winback_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export every valuable lapsed customer, with their last order and favourite products."""
-    lines = Shop(spark, data_dir).stored_lines("Description")
-    return export_winback_list(lines, scratch_folder(spark, "campaign"))
+    shop, output = Shop(spark, data_dir), scratch_folder(spark, "campaign")
+    return export_winback_list(shop.stored_lines("Description"), output, shop.settings.lapsed)
 
 
 def purchase_rhythm(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each repeat customer's gaps between purchases, and whether the present one is their longest."""
-    orders = Shop(spark, data_dir).stored_orders()
-    return retention.purchase_rhythm(orders, label(customers.rfm(orders, customers.as_of_day(orders))))
+    shop = Shop(spark, data_dir)
+    orders = shop.stored_orders()
+    return retention.purchase_rhythm(orders, shop.labelled(orders))
 
 
 def repeat_conversion(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -91,7 +92,8 @@ def repeat_purchase_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def return_after_silence(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often customers come back after one to nine months of silence, and so when to call them lapsed."""
-    return retention.return_after_silence(Shop(spark, data_dir).stored_orders())
+    shop = Shop(spark, data_dir)
+    return retention.return_after_silence(shop.stored_orders(), rule=shop.settings.lapsed)
 
 
 def monthly_customer_flow(spark: SparkSession, data_dir: str) -> DataFrame:

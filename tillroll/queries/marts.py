@@ -52,10 +52,10 @@ def mart_rebuild_with_restart(spark: SparkSession, data_dir: str) -> DataFrame:
     The first attempt ends after the two revenue marts. The second knows only the folder and the run's
     id, and finds out for itself what is left to do.
     """
-    history, root = Shop(spark, data_dir).history(), scratch_folder(spark, "marts")
-    MartRebuild(spark, root, "rebuild").attempt(history, [MONTHLY_REVENUE, COUNTRY_REVENUE])
-    restarted = MartRebuild(spark, root, "rebuild")
-    restarted.attempt(history)
+    shop, root = Shop(spark, data_dir), scratch_folder(spark, "marts")
+    MartRebuild(spark, root, "rebuild", shop.settings).attempt(shop.history(), [MONTHLY_REVENUE, COUNTRY_REVENUE])
+    restarted = MartRebuild(spark, root, "rebuild", shop.settings)
+    restarted.attempt(shop.history())
     return restarted.totals()
 
 

@@ -49,23 +49,25 @@ def nearest_centre(spark: SparkSession, data_dir: str) -> DataFrame:
 def kmeans_from_start_centres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Refine ``start_centres`` by k-means, so that clusters keep their identity from run to run."""
     shop = Shop(spark, data_dir)
-    return centres.refined_centres(shop.features(), shop.table("start_centres"))
+    return centres.refined_centres(shop.features(), shop.table("start_centres"), shop.settings.clusters.max_iterations)
 
 
 def choose_cluster_count(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cost and silhouette of two to eight clusters."""
-    return diagnostics.compare_cluster_counts(Shop(spark, data_dir).features())
+    shop = Shop(spark, data_dir)
+    return diagnostics.compare_cluster_counts(shop.features(), settings=shop.settings.clusters)
 
 
 def cluster_stability(spark: SparkSession, data_dir: str) -> DataFrame:
     """How well the four clusters agree when they are fitted under five different seeds."""
-    return diagnostics.seed_stability(Shop(spark, data_dir).features())
+    shop = Shop(spark, data_dir)
+    return diagnostics.seed_stability(shop.features(), settings=shop.settings.clusters)
 
 
 def score_with_saved_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit to the history and save; then assign the customers of history and feed with the reloaded model."""
     shop, folder = Shop(spark, data_dir), scratch_folder(spark, "model")
-    campaigns.fit_and_save(shop.features(), folder)
+    campaigns.fit_and_save(shop.features(), folder, shop.settings.clusters)
     return campaigns.score_with_saved_model(shop.features_with_feed(), folder, scratch_folder(spark, "scores"))
 
 
@@ -78,7 +80,8 @@ def feature_drift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def soft_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's probability of belonging to each of four groups."""
-    return mixture.soft_segments(Shop(spark, data_dir).features())
+    shop = Shop(spark, data_dir)
+    return mixture.soft_segments(shop.features(), shop.settings.clusters)
 
 
 def repurchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -93,4 +96,5 @@ def repurchase_lift(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's chance of buying in the next 90 days, and the spend to expect from them."""
-    return spend.forecast(Shop(spark, data_dir).stored_lines("Description"))
+    shop = Shop(spark, data_dir)
+    return spend.forecast(shop.stored_lines("Description"), rules=shop.settings.segments)

@@ -15,22 +15,24 @@ def typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the clean table that all analyses share: typed, valid and free of repeats."""
-    return ingest.store_clean_lines(Shop(spark, data_dir).history(), scratch_folder(spark, "clean"))
+    shop = Shop(spark, data_dir)
+    return ingest.store_clean_lines(shop.history(), scratch_folder(spark, "clean"), shop.settings.cleaning)
 
 
 def cleaning_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many raw rows were kept, how many each rule removed, and how many customers remain."""
-    return losses.cleaning_report(cleaning.tally_history(Shop(spark, data_dir).history()))
+    return losses.cleaning_report(Shop(spark, data_dir).tally())
 
 
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Why each month's revenue differs from the value booked: the pounds that each cleaning rule takes away."""
-    return losses.revenue_bridge(cleaning.tally_history(Shop(spark, data_dir).history()))
+    return losses.revenue_bridge(Shop(spark, data_dir).tally())
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the raw lines that cleaning drops, by reason, so that they can be repaired."""
-    return ingest.quarantine_rejects(Shop(spark, data_dir).history(), scratch_folder(spark, "quarantine"))
+    shop = Shop(spark, data_dir)
+    return ingest.quarantine_rejects(shop.history(), scratch_folder(spark, "quarantine"), shop.settings.cleaning)
 
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:

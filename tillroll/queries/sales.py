@@ -30,7 +30,8 @@ def description_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def product_cancellations(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of each stock code is cancelled, which the product mart does not subtract, and how soon."""
-    return products.product_cancellations(sales_and_credits(Shop(spark, data_dir).history()))
+    shop = Shop(spark, data_dir)
+    return products.product_cancellations(sales_and_credits(shop.history(), shop.settings.cleaning))
 
 
 def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -40,5 +41,6 @@ def approx_frequent_products(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store a summary per month and country; estimate customers and invoices at every grain from those."""
-    summaries = sketches.reach_summaries(valid_lines(Shop(spark, data_dir).history()))
+    shop = Shop(spark, data_dir)
+    summaries = sketches.reach_summaries(valid_lines(shop.history(), shop.settings.cleaning))
     return sketches.reach(materialize(summaries, "reach_summaries"))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import distributions, products, segments, sketches, timeline
 from tillroll.operators.cleaning import credit_lines
-from tillroll.operators.customers import RFM, as_of_day, rfm
+from tillroll.operators.customers import RFM, rfm
 from tillroll.operators.orders import order_totals
 from tillroll.plans.campaigns import backfill_snapshots
 from tillroll.queries.shop import Shop
@@ -39,40 +39,47 @@ def segment_rule_scenarios(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def segment_migration(spark: SparkSession, data_dir: str) -> DataFrame:
     """How customers moved between segments over the last 90 days."""
-    return timeline.migration(Shop(spark, data_dir).stored_orders())
+    shop = Shop(spark, data_dir)
+    return timeline.migration(shop.stored_orders(), rules=shop.settings.segments)
 
 
 def segment_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Backfill every customer's label at each month's end, and show segment sizes over time."""
-    snapshots = backfill_snapshots(Shop(spark, data_dir).stored_orders(), scratch_folder(spark, "history"))
+    shop = Shop(spark, data_dir)
+    snapshots = backfill_snapshots(shop.stored_orders(), scratch_folder(spark, "history"), shop.settings.segments)
     return timeline.sizes_over_time(snapshots)
 
 
 def segment_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's revenue by the segment that its buyers are in today."""
-    orders = Shop(spark, data_dir).stored_orders()
-    return segments.monthly_revenue_by_segment(orders, segments.label(rfm(orders, as_of_day(orders))))
+    shop = Shop(spark, data_dir)
+    orders = shop.stored_orders()
+    return segments.monthly_revenue_by_segment(orders, shop.labelled(orders))
 
 
 def segment_country_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How each country's buyers divide among the segments."""
-    orders = Shop(spark, data_dir).stored_orders()
-    return segments.country_mix(orders, segments.label(rfm(orders, as_of_day(orders))))
+    shop = Shop(spark, data_dir)
+    orders = shop.stored_orders()
+    return segments.country_mix(orders, shop.labelled(orders))
 
 
 def top_products_per_segment(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten products that bring most revenue from each segment."""
-    lines = Shop(spark, data_dir).stored_lines()
-    labelled = segments.label(rfm(order_totals(lines), as_of_day(lines)))
+    shop = Shop(spark, data_dir)
+    lines = shop.stored_lines()
+    labelled = segments.label(rfm(order_totals(lines)), shop.settings.segments)
     return products.top_products_per_segment(lines, labelled)
 
 
 def cancellation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whose spend and label are overstated because cancellations are dropped, not subtracted."""
     shop = Shop(spark, data_dir)
-    return segments.cancellation_impact(shop.labelled(), credit_lines(shop.history()))
+    credits = credit_lines(shop.history(), shop.settings.cleaning)
+    return segments.cancellation_impact(shop.labelled(), credits, shop.settings.segments)
 
 
 def customer_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose history is split over several spellings of one id, and the label they would have."""
-    return segments.id_variants(Shop(spark, data_dir).stored_orders())
+    shop = Shop(spark, data_dir)
+    return segments.id_variants(shop.stored_orders(), shop.settings.segments)

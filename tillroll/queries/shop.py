@@ -1,22 +1,21 @@
 """A folder of the shop's Parquet tables, and the frames that most queries start from."""
 
-from dataclasses import dataclass
-
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.models.kmeans import cluster
-from tillroll.operators.cleaning import clean_history
-from tillroll.operators.customers import features, rfm
+from tillroll.operators.cleaning import clean_history, tally_history
+from tillroll.operators.customers import as_of_day, features, rfm
 from tillroll.operators.orders import order_totals
 from tillroll.operators.segments import label
 from tillroll.plans.history import History
 from tillroll.plans.sales import Sales
+from tillroll.settings import Settings
+from tillroll.sources import files
 from tillroll.sources.schemas import LINE_COLUMNS
 from tillroll.sources.scratch import materialize
 from tillroll.sources.tables import read_feed, stream_feed
 
 
-@dataclass(frozen=True)
 class Shop:
     """The tables ``<data_dir>/<name>.parquet``, each a file or a folder of files.
 
@@ -25,11 +24,15 @@ class Shop:
     * ``export_lines``: delivered CSV files, one row of bytes per physical line
     * ``segment_rules`` and ``start_centres``: small settings tables
 
-    If the ``clean`` job has written to the same folder, queries start from its table while that is current.
+    The folder may also hold ``settings.toml``, with the shop's own thresholds, and the output of the
+    ``clean`` job, from which queries then start while it is current.
     """
 
-    spark: SparkSession
-    data_dir: str
+    def __init__(self, spark: SparkSession, data_dir: str):
+        self.spark, self.data_dir = spark, data_dir
+        changes = f"{data_dir}/settings.toml"
+        self.settings = Settings.from_toml(files.read_text(spark, changes) if files.exists(spark, changes) else "")
+        self._history = History(spark, self.path("invoice_lines"), data_dir, self.settings.cleaning)
 
     def path(self, name: str) -> str:
         return f"{self.data_dir}/{name}.parquet"
@@ -37,10 +40,6 @@ class Shop:
     def table(self, name: str) -> DataFrame:
         return self.spark.read.parquet(self.path(name))
 
-    @property
-    def _history(self) -> History:
-        return History(self.spark, self.path("invoice_lines"), clean_folder=self.data_dir)
-
     def history(self) -> DataFrame:
         return self._history.raw()
 
@@ -50,6 +49,9 @@ class Shop:
     def feed_stream(self) -> DataFrame:
         return stream_feed(self.spark, self.path("line_feed"))
 
+    def tally(self) -> DataFrame:
+        return tally_history(self.history(), self.settings.cleaning)
+
     def lines(self) -> DataFrame:
         return self._history.lines()
 
@@ -58,7 +60,7 @@ class Shop:
         return self._history.stored_lines("TotalPrice", *unused)
 
     def sales(self, *unused: str) -> Sales:
-        return Sales(self.stored_lines(*unused))
+        return Sales(self.stored_lines(*unused), self.settings)
 
     def orders(self) -> DataFrame:
         return order_totals(self.lines())
@@ -70,14 +72,20 @@ class Shop:
     def rfm(self) -> DataFrame:
         return rfm(self.orders())
 
-    def labelled(self) -> DataFrame:
-        return label(self.rfm())
+    def labelled(self, stored_orders: DataFrame | None = None) -> DataFrame:
+        """The labelled customers, from the query's ``stored_orders`` if it has them already."""
+        customers = self.rfm() if stored_orders is None else rfm(stored_orders, as_of_day(stored_orders))
+        return label(customers, self.settings.segments)
 
     def features(self) -> DataFrame:
         return features(self.lines())
 
     def features_with_feed(self) -> DataFrame:
-        return features(clean_history(self.history().unionByName(self.feed().select(*LINE_COLUMNS))))
+        everything = self.history().unionByName(self.feed().select(*LINE_COLUMNS))
+        return features(clean_history(everything, self.settings.cleaning))
+
+    def labelled_features(self) -> DataFrame:
+        return label(self.features(), self.settings.segments)
 
     def clustered(self) -> DataFrame:
-        return cluster(label(self.features()))
+        return cluster(self.labelled_features(), self.settings.clusters)

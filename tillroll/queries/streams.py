@@ -5,55 +5,62 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.queries.shop import Shop
 from tillroll.sources.scratch import scratch_folder
 from tillroll.streaming.centres import CentreScoring, OnlineClusters
-from tillroll.streaming.customers import CustomerSegments, WinbackAlerts
+from tillroll.streaming.customers import CustomerSegments, HistoryJob, WinbackAlerts
 from tillroll.streaming.feed import CleanLines, DailyRevenue, FeedQuality, MonthlyRevenue, WeeklyTopProducts
+from tillroll.streaming.job import StreamJob
+
+
+def _on_feed(kind: type[StreamJob], shop: Shop) -> DataFrame:
+    job = kind(shop.spark, scratch_folder(shop.spark, "stream"), shop.settings)
+    return job.run(shop.feed_stream()).result()
+
+
+def _after_history(kind: type[HistoryJob], shop: Shop, **inputs: DataFrame) -> DataFrame:
+    job = kind(shop.spark, scratch_folder(shop.spark, "stream"), settings=shop.settings, **inputs)
+    return job.start_from(shop.history()).run(shop.feed_stream()).result()
 
 
 def stream_clean_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each valid line of the feed exactly once; rejected messages go to a quarantine."""
-    return CleanLines(spark, scratch_folder(spark, "stream")).run(Shop(spark, data_dir).feed_stream()).result()
+    return _on_feed(CleanLines, Shop(spark, data_dir))
 
 
 def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """Revenue per trading day, without the messages that came more than a day late, which are counted."""
-    return DailyRevenue(spark, scratch_folder(spark, "stream")).run(Shop(spark, data_dir).feed_stream()).result()
+    return _on_feed(DailyRevenue, Shop(spark, data_dir))
 
 
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's monthly mart, with exact invoice and customer counts."""
-    return MonthlyRevenue(spark, scratch_folder(spark, "stream")).run(Shop(spark, data_dir).feed_stream()).result()
+    return _on_feed(MonthlyRevenue, Shop(spark, data_dir))
 
 
 def stream_top_products(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each week's ten best-selling products."""
-    return WeeklyTopProducts(spark, scratch_folder(spark, "stream")).run(Shop(spark, data_dir).feed_stream()).result()
+    return _on_feed(WeeklyTopProducts, Shop(spark, data_dir))
 
 
 def stream_feed_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed hour by hour: messages, rejects by rule, unreadable dates and delay."""
-    return FeedQuality(spark, scratch_folder(spark, "stream")).run(Shop(spark, data_dir).feed_stream()).result()
+    return _on_feed(FeedQuality, Shop(spark, data_dir))
 
 
 def stream_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's recency, frequency, spend and segment, continued from the history."""
-    shop, job = Shop(spark, data_dir), CustomerSegments(spark, scratch_folder(spark, "stream"))
-    return job.start_from(shop.history()).run(shop.feed_stream()).result()
+    return _after_history(CustomerSegments, Shop(spark, data_dir))
 
 
 def stream_winback_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valuable lapsed customers who have bought again, and what they have spent since."""
-    shop, job = Shop(spark, data_dir), WinbackAlerts(spark, scratch_folder(spark, "stream"))
-    return job.start_from(shop.history()).run(shop.feed_stream()).result()
+    return _after_history(WinbackAlerts, Shop(spark, data_dir))
 
 
 def stream_centre_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """The nearest of ``start_centres`` for every customer of the feed, under the history's scaling."""
     shop = Shop(spark, data_dir)
-    job = CentreScoring(spark, scratch_folder(spark, "stream"), shop.table("start_centres"))
-    return job.start_from(shop.history()).run(shop.feed_stream()).result()
+    return _after_history(CentreScoring, shop, start_centres=shop.table("start_centres"))
 
 
 def stream_online_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
     """The four cluster centres as fitted to the history, and where each batch of the feed has moved them."""
-    shop, job = Shop(spark, data_dir), OnlineClusters(spark, scratch_folder(spark, "stream"))
-    return job.start_from(shop.history()).run(shop.feed_stream()).result()
+    return _after_history(OnlineClusters, Shop(spark, data_dir))

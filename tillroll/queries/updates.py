@@ -11,7 +11,8 @@ from tillroll.sources.scratch import scratch_folder
 
 def merge_feed_into_transactions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the feed into the stored clean table, a month of arrivals at a time; nothing goes in twice."""
-    shop, ledger = Shop(spark, data_dir), Ledger(spark, scratch_folder(spark, "ledger"))
+    shop = Shop(spark, data_dir)
+    ledger = Ledger(spark, scratch_folder(spark, "ledger"), shop.settings.cleaning)
     ledger.start_from(shop.history())
     ledger.merge(shop.feed())
     return ledger.read().drop("month")
@@ -19,14 +20,16 @@ def merge_feed_into_transactions(spark: SparkSession, data_dir: str) -> DataFram
 
 def upsert_customer_segments(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the stored labels with the feed, and show who is new or has changed segment."""
-    shop, labels = Shop(spark, data_dir), StoredLabels(spark, scratch_folder(spark, "labels"))
+    shop = Shop(spark, data_dir)
+    labels = StoredLabels(spark, scratch_folder(spark, "labels"), shop.settings)
     labels.start_from(shop.history())
     return labels.apply(shop.feed())
 
 
 def refresh_touched_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the stored monthly mart with the feed, rewriting only the months that gain a line."""
-    shop, months = Shop(spark, data_dir), StoredMonths(spark, scratch_folder(spark, "months"))
+    shop = Shop(spark, data_dir)
+    months = StoredMonths(spark, scratch_folder(spark, "months"), shop.settings.cleaning)
     months.start_from(shop.history())
     months.apply(shop.feed())
     return months.read()

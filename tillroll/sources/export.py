@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillroll.sources.schemas import CSV_QUOTING, LINE_COLUMNS, RAW_SCHEMA
-from tillroll.sources.tables import BYTES_PER_TRIGGER
+from tillroll.sources.tables import landing_files
 
 EXPORT_ENCODING = "ISO-8859-1"
 
@@ -46,9 +46,7 @@ def read_export(spark: SparkSession, folder: str, encoding: str = EXPORT_ENCODIN
 
 def stream_export(spark: SparkSession, folder: str, encoding: str = EXPORT_ENCODING) -> DataFrame:
     """The records of the files that land under ``folder``, as a stream of raw lines."""
-    reader = spark.readStream.schema(RAW_SCHEMA).option("maxBytesPerTrigger", BYTES_PER_TRIGGER)
-    # Copied exports often keep their old modification time; Spark would pass over those after a week.
-    return reader.option("maxFileAge", "36500d").options(**_dialect(encoding)).csv(folder)
+    return landing_files(spark, RAW_SCHEMA).options(**_dialect(encoding)).csv(folder)
 
 
 def preview_export(spark: SparkSession, folder: str, count: int = 5, encoding: str = "UTF-8") -> DataFrame:

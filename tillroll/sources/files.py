@@ -22,6 +22,12 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file, such as one of settings."""
+    content = spark.read.text(path, wholetext=True).first()
+    return content.value if content else ""
+
+
 def write_text(spark: SparkSession, path: str, text: str = "") -> None:
     """Write a small file, such as a report, or an empty one that marks a folder as complete."""
     file_system, location = _locate(spark, path)

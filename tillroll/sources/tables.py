@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from tillroll.sources.schemas import FEED_SCHEMA, LINE_COLUMNS, RAW_SCHEMA
@@ -25,10 +26,19 @@ def read_feed(spark: SparkSession, path: str) -> DataFrame:
     return _with_header_names(spark.read.schema(FEED_SCHEMA).parquet(path))
 
 
+def landing_files(spark: SparkSession, schema: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataStreamReader:
+    """A reader for a stream of files, which takes in every file however old it is.
+
+    Copied or restored files often keep their modification time, and Spark would pass over those that
+    are a week older than the newest.
+    """
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=bytes_per_trigger, maxFileAge="36500d")
+
+
 def stream_feed(spark: SparkSession, path: str, bytes_per_trigger: int = BYTES_PER_TRIGGER) -> DataFrame:
     """The same messages as a stream, from a folder in which files land or from a single file."""
     parent, slash, name = path.rstrip("/").rpartition("/")
-    reader = spark.readStream.schema(FEED_SCHEMA).option("maxBytesPerTrigger", bytes_per_trigger)
+    reader = landing_files(spark, FEED_SCHEMA, bytes_per_trigger)
     # A file stream takes a plain path for a folder; as a pattern, the path may also name one file.
     return _with_header_names(reader.parquet(f"{parent}{slash}{{{name}}}"))
 
