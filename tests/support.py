@@ -71,6 +71,13 @@ def write_parquet(path: Path, rows: Iterable[Sequence], fields: list[tuple]) ->
     pq.write_table(_arrow(rows, pa.schema(fields)), path)
 
 
+def write_shop(folder: Path, *lines: tuple, feed: Iterable[tuple] = ()) -> str:
+    """A data folder with these lines as its history."""
+    write_parquet(folder / "invoice_lines.parquet", lines, LINE_FIELDS)
+    write_parquet(folder / "line_feed.parquet", feed, FEED_FIELDS)
+    return str(folder)
+
+
 @contextmanager
 def configured(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""

@@ -1,12 +1,13 @@
 from datetime import datetime
 from decimal import ROUND_HALF_UP, Decimal
+from fractions import Fraction
 
 from hypothesis import given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from tests.support import configured, frame
-from tillroll.functions.money import line_price, line_revenue, rounded, rounded_ratio
+from tillroll.functions.money import line_price, line_revenue, rounded, rounded_ratio, total
 from tillroll.functions.parsing import parse_number, parse_time
 from tillroll.functions.periods import month_of, seconds_between, week_of
 
@@ -68,10 +69,10 @@ def test_any_time_survives_both_notations(spark, times):
 )
 def test_money_is_summed_and_rounded_like_decimals(spark, lines):
     rows = frame(spark, [tuple(map(float, pair)) for pair in lines], "Quantity double, UnitPrice double")
-    revenue = F.sum(line_revenue())
+    revenue = total(line_revenue())
     actual = rows.agg(rounded(revenue, 2), rounded_ratio(revenue, F.count("*"), 2)).first()
-    total = sum(quantity * price for quantity, price in lines)
-    pence = [amount.quantize(Decimal("0.01"), ROUND_HALF_UP) for amount in (total, total / len(lines))]
+    exact = sum(quantity * price for quantity, price in lines)
+    pence = [amount.quantize(Decimal("0.01"), ROUND_HALF_UP) for amount in (exact, exact / len(lines))]
     assert list(actual) == list(map(float, pence))
 
 
@@ -79,7 +80,17 @@ def test_money_is_summed_and_rounded_like_decimals(spark, lines):
 def test_prices_keep_eight_decimals_and_large_ones_stay_exact(spark, prices):
     prices += map(Decimal, ["0.00000001", "1.005", "9999999.99999999", "10000000", "123456789012.345"])
     rows = frame(spark, [(float(price),) for price in prices], "UnitPrice double")
-    assert [price for price, in rows.select(line_price()).collect()] == prices
+    assert [Decimal(price.whole) + price.rest for price, in rows.select(line_price()).collect()] == prices
+
+
+@given(st.lists(st.tuples(st.floats(-1000, 1000), st.floats(-1e10, 1e10)), min_size=20, max_size=50))
+def test_a_product_keeps_the_fifteen_digits_that_a_double_holds_of_each_factor(spark, drawn):
+    lines = [tuple(float(f"{value:.15g}") for value in pair) for pair in drawn]
+    lines += [(1e-20, 1.005e20), (0.333333333333, 1.004999999), (0.0, 1e300), (5e-324, 1e-300)]
+    rows = frame(spark, lines, "Quantity double, UnitPrice double").select(line_revenue()).collect()
+    for ((whole, rest),), (quantity, price) in zip(rows, lines, strict=True):
+        error = Fraction(whole) + Fraction(rest) - Fraction(repr(quantity)) * Fraction(repr(price))
+        assert abs(error) < Fraction(1, 10**22)
 
 
 def test_periods_ignore_a_change_of_the_clocks(spark):

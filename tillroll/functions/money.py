@@ -1,74 +1,133 @@
-"""Exact money arithmetic.
+"""Exact money arithmetic, for values of any size.
 
-Sums of doubles depend on the order of the rows and can land on either side of half a penny, so
-amounts are added as decimals and turn into doubles only after the final, half-up rounding.
+Sums of doubles depend on the order of the rows and can land on either side of half a penny, and no
+decimal type holds every price that a till can send. So an *amount* is a struct of two parts that are
+summed apart: ``whole`` pounds as a double, which is exact up to 9 * 10^15, and the ``rest`` as a decimal
+with 22 places. They are put together for the final, half-up rounding. Only a total too large for a
+double to show its pence is added as a double.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, WindowSpec
 from pyspark.sql import functions as F
 
-# Eight decimals per factor; the widths are the largest whose product Spark keeps without rounding.
-QUANTITY_TYPE = "decimal(14,8)"
-PRICE_TYPE = "decimal(23,8)"
-AMOUNT_TYPE = "decimal(38,16)"
-PENCE_TYPE = "decimal(24,2)"
+_REST_TYPE = "decimal(38,22)"
+AMOUNT_TYPE = f"struct<whole: double, rest: {_REST_TYPE}>"
+# Values below the limit fit this type, and Spark adds two of them without rounding.
+_EXACT_TYPE, _EXACT_BELOW = "decimal(37,22)", 1e14
 
 
-def _as_decimal(name: str, decimal_type: str) -> Column:
-    """A double column as a decimal with eight places.
+def _amount(whole: Column, rest: Column) -> Column:
+    return F.struct(whole.alias("whole"), rest.cast(_REST_TYPE).alias("rest"))
 
-    Spark's own cast prints the double and parses the text. Below ten million, counting whole
-    hundred-millionths gives the same value several times faster.
+
+def _decimal_product(one: str, other: str) -> str:
+    """SQL for the product of two doubles as they are written, from their 17 digits and their exponents."""
+    written = [f"format_string('%.16e', {name})" for name in (one, other)]
+    digits = " * ".join(f"CAST(substring_index({text}, 'e', 1) AS decimal(17,16))" for text in written)
+    exponent = " + ".join(f"CAST(substring_index({text}, 'e', -1) AS int)" for text in written)
+    return f"concat(CAST({digits} AS string), 'e', CAST({exponent} AS string))"
+
+
+def amount_of(*factors: str) -> Column:
+    """A double column, or the product of two, as an amount.
+
+    Spark makes a decimal of a double by printing and parsing it. Nearly all values have at most four
+    decimals, and for those, counting ten-thousandths gives the same several times faster.
     """
-    counted = f"CAST(rint({name} * 1e8) AS bigint) * 0.00000001"
-    return F.expr(f"CAST(if(abs({name}) < 1e7, {counted}, CAST({name} AS {decimal_type})) AS {decimal_type})")
+    value, scale = " * ".join(factors), 10 ** (4 * len(factors))
+    whole = f"CAST(rint({value}) AS bigint)"
+    ordinary = " AND ".join(f"abs({name}) < 1e5 AND rint({name} * 1e4) / 1e4 = {name}" for name in factors)
+    counted = " * ".join(f"CAST(rint({name} * 1e4) AS bigint)" for name in factors)
+    printed = _decimal_product(*factors) if len(factors) > 1 else value
+    rest = f"""CASE
+        WHEN {ordinary} THEN CAST({counted} - {whole} * {scale} AS int) * {1 / scale:.8f}
+        WHEN abs({value}) < {_EXACT_BELOW}D AND {value} <> 0
+            THEN CAST({printed} AS {_EXACT_TYPE}) - CAST({whole} AS decimal(15,0))
+        ELSE 0 END"""
+    return _amount(F.expr(f"rint({value})"), F.expr(rest))
 
 
 def line_units() -> Column:
-    """A typed line's quantity as a decimal."""
-    return _as_decimal("Quantity", QUANTITY_TYPE)
+    """A typed line's quantity as an amount."""
+    return amount_of("Quantity")
 
 
 def line_price() -> Column:
-    """A typed line's unit price as a decimal."""
-    return _as_decimal("UnitPrice", PRICE_TYPE)
+    """A typed line's unit price as an amount."""
+    return amount_of("UnitPrice")
 
 
 def line_revenue() -> Column:
-    """A typed line's quantity times its unit price, exactly."""
-    return line_units() * line_price()
+    """A typed line's quantity times its unit price, as an amount."""
+    return amount_of("Quantity", "UnitPrice")
+
+
+def _parts(amount: Column | str) -> tuple[Column, Column]:
+    column = F.col(amount) if isinstance(amount, str) else amount
+    return column["whole"], column["rest"]
+
+
+def total(amount: Column | str, over: WindowSpec | None = None) -> Column:
+    """Aggregate, or window function: the sum of amounts, which is 0 if there are none."""
+    sums = (F.sum(part).over(over) if over else F.sum(part) for part in _parts(amount))
+    return _amount(*(F.coalesce(part, F.lit(0)) for part in sums))
+
+
+def times(line_amount: Column, count: Column | int) -> Column:
+    """The amount of a single line, times a whole number."""
+    whole, rest = _parts(line_amount)
+    return _amount(whole * count, rest.cast("decimal(23,22)") * F.lit(count).cast("decimal(14,0)"))
+
+
+def less(amount: Column | str, deduction: Column | str) -> Column:
+    """The difference of two amounts."""
+    (whole, rest), (other_whole, other_rest) = _parts(amount), _parts(deduction)
+    return _amount(whole - other_whole, rest.cast(_EXACT_TYPE) - other_rest.cast(_EXACT_TYPE))
+
+
+def _as_decimal(amount: Column | str) -> Column:
+    """Null if the amount is too large."""
+    whole, rest = _parts(amount)
+    return F.when(F.abs(whole) < _EXACT_BELOW, whole.cast("bigint").cast("decimal(15,0)") + rest.cast(_EXACT_TYPE))
+
+
+def _roughly(amount: Column | str) -> Column:
+    whole, rest = _parts(amount)
+    return whole + rest
 
 
-def exact(name: str) -> Column:
-    """The decimal behind a column that is already rounded to at most two places."""
-    return F.col(name).cast(PENCE_TYPE)
+def as_double(amount: Column | str) -> Column:
+    """The double nearest to an amount. Equal amounts give equal doubles, so this also orders them."""
+    return F.coalesce(_as_decimal(amount).cast("double"), _roughly(amount))
 
 
 def rounded(amount: Column | str, places: int) -> Column:
-    """A decimal rounded half up, as a double."""
-    return F.round(amount, places).cast("double")
+    """An amount rounded half up, as a double."""
+    return F.coalesce(F.round(_as_decimal(amount), places).cast("double"), F.round(_roughly(amount), places))
 
 
-def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:
-    """A decimal quotient rounded half up, as a double; null where the denominator is 0."""
-    return rounded(F.try_divide(numerator.cast(AMOUNT_TYPE), denominator), places)
+def rounded_ratio(amount: Column | str, count: Column, places: int) -> Column:
+    """An amount divided by a count and rounded half up, as a double; null where the count is 0."""
+    exactly, roughly = (F.round(F.try_divide(way(amount), count), places) for way in (_as_decimal, _roughly))
+    return F.coalesce(exactly.cast("double"), roughly)
 
 
 def rounded_sum(name: str, places: int = 0) -> Column:
-    """Aggregate: the exact sum of a column of pounds and pence, rounded half up."""
-    return rounded(F.sum(exact(name)), places)
+    """Aggregate: the exact sum of a numeric column, rounded half up."""
+    return rounded(total(amount_of(name)), places)
 
 
 def rounded_mean(name: str, places: int) -> Column:
-    """Aggregate: the exact mean of a column with at most two decimals, rounded half up."""
-    return rounded_ratio(F.sum(exact(name)), F.count(name), places)
+    """Aggregate: the exact mean of a numeric column, rounded half up."""
+    return rounded_ratio(total(amount_of(name)), F.count(name), places)
 
 
 def percent(part: Column, whole: Column) -> Column:
-    """An unrounded percentage; null where the whole is 0."""
+    """An unrounded percentage of plain numbers; null where the whole is 0."""
     return F.try_divide(part.cast("double"), whole.cast("double")) * 100
 
 
 def rounded_percent(part: Column, whole: Column) -> Column:
-    """A percentage of counts or decimals, rounded half up to one place."""
-    return rounded_ratio(part * 100, whole, 1)
+    """A percentage of counts, or of pounds and pence, rounded half up to one place."""
+    exactly = F.try_divide(part.try_cast("decimal(19,2)") * 100, whole.try_cast("decimal(19,2)"))
+    return F.coalesce(F.round(exactly, 1).cast("double"), F.round(percent(part, whole), 1))

@@ -11,7 +11,7 @@ from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import line_revenue, percent
+from tillroll.functions.money import as_double, line_revenue, percent, total
 from tillroll.functions.periods import day_of
 from tillroll.models.scaling import MODEL_FEATURES
 from tillroll.operators.customers import as_of_day, features
@@ -40,7 +40,7 @@ class Backtest:
 def examples(lines: DataFrame, day: date, horizon: timedelta) -> DataFrame:
     """Features from the lines dated before ``day``; ``bought_again`` and ``spent`` within the horizon from it."""
     in_horizon = lines.where((day_of() >= day) & (day_of() < day + horizon))
-    buyers = in_horizon.groupBy("CustomerID").agg(F.sum(line_revenue()).cast("double").alias("spent"))
+    buyers = in_horizon.groupBy("CustomerID").agg(as_double(total(line_revenue())).alias("spent"))
     known = features(lines.where(day_of() < day), as_of=day).select("CustomerID", *MODEL_FEATURES)
     return known.join(buyers, "CustomerID", "left").withColumn("bought_again", F.col("spent").isNotNull())
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import exact, percent, rounded_mean
+from tillroll.functions.money import percent, rounded_mean, rounded_sum
 from tillroll.operators.customers import by_spend
 from tillroll.operators.ranking import top_per_group
 
@@ -29,7 +29,7 @@ def cluster_segment_crosstab(clustered: DataFrame) -> DataFrame:
     customers = F.count("*")
     return clustered.groupBy("cluster", "segment").agg(
         customers.alias("customers"),
-        F.sum(exact("monetary")).cast("double").alias("total_GBP"),
+        rounded_sum("monetary", 2).alias("total_GBP"),
         percent(customers, F.sum(customers).over(Window.partitionBy("cluster"))).alias("pct_of_cluster"),
         F.sum(customers).over(Window.partitionBy("segment")).alias("segment_customers"),
     )

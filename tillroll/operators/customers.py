@@ -12,7 +12,16 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.errors import NoDataError
-from tillroll.functions.money import line_price, line_revenue, line_units, percent, rounded, rounded_ratio
+from tillroll.functions.money import (
+    as_double,
+    line_price,
+    line_revenue,
+    line_units,
+    percent,
+    rounded,
+    rounded_ratio,
+    total,
+)
 from tillroll.functions.periods import day_of
 from tillroll.operators.ranking import top
 from tillroll.sources.scratch import materialize
@@ -61,8 +70,8 @@ def line_totals() -> dict[str, Column]:
 
 def combined(names: Iterable[str]) -> list[Column]:
     """Aggregates that merge partial totals: the earliest first purchase, the latest last one, and sums."""
-    extremes = {"first_purchase_at": "min", "last_purchase_at": "max"}
-    return [F.expr(f"{extremes.get(name, 'sum')}({name}) AS {name}") for name in names]
+    ways = {"first_purchase_at": F.min, "last_purchase_at": F.max, "revenue": total, "units": total, "price_sum": total}
+    return [ways.get(name, F.sum)(name).alias(name) for name in names]
 
 
 def with_rfm(totals: DataFrame, as_of: date | Column) -> DataFrame:
@@ -79,9 +88,9 @@ def with_features(totals: DataFrame, as_of: date | Column) -> DataFrame:
     """As ``with_rfm``, and add the averages and the days from first to last purchase."""
     return with_rfm(totals, as_of).withColumns(
         {
-            "avg_basket_value": rounded_ratio(F.col("revenue"), F.col("frequency"), 2),
-            "avg_quantity": rounded_ratio(F.col("units"), F.col("line_count"), 2),
-            "avg_unit_price": rounded_ratio(F.col("price_sum"), F.col("line_count"), 2),
+            "avg_basket_value": rounded_ratio("revenue", F.col("frequency"), 2),
+            "avg_quantity": rounded_ratio("units", F.col("line_count"), 2),
+            "avg_unit_price": rounded_ratio("price_sum", F.col("line_count"), 2),
             "purchase_spread_days": F.coalesce(F.datediff("last_purchase_at", "first_purchase_at"), F.lit(0)),
         }
     )
@@ -105,7 +114,7 @@ def rfm(orders: DataFrame, as_of: date | None = None) -> DataFrame:
     totals = orders.groupBy("CustomerID").agg(
         F.max("InvoiceDate").alias("last_purchase_at"),
         F.count_distinct("InvoiceNo").alias("frequency"),
-        F.sum("revenue").alias("revenue"),
+        total("revenue").alias("revenue"),
     )
     return with_rfm(*_anchored(totals, as_of)).select("CustomerID", *RFM, "last_purchase_at")
 
@@ -147,7 +156,7 @@ def multi_country_customers(orders: DataFrame) -> DataFrame:
     return (
         orders.where(F.col("Country").isNotNull())
         .groupBy("CustomerID", "Country")
-        .agg(F.sum("revenue").alias("revenue"))
+        .agg(as_double(total("revenue")).alias("revenue"))
         .groupBy("CustomerID")
         .agg(
             F.sort_array(F.collect_list("Country")).alias("countries"),

@@ -9,9 +9,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import exact, percent
+from tillroll.functions.money import amount_of, rounded_sum
 from tillroll.operators.customers import RFM, by_spend
-from tillroll.operators.ranking import ranked, running_sums
+from tillroll.operators.ranking import ranked_with_shares, running_sums
 
 SCORE_COLUMNS = {"recency": "r_score", "frequency": "f_score", "monetary": "m_score"}
 SCORES = 5
@@ -52,16 +52,16 @@ def _quartile(quarters: int) -> Column:
         return F.min(F.when(F.col("reached") > index, F.col("value")))
 
     below, above = value_at(_quotient(position, 4)), value_at(_quotient(position + 3, 4))
-    return below + (above - below) * F.max(position % 4).cast("decimal(1,0)") / 4
+    return below + (above - below) * F.max(position % 4) / 4
 
 
 def box_statistics(labelled: DataFrame) -> DataFrame:
     """Box-plot figures of each metric per segment: quartiles, extremes, whiskers and outliers.
 
-    The fences are decimals, so a value exactly on one is inside.
+    Values are counted in hundredths, which keeps the fences exact, so a value on one is inside.
     """
     box = ["segment", "metric"]
-    counts = metric_values(labelled, "segment").groupBy(*box, exact("value").alias("value")).count()
+    counts = metric_values(labelled, "segment").groupBy(*box, F.rint(F.col("value") * 100).alias("value")).count()
     value, q1, q3 = F.col("value"), F.col("q1"), F.col("q3")
     quartiles = (
         running_sums(counts, ["value"], {"reached": F.col("count")}, box)
@@ -85,7 +85,7 @@ def box_statistics(labelled: DataFrame) -> DataFrame:
         .groupBy(*box)
         .agg(
             F.sum("count").alias("customers"),
-            *(figure.cast("double").alias(name) for name, figure in figures.items()),
+            *((figure / 100).alias(name) for name, figure in figures.items()),
             F.sum(F.when(inside, 0).otherwise(F.col("count"))).alias("outliers"),
         )
     )
@@ -127,12 +127,12 @@ def revenue_concentration(customers: DataFrame) -> DataFrame:
     everyone = F.col("rank_no_total")
     band = _quotient(F.col("rank_no") * BANDS + everyone - 1, everyone)
     return (
-        ranked(customers.select("CustomerID", "monetary"), by_spend(), spent=exact("monetary"))
+        ranked_with_shares(customers.select("CustomerID", "monetary"), by_spend(), amount_of("monetary"))
         .groupBy(band.cast("int").alias("band"))
         .agg(
             F.count("*").alias("customers"),
             F.min("monetary").alias("lowest_spend_GBP"),
-            F.sum(exact("monetary")).cast("double").alias("total_GBP"),
-            percent(F.max("spent"), F.max("spent_total")).alias("cumulative_pct"),
+            rounded_sum("monetary", 2).alias("total_GBP"),
+            F.max("cumulative_pct").alias("cumulative_pct"),
         )
     )

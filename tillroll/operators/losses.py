@@ -3,13 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import PRICE_TYPE, rounded
+from tillroll.functions.money import line_revenue, rounded, times, total
 from tillroll.functions.periods import month_of
 from tillroll.functions.rules import line_checks
 
-# The widest count by which Spark multiplies a price without rounding.
-COPIES_TYPE = "decimal(14,0)"
-
 
 def _sum_if(condition: Column, amount: Column) -> Column:
     return F.coalesce(F.sum(F.when(condition, amount)), F.lit(0))
@@ -34,24 +31,24 @@ def revenue_bridge(tally: DataFrame) -> DataFrame:
     """Per month, the way from the value of all booked lines to the revenue that the marts show.
 
     ``booked_GBP`` less what each rule and the duplicates take away is ``revenue_GBP``. Cancellations
-    have a negative value, so dropping them raises the revenue. ``unvalued_lines`` have no total that
-    can be added up: a number is unreadable, or the total is 10^15 or more.
+    have a negative value, so dropping them raises the revenue. ``unvalued_lines`` have an unreadable number.
     """
-    value = F.col("TotalPrice").try_cast(PRICE_TYPE)
-    by_reason = tally.groupBy(month_of().alias("month"), "reason").agg(
-        F.sum(value * F.col("copies").cast(COPIES_TYPE)).alias("booked"),
-        F.sum(value * (F.col("copies") - 1).cast(COPIES_TYPE)).alias("surplus"),
-        F.sum(value).alias("once"),
-        _sum_if(value.isNull(), F.col("copies")).alias("unvalued_lines"),
+    value, copies = F.col("value"), F.col("copies")
+    valued = tally.withColumn("value", line_revenue())
+    by_reason = valued.groupBy(month_of().alias("month"), "reason").agg(
+        total(times(value, copies)).alias("booked"),
+        total(F.when(copies > 1, times(value, copies - 1))).alias("surplus"),
+        total(value).alias("once"),
+        _sum_if(F.col("TotalPrice").isNull(), copies).alias("unvalued_lines"),
     )
     kept, booked = F.col("reason").isNull(), F.col("booked")
     amounts = {
-        "booked": F.coalesce(F.sum(booked), F.lit(0)),
-        **{reason: _sum_if(F.col("reason") == reason, booked) for reason in line_checks()},
-        "duplicates": _sum_if(kept, F.col("surplus")),
-        "revenue": _sum_if(kept, F.col("once")),
+        "booked": booked,
+        **{reason: F.when(F.col("reason") == reason, booked) for reason in line_checks()},
+        "duplicates": F.when(kept, F.col("surplus")),
+        "revenue": F.when(kept, F.col("once")),
     }
     return by_reason.groupBy("month").agg(
-        *(rounded(amount, 2).alias(f"{name}_GBP") for name, amount in amounts.items()),
+        *(rounded(total(amount), 2).alias(f"{name}_GBP") for name, amount in amounts.items()),
         F.sum("unvalued_lines").alias("unvalued_lines"),
     )

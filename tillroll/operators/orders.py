@@ -3,19 +3,19 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import line_revenue, line_units, rounded
+from tillroll.functions.money import as_double, line_revenue, line_units, rounded, total
 from tillroll.operators.ranking import in_slices
 from tillroll.sources.scratch import materialize
 
 
 def order_totals(lines: DataFrame, *more: Column) -> DataFrame:
-    """The exact ``revenue`` and any ``more``, per customer, invoice, time and country.
+    """The ``revenue``, as an amount, and any ``more``, per customer, invoice, time and country.
 
     This is about a tenth of the lines and answers every question that is not about products. It also
     spreads a large customer over their invoices before anything is grouped by customer. An invoice
     booked at several times has several rows, so invoices are always counted as distinct numbers.
     """
-    revenue = F.sum(line_revenue()).alias("revenue")
+    revenue = total(line_revenue()).alias("revenue")
     return lines.groupBy("CustomerID", "InvoiceNo", "InvoiceDate", "Country").agg(revenue, *more)
 
 
@@ -34,8 +34,8 @@ def baskets(lines: DataFrame) -> DataFrame:
         F.min("InvoiceDate").alias("ordered_at"),
         F.count("*").alias("line_count"),
         F.count_distinct("StockCode").alias("products"),
-        F.sum(line_units()).cast("double").alias("units"),
-        rounded(F.sum(line_revenue()), 2).alias("basket_GBP"),
+        as_double(total(line_units())).alias("units"),
+        rounded(total(line_revenue()), 2).alias("basket_GBP"),
     )
     purchase_order = [F.asc_nulls_last("ordered_at"), "InvoiceNo"]
     # Slicing samples its input first, which would otherwise parse and sum every line twice.

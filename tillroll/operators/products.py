@@ -3,9 +3,9 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import line_revenue, line_units, percent, rounded
+from tillroll.functions.money import as_double, less, line_revenue, line_units, percent, rounded, times, total
 from tillroll.functions.periods import day_of
-from tillroll.operators.ranking import ranked, top_per_group
+from tillroll.operators.ranking import ranked_with_shares, top_per_group
 from tillroll.operators.skew import join_customers
 from tillroll.sources.marts import TOP_PRODUCTS
 
@@ -15,8 +15,8 @@ PRODUCT = ("StockCode", "Description")
 def sales_figures() -> list[Column]:
     """Aggregates over clean lines: ``revenue_GBP`` in whole pounds, and ``units_sold``."""
     return [
-        rounded(F.sum(line_revenue()), 0).alias("revenue_GBP"),
-        F.sum(line_units()).cast("double").alias("units_sold"),
+        rounded(total(line_revenue()), 0).alias("revenue_GBP"),
+        as_double(total(line_units())).alias("units_sold"),
     ]
 
 
@@ -30,16 +30,10 @@ def product_ranking(lines: DataFrame) -> DataFrame:
     products = lines.groupBy(*PRODUCT).agg(
         *sales_figures(),
         F.count_distinct("CustomerID").alias("buyers"),
-        F.sum(line_revenue()).alias("revenue"),
-    )
-    return ranked(products, TOP_PRODUCTS.order(), earned=F.col("revenue")).select(
-        *PRODUCT,
-        "rank_no",
-        "revenue_GBP",
-        "units_sold",
-        "buyers",
-        percent(F.col("earned"), F.col("earned_total")).alias("cumulative_pct"),
+        total(line_revenue()).alias("revenue"),
     )
+    shares = ranked_with_shares(products, TOP_PRODUCTS.order(), F.col("revenue"))
+    return shares.select(*PRODUCT, "rank_no", "revenue_GBP", "units_sold", "buyers", "cumulative_pct")
 
 
 def top_products_per_segment(lines: DataFrame, labelled: DataFrame, count: int = 10) -> DataFrame:
@@ -59,13 +53,13 @@ def description_conflicts(lines: DataFrame) -> DataFrame:
     return (
         lines.where(F.col("StockCode").isNotNull() & F.col("Description").isNotNull())
         .groupBy(*PRODUCT)
-        .agg(F.count("*").alias("line_count"), F.sum(line_revenue()).alias("revenue"))
+        .agg(F.count("*").alias("line_count"), total(line_revenue()).alias("revenue"))
         .groupBy("StockCode")
         .agg(
             F.count("*").alias("descriptions"),
             main["Description"].alias("main_description"),
-            rounded(F.sum("revenue"), 2).alias("revenue_GBP"),
-            rounded(F.sum("revenue") - main["revenue"], 2).alias("other_revenue_GBP"),
+            rounded(total("revenue"), 2).alias("revenue_GBP"),
+            rounded(less(total("revenue"), main["revenue"]), 2).alias("other_revenue_GBP"),
         )
         .where(F.col("descriptions") > 1)
     )
@@ -78,28 +72,30 @@ def product_cancellations(movements: DataFrame) -> DataFrame:
     the customer bought that code. Undated ones, and those with no such day, are ``units_unmatched``.
     ``mean_days_to_cancel`` is weighted by units. The window sees one row per day.
     """
-    sale, sold, cancelled = F.col("Quantity") > 0, F.col("sold"), F.col("cancelled")
+    sale, sold, cancelled = F.col("Quantity") > 0, F.col("units_sold"), F.col("units_cancelled")
     by_day = Window.partitionBy("CustomerID", "StockCode").orderBy("day")
-    unmatched = F.sum(F.when(F.col("days").isNull(), cancelled).otherwise(0))
+    matched = F.when(F.col("days").isNotNull(), as_double("cancelled"))
     return (
         movements.where(F.col("StockCode").isNotNull())
         .groupBy("CustomerID", "StockCode", day_of().alias("day"))
         .agg(
-            F.sum(F.when(sale, line_units()).otherwise(0)).alias("sold"),
-            F.sum(F.when(sale, 0).otherwise(-line_units())).alias("cancelled"),
-            F.sum(F.when(~sale, -line_revenue())).alias("refunded"),
+            F.bool_or(sale).alias("bought"),
+            total(F.when(sale, line_units())).alias("sold"),
+            total(F.when(~sale, times(line_units(), -1))).alias("cancelled"),
+            total(F.when(~sale, times(line_revenue(), -1))).alias("refunded"),
         )
-        .withColumn("days", F.datediff("day", F.max(F.when(sold > 0, F.col("day"))).over(by_day)))
+        .withColumn("days", F.datediff("day", F.max(F.when(F.col("bought"), F.col("day"))).over(by_day)))
         .groupBy("StockCode")
         .agg(
-            F.sum(sold).cast("double").alias("units_sold"),
-            F.sum(cancelled).cast("double").alias("units_cancelled"),
-            percent(F.sum(cancelled), F.sum(sold)).alias("cancelled_pct"),
-            rounded(F.sum("refunded"), 2).alias("cancelled_GBP"),
-            unmatched.cast("double").alias("units_unmatched"),
-            F.try_divide(F.sum(cancelled.cast("double") * F.col("days")), F.sum(cancelled) - unmatched).alias(
-                "mean_days_to_cancel"
-            ),
+            as_double(total("sold")).alias("units_sold"),
+            as_double(total("cancelled")).alias("units_cancelled"),
+            rounded(total("refunded"), 2).alias("cancelled_GBP"),
+            as_double(total(F.when(F.col("days").isNull(), F.col("cancelled")))).alias("units_unmatched"),
+            F.try_divide(F.sum(matched * F.col("days")), F.sum(matched)).alias("mean_days_to_cancel"),
+        )
+        .where(cancelled > 0)
+        .select(
+            *("StockCode", sold, cancelled, percent(cancelled, sold).alias("cancelled_pct")),
+            *("cancelled_GBP", "units_unmatched", "mean_days_to_cancel"),
         )
-        .where(F.col("units_cancelled") > 0)
     )

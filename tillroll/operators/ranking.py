@@ -8,6 +8,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import percent
 from tillroll.operators.skew import salt, shuffle_partitions
 from tillroll.sources.scratch import materialize
 
@@ -73,3 +74,11 @@ def running_sums(
 def ranked(rows: DataFrame, order: Order, **amounts: Column) -> DataFrame:
     """Number all rows by ``rank_no`` from 1, and add the running sums of any further ``amounts``."""
     return running_sums(rows, order, {"rank_no": F.lit(1), **amounts})
+
+
+def ranked_with_shares(rows: DataFrame, order: Order, amount: Column) -> DataFrame:
+    """As ``ranked``, and add each row's ``pct`` of the sum of an amount, and the ``cumulative_pct`` up to it."""
+    summed = ranked(rows, order, whole=amount["whole"], rest=amount["rest"])
+    everything = F.col("whole_total") + F.col("rest_total")
+    own, so_far = amount["whole"] + amount["rest"], F.col("whole") + F.col("rest")
+    return summed.withColumns({"pct": percent(own, everything), "cumulative_pct": percent(so_far, everything)})

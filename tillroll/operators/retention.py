@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import exact, line_revenue, percent, rounded
+from tillroll.functions.money import amount_of, as_double, line_revenue, percent, rounded, total
 from tillroll.functions.periods import day_of, month_number, month_of
 from tillroll.functions.rules import is_lapsed
 from tillroll.operators.customers import as_of_day, by_spend
@@ -22,7 +22,7 @@ from tillroll.settings import LapsedRule
 def _purchase_days(orders: DataFrame) -> DataFrame:
     """One row per customer and ``day`` on which they bought: its ``revenue``, ``day_no`` and the ``gap`` before it."""
     in_order = Window.partitionBy("CustomerID").orderBy("day")
-    days = dated(orders).groupBy("CustomerID", day_of().alias("day")).agg(F.sum("revenue").alias("revenue"))
+    days = dated(orders).groupBy("CustomerID", day_of().alias("day")).agg(total("revenue").alias("revenue"))
     return days.withColumns(
         {"day_no": F.row_number().over(in_order), "gap": F.datediff("day", F.lag("day").over(in_order))}
     )
@@ -30,7 +30,7 @@ def _purchase_days(orders: DataFrame) -> DataFrame:
 
 def _purchase_months(orders: DataFrame) -> DataFrame:
     """One row per customer and ``month`` in which they bought, with its ``revenue``."""
-    return dated(orders).groupBy("CustomerID", month_of().alias("month")).agg(F.sum("revenue").alias("revenue"))
+    return dated(orders).groupBy("CustomerID", month_of().alias("month")).agg(total("revenue").alias("revenue"))
 
 
 def purchase_rhythm(orders: DataFrame, labelled: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def _beginnings(orders: DataFrame) -> DataFrame:
         .groupBy("CustomerID")
         .agg(
             F.min("day").alias("first_day"),
-            F.min_by("revenue", "day").alias("first_spend"),
+            F.min_by(as_double("revenue"), "day").alias("first_spend"),
             F.max("gap").alias("days_to_repeat"),
         )
     )
@@ -122,7 +122,7 @@ def return_after_silence(
         .select(
             "day",
             F.lead("gap").over(in_order).alias("lasted"),
-            (rounded(F.sum("revenue").over(in_order), 2) > rule.monetary).alias("valuable"),
+            (rounded(total("revenue", in_order), 2) > rule.monetary).alias("valuable"),
         )
         .withColumn("silent_days", F.explode(F.lit(list(silences))))
         .where(observed & (lasted.isNull() | (lasted >= silent)))
@@ -151,7 +151,7 @@ def customer_flow(orders: DataFrame) -> DataFrame:
             F.count("*").alias("customers"),
             *(F.count_if(applies).alias(f"{kind}_customers") for kind, applies in kinds.items()),
             *(
-                rounded(F.sum(F.when(applies, F.col("revenue")).otherwise(0)), 0).alias(f"{kind}_GBP")
+                rounded(total(F.when(applies, F.col("revenue"))), 0).alias(f"{kind}_GBP")
                 for kind, applies in kinds.items()
             ),
         )
@@ -173,7 +173,7 @@ def cohort_retention(orders: DataFrame) -> DataFrame:
             cohort_size.alias("cohort_size"),
             active.alias("active_customers"),
             percent(active, cohort_size).alias("retention_pct"),
-            rounded(F.sum("revenue"), 0).alias("revenue_GBP"),
+            rounded(total("revenue"), 0).alias("revenue_GBP"),
         )
     )
 
@@ -183,7 +183,7 @@ def at_risk_customers(customers: DataFrame, count: int = 10, rule: LapsedRule =
     return top(customers.where(is_lapsed(rule)), by_spend(), count).select(
         "rank_no",
         "CustomerID",
-        rounded(exact("monetary"), 0).alias("lifetime_GBP"),
+        rounded(amount_of("monetary"), 0).alias("lifetime_GBP"),
         "frequency",
         F.col("recency").alias("days_inactive"),
     )
@@ -206,7 +206,7 @@ def winback_list(
     codes = (
         bought.where(F.col("StockCode").isNotNull())
         .groupBy("CustomerID", "StockCode")
-        .agg(F.sum(line_revenue()).alias("revenue"))
+        .agg(as_double(total(line_revenue())).alias("revenue"))
     )
     best_codes = (
         top_per_group(codes, "CustomerID", [F.desc("revenue"), "StockCode"], favourites)

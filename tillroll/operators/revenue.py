@@ -3,19 +3,18 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import percent, rounded
+from tillroll.functions.money import percent, rounded, total
 from tillroll.functions.periods import month_number, month_of
-from tillroll.operators.ranking import ranked
+from tillroll.operators.ranking import ranked_with_shares
 from tillroll.sources.marts import COUNTRY_REVENUE
 
 
-def monthly_revenue(orders: DataFrame, *more: Column) -> DataFrame:
-    """Revenue, invoices, buying customers and any ``more`` per month. Undated orders form the null month."""
+def monthly_revenue(orders: DataFrame) -> DataFrame:
+    """Revenue, invoices and buying customers per month. Undated orders form the null month."""
     return orders.groupBy(month_of().alias("month")).agg(
-        rounded(F.sum("revenue"), 0).alias("revenue_GBP"),
+        rounded(total("revenue"), 0).alias("revenue_GBP"),
         F.count_distinct("InvoiceNo").alias("invoices"),
         F.count_distinct("CustomerID").alias("customers"),
-        *more,
     )
 
 
@@ -41,7 +40,7 @@ def monthly_trend(months: DataFrame) -> DataFrame:
 def country_revenue(orders: DataFrame) -> DataFrame:
     """Revenue and buying customers per country. A customer counts in every country they bought in."""
     return orders.groupBy("Country").agg(
-        rounded(F.sum("revenue"), 0).alias("revenue_GBP"),
+        rounded(total("revenue"), 0).alias("revenue_GBP"),
         F.count_distinct("CustomerID").alias("customers"),
     )
 
@@ -54,13 +53,8 @@ def country_shares(orders: DataFrame) -> DataFrame:
     """
     countries = (
         orders.groupBy("Country")
-        .agg(F.sum("revenue").alias("revenue"))
+        .agg(total("revenue").alias("revenue"))
         .withColumn("revenue_GBP", rounded("revenue", 0))
     )
-    return ranked(countries, COUNTRY_REVENUE.order(), earned=F.col("revenue")).select(
-        "Country",
-        F.col("rank_no").cast("int"),
-        "revenue_GBP",
-        percent(F.col("revenue"), F.col("earned_total")).alias("pct"),
-        percent(F.col("earned"), F.col("earned_total")).alias("cumulative_pct"),
-    )
+    shares = ranked_with_shares(countries, COUNTRY_REVENUE.order(), F.col("revenue"))
+    return shares.select("Country", F.col("rank_no").cast("int"), "revenue_GBP", "pct", "cumulative_pct")

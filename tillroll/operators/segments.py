@@ -7,13 +7,18 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import (
-    exact,
+    amount_of,
+    as_double,
+    less,
     line_revenue,
     percent,
     rounded,
     rounded_mean,
     rounded_percent,
+    rounded_ratio,
     rounded_sum,
+    times,
+    total,
 )
 from tillroll.functions.periods import month_of
 from tillroll.functions.rules import SEGMENTS, UNLABELLED, label_under, segment_label
@@ -44,13 +49,15 @@ def segment_summary(labelled: DataFrame) -> DataFrame:
 def revenue_shares(labelled: DataFrame) -> DataFrame:
     """Each segment's share of the revenue beside its share of the customers."""
     five_segments = Window.partitionBy()
-    customers, spend = F.count("*"), F.sum(exact("monetary"))
-    return labelled.groupBy("segment").agg(
-        customers.alias("customers"),
+    customers, spend = F.col("customers"), total(amount_of("monetary")).alias("spend")
+    sizes = labelled.groupBy("segment").agg(F.count("*").alias("customers"), spend)
+    return sizes.select(
+        "segment",
+        customers,
         rounded_percent(customers, F.sum(customers).over(five_segments)).alias("customer_pct"),
-        rounded(spend, 0).alias("total_GBP"),
-        rounded_mean("monetary", 0).alias("avg_spend_GBP"),
-        rounded_percent(spend, F.sum(spend).over(five_segments)).alias("pct"),
+        rounded("spend", 0).alias("total_GBP"),
+        rounded_ratio("spend", customers, 0).alias("avg_spend_GBP"),
+        rounded_percent(as_double("spend"), as_double(total("spend", five_segments))).alias("pct"),
     )
 
 
@@ -86,18 +93,20 @@ def rule_scenarios(labelled: DataFrame, rule_sets: DataFrame, per_pass: int = RU
 
 def monthly_revenue_by_segment(orders: DataFrame, labelled: DataFrame) -> DataFrame:
     """Each month's revenue by the segment its buyers are in today. ``orders`` should be a stored table."""
-    revenue = F.sum("revenue")
+    of_month = total("revenue", Window.partitionBy("month"))
     return (
         join_customers(orders, labelled.select("CustomerID", "segment"), "left")
         .fillna(UNLABELLED, "segment")
         .withColumn("month", month_of())
         .groupBy("month", "segment")
         .agg(
-            rounded(revenue, 0).alias("revenue_GBP"),
+            rounded(total("revenue"), 0).alias("revenue_GBP"),
             F.count_distinct("InvoiceNo").alias("invoices"),
             F.count_distinct("CustomerID").alias("customers"),
-            percent(revenue, F.sum(revenue).over(Window.partitionBy("month"))).alias("pct_of_month"),
+            total("revenue").alias("revenue"),
         )
+        .withColumn("pct_of_month", percent(as_double("revenue"), as_double(of_month)))
+        .drop("revenue")
     )
 
 
@@ -106,7 +115,7 @@ def country_mix(orders: DataFrame, labelled: DataFrame) -> DataFrame:
 
     Orders shrink to one row per customer and country before the join, so no customer is heavy in it.
     """
-    buyers = orders.groupBy("CustomerID", "Country").agg(F.sum("revenue").alias("revenue"))
+    buyers = orders.groupBy("CustomerID", "Country").agg(total("revenue").alias("revenue"))
     return (
         buyers.join(labelled.select("CustomerID", "segment"), "CustomerID")
         .groupBy("Country")
@@ -116,7 +125,7 @@ def country_mix(orders: DataFrame, labelled: DataFrame) -> DataFrame:
                 for segment, name in zip(SEGMENTS, SEGMENT_COLUMNS, strict=True)
             ),
             F.count("*").alias("customers"),
-            rounded(F.sum("revenue"), 0).alias("revenue_GBP"),
+            rounded(total("revenue"), 0).alias("revenue_GBP"),
         )
     )
 
@@ -126,11 +135,11 @@ def cancellation_impact(
 ) -> DataFrame:
     """The spend and label that customers would have if their ``credits`` were subtracted, not dropped."""
     cancelled = credits.groupBy("CustomerID").agg(
-        F.count("*").alias("credit_lines"), rounded(-F.sum(line_revenue()), 2).alias("cancelled_GBP")
+        F.count("*").alias("credit_lines"), rounded(total(times(line_revenue(), -1)), 2).alias("cancelled_GBP")
     )
     return (
         labelled.join(cancelled, "CustomerID")
-        .withColumn("net_GBP", (exact("monetary") - exact("cancelled_GBP")).cast("double"))
+        .withColumn("net_GBP", as_double(less(amount_of("monetary"), amount_of("cancelled_GBP"))))
         .select(
             "CustomerID",
             "monetary",

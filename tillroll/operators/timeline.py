@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.functions.money import percent, rounded_sum
+from tillroll.functions.money import percent, rounded_sum, total
 from tillroll.functions.periods import day_of, month_of
 from tillroll.functions.rules import UNLABELLED
 from tillroll.operators.customers import RFM, as_of_day, with_rfm
@@ -33,7 +33,7 @@ def labels_on(orders: DataFrame, days: list[date], rules: SegmentRules = Segment
         .where(F.col("step") < len(days))
         .groupBy("CustomerID", "step")
         .agg(
-            F.sum("revenue").alias("revenue"),
+            total("revenue").alias("revenue"),
             F.max("InvoiceDate").alias("latest"),
             F.count("InvoiceNo").alias("invoices"),
         )
@@ -42,7 +42,7 @@ def labels_on(orders: DataFrame, days: list[date], rules: SegmentRules = Segment
     totals = changes.select(
         "CustomerID",
         "step",
-        F.sum("revenue").over(so_far).alias("revenue"),
+        total("revenue", so_far).alias("revenue"),
         F.max("latest").over(so_far).alias("last_purchase_at"),
         F.sum("invoices").over(so_far).alias("frequency"),
         (F.lead("step", 1, len(days)).over(so_far) - F.col("step")).alias("days_unchanged"),

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.errors import IncompleteMartsError
-from tillroll.functions.money import exact
+from tillroll.functions.money import rounded_sum
 from tillroll.operators.cleaning import clean_history
 from tillroll.parallel import side_by_side
 from tillroll.plans.sales import Sales
@@ -76,7 +76,7 @@ class MartRebuild:
             rows.agg(
                 F.lit(mart.name).alias("mart"),
                 F.count("*").alias("row_count"),
-                F.coalesce(F.sum(exact(mart.money)).cast("double"), F.lit(0.0)).alias("total_GBP"),
+                rounded_sum(mart.money, 2).alias("total_GBP"),
             )
             for mart, rows in self.marts().items()
         )

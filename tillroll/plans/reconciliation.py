@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.errors import ReconciliationError
-from tillroll.functions.money import AMOUNT_TYPE, exact, line_revenue
+from tillroll.functions.money import amount_of, as_double, less, line_revenue, total
 from tillroll.sources.marts import (
     COUNTRY_REVENUE,
     CUSTOMER_SEGMENTS,
@@ -21,18 +21,14 @@ CHECKED_MARTS = (CUSTOMER_SEGMENTS, MONTHLY_REVENUE, COUNTRY_REVENUE, SEGMENT_SU
 ROUNDING_SLACK = 0.5
 
 
-def _total(amount: Column) -> Column:
-    return F.coalesce(F.sum(amount), F.lit(0)).cast(AMOUNT_TYPE)
-
-
 def _check(name: str, mart: DataFrame, column: str, expected: Column, slack_per_row: float) -> DataFrame:
-    actual, allowed = F.col("actual"), F.col("rows") * slack_per_row
-    return mart.agg(_total(exact(column)).alias("actual"), F.count("*").alias("rows")).select(
+    summed = mart.agg(total(amount_of(column)).alias("actual"), (F.count("*") * slack_per_row).alias("allowed"))
+    return summed.withColumn("expected", expected).select(
         F.lit(name).alias("check_name"),
-        actual.cast("double"),
-        expected.cast("double").alias("expected"),
-        allowed.alias("allowed"),
-        (F.abs(actual - expected) <= allowed).alias("passed"),
+        as_double("actual").alias("actual"),
+        as_double("expected").alias("expected"),
+        "allowed",
+        (F.abs(as_double(less("actual", "expected"))) <= F.col("allowed")).alias("passed"),
     )
 
 
@@ -44,9 +40,9 @@ def reconcile(lines: DataFrame, root: str) -> DataFrame:
     """
     marts = read_marts(lines.sparkSession, root)
     customers, summary = marts[CUSTOMER_SEGMENTS], marts[SEGMENT_SUMMARY]
-    revenue = lines.agg(_total(line_revenue())).scalar()
-    spend = customers.agg(_total(exact("monetary"))).scalar()
-    head_count = customers.agg(F.count("*")).scalar()
+    revenue = lines.agg(total(line_revenue())).scalar()
+    spend = customers.agg(total(amount_of("monetary"))).scalar()
+    head_count = customers.agg(F.count("*").alias("heads")).select(amount_of("heads")).scalar()
     checks = [
         _check("monthly_revenue", marts[MONTHLY_REVENUE], "revenue_GBP", revenue, ROUNDING_SLACK),
         _check("country_revenue", marts[COUNTRY_REVENUE], "revenue_GBP", revenue, ROUNDING_SLACK),

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillroll.functions.money import line_revenue, rounded
+from tillroll.functions.money import line_revenue, rounded, total
 from tillroll.functions.periods import day_of, month_of, seconds_between, week_of
 from tillroll.functions.rules import line_checks, reject_reason
 from tillroll.operators.cleaning import rejected_lines, type_lines, valid_lines
@@ -73,7 +73,7 @@ class MonthlyRevenue(RunningFigures):
             first_sightings(valid, {"month": month_of()}, ["InvoiceNo", "CustomerID"])
             .groupBy("month")
             .agg(
-                rounded(F.sum(line_revenue()), 0).alias("revenue_GBP"),
+                rounded(total(line_revenue()), 0).alias("revenue_GBP"),
                 count_sighted("InvoiceNo").alias("invoices"),
                 count_sighted("CustomerID").alias("customers"),
             )
@@ -91,7 +91,7 @@ class CountryRevenue(RunningFigures):
             first_sightings(valid, {"Country": F.col("Country")}, ["CustomerID"])
             .groupBy("Country")
             .agg(
-                rounded(F.sum(line_revenue()), 0).alias("revenue_GBP"),
+                rounded(total(line_revenue()), 0).alias("revenue_GBP"),
                 count_sighted("CustomerID").alias("customers"),
             )
         )
@@ -120,7 +120,7 @@ class DailyRevenue(RunningFigures):
             .groupBy("sale_day")
             .agg(
                 count_sighted(WHOLE_LINE).alias("line_count"),
-                F.coalesce(rounded(F.sum(line_revenue()), 2), F.lit(0.0)).alias("revenue_GBP"),
+                rounded(total(line_revenue()), 2).alias("revenue_GBP"),
                 count_sighted("InvoiceNo").alias("invoices"),
                 F.count("message_id").alias("late_messages"),
             )
