@@ -1,8 +1,11 @@
 """Values that pass cleaning, however unlikely, are summed exactly and stop no job."""
 
+from datetime import date
+
 import pytest
 
 from tests.support import FEED_FIELDS, assert_rows, line, message, write_parquet, write_shop
+from tillroll.errors import NoDataError
 from tillroll.queries import customers, marts, quality, sales, segments
 from tillroll.sources.tables import stream_feed
 from tillroll.streaming.feed import MonthlyRevenue
@@ -30,3 +33,20 @@ def test_a_huge_price_does_not_block_a_stream(spark, tmp_path):
         write_parquet(tmp_path / f"feed/{number}.parquet", [message(number, "2024-05-01", price=price)], FEED_FIELDS)
         job = MonthlyRevenue(spark, str(tmp_path / "job")).run(stream_feed(spark, str(tmp_path / "feed")))
     assert job.result().collect() == [("2024-05", 1e15 + 7, 1, 1)]
+
+
+def test_an_earlier_as_of_day_leaves_out_later_sales(spark, tmp_path):
+    own = [line("1", "1", "2024-03-01"), line("1", "2", "2024-04-01"), line("1", "3", None)]
+    shop = write_shop(tmp_path, *own, line("2", at="2024-05-04"))
+    assert_rows(customers.rfm_table(spark, shop, date(2024, 4, 1)), [("1", 31.0, 2, 20.0)])
+
+
+def test_a_given_as_of_day_still_needs_a_dated_line(spark, tmp_path):
+    with pytest.raises(NoDataError):
+        customers.rfm_table(spark, write_shop(tmp_path, line(at=None)), date(2024, 4, 1))
+
+
+def test_a_sale_on_the_last_day_of_the_calendar(spark, tmp_path):
+    shop = write_shop(tmp_path, line("1", at="9999-12-31"), line("2", at="9999-12-01"))
+    assert_rows(customers.rfm_table(spark, shop), [("1", 1.0, 1, 10.0), ("2", 31.0, 1, 10.0)])
+    assert_rows(segments.segment_history(spark, shop), [("9999-12", "New / One-Time", 2, 20.0, 2)])

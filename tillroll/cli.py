@@ -77,7 +77,7 @@ ARGUMENTS = {
     "--settings": {"type": _settings_file, "default": Settings(), "help": "TOML file of changed settings"},
     "--clean": {"help": "output folder of the clean job; its lines are used while they match the history"},
     "--rows": {"type": int, "default": 5},
-    "--as-of": {"type": date.fromisoformat, "help": "count recency from this day, not the one after the latest sale"},
+    "--as-of": {"type": date.fromisoformat, "help": "show the customers as they stood on this day, without later sales"},
     "--month": {"action": "append", "help": "replace only this month, as yyyy-MM; may be given several times"},
     "--encoding": {"help": "character set of the files"},
     "--period": {"choices": ("week", "month", "quarter"), "default": "month", "help": "arrivals per batch"},

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.incremental.ledger import HISTORY_BATCH, Ledger
-from tillroll.operators.customers import RFM, as_of_day, combined, line_totals, with_features, with_rfm
+from tillroll.operators.customers import RFM, combined, day_after, last_sale_day, line_totals, with_features, with_rfm
 from tillroll.operators.segments import label
 from tillroll.settings import CleaningRules, Settings
 from tillroll.sources.state import CurrentTable, GrowingTable
@@ -54,16 +54,16 @@ class StoredTotals:
         self._catch_up(batch)
         return batch
 
-    def as_of(self) -> date:
-        return as_of_day(self.table.read(), "last_purchase_at")
+    def last_sale_day(self) -> date:
+        return last_sale_day(self.table.read(), "last_purchase_at")
 
     def rfm(self) -> DataFrame:
         """The totals with the RFM values. Everyone ages as the as-of day moves, with or without new lines."""
-        return with_rfm(self.table.read(), self.as_of())
+        return with_rfm(self.table.read(), day_after(self.last_sale_day()))
 
-    def features(self, as_of: date | None = None) -> DataFrame:
-        """The totals with all model features, for which products have to be counted."""
-        return with_features(self.table.read(), as_of or self.as_of())
+    def features(self, closing_day: date | None = None) -> DataFrame:
+        """The totals with all model features, with recency as of the day after ``closing_day`` or the latest sale."""
+        return with_features(self.table.read(), day_after(closing_day or self.last_sale_day()))
 
     def _catch_up(self, last: int) -> None:
         """Fold in the ledger's batches that the totals lack, also one that a stop has left behind."""

@@ -3,7 +3,7 @@
 import logging
 from collections.abc import Callable
 from dataclasses import dataclass
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
@@ -37,20 +37,22 @@ class Backtest:
     recency_auc: float | None
 
 
-def examples(lines: DataFrame, day: date, horizon: timedelta) -> DataFrame:
+def examples(lines: DataFrame, day: Column, horizon: timedelta) -> DataFrame:
     """Features from the lines dated before ``day``; ``bought_again`` and ``spent`` within the horizon from it."""
-    in_horizon = lines.where((day_of() >= day) & (day_of() < day + horizon))
+    in_horizon = lines.where((day_of() >= day) & (day_of() < F.date_add(day, horizon.days)))
     buyers = in_horizon.groupBy("CustomerID").agg(as_double(total(line_revenue())).alias("spent"))
     known = features(lines.where(day_of() < day), as_of=day).select("CustomerID", *MODEL_FEATURES)
     return known.join(buyers, "CustomerID", "left").withColumn("bought_again", F.col("spent").isNotNull())
 
 
-def consecutive_periods(lines: DataFrame, day: date, horizon: timedelta) -> tuple[DataFrame, DataFrame]:
+def consecutive_periods(lines: DataFrame, day: Column, horizon: timedelta) -> tuple[DataFrame, DataFrame]:
     """The stored ``examples`` of the horizon that ends before ``day``, and of the one that begins with it."""
-    stored = side_by_side(
-        lines.sparkSession, lambda start: materialize(examples(lines, start, horizon), "examples"), [day - horizon, day]
-    )
-    return stored[day - horizon], stored[day]
+
+    def stored(days_earlier: int) -> DataFrame:
+        return materialize(examples(lines, F.date_sub(day, days_earlier), horizon), "examples")
+
+    earlier, later = side_by_side(lines.sparkSession, stored, [horizon.days, 0]).values()
+    return earlier, later
 
 
 def _has_both_outcomes(rows: DataFrame) -> bool:
@@ -93,7 +95,7 @@ def backtest(lines: DataFrame, horizon: timedelta = HORIZON) -> Backtest:
     The training outcomes end where the test period begins, so nothing from it informs a prediction.
     ``lines`` should be a stored table.
     """
-    training, test = consecutive_periods(lines, as_of_day(lines) - horizon, horizon)
+    training, test = consecutive_periods(lines, F.date_sub(as_of_day(lines), horizon.days), horizon)
     predict = learn(training, horizon)
     predictions = predict(test).select("CustomerID", "recency", "bought_again", "probability")
     if not _has_both_outcomes(test):

@@ -48,7 +48,7 @@ def forecast(
     Both parts are learned from the horizon just before that day, and later lines play no role. Seasons
     are not modelled: the overall level is that of the period learned from. ``lines`` should be a stored table.
     """
-    as_of = as_of or as_of_day(lines)
+    as_of = F.lit(as_of) if as_of else as_of_day(lines)
     training, current = repurchase.consecutive_periods(lines, as_of, horizon)
     with_chance, with_amount = repurchase.learn(training, horizon), learn_amount(training)
     # The models see dated lines only, whereas undated ones count for a label.

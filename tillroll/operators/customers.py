@@ -6,7 +6,7 @@ aggregate the totals here; incremental jobs keep them in storage and use the sam
 
 import logging
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,6 +28,10 @@ from tillroll.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
+# The day from which recency is counted. None is the day after the latest sale. A date shows the customers as
+# they stood on that day, without later sales. A column is what ``as_of_day`` has already found for the same rows.
+AsOf = date | Column | None
+
 RFM = ("recency", "frequency", "monetary")
 FEATURE_COLUMNS = (
     "CustomerID",
@@ -48,12 +52,29 @@ def by_spend() -> list[Column]:
     return [F.desc("monetary"), F.asc("CustomerID")]
 
 
-def as_of_day(rows: DataFrame, time: str = "InvoiceDate") -> date:
-    """The day after the latest sale, from which recency is counted."""
+def last_sale_day(rows: DataFrame, time: str = "InvoiceDate") -> date:
+    """The day of the latest sale. Without any dated one, the job ends."""
     latest = rows.agg(F.max(day_of(time))).first()[0]
     if latest is None:
-        raise NoDataError("No clean line has a readable date")
-    return latest + timedelta(days=1)
+        raise NoDataError("No clean line has a readable date before the as-of day")
+    return latest
+
+
+def day_after(day: date) -> Column:
+    """The next day as a constant column, since Python has no date after 9999-12-31."""
+    return F.date_add(F.lit(day), 1)
+
+
+def as_of_day(rows: DataFrame, time: str = "InvoiceDate") -> Column:
+    """The day after the latest sale, from which recency is counted."""
+    latest = last_sale_day(rows, time)
+    log.info("Recency is counted as of the day after %s", latest)
+    return day_after(latest)
+
+
+def known_on(rows: DataFrame, as_of: date | Column) -> DataFrame:
+    """The lines or orders that are dated before a day, and the undated ones."""
+    return rows.where(day_of().isNull() | (day_of() < as_of))
 
 
 def line_totals() -> dict[str, Column]:
@@ -96,30 +117,40 @@ def with_features(totals: DataFrame, as_of: date | Column) -> DataFrame:
     )
 
 
-def _anchored(totals: DataFrame, as_of: date | None) -> tuple[DataFrame, date]:
-    """Settle the as-of day. It is read off the stored totals, which saves a second pass over the lines."""
+def _anchored(totals: DataFrame, as_of: AsOf) -> tuple[DataFrame, date | Column]:
+    """Settle the as-of day. Dates are read off the stored totals, which saves a second pass over the lines."""
+    if isinstance(as_of, Column):
+        return totals, as_of
+    totals = materialize(totals, "customer_totals")
     if as_of is None:
-        totals = materialize(totals, "customer_totals")
-        as_of = as_of_day(totals, "last_purchase_at")
-    log.info("Recency is counted as of %s", as_of)
+        return totals, as_of_day(totals, "last_purchase_at")
+    log.info("Recency is counted as of %s, with sales up to %s", as_of, last_sale_day(totals, "last_purchase_at"))
     return totals, as_of
 
 
-def rfm(orders: DataFrame, as_of: date | None = None) -> DataFrame:
-    """Recency, frequency, monetary value and ``last_purchase_at`` of every customer.
+def _counted(rows: DataFrame, as_of: AsOf) -> DataFrame:
+    return known_on(rows, as_of) if isinstance(as_of, date) else rows
 
-    Undated orders count for frequency and monetary; with only those, recency is null. ``as_of``
-    overrides the day after the latest order.
-    """
-    totals = orders.groupBy("CustomerID").agg(
+
+def _from_orders(orders: DataFrame, as_of: AsOf, *more: Column) -> DataFrame:
+    totals = _counted(orders, as_of).groupBy("CustomerID").agg(
         F.max("InvoiceDate").alias("last_purchase_at"),
         F.count_distinct("InvoiceNo").alias("frequency"),
         total("revenue").alias("revenue"),
+        *more,
     )
-    return with_rfm(*_anchored(totals, as_of)).select("CustomerID", *RFM, "last_purchase_at")
+    return with_rfm(*_anchored(totals, as_of))
+
+
+def rfm(orders: DataFrame, as_of: AsOf = None) -> DataFrame:
+    """Recency, frequency, monetary value and ``last_purchase_at`` of every customer.
+
+    Undated orders count for frequency and monetary; with only those, recency is null.
+    """
+    return _from_orders(orders, as_of).select("CustomerID", *RFM, "last_purchase_at")
 
 
-def features(lines: DataFrame, as_of: date | None = None) -> DataFrame:
+def features(lines: DataFrame, as_of: AsOf = None) -> DataFrame:
     """The full feature table. ``country`` is where the customer's first order with a country went.
 
     The lines are read once. Each is split into its LINE_PARTS, which leaves a customer one row per
@@ -131,7 +162,8 @@ def features(lines: DataFrame, as_of: date | None = None) -> DataFrame:
     counts = [F.count("InvoiceNo").alias("frequency"), F.count("StockCode").alias("product_variety")]
     first_order = F.struct(F.isnull("Country"), F.isnull("first_purchase_at"), "first_purchase_at", "Country")
     totals = (
-        lines.withColumn("part", F.explode(F.lit(list(range(len(LINE_PARTS))))))
+        _counted(lines, as_of)
+        .withColumn("part", F.explode(F.lit(list(range(len(LINE_PARTS))))))
         .selectExpr("CustomerID", *own_part)
         .withColumns(amounts)
         .groupBy("CustomerID", "InvoiceNo", "StockCode", "Country")

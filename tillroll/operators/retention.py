@@ -90,7 +90,7 @@ def repeat_purchase_curve(orders: DataFrame, spend_bands: Sequence[int] = (100,
     somebody returned. ``orders`` should be a stored table.
     """
     band = F.array_max(F.array(F.lit(0), *(F.when(F.col("first_spend") >= start, start) for start in spend_bands)))
-    days_so_far = F.datediff(F.lit(as_of_day(orders)), "first_day") - 1
+    days_so_far = F.datediff(as_of_day(orders), "first_day") - 1
     outcomes = (
         _beginnings(orders)
         .groupBy(band.alias("first_spend_from_GBP"), F.coalesce("days_to_repeat", days_so_far).alias("days"))
@@ -115,7 +115,7 @@ def return_after_silence(
     """
     in_order = Window.partitionBy("CustomerID").orderBy("day")
     silent, lasted = F.col("silent_days"), F.col("lasted")
-    observed = F.datediff(F.lit(as_of_day(orders)), "day") >= silent + horizon
+    observed = F.datediff(as_of_day(orders), "day") >= silent + horizon
     cases, returned = F.count("*"), F.count_if(lasted < silent + horizon)
     return (
         _purchase_days(orders)

@@ -1,6 +1,7 @@
 """Segments over time: the labels that customers had on earlier days."""
 
-from datetime import date, timedelta
+from collections.abc import Sequence
+from datetime import date
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,13 +9,13 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import percent, rounded_sum, total
 from tillroll.functions.periods import day_of, month_of
 from tillroll.functions.rules import UNLABELLED
-from tillroll.operators.customers import RFM, as_of_day, with_rfm
+from tillroll.operators.customers import RFM, as_of_day, day_after, with_rfm
 from tillroll.operators.orders import dated
 from tillroll.operators.segments import label
 from tillroll.settings import SegmentRules
 
 
-def labels_on(orders: DataFrame, days: list[date], rules: SegmentRules = SegmentRules()) -> DataFrame:
+def labels_on(orders: DataFrame, days: Sequence[date | Column], rules: SegmentRules = SegmentRules()) -> DataFrame:
     """Every customer's RFM values and label on each of ``days``, from the orders dated before that day.
 
     The result has the day as ``as_of`` and the label of the day before it as ``previous_segment``.
@@ -22,7 +23,7 @@ def labels_on(orders: DataFrame, days: list[date], rules: SegmentRules = Segment
     order is booked to the first day that sees it, and running sums carry it on. No window holds more
     rows than there are days. ``orders`` should be a stored table.
     """
-    calendar = F.lit(sorted(days)).cast("array<date>")
+    calendar = F.sort_array(F.array(*map(F.lit, days)).cast("array<date>"))
     unseen_on = F.size(F.filter(calendar, lambda day: day <= day_of()))
     step = F.when(F.col("InvoiceDate").isNull(), len(days) - 1).otherwise(unseen_on)
     booked = orders.withColumn("step", step)
@@ -58,7 +59,7 @@ def migration(orders: DataFrame, days: int = 90, rules: SegmentRules = SegmentRu
     today = as_of_day(orders)
     customers = F.count("*")
     return (
-        labels_on(orders, [today - timedelta(days=days), today], rules)
+        labels_on(orders, [F.date_sub(today, days), today], rules)
         .where(F.col("as_of") == today)
         .fillna(UNLABELLED, "previous_segment")
         .withColumnsRenamed({"previous_segment": "from_segment", "segment": "to_segment"})
@@ -79,7 +80,7 @@ def month_end_snapshots(orders: DataFrame, rules: SegmentRules = SegmentRules())
     orders = dated(orders)
     months = orders.groupBy(F.last_day(day_of()).alias("end")).agg(F.max(day_of()).alias("latest")).collect()
     last_sale = max((month.latest for month in months), default=None)
-    days = [min(month.end, last_sale) + timedelta(days=1) for month in months]
+    days = [day_after(min(month.end, last_sale)) for month in months]
     snapshots = labels_on(orders, days, rules).withColumn("closing_day", F.date_sub("as_of", 1))
     return snapshots.withColumn("month", month_of("closing_day")).drop("closing_day")
 

@@ -51,7 +51,7 @@ def _volumes(tally: DataFrame, sales: Sales) -> DataFrame:
         "customers",
         with_features.alias("with_features"),
         clustered.alias("clustered"),
-        F.lit(sales.as_of).alias("as_of"),
+        sales.as_of.cast("string").alias("as_of"),
     )
 
 

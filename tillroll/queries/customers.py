@@ -15,7 +15,7 @@ log = logging.getLogger(__name__)
 
 
 def rfm_table(spark: SparkSession, data_dir: str, as_of: date | None = None) -> DataFrame:
-    """Recency, frequency and monetary value of every customer, as of the day after the latest sale."""
+    """Recency, frequency and monetary value of every customer, as of a day or the one after the latest sale."""
     return customers.rfm(Shop(spark, data_dir).orders(), as_of).select("CustomerID", *customers.RFM)
 
 

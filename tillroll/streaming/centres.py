@@ -11,6 +11,7 @@ from tillroll.models.centres import centre_table, nearest_centre
 from tillroll.models.kmeans import ClusterModel
 from tillroll.models.scaling import Z_COLUMNS, Scaling
 from tillroll.operators.cleaning import valid_lines
+from tillroll.operators.customers import day_after
 from tillroll.settings import Settings
 from tillroll.sources.state import GrowingTable
 from tillroll.streaming.customers import HistoryJob
@@ -70,7 +71,7 @@ class OnlineClusters(HistoryJob):
 
     def opening(self, history: DataFrame) -> DataFrame:
         self.totals.start_from(history)
-        fitted_on = self.totals.as_of()
+        fitted_on = self.totals.last_sale_day()
         model = ClusterModel.fit(self.totals.features(fitted_on), self.settings.clusters)
         model.scaling.save(self.spark, self.folder)
         empty_clusters = centre_table(self.spark, model.centres).withColumn("customers", F.lit(0))
@@ -82,7 +83,7 @@ class OnlineClusters(HistoryJob):
         current = path.where("is_current").select("cluster", "centre", "customers")
         centres = tuple(tuple(row.centre) for row in sorted(current.collect()))
         model = ClusterModel(Scaling.load(self.spark, self.folder), centres)
-        moved = self._moved(current, model, path.agg(F.min("as_of")).first()[0], batch)
+        moved = self._moved(current, model, path.agg(F.date_sub(F.min("as_of"), 1)).first()[0], batch)
         return self._with_drift(path.select(*moved.columns).unionByName(moved), batch)
 
     def members(self) -> DataFrame:
@@ -123,18 +124,18 @@ class OnlineClusters(HistoryJob):
         before = F.col("customers")
         after = before + F.col("joined") - F.col("left")
         mean = F.zip_with("centre", "gain", lambda value, gain: (value * before + gain) / after)
-        as_of = self.totals.as_of()
+        latest = self.totals.last_sale_day()
         return (
             clusters.join(self._transfers(model, fitted_on, batch), "cluster", "left")
             .fillna(0, ["joined", "left"])
             .withColumns({"customers": after, "centre": F.coalesce(F.when(after > 0, mean), "centre")})
             .select(
                 F.lit(batch).alias("batch"),
-                F.lit(as_of).alias("as_of"),
+                day_after(latest).alias("as_of"),
                 *("cluster", "customers", "joined", "left", "centre"),
                 *model.scaling.in_plain_units(F.col("centre")),
             )
-            .withColumn("recency", F.col("recency") + (as_of - fitted_on).days)
+            .withColumn("recency", F.col("recency") + (latest - fitted_on).days)
         )
 
     @staticmethod
