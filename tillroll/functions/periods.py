@@ -24,6 +24,11 @@ def month_number(month: str) -> Column:
     return F.substring(month, 1, 4).cast("int") * 12 + F.substring(month, 6, 2).cast("int")
 
 
+def month_from_number(number: Column) -> Column:
+    """The ``yyyy-MM`` behind a ``month_number``."""
+    return F.format_string("%04d-%02d", F.floor((number - 1) / 12), (number - 1) % 12 + 1)
+
+
 def seconds_between(start: str, end: str) -> Column:
     """The wall-clock seconds from ``start`` to ``end``, with their fraction."""
     return (F.col(end) - F.col(start)).cast("decimal(18,6)")

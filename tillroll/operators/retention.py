@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.functions.money import amount_of, as_double, line_revenue, percent, rounded, total
-from tillroll.functions.periods import day_of, month_number, month_of
+from tillroll.functions.periods import day_of, month_from_number, month_number, month_of
 from tillroll.functions.rules import is_lapsed
 from tillroll.operators.customers import as_of_day, by_spend
 from tillroll.operators.orders import dated
@@ -134,19 +134,18 @@ def return_after_silence(
 def customer_flow(orders: DataFrame) -> DataFrame:
     """Split each month's buyers and revenue into new, retained from the month before, and reactivated.
 
-    ``lost_customers`` bought in the calendar month before but not in this one.
+    ``lost_customers`` bought in the calendar month before but not in this one. Every month from the
+    first sale to the last has a row, also one without sales.
     """
     months_away = month_number("month") - F.lag(month_number("month")).over(
         Window.partitionBy("CustomerID").orderBy("month")
     )
     away = F.col("months_away")
     kinds = {"new": away.isNull(), "retained": away == 1, "reactivated": away > 1}
-    month_before = Window.orderBy(month_number("month")).rangeBetween(-1, -1)
-    buyers_before = F.coalesce(F.max("customers").over(month_before), F.lit(0))
-    return (
+    with_sales = (
         _purchase_months(orders)
         .withColumn("months_away", months_away)
-        .groupBy("month")
+        .groupBy(month_number("month").alias("sales_month"))
         .agg(
             F.count("*").alias("customers"),
             *(F.count_if(applies).alias(f"{kind}_customers") for kind, applies in kinds.items()),
@@ -155,8 +154,15 @@ def customer_flow(orders: DataFrame) -> DataFrame:
                 for kind, applies in kinds.items()
             ),
         )
-        .withColumn("lost_customers", buyers_before - F.col("retained_customers"))
     )
+    own, number = F.col("sales_month"), F.col("number")
+    spanned = with_sales.withColumn("until", F.coalesce(F.lead(own).over(Window.orderBy(own)) - 1, own))
+    every_month = spanned.withColumn("number", F.explode(F.sequence(own, "until"))).select(
+        month_from_number(number).alias("month"),
+        *(F.when(number == own, F.col(name)).otherwise(0).alias(name) for name in with_sales.columns[1:]),
+    )
+    buyers_before = F.lag("customers", 1, 0).over(Window.orderBy("month"))
+    return every_month.withColumn("lost_customers", buyers_before - F.col("retained_customers"))
 
 
 def cohort_retention(orders: DataFrame) -> DataFrame:

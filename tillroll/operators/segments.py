@@ -153,18 +153,21 @@ def cancellation_impact(
 
 
 def id_variants(orders: DataFrame, rules: SegmentRules = SegmentRules()) -> DataFrame:
-    """Labelled customers who look like one ``account`` under several ids, and their label if those were merged.
+    """Customers who look like one ``account`` under several ids, and their label if those were merged.
 
     Ids are compared exactly everywhere else, so a spreadsheet's "7.0" or a padded " 7" splits a
-    customer's history and can cost them their label. ``orders`` should be a stored table.
+    customer's history and can cost them their label. Every id with a clean line counts, also one that
+    has no label by itself. ``orders`` should be a stored table.
     """
-    account = F.regexp_replace(F.trim("CustomerID"), r"^(\d+)\.0+\z", "$1")
     today = as_of_day(orders)
-    apart = label(rfm(orders, today), rules).select(account.alias("account"), "CustomerID", "monetary", "segment")
-    merged = label(rfm(orders.withColumn("CustomerID", account), today), rules).select(
-        F.col("CustomerID").alias("account"),
-        F.col("monetary").alias("merged_monetary"),
-        F.col("segment").alias("merged_segment"),
-    )
-    split = apart.groupBy("account").agg(F.count("*").alias("variants")).where(F.col("variants") > 1)
-    return apart.join(split, "account").join(merged, "account")
+
+    def standings(rows: DataFrame) -> DataFrame:
+        spend = rows.groupBy("CustomerID").agg(rounded(total("revenue"), 2).alias("monetary"))
+        labels = label(rfm(rows, today), rules).select("CustomerID", "segment")
+        return spend.join(labels, "CustomerID", "left").fillna(UNLABELLED, "segment")
+
+    account = F.regexp_replace(F.trim("CustomerID"), r"^(\d+)\.0+\z", "$1")
+    apart = standings(orders).select(account.alias("account"), "*")
+    merged = standings(orders.withColumn("CustomerID", account)).toDF("account", "merged_monetary", "merged_segment")
+    variants = orders.groupBy(account.alias("account")).agg(F.count_distinct("CustomerID").alias("variants"))
+    return apart.join(variants.where(F.col("variants") > 1), "account").join(merged, "account")

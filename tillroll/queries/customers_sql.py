@@ -140,7 +140,8 @@ SELECT strftime(started, '%Y-%m') AS month, count(revenue) AS customers,
     coalesce(round(sum(revenue) FILTER (kind = 'retained')), 0)::DOUBLE AS retained_GBP,
     coalesce(round(sum(revenue) FILTER (kind = 'reactivated')), 0)::DOUBLE AS reactivated_GBP,
     count(*) FILTER (kind = 'lost') AS lost_customers
-FROM flow GROUP BY started HAVING customers > 0"""
+FROM (SELECT unnest(generate_series(min(started), max(started), INTERVAL 1 MONTH)) AS started FROM active)
+LEFT JOIN flow USING (started) GROUP BY started"""
 
 RETURN_AFTER_SILENCE = f"""{HISTORY},
 days AS (SELECT CustomerID, sale_day, sum(revenue) AS revenue FROM clean WHERE sale_day IS NOT NULL GROUP BY ALL),

@@ -124,10 +124,14 @@ CUSTOMER_ID_VARIANTS = rf"""{HISTORY},
 accounts AS (
     SELECT DISTINCT CustomerID, regexp_replace(trim(CustomerID, ' '), '^(\d+)\.0+$', '\1') AS account FROM clean),
 merged AS (
-    SELECT account, monetary AS merged_monetary, {segment()} AS merged_segment FROM (
+    SELECT account, monetary AS merged_monetary,
+        if(recency IS NULL OR monetary = 0, 'Unlabelled', {segment()}) AS merged_segment
+    FROM (
         SELECT account, (SELECT as_of FROM today) - max(sale_day) AS recency, count(DISTINCT InvoiceNo) AS frequency,
             round(sum(revenue), 2)::DOUBLE AS monetary
         FROM clean JOIN accounts USING (CustomerID) GROUP BY account))
-SELECT account, CustomerID, monetary, segment, count(*) OVER (PARTITION BY account) AS variants,
-    merged_monetary, merged_segment
-FROM labelled JOIN accounts USING (CustomerID) JOIN merged USING (account) QUALIFY variants > 1"""
+SELECT account, CustomerID, spent AS monetary, coalesce(segment, 'Unlabelled') AS segment,
+    count(*) OVER (PARTITION BY account) AS variants, merged_monetary, merged_segment
+FROM (SELECT CustomerID, round(sum(revenue), 2)::DOUBLE AS spent FROM clean GROUP BY CustomerID)
+LEFT JOIN labelled USING (CustomerID) JOIN accounts USING (CustomerID) JOIN merged USING (account)
+QUALIFY variants > 1"""
