@@ -109,11 +109,24 @@ def test_features_scan_and_parse_the_history_once(spark, sample_shop):
     lines = Shop(spark, sample_shop).lines()
     plan = final_plan(customers.features(lines, customers.as_of_day(lines)))
     assert plan.count("FileScan") == 1
-    assert plan.count("concat(") == 1
+    assert plan.count("concat(substring(") == 1
+    assert plan.count("Exchange") == 3
     assert "IsNotNull(customerid)" in plan
     assert "Expand" not in plan and "SinglePartition" not in plan and "Python" not in plan
 
 
+def test_customer_lists_shuffle_no_products(spark, sample_shop):
+    orders = Shop(spark, sample_shop).orders()
+    plan = final_plan(customers.profiles(orders, customers.as_of_day(orders)))
+    assert not [step for step in plan.lower().splitlines() if "exchange" in step and "stockcode" in step]
+
+
+def test_lines_without_a_customer_do_not_choose_the_slower_cleaning(spark, as_if_large):
+    known = [line(str(number // 20), invoice=str(number // 5)) for number in range(6000)]
+    history = materialize(raw(spark, *known, *[line(None, None)] * 6000), "history")
+    assert final_plan(order_totals(clean_history(history))).count("Exchange") == 1
+
+
 def test_leaders_of_a_group_are_picked_before_the_shuffle(spark):
     rows = spark.range(1000).withColumn("g", F.col("id") % 2)
     plan = final_plan(ranking.top_per_group(rows, "g", ["id"], 10))

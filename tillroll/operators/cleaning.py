@@ -44,13 +44,14 @@ def clean_lines(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataF
 
 
 def _once_each(history: DataFrame, wanted: Column) -> DataFrame:
-    """The distinct typed lines of a stored table that are ``wanted``, if possible partitioned by invoice.
+    """The distinct ``wanted`` lines of known customers in a stored table, if possible partitioned by invoice.
 
     Removing repeats and summing orders then share one shuffle. Within a task, one sort finds the
     repeats, where ``distinct`` would fill two hash tables with nearly every line; the leading hash
     makes that sort cheap and keeps an invoice's lines together. If one invoice is too large for a
     task, copies are combined where they are read and the lines are spread by all their values.
     """
+    history = history.where(F.isnotnull("InvoiceNo") & ~is_blank("CustomerID"))
     if not invoices_fit_in_tasks(history):
         return type_lines(history).where(wanted).select(*LINE_COLUMNS).distinct()
     lines = type_lines(history.repartition(*INVOICE)).where(wanted)
@@ -70,7 +71,7 @@ def credit_lines(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> Data
 
 def sales_and_credits(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """The clean lines and the credits of known customers, from one scan. Credits have a negative quantity."""
-    return _once_each(raw, is_valid_line(rules) | (is_credit(rules) & ~is_blank("CustomerID")))
+    return _once_each(raw, is_valid_line(rules) | is_credit(rules))
 
 
 def rejected_lines(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:

@@ -105,11 +105,15 @@ def with_rfm(totals: DataFrame, as_of: date | Column) -> DataFrame:
     ).where(F.col("monetary") > 0)
 
 
+def _basket_value() -> Column:
+    return rounded_ratio("revenue", F.col("frequency"), 2)
+
+
 def with_features(totals: DataFrame, as_of: date | Column) -> DataFrame:
     """As ``with_rfm``, and add the averages and the days from first to last purchase."""
     return with_rfm(totals, as_of).withColumns(
         {
-            "avg_basket_value": rounded_ratio("revenue", F.col("frequency"), 2),
+            "avg_basket_value": _basket_value(),
             "avg_quantity": rounded_ratio("units", F.col("line_count"), 2),
             "avg_unit_price": rounded_ratio("price_sum", F.col("line_count"), 2),
             "purchase_spread_days": F.coalesce(F.datediff("last_purchase_at", "first_purchase_at"), F.lit(0)),
@@ -150,6 +154,17 @@ def rfm(orders: DataFrame, as_of: AsOf = None) -> DataFrame:
     return _from_orders(orders, as_of).select("CustomerID", *RFM, "last_purchase_at")
 
 
+def _first_country(time: str) -> Column:
+    """Aggregate: where the first order with a country went."""
+    return F.min(F.struct(F.isnull("Country"), F.isnull(time), time, "Country"))["Country"].alias("country")
+
+
+def profiles(orders: DataFrame, as_of: AsOf = None) -> DataFrame:
+    """The features that customer lists show, which orders alone give: RFM, basket value and country."""
+    customers = _from_orders(orders, as_of, _first_country("InvoiceDate"))
+    return customers.select("CustomerID", *RFM, _basket_value().alias("avg_basket_value"), "country")
+
+
 def features(lines: DataFrame, as_of: AsOf = None) -> DataFrame:
     """The full feature table. ``country`` is where the customer's first order with a country went.
 
@@ -160,7 +175,6 @@ def features(lines: DataFrame, as_of: AsOf = None) -> DataFrame:
     amounts = line_totals()
     own_part = [f"if(part = {part}, {name}, NULL) AS {name}" for part, names in enumerate(LINE_PARTS) for name in names]
     counts = [F.count("InvoiceNo").alias("frequency"), F.count("StockCode").alias("product_variety")]
-    first_order = F.struct(F.isnull("Country"), F.isnull("first_purchase_at"), "first_purchase_at", "Country")
     totals = (
         _counted(lines, as_of)
         .withColumn("part", F.explode(F.lit(list(range(len(LINE_PARTS))))))
@@ -168,16 +182,14 @@ def features(lines: DataFrame, as_of: AsOf = None) -> DataFrame:
         .withColumns(amounts)
         .groupBy("CustomerID", "InvoiceNo", "StockCode", "Country")
         .agg(*combined(amounts))
-        .groupBy("CustomerID", "Country")
-        .agg(*combined(amounts), *counts)
         .groupBy("CustomerID")
-        .agg(*combined([*amounts, "frequency", "product_variety"]), F.min(first_order)["Country"].alias("country"))
+        .agg(*combined(amounts), *counts, _first_country("first_purchase_at"))
     )
     return with_features(*_anchored(totals, as_of)).select(*FEATURE_COLUMNS)
 
 
 def top_customers(customers: DataFrame, count: int = 10) -> DataFrame:
-    """The biggest spenders of a feature table."""
+    """The biggest spenders among ``profiles`` or ``features``."""
     shown = customers.select("CustomerID", "monetary", "frequency", "recency", "avg_basket_value", "country")
     return top(shown, by_spend(), count)
 

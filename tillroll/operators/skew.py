@@ -1,5 +1,6 @@
 """Shuffles that stay even when one customer or one invoice has a large share of all rows."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -9,6 +10,8 @@ INVOICE = ("CustomerID", "InvoiceNo")
 # Invoice sizes are judged on this share of the lines; fewer sightings of one invoice than this mean nothing.
 SAMPLED_SHARE = 0.01
 MIN_SIGHTINGS = 20
+# A heavy customer is cut into parts of a fraction of a task's share, since several may meet in one task.
+PARTS_PER_SHARE = 4
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -35,16 +38,18 @@ def invoices_fit_in_tasks(raw: DataFrame) -> bool:
 def join_customers(rows: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
     """Join distinct ``rows`` to their one row in ``customers``: an inner, left, semi or anti join.
 
-    A customer with more than one task's fair share of the rows is salted over all tasks, and only
-    their row of ``customers`` is copied. Fewer customers than tasks can exceed a fair share, which
-    bounds the list of them. ``rows`` is read more than once, so it should be a stored table.
+    A customer with more than one task's fair share of the rows is salted in proportion to their rows,
+    and only their row of ``customers`` is copied. Fewer customers than tasks can exceed a fair share,
+    which bounds the list of them and their copies. ``rows`` is read more than once, so it should be stored.
     """
     tasks = shuffle_partitions(rows)
-    total = rows.agg(F.count("*")).scalar()
-    heavy = rows.groupBy("CustomerID").count().where(F.col("count") * tasks > total).collect()
+    shares = F.col("count") * tasks / rows.agg(F.count("*")).scalar()
+    sizes = rows.groupBy("CustomerID").count().select("CustomerID", shares.alias("shares"))
+    heavy = dict(sizes.where(F.col("shares") > 1).dropna().collect())
     if not heavy:
         return rows.join(customers, "CustomerID", how)
-    ways = F.when(F.col("CustomerID").isin([row.CustomerID for row in heavy]), tasks).otherwise(1)
+    parts = F.map_from_arrays(F.lit(list(heavy)), F.lit([math.ceil(PARTS_PER_SHARE * own) for own in heavy.values()]))
+    ways = F.coalesce(parts[F.col("CustomerID")], F.lit(1))
     salted = rows.withColumn("salt", salt(rows.columns, ways))
     copied = customers.withColumn("salt", F.explode(F.sequence(F.lit(0), ways - 1)))
     return salted.join(copied, ["CustomerID", "salt"], how).drop("salt")

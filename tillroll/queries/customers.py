@@ -38,7 +38,7 @@ def customer_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_customers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten customers who spent most."""
-    return customers.top_customers(Shop(spark, data_dir).features())
+    return customers.top_customers(customers.profiles(Shop(spark, data_dir).orders()))
 
 
 def revenue_concentration(spark: SparkSession, data_dir: str) -> DataFrame:

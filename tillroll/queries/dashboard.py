@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators import panels
+from tillroll.operators.customers import profiles
+from tillroll.operators.segments import label
 from tillroll.plans import dashboard
 from tillroll.queries.shop import Shop
 from tillroll.sources.marts import CUSTOMER_SEGMENTS
@@ -35,4 +37,5 @@ def customer_table(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scatter_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """A repeatable sample of at most 2,000 customers under each choice of the filter."""
-    return panels.scatter_sample(Shop(spark, data_dir).labelled_features())
+    shop = Shop(spark, data_dir)
+    return panels.scatter_sample(label(profiles(shop.orders()), shop.settings.segments))
