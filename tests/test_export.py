@@ -3,12 +3,13 @@
 import csv
 import io
 
+import pytest
 from hypothesis import given
 from hypothesis import strategies as st
 
 from tests.support import assert_rows, configured
 from tillroll.plans.ingest import audit_export, load_export
-from tillroll.sources.export import preview_export, read_export, read_physical_lines
+from tillroll.sources.export import preview_export, read_export, read_physical_lines, stream_export
 from tillroll.sources.schemas import EXPORT_HEADER, LINE_COLUMNS
 
 RECORDS = {
@@ -35,7 +36,7 @@ def test_records_arrive_intact_whatever_the_header_and_line_ending(spark, tmp_pa
     assert_rows(read_export(spark, str(tmp_path)).drop("source_file"), [*RECORDS.values()] * 2)
 
 
-FIELDS = st.text(st.characters(max_codepoint=255, exclude_characters="\r\n") | st.sampled_from('", \\'))
+FIELDS = st.text(st.characters(max_codepoint=255, exclude_characters="\n") | st.sampled_from('", \\\r'))
 
 
 @given(st.lists(st.tuples(*[FIELDS] * 8), min_size=5), st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
@@ -86,3 +87,34 @@ def test_audit_of_a_folder_quarantines_short_and_long_records(spark, tmp_path):
     assert_rows(audit.drop("file_id"), [(True, 6, 1, 2, 1, 1, 1)])
     quarantine = spark.read.parquet(str(tmp_path / "out" / "malformed_records"))
     assert_rows(quarantine.select("line_no", "fields"), [(5, 3), (6, 9), (8, 2)])
+
+
+@pytest.mark.parametrize("ending", ["\n", "\r\n"], ids=["LF", "CRLF"])
+def test_load_stream_and_audit_see_the_same_records(spark, tmp_path, ending):
+    write_file(tmp_path / "in" / "a.csv", [EXPORT_HEADER, "\t", "", '1,A,"TWO\rLINES",2', " "], ending)
+    write_file(tmp_path / "in" / "b.csv", ["", *map(str, range(3000))], ending)
+    expected = [("\t", None), ("1", "TWO\rLINES"), *((str(number), None) for number in range(3000))]
+    folder, output = str(tmp_path / "in"), str(tmp_path / "out")
+    with configured(spark, SMALL_SPLITS | {"spark.sql.execution.arrow.maxRecordsPerBatch": 100}):
+        assert_rows(read_export(spark, folder).select("InvoiceNo", "Description"), expected)
+        assert_rows(audit_export(read_physical_lines(spark, folder), output).select("records"), [(2,), (3000,)])
+        writer = stream_export(spark, folder).writeStream.trigger(availableNow=True)
+        writer.start(f"{output}/streamed", checkpointLocation=f"{output}/checkpoint").awaitTermination()
+    assert_rows(spark.read.parquet(f"{output}/streamed").select("InvoiceNo", "Description"), expected)
+
+
+@pytest.mark.parametrize(
+    ("named", "written"),
+    [("UTF-8", "utf-8"), ("windows-1252", "cp1252"), ("UTF-16", "utf-16-le"), ("UTF-16", "utf-16-be")],
+)
+def test_the_same_text_in_another_encoding_gives_the_same_records(spark, tmp_path, named, written):
+    (tmp_path / "a.csv").write_bytes("\r\n".join([f"\ufeff{EXPORT_HEADER}", *RECORDS]).encode(written, "ignore"))
+    assert_rows(read_export(spark, str(tmp_path), named).drop("source_file"), RECORDS.values())
+
+
+def test_the_audit_of_every_file_is_stored(spark, tmp_path):
+    for number in range(205):
+        write_file(tmp_path / "in" / f"{number:03}.csv", [EXPORT_HEADER if number < 204 else "Other,Names"])
+    audit_export(read_physical_lines(spark, str(tmp_path / "in")), str(tmp_path / "out"))
+    stored = spark.read.parquet(str(tmp_path / "out" / "file_audit"))
+    assert_rows(stored.groupBy("header_ok").count(), [(True, 204), (False, 1)])

@@ -125,7 +125,7 @@ def test_export_files_are_read_once_even_if_they_look_old(spark, tmp_path):
             os.utime(path, (0, 0))
         (query,) = job.start(stream_export(spark, str(path.parent)))
         query.awaitTermination()
-        assert sum(progress.numInputRows for progress in query.recentProgress) == len(records)
+        assert sum(progress.numInputRows for progress in query.recentProgress) == len([LINE_COLUMNS, *records])
     assert_rows(job.result(), [("Home", 20.0, 2), ("Côte", 10.0, 1)])
     assert spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None
 

@@ -118,8 +118,9 @@ def preview(spark, options):
 
 @job("audit", "export", "output")
 def audit(spark, options):
-    """Validate each CSV file, and quarantine malformed records."""
-    return ingest.audit_export(read_physical_lines(spark, options.export), options.output).orderBy("file_id")
+    """Write an audit of every CSV file and a quarantine of malformed records; show the worst files first."""
+    audited = ingest.audit_export(read_physical_lines(spark, options.export), options.output)
+    return audited.orderBy("header_ok", -(audited.short_records + audited.long_records), "file_id")
 
 
 @job("load", "export", "output", "--encoding")
@@ -238,11 +239,12 @@ def update_months(spark, options):
     return months.read().orderBy("month")
 
 
-@job("watch-export", "export", "store", "--every", "--settings")
+@job("watch-export", "export", "store", "--encoding", "--every", "--settings")
 def watch_export(spark, options):
     """Keep the country mart current as CSV files land."""
     countries = feed.CountryRevenue(spark, options.store, options.settings)
-    return countries.run(stream_export(spark, options.export), options.every).result()
+    records = stream_export(spark, options.export, options.encoding or EXPORT_ENCODING)
+    return countries.run(records, options.every).result()
 
 
 @job("stream", "feed_job", "feed", "store", "--every", "--settings")

@@ -19,9 +19,9 @@ CLEAN_TABLE = "clean_transactions"
 
 
 def audit_export(physical_lines: DataFrame, output: str) -> DataFrame:
-    """Quarantine short and long records in ``malformed_records``, and return the audit of each file."""
+    """Quarantine short and long records in ``malformed_records``, and write each file's row of ``file_audit``."""
     write_table(malformed_records(physical_lines).hint("rebalance"), f"{output}/malformed_records")
-    return file_audit(physical_lines)
+    return write_table(file_audit(physical_lines), f"{output}/file_audit")
 
 
 def load_export(spark: SparkSession, folder: str, output: str, encoding: str = EXPORT_ENCODING) -> DataFrame:

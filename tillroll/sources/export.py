@@ -1,38 +1,73 @@
-"""The shop's CSV export: a folder of files, each with a header line and eight text fields per record."""
+"""The shop's CSV export: a folder of files, each with a header line and eight text fields per record.
 
+Spark's CSV source drops a line of tabs and ends a line at any carriage return. So files are read as
+text, cut at line feeds only, and each line is then parsed as CSV. Large files still split over tasks.
+"""
+
+import codecs
 import re
+from collections.abc import Iterable, Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
+from tillroll.functions.parsing import is_blank
 from tillroll.sources.schemas import CSV_QUOTING, LINE_COLUMNS, RAW_SCHEMA
 from tillroll.sources.tables import landing_files
 
 EXPORT_ENCODING = "ISO-8859-1"
 
 
-def _dialect(encoding: str) -> dict[str, str | bool]:
-    """Fields go by position whatever the header says; short and long records are padded or cut."""
-    return {
-        **CSV_QUOTING,
-        "header": True,
-        "enforceSchema": True,
-        "mode": "PERMISSIVE",
-        "encoding": encoding,
-        "recursiveFileLookup": True,
-    }
+def _codec(spark: SparkSession, folder: str, encoding: str) -> str:
+    """Python's name of an encoding. One that leaves the byte order to a mark gets the order of a file's mark."""
+    name = codecs.lookup(encoding).name
+    if name not in ("utf-16", "utf-32"):
+        return name.removesuffix("-sig")
+    opening = _lines(spark.read, folder).where("split_start = 0").first()
+    is_little_endian = not opening or bytes(opening.raw_bytes).startswith(codecs.BOM_UTF16_LE)
+    return f"{name}-le" if is_little_endian else f"{name}-be"
 
 
-def _with_position(scan: DataFrame) -> DataFrame:
-    """Add where a row was read: its file, its split of that file, and a number that counts up in it."""
+def _lines(reader: DataFrameReader | DataStreamReader, folder: str, codec: str = "ascii") -> DataFrame:
+    """The ``raw_bytes`` up to each line feed, with their ``source_file`` and the start of their split of it."""
+    scan = reader.options(recursiveFileLookup=True, lineSep="\n".encode(codec).decode("ascii")).text(folder)
     return scan.select(
-        "*",
         F.col("_metadata.file_path").alias("source_file"),
         F.col("_metadata.file_block_start").alias("split_start"),
-        F.monotonically_increasing_id().alias("position"),
+        F.col("value").cast("binary").alias("raw_bytes"),
     )
 
 
+def _with_position(lines: DataFrame) -> DataFrame:
+    """Add a number that counts up within each split."""
+    return lines.withColumn("position", F.monotonically_increasing_id())
+
+
+def _records(lines: DataFrame, codec: str) -> DataFrame:
+    """The fields of every line but each file's first and those of spaces only.
+
+    Fields go by position whatever the header says; short and long records are padded or cut.
+    """
+
+    def decode_after_header(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        file_before = ""
+        for batch in batches:
+            files = batch["source_file"]
+            same_file = pc.equal(files, pa.concat_arrays([pa.array([file_before], files.type), files[:-1]]))
+            file_before = files[-1].as_py()
+            body = batch.filter(pc.or_(same_file, pc.greater(batch["split_start"], 0)))
+            texts = [data.decode(codec, "replace").removesuffix("\r") for data in body["raw_bytes"].to_numpy(False)]
+            yield body.drop_columns("raw_bytes").append_column("text", pa.array(texts, pa.string()))
+
+    places = lines.drop("raw_bytes")
+    texts = lines.mapInArrow(decode_after_header, places.schema.toNullable().add("text", "string"))
+    fields = F.from_csv("text", RAW_SCHEMA, {**CSV_QUOTING, "mode": "PERMISSIVE"})
+    return texts.where(~is_blank("text")).select(*places.columns, F.inline(F.array(fields)))
+
+
 def _in_natural_order(paths: list[str]) -> list[str]:
     """Sort so that ``export-2.csv`` comes before ``export-10.csv``."""
     return sorted(paths, key=lambda path: re.sub(r"\d+", lambda digits: digits[0].zfill(40), path))
@@ -40,13 +75,14 @@ def _in_natural_order(paths: list[str]) -> list[str]:
 
 def read_export(spark: SparkSession, folder: str, encoding: str = EXPORT_ENCODING) -> DataFrame:
     """The records of all files under ``folder``, as raw lines with their ``source_file``."""
-    records = spark.read.schema(RAW_SCHEMA).options(**_dialect(encoding)).csv(folder)
-    return records.select(F.col("_metadata.file_path").alias("source_file"), *LINE_COLUMNS)
+    codec = _codec(spark, folder, encoding)
+    return _records(_lines(spark.read, folder, codec), codec).select("source_file", *LINE_COLUMNS)
 
 
 def stream_export(spark: SparkSession, folder: str, encoding: str = EXPORT_ENCODING) -> DataFrame:
     """The records of the files that land under ``folder``, as a stream of raw lines."""
-    return landing_files(spark, RAW_SCHEMA).options(**_dialect(encoding)).csv(folder)
+    codec = _codec(spark, folder, encoding)
+    return _records(_lines(landing_files(spark, "value string"), folder, codec), codec).select(*LINE_COLUMNS)
 
 
 def preview_export(spark: SparkSession, folder: str, count: int = 5, encoding: str = "UTF-8") -> DataFrame:
@@ -54,14 +90,15 @@ def preview_export(spark: SparkSession, folder: str, count: int = 5, encoding: s
 
     Only the leading files are opened: one at first, and twice as many while they hold too few records.
     """
-    records = spark.read.schema(RAW_SCHEMA).options(**_dialect(encoding)).csv(folder)
+    codec = _codec(spark, folder, encoding)
+    lines = _lines(spark.read, folder, codec)
     # The file metadata writes a path without a host as file:/..., the file list as file:///...
-    files = _in_natural_order([path.replace(":///", ":/", 1) for path in records.inputFiles()])
+    files = _in_natural_order([path.replace(":///", ":/", 1) for path in lines.inputFiles()])
     opened = 1
     while True:
         leading = F.lit(files[:opened]).cast("array<string>")
         order = [F.array_position(leading, F.col("source_file")), "split_start", "position"]
-        candidates = _with_position(records.where(F.col("_metadata.file_path").isin(files[:opened])))
+        candidates = _records(_with_position(lines.where(F.col("source_file").isin(files[:opened]))), codec)
         first = candidates.orderBy(*order).limit(count)
         if opened >= len(files) or len(candidates.take(count)) == count:
             return first.select(F.row_number().over(Window.orderBy(*order)).alias("row_no"), *LINE_COLUMNS)
@@ -74,7 +111,7 @@ def read_physical_lines(spark: SparkSession, folder: str) -> DataFrame:
     A large file is read in many splits. Their line counts give each split its first line number, so
     no task has to see a whole file.
     """
-    lines = _with_position(spark.read.option("recursiveFileLookup", True).text(folder))
+    lines = _with_position(_lines(spark.read, folder))
     split = ["source_file", "split_start"]
     lines_so_far = F.sum("lines").over(Window.partitionBy("source_file").orderBy("split_start"))
     shifts = (
@@ -82,8 +119,9 @@ def read_physical_lines(spark: SparkSession, folder: str) -> DataFrame:
         .agg(F.count("*").alias("lines"), F.max("position").alias("last_position"))
         .select(*split, (lines_so_far - F.col("last_position")).alias("shift"))
     )
+    length = F.length("raw_bytes") - F.endswith("raw_bytes", F.lit(b"\r")).cast("int")
     return lines.join(shifts, split).select(
         F.col("source_file").alias("file_id"),
         (F.col("position") + F.col("shift")).alias("line_no"),
-        F.col("value").cast("binary").alias("raw_bytes"),
+        F.substring("raw_bytes", 1, length).alias("raw_bytes"),
     )
