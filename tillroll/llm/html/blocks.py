@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from html.parser import HTMLParser
+from html import unescape
 from typing import NamedTuple
 
 # The regions of a page, each with the tags and the words of a class, id or role that mark it.
@@ -27,11 +27,9 @@ BLOCK_TAGS = """
 _BREAKS = frozenset(["br", "hr"])
 # Elements that have no end tag.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-# Elements whose content is not shown as running text.
-_UNSEEN = frozenset(
-    """audio button canvas datalist iframe noembed noframes noscript object script select style svg template textarea
-    title video""".split()
-)
+# Elements whose content is not shown as running text. In the first ones it is not markup either.
+_RAW = "iframe noembed noframes script style textarea title".split()
+_UNSEEN = frozenset([*_RAW, *"audio button canvas datalist noscript object select svg template video".split()])
 # By start tag, the open elements that it ends.
 _ENDS = {
     "li": ("li",),
@@ -42,6 +40,16 @@ _ENDS = {
     "tr": ("td", "th", "tr"),
 }
 
+# Whatever begins as markup matches, if need be to the end of the page, so nothing is scanned twice.
+_MARKUP = re.compile(
+    r"""<!(?=--).*?(?:-->|\Z)
+    | <(?P<closing>/?) (?P<tag>[A-Za-z][^\s/>]*+) (?P<attributes>(?:[^>=]++|=\s*+"[^"]*+"|=\s*+'[^']*+'|=)*+) >?
+    | <[!?/][^>]*+>?""",
+    re.DOTALL | re.VERBOSE,
+)
+_ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*+=\s*+("[^"]*+"|'[^']*+'|\S*+))?""")
+_RAW_END = {tag: re.compile(rf"</{tag}[\s/>]|\Z", re.IGNORECASE) for tag in _RAW}
+
 TAG_BIT = {tag: 1 << no for no, tag in enumerate(BLOCK_TAGS)}
 REGION_BIT = {region: 1 << no for no, region in enumerate(REGION_WORDS)}
 _REGION_OF = {word: REGION_BIT[region] for region, words in REGION_WORDS.items() for word in words.split()}
@@ -75,7 +83,7 @@ class Leaf(NamedTuple):
     element: Element
 
 
-def _regions(tag: str, attributes: dict[str, str | None]) -> int:
+def _regions(tag: str, attributes: dict[str, str]) -> int:
     regions = _REGION_OF.get(tag, 0)
     for name in ("class", "id", "role"):
         if value := attributes.get(name):
@@ -84,11 +92,10 @@ def _regions(tag: str, attributes: dict[str, str | None]) -> int:
     return regions
 
 
-class _LeafParser(HTMLParser):
-    """Tolerates missing and stray end tags. Its time is linear in the page, however deep that is nested."""
+class _LeafBuilder:
+    """Follows the open elements, and tolerates missing and stray end tags however deep a page is nested."""
 
     def __init__(self):
-        super().__init__()
         self.leaves: list[Leaf] = []
         self._open, self._open_tags, self._blocks = [Element()], Counter(), 0
         self._runs: list[tuple[str, Element]] = []
@@ -107,7 +114,7 @@ class _LeafParser(HTMLParser):
         self._open_tags[self._open[-1].tag] -= 1
         return self._open.pop()
 
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def open(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _VOID:
             if tag in _BREAKS and not self._open[-1].unseen:
                 self.end_leaf()
@@ -115,12 +122,12 @@ class _LeafParser(HTMLParser):
         if bit := TAG_BIT.get(tag, 0):
             self.end_leaf()
             if self._open[-1].own_tag == TAG_BIT["p"] and self._open[-1].tag not in _UNSEEN:
-                self.handle_endtag("p")
+                self.close("p")
             while self._open[-1].tag in _ENDS.get(tag, ()):
                 self._close_innermost()
-        outer, attributes = self._open[-1], dict(attrs)
+        outer = self._open[-1]
         regions = 0 if tag in ("html", "body") else _regions(tag, attributes)
-        hidden = "hidden" in attributes or "style" in attributes and _NOT_DISPLAYED.search(attributes["style"] or "")
+        hidden = "hidden" in attributes or "style" in attributes and _NOT_DISPLAYED.search(attributes["style"])
         self._blocks += 1
         place = (self._blocks, outer.block, outer.depth + 1, bit) if bit else outer[1:5]
         path = outer.path_tags | bit, outer.path_regions | regions, regions or outer.nearest_regions
@@ -128,7 +135,7 @@ class _LeafParser(HTMLParser):
         self._open.append(Element(tag, *place, *path, outer.linked or tag == "a", unseen))
         self._open_tags[tag] += 1
 
-    def handle_endtag(self, tag: str) -> None:
+    def close(self, tag: str) -> None:
         if tag in TAG_BIT:
             self.end_leaf()
         elif self._open[-1].tag in TAG_BIT and tag not in _UNSEEN:
@@ -138,15 +145,29 @@ class _LeafParser(HTMLParser):
             while self._close_innermost().tag != tag:
                 pass
 
-    def handle_data(self, data: str) -> None:
-        if not self._open[-1].unseen:
-            self._runs.append((data, self._open[-1]))
+    def add_text(self, source: str) -> None:
+        if source and not self._open[-1].unseen:
+            self._runs.append((unescape(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", source)), self._open[-1]))
 
 
 def leaves(html: str) -> list[Leaf]:
-    """The leaves in page order, with character references decoded and white space reduced to single spaces."""
-    parser = _LeafParser()
-    parser.feed(_OVERLONG_REFERENCE.sub("\N{REPLACEMENT CHARACTER}", html))
-    parser.close()
-    parser.end_leaf()
-    return parser.leaves
+    """The leaves in page order, with character references decoded and white space reduced to single spaces.
+
+    Any text is a page. The standard library's parser would fail on some, and take quadratic time on others.
+    """
+    builder, position = _LeafBuilder(), 0
+    while markup := _MARKUP.search(html, position):
+        builder.add_text(html[position : markup.start()])
+        position = markup.end()
+        closing, tag, attributes = markup.groups("")
+        if closing:
+            builder.close(tag.lower())
+        elif tag := tag.lower():
+            builder.open(tag, {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)})
+            if attributes.endswith("/") and tag in _UNSEEN:
+                builder.close(tag)
+            elif tag in _RAW_END:
+                position = _RAW_END[tag].search(html, position).start()
+    builder.add_text(html[position:])
+    builder.end_leaf()
+    return builder.leaves
