@@ -33,7 +33,7 @@ class Kind:
 
     name: str
     pattern: str
-    needs: str | None
+    needs: str
     well_formed: Callable[[Column], Column] | None = None
     certain: bool = False
 
@@ -99,39 +99,45 @@ KINDS = (
         "name",
         rf"(?=\p{{Lu}})(?<![\p{{L}}0-9])(?!{_OPENER}\b)"
         rf"(?:{_CAPITALISED}(?: \p{{Lu}}\.)?(?: {_CAPITALISED}){{1,2}}|(?<=\b{_TITLE}\.? ){_CAPITALISED})",
-        None,
+        "anything",
     ),
 )
+CERTAIN_KINDS = [kind.name for kind in KINDS if kind.certain]
 
 
-def _matches(text: Column, pattern: str) -> Column:
-    """``start``, ``end``, ``value`` and the text just ``before`` and ``after`` each match; null if there is none."""
+def _matches(text: Column, kind: Kind) -> Column:
+    """A struct of the ``kind``, the ``values`` that match and the ``gaps`` around them; null if none does."""
 
-    def located(values: Column, gaps: Column) -> Column:
-        def span(end: Column, at: Column) -> Column:
-            return F.struct(
-                (end - F.length(values[at])).alias("start"),
-                end.alias("end"),
-                values[at].alias("value"),
-                F.lower(F.substring(gaps[at], -CONTEXT, CONTEXT)).alias("before"),
-                F.substring(gaps[at + 1], 1, 2).alias("after"),
-            )
+    def if_any(values: Column) -> Column:
+        fields = F.lit(kind.name).alias("kind"), values.alias("values"), F.split(text, kind.pattern).alias("gaps")
+        return F.when(F.size(values) > 0, F.struct(*fields))
 
-        advances = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
-        return F.transform(running(advances, operator.add), span)
+    return let(F.regexp_extract_all(text, F.lit(kind.pattern), 0), if_any)
 
-    def if_any(values: Column) -> Column:
-        return F.when(F.size(values) > 0, let(F.split(text, pattern), lambda gaps: located(values, gaps)))
 
-    return let(F.regexp_extract_all(text, F.lit(pattern), 0), if_any)
+def _located(matches: Column) -> Column:
+    values, gaps = matches["values"], matches["gaps"]
+
+    def candidate(end: Column, at: Column) -> Column:
+        return F.struct(
+            matches["kind"].alias("kind"),
+            (end - F.length(values[at])).alias("start"),
+            end.alias("end"),
+            values[at].alias("value"),
+            F.lower(F.substring(gaps[at], -CONTEXT, CONTEXT)).alias("before"),
+            F.substring(gaps[at + 1], 1, 2).alias("after"),
+        )
+
+    advances = F.transform(values, lambda value, at: F.length(gaps[at]) + F.length(value))
+    return F.transform(running(advances, operator.add), candidate)
 
 
-def candidates(text: Column, describe: Callable[[Kind, Column], Column]) -> Column:
-    """An array with ``describe(kind, match)`` for all candidates of a text, by kind and then by start."""
+def candidates(text: Column) -> Column:
+    """By kind and then by start: ``kind``, ``start``, ``end``, ``value`` and the text just ``before`` and ``after``."""
 
-    def of_kind(kind: Kind, holds: Column) -> Column:
-        described = F.transform(_matches(text, kind.pattern), lambda match: describe(kind, match))
-        return F.when(holds[kind.needs], described) if kind.needs else described
+    def by_kind(holds: Column) -> Column:
+        return F.array(*(F.when(holds[kind.needs], _matches(text, kind)) for kind in KINDS))
 
-    marks = F.struct(text.contains("@").alias("at_sign"), text.rlike("[0-9]").alias("digit"))
-    return let(marks, lambda holds: F.flatten(F.array_compact(F.array(*(of_kind(kind, holds) for kind in KINDS)))))
+    marks = {"at_sign": text.contains("@"), "digit": text.rlike("[0-9]"), "anything": text != ""}
+    found = let(F.struct(*(holds.alias(name) for name, holds in marks.items())), by_kind)
+    return F.flatten(F.transform(F.array_compact(found), _located))

@@ -1,10 +1,12 @@
 """Weak labelers. Each votes on a candidate: 1 for personal data, -1 against, and null or 0 to abstain."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tillroll.llm.pii import word_lists
-from tillroll.llm.pii.candidates import KINDS, Kind, candidates
+from tillroll.llm.pii.candidates import KINDS, candidates
 from tillroll.llm.pii.word_lists import any_of
 
 # By kind, what the value holds if a gazetteer knows it. For cards, the leading digits of the large issuers.
@@ -17,36 +19,41 @@ _LISTED = {
 }
 
 
-def regex_form(kind: Kind, match: Column) -> Column:
+def _by_kind(match: Column, tests: Mapping[str, Column]) -> Column:
+    """The outcome of the test for the candidate's kind; null if there is none."""
+    return F.coalesce(*(F.when(match["kind"] == kind, test) for kind, test in tests.items()))
+
+
+def regex_form(match: Column) -> Column:
     """For a value in its kind's strict form, and against one that breaks it."""
-    return 2 * kind.well_formed(match["value"]).cast("int") - 1 if kind.well_formed else F.lit(0)
+    forms = {kind.name: kind.well_formed(match["value"]) for kind in KINDS if kind.well_formed}
+    return 2 * _by_kind(match, forms).cast("int") - 1
 
 
-def regex_fragment(kind: Kind, match: Column) -> Column:
+def regex_fragment(match: Column) -> Column:
     """Against a part of a longer word, number or path."""
     return F.when(match["before"].rlike(r"[\p{L}0-9/#_]\z") | match["after"].rlike(r"^(?:[\p{L}0-9/_]|\.[0-9])"), -1)
 
 
-def regex_placeholder(kind: Kind, match: Column) -> Column:
+def regex_placeholder(match: Column) -> Column:
     """Against the values that forms and manuals show as examples."""
     return F.when(match["value"].rlike(r"(\w)\1{6}|1234567"), -1)
 
 
-def gazetteer_entry(kind: Kind, match: Column) -> Column:
+def gazetteer_entry(match: Column) -> Column:
     """For a known domain ending, card issuer, kind of street, key prefix or given name."""
-    return F.when(match["value"].rlike(_LISTED[kind.name]), 1) if kind.name in _LISTED else F.lit(0)
+    return F.when(_by_kind(match, {kind: match["value"].rlike(listed) for kind, listed in _LISTED.items()}), 1)
 
 
-def gazetteer_family_name(kind: Kind, match: Column) -> Column:
+def gazetteer_family_name(match: Column) -> Column:
     """For a name with a known family name."""
-    known = match["value"].rlike(rf"(?iu) {any_of(word_lists.FAMILY_NAMES)}$")
-    return F.when(known, 1) if kind.name == "name" else F.lit(0)
+    return F.when((match["kind"] == "name") & match["value"].rlike(rf"(?iu) {any_of(word_lists.FAMILY_NAMES)}$"), 1)
 
 
-def gazetteer_impersonal(kind: Kind, match: Column) -> Column:
+def gazetteer_impersonal(match: Column) -> Column:
     """Against the name of an organisation, a place or a licence."""
     known = match["value"].rlike(rf"(?i)(?:^| ){any_of(word_lists.IMPERSONAL_WORDS)}(?: |$)")
-    return F.when(known, -1) if kind.name == "name" else F.lit(0)
+    return F.when((match["kind"] == "name") & known, -1)
 
 
 def _follows(match: Column, words: str) -> Column:
@@ -55,14 +62,15 @@ def _follows(match: Column, words: str) -> Column:
     return match["before"].rlike(rf"(?<!\p{{L}}){any_of(words)}{between}\z")
 
 
-def context_cue(kind: Kind, match: Column) -> Column:
+def context_cue(match: Column) -> Column:
     """For a value that is announced as its kind."""
-    return F.when(_follows(match, word_lists.CUES[kind.name]), 1)
+    return F.when(_by_kind(match, {kind: _follows(match, cues) for kind, cues in word_lists.CUES.items()}), 1)
 
 
-def context_counter_cue(kind: Kind, match: Column) -> Column:
+def context_counter_cue(match: Column) -> Column:
     """Against a value that is announced as something else, and against a name after an article."""
-    return F.when(_follows(match, "a an the" if kind.name == "name" else word_lists.COUNTER_CUES), -1)
+    after_article = F.when(match["kind"] == "name", _follows(match, "a an the"))
+    return F.when(after_article.otherwise(_follows(match, word_lists.COUNTER_CUES)), -1)
 
 
 LABELERS = (
@@ -85,15 +93,13 @@ TRAITS = {
 
 
 def voted_candidates(text: Column) -> Column:
-    """A text's candidates, with ``kind`` (a place in ``KINDS``), ``start``, ``end``, ``votes`` and ``traits``."""
+    """A text's candidates, with ``kind``, ``start``, ``end``, ``votes`` and ``traits``."""
 
-    def describe(kind: Kind, match: Column) -> Column:
+    def voted(match: Column) -> Column:
         return F.struct(
-            F.lit(KINDS.index(kind)).alias("kind"),
-            match["start"].alias("start"),
-            match["end"].alias("end"),
-            F.array(*(F.coalesce(labeler(kind, match), F.lit(0)) for labeler in LABELERS)).alias("votes"),
+            *(match[name].alias(name) for name in ("kind", "start", "end")),
+            F.array(*(F.coalesce(labeler(match), F.lit(0)) for labeler in LABELERS)).alias("votes"),
             F.array(*(match[field].rlike(pattern).cast("int") for field, pattern in TRAITS.values())).alias("traits"),
         )
 
-    return candidates(text, describe)
+    return F.transform(candidates(text), voted)

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.logistic import Features, fit_logistic, sigmoid
-from tillroll.llm.pii.candidates import KINDS
+from tillroll.llm.pii.candidates import CERTAIN_KINDS, KINDS
 from tillroll.llm.pii.labelers import LABELERS, TRAITS, regex_form, voted_candidates
 
 # Each labeler starts as if it had cast so many votes, and been right in this share of them.
@@ -20,6 +20,7 @@ _PRIOR_VOTES, _PRIOR_RELIABILITY = 20, 0.85
 _RELIABILITY_RANGE = (0.55, 0.99)
 _ITERATIONS = 500
 _PENALTY = 2.0
+_KIND_NAMES = [kind.name for kind in KINDS]
 
 
 def _logit(probabilities: np.ndarray | float) -> np.ndarray:
@@ -67,7 +68,7 @@ class SpanClassifier:
         rows = sorted(found.groupBy("votes", "traits", "kind").count().collect())
         votes = np.array([row.votes for row in rows], float).reshape(-1, len(LABELERS))
         traits = np.array([row.traits for row in rows], float).reshape(-1, len(TRAITS))
-        kinds = np.eye(len(KINDS))[[row.kind for row in rows]]
+        kinds = np.eye(len(KINDS))[[_KIND_NAMES.index(row.kind) for row in rows]]
         counts = np.array([row["count"] for row in rows], float)
 
         reliabilities = estimate_reliabilities(votes, counts)
@@ -88,12 +89,8 @@ class SpanClassifier:
         def accepted(found: Column) -> Column:
             kind, votes = found["kind"], found["votes"]
             evidence = _dot(votes, self.vote_weights) + _dot(found["traits"], self.trait_weights)
-            likely = evidence + F.lit(self.kind_weights)[kind] >= float(_logit(threshold))
-            certain = F.lit([known.certain for known in KINDS])[kind]
-            return F.when(certain, votes[LABELERS.index(regex_form)] > 0).otherwise(likely)
+            bias = F.map_from_arrays(F.lit(_KIND_NAMES), F.lit(self.kind_weights))[kind]
+            by_form = F.when(kind.isin(CERTAIN_KINDS), votes[LABELERS.index(regex_form)] > 0)
+            return by_form.otherwise(evidence + bias >= float(_logit(threshold)))
 
-        def span(found: Column) -> Column:
-            name = F.lit([kind.name for kind in KINDS])[found["kind"]]
-            return F.struct(name.alias("kind"), found["start"].alias("start"), found["end"].alias("end"))
-
-        return F.transform(F.filter(voted_candidates(text), accepted), span)
+        return F.transform(F.filter(voted_candidates(text), accepted), lambda span: span.dropFields("votes", "traits"))

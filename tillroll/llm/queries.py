@@ -17,7 +17,7 @@ from tillroll.llm.html.extraction import extract_main_text
 from tillroll.llm.mixing import mix_schedule, tempered_weights
 from tillroll.llm.near_duplicates import near_duplicates
 from tillroll.llm.packing import pack
-from tillroll.llm.pii.candidates import KINDS
+from tillroll.llm.pii.candidates import CERTAIN_KINDS
 from tillroll.llm.pii.redaction import find_personal_data
 from tillroll.llm.token_counts import count_tokens
 from tillroll.llm.toxicity import fit_chain, score_toxicity
@@ -80,11 +80,10 @@ def personal_data_report(spark: SparkSession, data_dir: str) -> DataFrame:
     def of_kinds(*names: str) -> Column:
         return F.filter("spans", lambda span: span.kind.isin(*names))
 
-    certain = [kind.name for kind in KINDS if kind.certain]
     return find_personal_data(corpus_table(spark, data_dir, "documents")).select(
         "doc_id",
-        *(F.size(of_kinds(name)).cast("bigint").alias(f"n_{name}") for name in certain),
-        F.sha2(listed(of_kinds(*certain)), 256).alias("base_sha256"),
+        *(F.size(of_kinds(name)).cast("bigint").alias(f"n_{name}") for name in CERTAIN_KINDS),
+        F.sha2(listed(of_kinds(*CERTAIN_KINDS)), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
     )
 
