@@ -7,7 +7,7 @@ import numpy as np
 
 _NEWTON_STEPS = 30
 _GRADIENT_STEPS = 40
-_TOLERANCE = 1e-3
+_TOLERANCE = 1e-2
 
 
 def sigmoid(logits: np.ndarray) -> np.ndarray:

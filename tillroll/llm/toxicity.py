@@ -6,7 +6,7 @@ words of a bounded sample of labelled texts and scores all texts; only the sampl
 words that tell categories apart are collected to fit the chain.
 """
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -33,16 +33,21 @@ _TYPICAL_WORDS = 200
 # Before it has seen any example, a model gives this log-odds.
 _PRIOR_LOGIT = -4.0
 
+# Words are rated by the same formulas in Spark, to choose the vocabulary, and in NumPy, within each fold.
+Counts = Column | np.ndarray
+
 
 @dataclass(frozen=True)
 class ToxicitySettings:
     # The chain is fitted on at most so many labelled documents, and uses at most so many words.
     max_labelled: int = 40_000
     max_words: int = 4_000
-    # A model uses a word if it is more common in the category, with at least this likelihood-ratio statistic.
+    # A model uses a word if it is so many times as common in the category as outside it, and the
+    # likelihood-ratio statistic of that is large enough to rule out chance.
+    least_lift: float = 3.0
     least_evidence: float = 20.0
     folds: int = 4
-    penalty: float = 0.05
+    penalty: float = 0.02
 
 
 def _as_text(words: pa.Array) -> pa.Array:
@@ -89,15 +94,18 @@ def _features(bags: pa.StructArray, n_words: int) -> Features:
     return Features(dense, n_words, rows, words.values.astype(np.int64), np.sqrt(counts.values / np.sqrt(length[rows])))
 
 
-def _evidence(inside, holders, members, total, log):
-    """The likelihood-ratio statistic for a word that ``holders`` of all texts hold, ``inside`` of them in a
-    category of ``members``. Works on arrays and on columns, given their logarithm."""
+def _evidence(inside: Counts, holders: Counts, members: Counts, total: Counts, log: Callable) -> Counts:
+    """The likelihood-ratio statistic of a word in ``holders`` texts, ``inside`` of them among a category's members."""
     cells = (inside, holders - inside, members - inside, total - holders - members + inside, total)
     margins = (holders, total - holders, members, total - members)
     gain, cost = (sum(count * log(count + 1e-9) for count in counts) for counts in (cells, margins))
     return 2 * (gain - cost)
 
 
+def _stands_out(inside: Counts, holders: Counts, members: int, total: int, settings: ToxicitySettings) -> Counts:
+    return inside * (total - members) > settings.least_lift * (holders - inside) * members
+
+
 def _telling_words(sample: DataFrame, n_categories: int, settings: ToxicitySettings) -> list[str]:
     """The words with the most evidence for any category, at most ``max_words`` of them."""
     flags = [f"in_{no}" for no in range(n_categories)]
@@ -120,7 +128,7 @@ def _telling_words(sample: DataFrame, n_categories: int, settings: ToxicitySetti
     words = counted.groupBy("word").agg(*(F.sum(name).alias(name) for name in ("holders", *flags)))
     by_category = [
         F.when(
-            F.col(flag) * total > F.col("holders") * size,
+            _stands_out(F.col(flag), F.col("holders"), size, total, settings),
             _evidence(F.col(flag), F.col("holders"), F.lit(size), F.lit(total), F.log),
         )
         for flag, size in zip(flags, members, strict=True)
@@ -138,8 +146,8 @@ def _fit_link(features: Features, labels: np.ndarray, used: np.ndarray, settings
         np.bincount(features.columns, rows[features.rows], features.n_sparse) for rows in (used, used * labels)
     )
     members, total = labels[used].sum(), used.sum()
-    evidence = _evidence(inside, holders, members, total, np.log)
-    chosen = ((inside * total > holders * members) & (evidence >= settings.least_evidence))[features.columns]
+    evident = _evidence(inside, holders, members, total, np.log) >= settings.least_evidence
+    chosen = (_stands_out(inside, holders, members, total, settings) & evident)[features.columns] & used[features.rows]
     entries = {name: getattr(features, name)[chosen] for name in ("rows", "columns", "values")}
     return fit_logistic(replace(features, **entries), labels, used, settings.penalty, prior)
 
@@ -193,17 +201,18 @@ def fit_chain(
     ``categories`` are the 0/1 columns of ``labels`` in the chain's order, the overall verdict last.
     Without them, ``labels`` needs only ``toxic``, from which ``with_categories`` derives the rest.
 
-    Rows with a null id, text or label are not used. An id counts once, with its highest labels and its
-    smallest text, and equal texts share a fold. Without examples the chain finds nothing toxic.
+    Rows with a null id, text or label are not used. Equal texts count once, with their highest labels.
+    Without examples the chain finds nothing toxic.
     """
     given = list(categories or ["toxic"])
     categories = tuple(categories or CATEGORIES)
+    highest = [F.max(name).alias(name) for name in given]
     with working_tables(docs.sparkSession) as store:
         complete = labels.select("doc_id", *given).dropna()
-        known = store(complete.groupBy("doc_id").agg(*(F.max(name).alias(name) for name in given)))
+        known = store(complete.groupBy("doc_id").agg(*highest))
         chosen = broadcast_if_few(store(bounded_sample(known, "doc_id", settings.max_labelled)))
         texts = docs.select("doc_id", "text").dropna().join(chosen, "doc_id")
-        labelled = texts.groupBy("doc_id", *given).agg(F.min("text").alias("text"))
+        labelled = texts.groupBy("text").agg(*highest)
         flags = F.array(*(F.col(name).cast("boolean").cast("int") for name in categories)).alias("labels")
         sample = store((labelled if list(categories) == given else with_categories(labelled)).select("text", flags))
         vocabulary = tuple(_telling_words(sample, len(categories), settings))
