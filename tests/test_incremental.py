@@ -4,11 +4,12 @@ from datetime import datetime
 
 import pytest
 
-from tests.support import assert_rows, frame, line, message, messages, raw, stopping_before
+from tests.support import assert_rows, configured, frame, line, message, messages, raw, stopping_before
 from tillroll.errors import NoDataError
 from tillroll.incremental.customers import StoredLabels
 from tillroll.incremental.ledger import Ledger
 from tillroll.incremental.months import StoredMonths
+from tillroll.sources import state
 from tillroll.sources.state import CurrentTable, GrowingTable
 
 HISTORY = [
@@ -111,7 +112,7 @@ def test_labels_stay_as_they_were_wherever_an_update_stops(spark, tmp_path):
     for step in ("transactions/batch", "counted/batch", "totals/slot", "labels/slot"):
         with stopping_before(step):
             labels.apply(feed)
-        assert_rows(labels.table.read().drop("previous_segment", "change_kind"), LABELS_BEFORE)
+        assert_rows(labels.read().drop("previous_segment", "change_kind"), LABELS_BEFORE)
     assert_rows(labels.apply(feed), LABELS_AFTER)
     labels.start_from(raw(spark))
     assert_rows(labels.apply(feed), [(*row[:5], row[1], "same") for row in LABELS_AFTER])
@@ -130,3 +131,74 @@ def test_only_touched_months_are_written_again(spark, tmp_path):
     assert_rows(months.read(), MONTHS_AFTER)
     assert months.apply(messages(spark, message(7, "2024-08-01", at="unknown"))) == [None]
     assert_rows(months.read(), [(None, 20.0, 2, 2, 1), *MONTHS_AFTER[1:]])
+
+
+def test_a_feed_within_one_month_is_merged_in_two_batches(spark, tmp_path):
+    ledger, feed = Ledger(spark, str(tmp_path)), messages(spark, *FEED[:2])
+    assert ledger.merge(feed) == [1, 2]
+    assert ledger.merge(feed) == []
+
+
+def test_a_small_month_is_one_file_however_many_tasks_hold_its_lines(spark, tmp_path):
+    history = raw(spark, *(line(str(number), at=f"2024-0{1 + number % 3}-01") for number in range(600)))
+    many_tasks = {"spark.sql.shuffle.partitions": 32, "spark.sql.adaptive.coalescePartitions.enabled": False}
+    with configured(spark, many_tasks):
+        Ledger(spark, str(tmp_path)).start_from(history)
+    assert len(list(tmp_path.rglob("*.parquet"))) == 3
+
+
+@pytest.mark.parametrize("partition", [None, "month"])
+def test_batches_are_merged_and_a_stop_in_between_loses_nothing(spark, tmp_path, partition):
+    schema, rows = "n int, month string", [(n, "may" if n % 2 else None) for n in range(6)]
+    table = GrowingTable(spark, str(tmp_path), schema, partition)
+    table.MERGED_AT_ONCE = 2
+    for batch, row in enumerate(rows):
+        if batch in (2, 4):
+            with stopping_before("merged=1_"):
+                table.append(frame(spark, [row], schema), batch)
+            assert_rows(table.read(), rows[: batch + 1])
+        assert_rows(table.append_unseen(frame(spark, rows[: batch + 1], schema), ["n", "month"], batch), [row])
+    read_from = {path.split(f"{tmp_path}/")[1].split("/")[0] for path in table.read().inputFiles()}
+    assert read_from == {"batch=0", "merged=1_4_2", "batch=5"}
+    assert (table.batches(), len(table.superseded())) == (list(range(6)), 6)
+    assert_rows(table.read(), rows)
+
+
+def rows_moved(result) -> dict[str, int]:
+    """Run a frame, and count the rows that its scans read and its shuffles write."""
+    result.collect()
+    counts, waiting = {"scanned": 0, "shuffled": 0}, [result._jdf.queryExecution().executedPlan()]
+    while waiting:
+        step = waiting.pop()
+        name, children = step.nodeName(), step.children()
+        waiting += [children.apply(number) for number in range(children.size())]
+        if name == "AdaptiveSparkPlan":
+            waiting.append(step.executedPlan())
+        elif name.endswith("QueryStage"):
+            waiting.append(step.plan())
+        elif name == "Exchange":
+            counts["shuffled"] += step.metrics().apply("shuffleRecordsWritten").value()
+        elif name.startswith("Scan parquet"):
+            counts["scanned"] += step.metrics().apply("numOutputRows").value()
+    return counts
+
+
+def test_the_cost_of_a_batch_follows_its_size(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tillroll.incremental.customers.LINES_PER_BUCKET", 100)
+    labels, months = StoredLabels(spark, str(tmp_path)), StoredMonths(spark, str(tmp_path))
+    for job in (labels, months):
+        job.start_from(raw(spark, *(line(str(number), str(number)) for number in range(2000))))
+    costs, write_table = {}, state.write_table
+
+    def measure_and_write(rows, path, partition=None):
+        costs[path.removeprefix(f"{tmp_path}/")] = rows_moved(rows)
+        return write_table(rows, path, partition)
+
+    monkeypatch.setattr(state, "write_table", measure_and_write)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        assert labels.apply(messages(spark, message(1, "2024-09-01", customer="7", invoice="late"))).count() == 2000
+        months.catch_up()
+    assert max(cost["shuffled"] for cost in costs.values()) < 10
+    assert 0 < costs["counted/batch=1"]["scanned"] < 200
+    assert costs["month_gains/batch=1"]["scanned"] == 2
+    assert_rows(months.read(), [("2024-05", 20_010.0, 2001, 2000, 1)])

@@ -222,20 +222,22 @@ def merge(spark, options):
     return f"Added {len(ledger.merge(read_feed(spark, options.feed), options.period))} batches"
 
 
-@job("update-labels", "history", "feed", "store", "--settings")
+@job("update-labels", "history", "feed", "store", "--period", "--settings")
 def update_labels(spark, options):
     """Bring the stored customer labels up to date with the feed."""
     labels = StoredLabels(spark, options.store, options.settings)
     labels.start_from(read_history(spark, options.history))
-    return labels.apply(read_feed(spark, options.feed)).groupBy("change_kind").count().orderBy("change_kind")
+    labels.totals.ledger.merge(read_feed(spark, options.feed), options.period)
+    return labels.catch_up().groupBy("change_kind").count().orderBy("change_kind")
 
 
-@job("update-months", "history", "feed", "store", "--settings")
+@job("update-months", "history", "feed", "store", "--period", "--settings")
 def update_months(spark, options):
     """Rewrite the months of the stored monthly mart that the feed changes."""
     months = StoredMonths(spark, options.store, options.settings.cleaning)
     months.start_from(read_history(spark, options.history))
-    months.apply(read_feed(spark, options.feed))
+    months.ledger.merge(read_feed(spark, options.feed), options.period)
+    months.catch_up()
     return months.read().orderBy("month")
 
 

@@ -1,21 +1,37 @@
 """Per-customer totals and labels, kept current without aggregating the history again."""
 
+import math
 from collections.abc import Mapping
 from datetime import date
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.incremental.ledger import HISTORY_BATCH, Ledger
-from tillroll.operators.customers import RFM, combined, day_after, last_sale_day, line_totals, with_features, with_rfm
+from tillroll.operators.customers import (
+    RFM,
+    combined,
+    day_after,
+    last_sale_day,
+    line_totals,
+    recency,
+    with_features,
+    with_rfm,
+)
 from tillroll.operators.segments import label
 from tillroll.settings import CleaningRules, Settings
-from tillroll.sources.state import CurrentTable, GrowingTable
+from tillroll.sources import files
+from tillroll.sources.state import CurrentTable, GrowingTable, ids_of
+from tillroll.sources.tables import write_table
 
 # The exact distinct counts that totals can keep, and the column of a line that each one counts.
 INVOICES = {"frequency": "InvoiceNo"}
 INVOICES_AND_PRODUCTS = {**INVOICES, "product_variety": "StockCode"}
-COUNTED_SCHEMA = "CustomerID string, field string, value string"
+COUNTED_SCHEMA = "CustomerID string, field string, value string, bucket int"
+# Tables with several rows per customer get a bucket for so many lines of the history, up to a limit.
+LINES_PER_BUCKET = 5_000_000
+MAX_BUCKETS = 2**14
 
 
 def _per_customer(rows: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
@@ -29,6 +45,9 @@ class StoredTotals:
     the invoices or stock codes that are new for the customer. Those are rows of a table, not a set in
     the customer's row, so a reseller takes no more room in a task than anyone else. ``changed_in`` is
     the last batch that changed the customer.
+
+    A batch reads only its own customers' buckets of the counted values, and shuffles only their
+    totals. Everyone else's are copied as they are.
     """
 
     def __init__(
@@ -38,20 +57,30 @@ class StoredTotals:
         rules: CleaningRules = CleaningRules(),
         counts: Mapping[str, str] = INVOICES_AND_PRODUCTS,
     ):
-        self.counts = counts
+        self.spark, self.folder, self.counts = spark, folder, counts
         self.ledger = Ledger(spark, folder, rules)
-        self.counted = GrowingTable(spark, f"{folder}/counted", COUNTED_SCHEMA)
+        self.counted = GrowingTable(spark, f"{folder}/counted", COUNTED_SCHEMA, partition="bucket")
         self.table = CurrentTable(spark, f"{folder}/totals")
 
+    @cached_property
+    def bucket(self) -> Column:
+        """A customer's bucket. Their number is settled by the lines stored at first use, and then written down."""
+        if settled := files.matching(self.spark, f"{self.folder}/_BUCKETS_*"):
+            count = int(settled[0].rpartition("_")[2])
+        else:
+            count = min(MAX_BUCKETS, math.ceil(self.ledger.read().count() / LINES_PER_BUCKET) or 1)
+            files.write_text(self.spark, f"{self.folder}/_BUCKETS_{count}")
+        return F.pmod(F.xxhash64("CustomerID"), F.lit(count)).cast("int").alias("bucket")
+
     def start_from(self, history: DataFrame) -> None:
         """Take in the raw history, unless that has been done."""
         self.ledger.start_from(history)
-        self._catch_up(HISTORY_BATCH)
+        self.catch_up(HISTORY_BATCH)
 
     def add(self, messages: DataFrame, batch: int | None = None) -> int:
         """Take in feed messages as this batch, or as the next; return its number."""
         batch = self.ledger.add(messages, batch)
-        self._catch_up(batch)
+        self.catch_up(batch)
         return batch
 
     def last_sale_day(self) -> date:
@@ -65,7 +94,7 @@ class StoredTotals:
         """The totals with all model features, with recency as of the day after ``closing_day`` or the latest sale."""
         return with_features(self.table.read(), day_after(closing_day or self.last_sale_day()))
 
-    def _catch_up(self, last: int) -> None:
+    def catch_up(self, last: int) -> None:
         """Fold in the ledger's batches that the totals lack, also one that a stop has left behind."""
         done = self.table.last_batch()
         for batch in self.ledger.batches():
@@ -74,15 +103,22 @@ class StoredTotals:
 
     def _fold(self, lines: DataFrame, batch: int) -> None:
         values = lines.unpivot("CustomerID", list(self.counts.values()), "field", "value").dropna().distinct()
-        first_seen = self.counted.append_unseen(values, values.columns, batch)
+        first_seen = self.counted.append_unseen(values.select("*", self.bucket), values.columns, batch)
         counts = {name: (F.col("field") == field).cast("bigint") for name, field in self.counts.items()}
         amounts = line_totals()
         parts = _per_customer(lines, amounts | {"changed_in": F.lit(batch)}).unionByName(
             _per_customer(first_seen, counts), allowMissingColumns=True
         )
+
+        def summed(rows: DataFrame) -> DataFrame:
+            return rows.groupBy("CustomerID").agg(*combined(amounts | counts), F.max("changed_in").alias("changed_in"))
+
+        totals = summed(parts)
         if self.table.exists():
-            parts = parts.unionByName(self.table.read())
-        totals = parts.groupBy("CustomerID").agg(*combined(amounts | counts), F.max("changed_in").alias("changed_in"))
+            gains, stored = write_table(totals, f"{self.table.folder}/incoming"), self.table.read()
+            buyers = ids_of(gains, "CustomerID")
+            changed = summed(stored.join(buyers, "CustomerID", "left_semi").unionByName(gains))
+            totals = changed.unionByName(stored.join(buyers, "CustomerID", "left_anti"))
         self.table.publish(totals, batch)
 
 
@@ -101,17 +137,40 @@ class StoredLabels:
             self._publish(HISTORY_BATCH)
 
     def apply(self, messages: DataFrame) -> DataFrame:
-        """Take in feed messages, and return the table. ``change_kind`` is new, relabelled or same."""
+        """Take in feed messages, and return the table."""
         return self._publish(self.totals.add(messages))
 
+    def catch_up(self) -> DataFrame:
+        """Take in the batches of the ledger that the labels lack, and return the table."""
+        latest = self.totals.ledger.batches()[-1]
+        self.totals.catch_up(latest)
+        return self._publish(latest) if latest > self.table.last_batch() else self.read()
+
+    def read(self) -> DataFrame:
+        """The labels as they stand. ``change_kind`` is new, relabelled or same."""
+        return self.table.read().drop("last_purchase_at")
+
     def _publish(self, batch: int) -> DataFrame:
-        labels = label(self.totals.rfm(), self.settings.segments).select("CustomerID", "segment", *RFM)
-        stored = self.table.read() if self.table.exists() else labels.limit(0)
-        before = stored.select("CustomerID", F.col("segment").alias("previous_segment"))
+        """Only changed customers are joined to their last label. The others age within their stored row."""
+        as_of = day_after(self.totals.last_sale_day())
+        columns = ["CustomerID", *RFM, "last_purchase_at"]
+        changed = self.totals.table.read().where(F.col("changed_in") > self.table.last_batch())
+        customers = with_rfm(changed, as_of).select(*columns)
+        if self.table.exists():
+            before = self.table.read().select(*columns, F.col("segment").alias("previous_segment"))
+            buyers = ids_of(changed, "CustomerID")
+            last_labels = before.join(buyers, "CustomerID", "left_semi").select("CustomerID", "previous_segment")
+            older = before.join(buyers, "CustomerID", "left_anti").withColumn("recency", recency(as_of))
+            customers = customers.join(last_labels, "CustomerID", "left").unionByName(older)
+        else:
+            customers = customers.withColumn("previous_segment", F.lit(None).cast("string"))
         change_kind = (
             F.when(F.col("previous_segment").isNull(), "new")
             .when(F.col("previous_segment") != F.col("segment"), "relabelled")
             .otherwise("same")
         )
-        updated = labels.join(before, "CustomerID", "left").withColumn("change_kind", change_kind)
-        return self.table.publish(updated, batch)
+        labels = label(customers, self.settings.segments).select(
+            "CustomerID", "segment", *RFM, "previous_segment", change_kind.alias("change_kind"), "last_purchase_at"
+        )
+        self.table.publish(labels, batch)
+        return self.read()

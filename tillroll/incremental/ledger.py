@@ -1,8 +1,9 @@
 """The stored clean table, which holds every distinct line once."""
 
 import logging
+from datetime import datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.periods import day_of, month_of
@@ -17,6 +18,20 @@ log = logging.getLogger(__name__)
 HISTORY_BATCH = 0
 
 
+def _stretches(feed: DataFrame, stretch: Column) -> list[Row]:
+    """In order of arrival, each stretch's ``earliest`` and ``latest`` time and a ``checksum`` of its message ids."""
+    summaries = feed.groupBy(stretch.alias("stretch")).agg(
+        F.min("received_at").alias("earliest"),
+        F.max("received_at").alias("latest"),
+        F.concat_ws("_", F.count("*"), F.hex(F.bit_xor(F.xxhash64("message_id")))).alias("checksum"),
+    )
+    return sorted(summaries.drop("stretch").collect())
+
+
+def _wall_clock(time: datetime) -> Column:
+    return F.lit(time.isoformat()).cast("timestamp_ntz")
+
+
 class Ledger(GrowingTable):
     """Clean lines with their ``first_received_at``, which is null for those of the history.
 
@@ -51,20 +66,20 @@ class Ledger(GrowingTable):
     def merge(self, feed: DataFrame, period: str = "month") -> list[int]:
         """Add the feed in batches, one per ``period`` (week, month, ...) of arrival; return those added.
 
-        Each batch leaves a receipt with a checksum of its message ids. Another run skips the periods
-        that have one, and so continues after a stop, but takes up a period again that has grown since.
+        A feed that lies within one period is cut into two halves instead. Each batch leaves a receipt
+        with a checksum of its message ids. Another run skips the periods that have one, and so
+        continues after a stop, but takes up a period again that has grown since.
         """
-        periods = feed.groupBy(F.trunc(day_of("received_at"), period)).agg(
-            F.min("received_at").cast("string"),
-            F.max("received_at").cast("string"),
-            F.concat_ws("_", F.count("*"), F.hex(F.bit_xor(F.xxhash64("message_id")))),
-        )
+        stretches = _stretches(feed, F.trunc(day_of("received_at"), period))
+        if len(stretches) == 1:
+            earliest, latest, _ = stretches[0]
+            stretches = _stretches(feed, F.col("received_at") > _wall_clock(earliest + (latest - earliest) // 2))
         added = []
-        for start, earliest, latest, checksum in sorted(periods.collect()):
-            receipt = f"{self.folder}/receipts/{start}_{checksum}"
+        for earliest, latest, checksum in stretches:
+            receipt = f"{self.folder}/receipts/{earliest.date()}_{checksum}"
             if not files.exists(self.spark, receipt):
-                bounds = (F.lit(time).cast("timestamp_ntz") for time in (earliest, latest))
-                added.append(self.add(feed.where(F.col("received_at").between(*bounds))))
+                arrived = F.col("received_at").between(_wall_clock(earliest), _wall_clock(latest))
+                added.append(self.add(feed.where(arrived)))
                 files.write_text(self.spark, receipt)
                 log.info("Merged the messages from %s to %s as batch %d", earliest, latest, added[-1])
         return added

@@ -6,53 +6,72 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.keys import is_one_of
+from tillroll.functions.money import AMOUNT_TYPE, line_revenue, rounded, total
 from tillroll.incremental.ledger import Ledger
-from tillroll.operators.orders import order_totals
-from tillroll.operators.revenue import monthly_revenue
 from tillroll.settings import CleaningRules
 from tillroll.sources import files
 from tillroll.sources.marts import MONTHLY_REVENUE
+from tillroll.sources.state import GrowingTable
 from tillroll.sources.tables import replace_partitions
 
 log = logging.getLogger(__name__)
 
+# The mart's distinct counts, and the column of a line that each one counts.
+COUNTS = {"invoices": "InvoiceNo", "customers": "CustomerID"}
+GAINS_SCHEMA = f"month string, revenue {AMOUNT_TYPE}, invoices bigint, customers bigint, new_lines bigint"
+
 
 class StoredMonths:
-    """The monthly mart in ``months``, a partition each, with the ``new_lines`` that the feed has added."""
+    """The monthly mart in ``months``, a partition each, with the ``new_lines`` that the feed has added.
+
+    No stored line is summed twice. Each batch leaves its ``gains`` per month: the exact revenue of its
+    new lines, and how many of its invoices and customers the month had not ``seen``.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, rules: CleaningRules = CleaningRules()):
         self.spark = spark
         self.ledger = Ledger(spark, folder, rules)
+        self.seen = GrowingTable(spark, f"{folder}/seen_in_month", "month string, field string, value string", "month")
+        self.gains = GrowingTable(spark, f"{folder}/month_gains", GAINS_SCHEMA)
         self.path, self.receipts = f"{folder}/months", f"{folder}/batches_in_months"
 
     def start_from(self, history: DataFrame) -> None:
         """Build the mart from the raw history, unless that has been done."""
         self.ledger.start_from(history)
-        self._catch_up()
+        self.catch_up()
 
     def apply(self, messages: DataFrame) -> list[str | None]:
         """Take in feed messages, and return the months that were replaced."""
         self.ledger.add(messages)
-        return self._catch_up()
+        return self.catch_up()
 
     def read(self) -> DataFrame:
         reader = self.spark.read.schema(f"{MONTHLY_REVENUE.schema}, new_lines bigint")
         return reader.parquet(self.path).select(*MONTHLY_REVENUE.columns, "new_lines")
 
-    def _catch_up(self) -> list[str | None]:
-        """Recount the months of all batches that the mart lacks, also of one that a stop has left behind.
-
-        Distinct counts cannot be added to, so a touched month is counted anew from its stored lines.
-        """
+    def catch_up(self) -> list[str | None]:
+        """Replace the months of all batches of the ledger that the mart lacks, and return them."""
         applied = {int(path.split("/")[-1]) for path in files.matching(self.spark, f"{self.receipts}/*")}
         pending = [batch for batch in self.ledger.batches() if batch not in applied]
         if not pending:
             return []
-        touched = list(self.ledger.rows_by_partition(self.ledger.read(pending)))
-        lines = self.ledger.read().where(is_one_of("month", touched))
-        orders = order_totals(lines, F.count("first_received_at").alias("new_lines"))
-        replace_partitions(monthly_revenue(orders, F.sum("new_lines").alias("new_lines")), self.path, "month")
+        touched = list({row.month for batch in pending for row in self._gains_of(batch).select("month").collect()})
+        sums = (F.sum(name).alias(name) for name in (*COUNTS, "new_lines"))
+        months = self.gains.read().where(is_one_of("month", touched)).groupBy("month")
+        replace_partitions(months.agg(rounded(total("revenue"), 0).alias("revenue_GBP"), *sums), self.path, "month")
         for batch in pending:
             files.write_text(self.spark, f"{self.receipts}/{batch}")
         log.info("Replaced %d months", len(touched))
         return touched
+
+    def _gains_of(self, batch: int) -> DataFrame:
+        lines = self.ledger.read([batch])
+        values = lines.unpivot("month", list(COUNTS.values()), "field", "value").distinct()
+        first_seen = self.seen.append_unseen(values, values.columns, batch)
+        sold = lines.select("month", line_revenue().alias("revenue"), "first_received_at")
+        gains = sold.unionByName(first_seen.drop("value"), allowMissingColumns=True).groupBy("month").agg(
+            total("revenue").alias("revenue"),
+            *(F.count_if(F.col("field") == field).alias(name) for name, field in COUNTS.items()),
+            F.count("first_received_at").alias("new_lines"),
+        )
+        return self.gains.append(gains, batch)

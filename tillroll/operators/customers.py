@@ -95,14 +95,14 @@ def combined(names: Iterable[str]) -> list[Column]:
     return [ways.get(name, F.sum)(name).alias(name) for name in names]
 
 
+def recency(as_of: date | Column) -> Column:
+    """The days from a customer's ``last_purchase_at`` to the as-of day."""
+    return F.datediff(F.lit(as_of), "last_purchase_at").cast("double")
+
+
 def with_rfm(totals: DataFrame, as_of: date | Column) -> DataFrame:
     """Add ``recency`` and ``monetary`` to totals, and leave out customers who spent under half a penny."""
-    return totals.withColumns(
-        {
-            "recency": F.datediff(F.lit(as_of), "last_purchase_at").cast("double"),
-            "monetary": rounded("revenue", 2),
-        }
-    ).where(F.col("monetary") > 0)
+    return totals.withColumns({"recency": recency(as_of), "monetary": rounded("revenue", 2)}).where("monetary > 0")
 
 
 def _basket_value() -> Column:

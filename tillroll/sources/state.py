@@ -5,7 +5,9 @@ time may write to a folder.
 """
 
 from collections.abc import Sequence
+from functools import reduce
 from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -16,8 +18,8 @@ from tillroll.functions.keys import is_one_of, same_key
 from tillroll.sources import files
 from tillroll.sources.tables import empty_table, write_table
 
-# Up to this many 64-bit hashes, a few hundred megabytes in memory, are broadcast.
-MAX_BROADCAST_HASHES = 10_000_000
+# Up to this many 64-bit hashes or ids, about a hundred megabytes in memory, are broadcast.
+MAX_BROADCAST_HASHES = 2_000_000
 
 
 def _with_hash_among(stored: DataFrame, few_rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -26,37 +28,113 @@ def _with_hash_among(stored: DataFrame, few_rows: DataFrame, key: Sequence[str])
     return stored.join(F.broadcast(hashes), F.xxhash64(*key) == F.col("key_hash"), "left_semi")
 
 
+def ids_of(changes: DataFrame, key: str) -> DataFrame:
+    """The ``key`` column of a stored table, to join a far larger one with. Few ids spare that one its shuffle."""
+    ids = changes.select(key)
+    return F.broadcast(ids) if changes.count() <= MAX_BROADCAST_HASHES else ids
+
+
+class _Part(NamedTuple):
+    """A folder with the batches from ``first`` to ``last``, which have been merged ``level`` times."""
+
+    first: int
+    last: int
+    level: int
+
+    @classmethod
+    def at(cls, path: str) -> "_Part":
+        numbers = [int(number) for number in path.rpartition("=")[2].split("_")]
+        return cls(*numbers) if len(numbers) > 1 else cls(numbers[0], numbers[0], 0)
+
+    @property
+    def name(self) -> str:
+        return f"merged={self.first}_{self.last}_{self.level}" if self.level else f"batch={self.first}"
+
+
 class GrowingTable:
-    """A table that gains a numbered batch of rows at a time, in ``<folder>/batch=<number>``."""
+    """A table that gains a numbered batch of rows at a time, in ``<folder>/batch=<number>``.
+
+    Batch 0 is the large opening load. Later ones are merged ``MERGED_AT_ONCE`` at a time, and so are
+    the merged folders in turn, which keeps the files to read few. Nothing is deleted here.
+    """
+
+    MERGED_AT_ONCE = 8
 
     def __init__(self, spark: SparkSession, folder: str, schema: str, partition: str | None = None):
         self.spark, self.folder, self.partition = spark, folder, partition
         self.schema = StructType.fromDDL(schema)
 
-    def _path(self, batch: int | str) -> str:
-        return f"{self.folder}/batch={batch}"
+    def _marker(self, part: _Part) -> str:
+        return f"{self.folder}/{part.name}/_COMPLETE"
+
+    def _all_parts(self) -> list[_Part]:
+        return [_Part.at(path) for path in files.matching(self.spark, f"{self.folder}/{{batch,merged}}=*")]
+
+    def _live_parts(self) -> list[_Part]:
+        """The complete folders that no complete merged one replaces, in order."""
+        live = []
+        for part in sorted(self._all_parts(), key=lambda part: (part.first, -part.last)):
+            if (not live or part.first > live[-1].last) and files.exists(self.spark, self._marker(part)):
+                live.append(part)
+        return live
+
+    def superseded(self) -> list[str]:
+        """The folders that have been merged into others, which housekeeping may remove."""
+        live = self._live_parts()
+        return [
+            f"{self.folder}/{part.name}"
+            for part in self._all_parts()
+            if any(wider.level > part.level and wider.first <= part.first <= wider.last for wider in live)
+        ]
 
     def batches(self) -> list[int]:
         """The numbers of the complete batches, in order."""
-        markers = files.matching(self.spark, f"{self._path('*')}/_COMPLETE")
-        return sorted(int(marker.split("/")[-2].removeprefix("batch=")) for marker in markers)
+        return [batch for part in self._live_parts() for batch in range(part.first, part.last + 1)]
+
+    def _scan(self, parts: Sequence[_Part]) -> DataFrame:
+        """The rows of some folders with their ``batch``, which a merged folder holds as a column."""
+        schema = StructType(list(self.schema)).add("batch", "integer")
+        single, merged = ([part for part in parts if bool(part.level) == kind] for kind in (False, True))
+        scans = [
+            self.spark.read.schema(schema)
+            .option("basePath", self.folder)
+            .parquet(*(f"{self.folder}/{part.name}" for part in alike))
+            .select(*schema.names)
+            for alike in (single, merged)
+            if alike
+        ]
+        return reduce(DataFrame.unionByName, scans) if scans else empty_table(self.spark, schema)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of the given batches, or of all complete ones."""
-        paths = [self._path(batch) for batch in (self.batches() if batches is None else batches)]
-        if not paths:
-            return empty_table(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
-        return reader.parquet(*paths).select(*self.schema.names)
+        parts = self._live_parts()
+        if batches is None:
+            return self._scan(parts).drop("batch")
+        holding = [part for part in parts if any(part.first <= batch <= part.last for batch in batches)]
+        return self._scan(holding).where(F.col("batch").isin(list(batches))).drop("batch")
+
+    def _write(self, rows: DataFrame, part: _Part) -> None:
+        write_table(rows, f"{self.folder}/{part.name}", self.partition)
+        files.write_text(self.spark, self._marker(part))
 
     def append(self, rows: DataFrame, batch: int) -> DataFrame:
         """Store ``rows`` as this batch unless it is complete already, and return the batch."""
-        marker = f"{self._path(batch)}/_COMPLETE"
-        if not files.exists(self.spark, marker):
-            write_table(rows, self._path(batch), self.partition)
-            files.write_text(self.spark, marker)
+        if batch not in self.batches():
+            self._write(rows, _Part(batch, batch, 0))
+        self._compact()
         return self.read([batch])
 
+    def _compact(self) -> None:
+        """Merge the latest folders while enough of them are of one level. A stop leaves the old ones in force."""
+        while True:
+            later = [part for part in self._live_parts() if part.first > 0]
+            alike = [part for part in later if part.level == later[-1].level]
+            if len(alike) < self.MERGED_AT_ONCE:
+                return
+            rows = self._scan(alike)
+            merged = _Part(alike[0].first, alike[-1].last, alike[0].level + 1)
+            self._write(rows if self.partition else rows.hint("rebalance"), merged)
+
     def append_unseen(self, rows: DataFrame, key: Sequence[str], batch: int) -> DataFrame:
         """As ``append``, for those of ``rows`` whose ``key`` no earlier batch holds.
 
@@ -69,8 +147,8 @@ class GrowingTable:
             rows = rows.alias("new").join(stored.alias("old"), same_key("new", "old", key), "left_anti")
         return self.append(rows, batch)
 
-    def rows_by_partition(self, rows: DataFrame) -> dict[str | None, int]:
-        """The number of ``rows`` in each partition. Partitions are calendar periods, and so are few."""
+    def rows_by_partition(self, rows: DataFrame) -> dict[str | int | None, int]:
+        """The number of ``rows`` in each partition. Partitions are calendar periods or a fixed number of buckets."""
         return dict(rows.groupBy(self.partition).count().collect())
 
     def possible_matches(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -57,7 +57,9 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
 
 
 def _overwrite(rows: DataFrame, path: str, partition: str | None, mode: str) -> DataFrame:
-    rows.write.mode("overwrite").option("partitionOverwriteMode", mode).parquet(path, partitionBy=partition)
+    # Unless rows are gathered first, every task writes a file to every partition. Spark splits the large ones.
+    writer = (rows.hint("rebalance", partition) if partition else rows).write
+    writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(path, partitionBy=partition)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return written.select(*rows.columns) if partition else written
 

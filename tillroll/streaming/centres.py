@@ -13,7 +13,7 @@ from tillroll.models.scaling import Z_COLUMNS, Scaling
 from tillroll.operators.cleaning import valid_lines
 from tillroll.operators.customers import day_after
 from tillroll.settings import Settings
-from tillroll.sources.state import GrowingTable
+from tillroll.sources.state import GrowingTable, ids_of
 from tillroll.streaming.customers import HistoryJob
 
 
@@ -43,7 +43,7 @@ class CentreScoring(HistoryJob):
         return self._scores()
 
     def _scores(self) -> DataFrame:
-        customers = self.totals.features().join(self.in_feed.read(), "CustomerID", "left_semi")
+        customers = self.totals.features().join(ids_of(self.in_feed.read(), "CustomerID"), "CustomerID", "left_semi")
         frozen = Scaling.load(self.spark, self.folder)
         return nearest_centre(customers, self.start_centres, frozen).drop("centre_name")
 
@@ -66,8 +66,8 @@ class OnlineClusters(HistoryJob):
         super().__init__(spark, folder, settings)
         self.totals = StoredTotals(spark, folder, settings.cleaning)
         point = ", ".join(f"{name} double" for name in Z_COLUMNS)
-        schema = f"CustomerID string, assigned_in int, cluster int, {point}"
-        self.assignments = GrowingTable(spark, f"{folder}/assignments", schema)
+        schema = f"CustomerID string, assigned_in int, cluster int, {point}, bucket int"
+        self.assignments = GrowingTable(spark, f"{folder}/assignments", schema, partition="bucket")
 
     def opening(self, history: DataFrame) -> DataFrame:
         self.totals.start_from(history)
@@ -95,13 +95,11 @@ class OnlineClusters(HistoryJob):
         """Assign the customers that this batch changed; per cluster, what that adds to its size and sums."""
         changed = self.totals.features(fitted_on).where(F.col("changed_in") == batch)
         place = ["cluster", *Z_COLUMNS]
-        now = self.assignments.append(
-            model.assign(changed).select("CustomerID", F.lit(batch).alias("assigned_in"), *place), batch
-        )
+        assigned = model.assign(changed).select("CustomerID", F.lit(batch).alias("assigned_in"), *place)
+        now = self.assignments.append(assigned.select("*", self.totals.bucket), batch)
         in_order = Window.partitionBy("CustomerID").orderBy("assigned_in")
         moves = (
-            self.assignments.read()
-            .join(now, "CustomerID", "left_semi")
+            self.assignments.possible_matches(now, ["CustomerID"])
             .withColumn("was", F.lag(F.struct(*place)).over(in_order))
             .where(F.col("assigned_in") == batch)
         )
