@@ -101,10 +101,15 @@ def test_a_stopped_rebuild_redoes_only_what_is_unfinished(spark, tmp_path, monke
     restarted, before = MartRebuild(spark, root, "monday"), csv_files(tmp_path)
     with pytest.raises(IncompleteMartsError, match="top_products"):
         restarted.marts()
+    for reader in (refresh_dashboard, chart_series):
+        with pytest.raises(IncompleteMartsError, match="has not finished"):
+            reader(spark, root)
 
     assert restarted.attempt(raw(spark, *SALES, line("booked since"))) == [TOP_PRODUCTS]
     assert [name for name, files in csv_files(tmp_path).items() if files != before[name]] == ["top_products"]
     assert_rows(restarted.totals(), TOTALS)
+    assert refresh_dashboard(spark, root)["headline"].first().customers == 3
+    assert dict(chart_series(spark, root).groupBy("chart").sum("value").collect())["month"] == 1526
     assert restarted.attempt(raw(spark)) == []
     assert MartRebuild(spark, root, "tuesday").unfinished() == list(MARTS)
 

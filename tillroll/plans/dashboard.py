@@ -76,7 +76,7 @@ def chart_series(spark: SparkSession, root: str) -> DataFrame:
 
     Points are numbered by sorting, since the order in which files are read is not the mart's.
     """
-    countries, months, segments, products = (mart.read(spark, root, required=True) for mart in CHARTED_MARTS)
+    countries, months, segments, products = read_marts(spark, root, CHARTED_MARTS, required=True).values()
     revenue = F.col("revenue_GBP")
     share = rounded_percent(F.col("customers"), F.sum("customers").over(Window.partitionBy()))
     charts = [

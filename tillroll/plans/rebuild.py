@@ -15,7 +15,7 @@ from tillroll.parallel import side_by_side
 from tillroll.plans.sales import Sales
 from tillroll.settings import Settings
 from tillroll.sources import files
-from tillroll.sources.marts import MARTS, Mart
+from tillroll.sources.marts import MARTS, Mart, close_run, open_run
 from tillroll.sources.schemas import CLEAN_SCHEMA
 from tillroll.sources.tables import write_table
 
@@ -28,7 +28,7 @@ class MartRebuild:
     A folder gets a marker with the run's id once it is written, and loses it when it is overwritten,
     so neither a half-written mart nor one from another run counts as complete. The first attempt
     stores the clean lines; later ones use those, so all five marts show the same sales even if the
-    history has grown in between.
+    history has grown in between. Until all five are complete, the dashboard and the charts refuse them.
     """
 
     def __init__(self, spark: SparkSession, root: str, run_id: str, settings: Settings = Settings()):
@@ -60,7 +60,10 @@ class MartRebuild:
         unfinished = self.unfinished()
         if due := [mart for mart in wanted if mart in unfinished]:
             sales = self._sales(raw)
+            open_run(self.spark, self.root, self.run_id)
             side_by_side(self.spark, lambda mart: self._complete(mart, sales), due)
+        if not self.unfinished():
+            close_run(self.spark, self.root)
         return due
 
     def marts(self) -> dict[Mart, DataFrame]:

@@ -20,7 +20,7 @@ from tillroll.plans.sales import Sales
 from tillroll.settings import Settings
 from tillroll.sources import files
 from tillroll.sources.export import read_export
-from tillroll.sources.marts import COUNTRY_REVENUE, MONTHLY_REVENUE, SEGMENT_SUMMARY, Mart
+from tillroll.sources.marts import COUNTRY_REVENUE, MONTHLY_REVENUE, SEGMENT_SUMMARY, Mart, close_run, open_run
 from tillroll.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -81,7 +81,9 @@ def run_segmentation(
     """
     tally = materialize(tally_lines(read_export(spark, export_folder), settings.cleaning), "tally")
     sales = Sales(kept_lines(tally), settings)
+    open_run(spark, output, spark.sparkContext.applicationId)
     marts = sales.write_marts(output)
+    close_run(spark, output)
     register_views(sales)
     report = render_sections(spark, _report_sections(tally, sales, marts))
     files.write_text(spark, f"{output}/report.txt", report)

@@ -22,6 +22,12 @@ def exists(spark: SparkSession, pattern: str) -> bool:
     return bool(file_system.globStatus(location))
 
 
+def has_content(spark: SparkSession, path: str) -> bool:
+    """Whether a file exists and is not empty."""
+    file_system, location = _locate(spark, path)
+    return file_system.exists(location) and file_system.getFileStatus(location).getLen() > 0
+
+
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of a small file, such as one of settings."""
     content = spark.read.text(path, wholetext=True).first()

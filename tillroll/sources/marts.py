@@ -1,12 +1,12 @@
 """The five marts: CSV folders with a header, as marketing and the dashboard read them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.errors import NoDataError
+from tillroll.errors import IncompleteMartsError, NoDataError
 from tillroll.sources import files
 from tillroll.sources.schemas import CSV_QUOTING
 from tillroll.sources.tables import empty_table
@@ -91,8 +91,23 @@ TOP_PRODUCTS = Mart(
     order=lambda: [F.desc("revenue_GBP"), F.asc_nulls_last("StockCode"), F.asc_nulls_last("Description")],
 )
 MARTS = (CUSTOMER_SEGMENTS, MONTHLY_REVENUE, COUNTRY_REVENUE, SEGMENT_SUMMARY, TOP_PRODUCTS)
+# A file beside the marts. It names the run that is replacing them, and is empty once that has finished.
+OPEN_RUN = "_OPEN_RUN"
 
 
-def read_marts(spark: SparkSession, root: str) -> dict[Mart, DataFrame]:
-    """All five marts under ``root``; a missing one is empty."""
-    return {mart: mart.read(spark, root) for mart in MARTS}
+def open_run(spark: SparkSession, root: str, run_id: str) -> None:
+    """Keep readers away from the marts under ``root`` until ``close_run``, however the run ends."""
+    files.write_text(spark, f"{root}/{OPEN_RUN}", run_id)
+
+
+def close_run(spark: SparkSession, root: str) -> None:
+    files.write_text(spark, f"{root}/{OPEN_RUN}")
+
+
+def read_marts(
+    spark: SparkSession, root: str, wanted: Iterable[Mart] = MARTS, required: bool = False
+) -> dict[Mart, DataFrame]:
+    """The marts under ``root``, unless a run has replaced only some. A missing one is empty unless ``required``."""
+    if files.has_content(spark, f"{root}/{OPEN_RUN}"):
+        raise IncompleteMartsError(f"The run named in {root}/{OPEN_RUN} has not finished writing the marts")
+    return {mart: mart.read(spark, root, required) for mart in wanted}
