@@ -12,14 +12,14 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from tests.support import assert_matches_sql, assert_rows, clean, configured, frame, line, run_sql
-from tillroll.errors import NoDataError, OversizedInputError
+from tillroll.errors import NoDataError
 from tillroll.models import diagnostics, repurchase, spend
-from tillroll.models.centres import MAX_CENTRES, nearest_centre
+from tillroll.models.centres import MAX_CENTRES_IN_PLAN, nearest_centre
 from tillroll.models.kmeans import ClusterModel, cluster
 from tillroll.models.mixture import soft_segments
 from tillroll.models.scaling import MODEL_FEATURES, Z_COLUMNS, Scaling
 from tillroll.operators.segments import label
-from tillroll.queries import customers_sql, models, models_sql, quality_sql, segments_sql
+from tillroll.queries import customers_sql, models, models_sql, quality_sql, segments_sql, shop_sql
 from tillroll.queries.shop import Shop
 from tillroll.settings import ClusterSettings
 
@@ -139,14 +139,13 @@ def test_kmeans_from_given_centres_equals_twenty_plain_iterations(spark, shop):
     assert_rows(models.kmeans_from_start_centres(spark, shop), expected)
 
 
-def test_start_centres_must_be_usable_and_few(spark):
+def test_start_centres_must_be_usable_and_may_be_many(spark):
     def nearest_of(count: int, value: Column):
         given = spark.range(count).toDF("centre_id").withColumns(dict.fromkeys(["centre_name", *MODEL_FEATURES], value))
         return nearest_centre(feature_table(spark, [[41.6] * 7]), given, Scaling((0.0,) * 7, (1.0,) * 7))
 
-    assert nearest_of(MAX_CENTRES, F.col("centre_id")).first().centre_id == 42
-    with pytest.raises(OversizedInputError):
-        nearest_of(MAX_CENTRES + 1, F.col("centre_id"))
+    for count in (MAX_CENTRES_IN_PLAN, 1001, 20_000):
+        assert nearest_of(count, F.col("centre_id")).first()[1:] == (42, "42", pytest.approx(7 * 0.4**2))
     with pytest.raises(NoDataError):
         nearest_of(2, F.lit(float("nan")))
 
@@ -266,7 +265,7 @@ def test_a_history_too_short_to_learn_from_ranks_by_recency(spark):
     days = {"1": date(2024, 1, 1), "2": date(2024, 1, 21), "3": date(2024, 4, 29)}
     outcome = repurchase.backtest(clean(spark, *(line(who, at=str(day)) for who, day in days.items())))
     assert_rows(outcome.predictions, [("1", 30.0, False, 0.75), ("2", 10.0, False, 0.9)])
-    assert outcome.model_auc is None
+    assert (outcome.method, outcome.model_auc) == ("recency rule", None)
 
 
 def test_lift_counts_outcomes_by_band_and_keeps_equal_probabilities_together(spark):
@@ -297,6 +296,22 @@ def test_the_spend_forecast_ranks_a_held_out_period_better_than_the_last_periods
     assert result.expected_GBP.rank().corr(actual) > last_period.corr(actual) > 0
 
 
+@pytest.mark.parametrize(
+    ("start", "days", "tolerance"),
+    [(date(2024, 11, 30), 63, 0.15), (date(2024, 9, 1), 90, 0.2)],
+    ids=["feed", "autumn"],
+)
+def test_the_spend_forecast_has_the_level_of_what_is_then_spent(spark, sample_shop, start, days, tolerance):
+    """The total is within the tolerance, and the largest account's figure within twice that."""
+    result = by_customer(spend.forecast(Shop(spark, sample_shop).stored_lines(), start, timedelta(days)))
+    later = f"""{shop_sql.HISTORY_AND_FEED} SELECT CustomerID, sum(TotalPrice) AS spent FROM all_clean
+        WHERE sale_day - DATE '{start}' BETWEEN 0 AND {days - 1} GROUP BY CustomerID"""
+    spent = table(sample_shop, later).spent.reindex(result.index, fill_value=0)
+    assert result.expected_GBP.sum() == pytest.approx(spent.sum(), rel=tolerance)
+    assert result.expected_GBP[spent.idxmax()] == pytest.approx(spent.max(), rel=2 * tolerance)
+    assert set(result.method) == {"logistic regression, spend regression, seasonal"}
+
+
 def test_the_spend_forecast_covers_every_labelled_customer(spark, awkward_shop):
     result = models.spend_forecast(spark, awkward_shop)
     labels = f"SELECT CustomerID, segment FROM ({segments_sql.SEGMENT_LABELS})"
@@ -308,10 +323,21 @@ def test_the_spend_forecast_covers_every_labelled_customer(spark, awkward_shop):
 
 @pytest.mark.parametrize(
     ("days", "expected"),
-    [(["2024-04-21"], (0.9, 30.0, 27.0)), (["2024-01-01", "2024-04-21"], (0.9, 60.0, 54.0))],
+    [
+        (["2024-04-21"], (0.9, 30.0, 27.0, "recency rule, average basket, no season")),
+        (["2024-01-01", "2024-04-21"], (0.9, 66.67, 60.0, "recency rule, spend regression, no season")),
+    ],
     ids=["no buyer", "one buyer"],
 )
 def test_a_spend_forecast_from_almost_nothing_ignores_later_lines(spark, days, expected):
     known = [line(invoice=day, at=day, quantity=str(3 * number)) for number, day in enumerate(days, start=1)]
     lines = clean(spark, *known, line(at="2024-05-01", price="9000"), line("2", at="2024-05-01"))
     assert_rows(spend.forecast(lines, date(2024, 5, 1)), [("1", "New / One-Time", *expected)])
+
+
+def test_drift_is_the_stability_index_of_the_bands(spark):
+    """Two bands held two customers each, and now hold one and three: with the added halves, 30% and 70%."""
+    low, high = [1.0] * 7, [5.0] * 7
+    before, now = feature_table(spark, [low, low, high, high]), feature_table(spark, [low, high, high, high])
+    index = 0.2 * np.log(0.7 / 0.3)
+    assert_rows(diagnostics.feature_drift(before, now), [(name, 3.0, 4.0, index, False) for name in MODEL_FEATURES])

@@ -9,10 +9,6 @@ class NoDataError(JobError):
     """An input is missing, or nothing usable is left of it."""
 
 
-class OversizedInputError(JobError):
-    """A table that is meant to hold a few settings holds far more rows."""
-
-
 class IncompleteMartsError(JobError):
     """Marts were asked for while their rebuild is unfinished."""
 

@@ -7,14 +7,17 @@ identity from run to run. Each iteration here is one aggregation that returns a
 import math
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.errors import NoDataError, OversizedInputError
+from tillroll.errors import NoDataError
 from tillroll.models.scaling import MODEL_FEATURES, Z_COLUMNS, Point, Scaling, training_points
 
-# Centres are parameters of a model and become part of the plan, so their number is checked.
-MAX_CENTRES = 1000
+# Up to so many centres are written into the plan. More travel to the tasks as a matrix.
+MAX_CENTRES_IN_PLAN = 64
+_DISTANCES_AT_ONCE = 2**20
 
 
 def centre_array(centres: Sequence[Point]) -> Column:
@@ -24,7 +27,8 @@ def centre_array(centres: Sequence[Point]) -> Column:
 
 def centre_table(spark: SparkSession, centres: Sequence[Point]) -> DataFrame:
     """The centres as rows of ``cluster`` and ``centre``."""
-    return spark.tvf.posexplode(centre_array(centres)).toDF("cluster", "centre")
+    numbers = pa.array(range(len(centres)), pa.int32())
+    return spark.createDataFrame(pa.table({"cluster": numbers, "centre": pa.array(centres, pa.list_(pa.float64()))}))
 
 
 def _squared_distance(centre: Point) -> Column:
@@ -32,8 +36,26 @@ def _squared_distance(centre: Point) -> Column:
     return F.expr(" + ".join(terms))
 
 
+def _nearest_of_many(centres: Sequence[Point]) -> Column:
+    matrix, step = np.array(centres), max(1, _DISTANCES_AT_ONCE // len(centres))
+
+    @F.arrow_udf("struct<cluster: int, sq_distance: double>")
+    def nearest_of_many(points: pa.Array) -> pa.Array:
+        coordinates = points.flatten().to_numpy().reshape(len(points), -1)
+        clusters, shortest = np.empty(len(points), np.int32), np.empty(len(points))
+        for first in range(0, len(points), step):
+            block = slice(first, first + step)
+            distances = sum((coordinates[block, [axis]] - along) ** 2 for axis, along in enumerate(matrix.T))
+            clusters[block], shortest[block] = distances.argmin(axis=1), distances.min(axis=1)
+        return pa.StructArray.from_arrays([clusters, shortest], ["cluster", "sq_distance"])
+
+    return nearest_of_many(F.array(*Z_COLUMNS))
+
+
 def assign(points: DataFrame, centres: Sequence[Point]) -> DataFrame:
     """Add ``cluster``, the index of the nearest centre (the lowest in a tie), and ``sq_distance`` to it."""
+    if len(centres) > MAX_CENTRES_IN_PLAN:
+        return points.select("*", F.inline(F.array(_nearest_of_many(centres))))
     shortest = F.array_min("distances")
     nearest = (F.array_position("distances", shortest) - 1).cast("int")
     measured = points.withColumn("distances", F.array(*map(_squared_distance, centres)))
@@ -61,23 +83,24 @@ def refine(points: DataFrame, centres: Sequence[Point], iterations: int) -> list
 def _usable(start_centres: DataFrame) -> list[Row]:
     """The given centres whose values are all finite, by ``centre_id``, each with its ``plain`` point."""
     table = start_centres.select("centre_id", "centre_name", F.array(*MODEL_FEATURES).alias("plain"))
-    given = table.take(MAX_CENTRES + 1)
-    if len(given) > MAX_CENTRES:
-        raise OversizedInputError(f"There are more than {MAX_CENTRES} start centres")
-    if usable := [row for row in given if all(map(math.isfinite, row.plain))]:
+    if usable := [row for row in table.collect() if all(map(math.isfinite, row.plain))]:
         return sorted(usable)
     raise NoDataError("No start centre has finite values for all model features")
 
 
+def _identities(spark: SparkSession, given: Sequence[Row]) -> DataFrame:
+    """The ``centre_id`` and ``centre_name`` of each ``cluster``."""
+    names = {name: [row[name] for row in given] for name in ("centre_id", "centre_name")}
+    table = pa.table({"cluster": range(len(given)), **names})
+    return spark.createDataFrame(table, "cluster int, centre_id bigint, centre_name string")
+
+
 def nearest_centre(customers: DataFrame, start_centres: DataFrame, scaling: Scaling) -> DataFrame:
     """Give each customer the nearest of ``start_centres``, which are in plain units and do not move."""
     given = _usable(start_centres)
-    return assign(scaling.apply(customers), [scaling.standardise(row.plain) for row in given]).select(
-        "CustomerID",
-        F.get(F.lit([row.centre_id for row in given]), "cluster").cast("bigint").alias("centre_id"),
-        F.get(F.lit([row.centre_name for row in given]), "cluster").alias("centre_name"),
-        "sq_distance",
-    )
+    assigned = assign(scaling.apply(customers), [scaling.standardise(row.plain) for row in given])
+    named = assigned.join(_identities(customers.sparkSession, given), "cluster")
+    return named.select("CustomerID", "centre_id", "centre_name", "sq_distance")
 
 
 def refined_centres(customers: DataFrame, start_centres: DataFrame, iterations: int = 20) -> DataFrame:
@@ -92,12 +115,8 @@ def refined_centres(customers: DataFrame, start_centres: DataFrame, iterations:
     )
     return (
         centre_table(customers.sparkSession, centres)
+        .join(_identities(customers.sparkSession, given), "cluster")
         .join(members, "cluster", "left")
         .fillna(0, ["customers", "cost"])
-        .select(
-            F.get(F.lit([row.centre_id for row in given]), "cluster").cast("bigint").alias("centre_id"),
-            "customers",
-            "cost",
-            *scaling.in_plain_units(F.col("centre")),
-        )
+        .select("centre_id", "customers", "cost", *scaling.in_plain_units(F.col("centre")))
     )

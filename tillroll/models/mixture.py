@@ -52,6 +52,8 @@ class Mixture:
             if likelihood - reached < TOLERANCE:
                 break
             reached = likelihood
+        else:
+            log.warning("The mixture was still improving after %d iterations", MAX_ITERATIONS)
         return mixture
 
     def posterior(self) -> Callable[[np.ndarray], tuple[np.ndarray, np.ndarray]]:

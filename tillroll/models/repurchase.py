@@ -25,6 +25,14 @@ HORIZON = timedelta(days=90)
 REGULARISATION = 0.05
 
 
+@dataclass(frozen=True)
+class Predictor:
+    """A step that adds a prediction to a feature table, and the ``method`` that the training data allowed."""
+
+    method: str
+    apply: Callable[[DataFrame], DataFrame]
+
+
 @dataclass(frozen=True)
 class Backtest:
     """Predictions for the test period, and how well they and plain recency rank the customers.
@@ -33,6 +41,7 @@ class Backtest:
     """
 
     predictions: DataFrame
+    method: str
     model_auc: float | None
     recency_auc: float | None
 
@@ -68,7 +77,7 @@ def _inputs() -> Column:
     return array_to_vector(F.array("recency", *map(F.log1p, MODEL_FEATURES))).alias("features")
 
 
-def learn(training: DataFrame, horizon: timedelta) -> Callable[[DataFrame], DataFrame]:
+def learn(training: DataFrame, horizon: timedelta) -> Predictor:
     """Fit a logistic regression to ``examples``; the result adds ``probability`` to a feature table.
 
     If the training period shows one outcome only there is nothing to learn, and the chance simply
@@ -76,11 +85,16 @@ def learn(training: DataFrame, horizon: timedelta) -> Callable[[DataFrame], Data
     """
     if not _has_both_outcomes(training):
         log.warning("The training period lacks buyers or non-buyers; ranking by recency instead")
-        return lambda rows: rows.withColumn("probability", horizon.days / (horizon.days + F.col("recency")))
+        falling = horizon.days / (horizon.days + F.col("recency"))
+        return Predictor("recency rule", lambda rows: rows.withColumn("probability", falling))
     estimator = LogisticRegression(regParam=REGULARISATION, probabilityCol="chances")
     model = estimator.fit(training.select(_inputs(), _label()))
     probability = vector_to_array(F.col("chances"))[1].alias("probability")
-    return lambda rows: model.transform(rows.select("*", _inputs())).select(*rows.columns, probability)
+
+    def with_probability(rows: DataFrame) -> DataFrame:
+        return model.transform(rows.select("*", _inputs())).select(*rows.columns, probability)
+
+    return Predictor("logistic regression", with_probability)
 
 
 def area_under_roc(rows: DataFrame, score: Column) -> float:
@@ -96,14 +110,14 @@ def backtest(lines: DataFrame, horizon: timedelta = HORIZON) -> Backtest:
     ``lines`` should be a stored table.
     """
     training, test = consecutive_periods(lines, F.date_sub(as_of_day(lines), horizon.days), horizon)
-    predict = learn(training, horizon)
-    predictions = predict(test).select("CustomerID", "recency", "bought_again", "probability")
+    predictor = learn(training, horizon)
+    predictions = predictor.apply(test).select("CustomerID", "recency", "bought_again", "probability")
     if not _has_both_outcomes(test):
         log.warning("The test period lacks buyers or non-buyers; there is no ROC curve")
-        return Backtest(predictions, None, None)
+        return Backtest(predictions, predictor.method, None, None)
     areas = [area_under_roc(predictions, score) for score in (F.col("probability"), -F.col("recency"))]
     log.info("Area under the ROC curve: %.4f for the model, %.4f for recency alone", *areas)
-    return Backtest(predictions, *areas)
+    return Backtest(predictions, predictor.method, *areas)
 
 
 def lift(predictions: DataFrame, bands: int = 10) -> DataFrame:

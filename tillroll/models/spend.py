@@ -1,27 +1,42 @@
-"""What each customer can be expected to spend next: their chance of buying, times their spend if they do."""
+"""What each customer can be expected to spend next.
 
-from collections.abc import Callable
+How the spend divides among customers is learned from the horizon just past: their chance of buying,
+times their spend if they do. How much it comes to in all is a matter of the season, and is taken from
+the same days a year earlier.
+"""
+
+import logging
 from datetime import date, timedelta
 
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillroll.functions.money import as_double, total
 from tillroll.functions.periods import day_of
 from tillroll.models import repurchase
+from tillroll.models.repurchase import Predictor
 from tillroll.models.scaling import MODEL_FEATURES
-from tillroll.operators.customers import as_of_day, rfm
+from tillroll.operators.customers import as_of_day, known_on, rfm
 from tillroll.operators.orders import order_totals
 from tillroll.operators.segments import label
 from tillroll.settings import SegmentRules
+from tillroll.sources.scratch import materialize
+
+log = logging.getLogger(__name__)
+
+# Fifty-two weeks, so that weekdays match.
+YEAR_DAYS = 364
+# With so many orders in the last horizon, a customer's own spend counts as much as the models' estimate.
+CREDIBLE_ORDERS = 10
 
 
 def _with_inputs(rows: DataFrame) -> DataFrame:
     return rows.withColumn("features", array_to_vector(F.array(*map(F.log1p, MODEL_FEATURES))))
 
 
-def learn_amount(training: DataFrame) -> Callable[[DataFrame], DataFrame]:
+def learn_amount(training: DataFrame) -> Predictor:
     """Fit the spend of the buyers among ``examples``; the result adds ``if_buying_GBP`` to a feature table.
 
     The regression is on logarithms, so that a reseller counts as one customer. Turned back into pounds
@@ -30,11 +45,35 @@ def learn_amount(training: DataFrame) -> Callable[[DataFrame], DataFrame]:
     """
     buyers = _with_inputs(training.where(F.col("spent") > 0)).withColumn("label", F.ln("spent"))
     if buyers.isEmpty():
-        return lambda rows: rows.withColumn("if_buying_GBP", F.col("avg_basket_value"))
+        log.warning("Nobody bought again in the training period; expecting each customer's average basket instead")
+        return Predictor("average basket", lambda rows: rows.withColumn("if_buying_GBP", F.col("avg_basket_value")))
     model = LinearRegression(regParam=repurchase.REGULARISATION).fit(buyers)
     smearing = model.transform(buyers).agg(F.avg(F.exp(F.col("label") - F.col("prediction")))).first()[0]
     amount = (F.exp("prediction") * smearing).alias("if_buying_GBP")
-    return lambda rows: model.transform(_with_inputs(rows)).select(*rows.columns, amount)
+    return Predictor("spend regression", lambda rows: model.transform(_with_inputs(rows)).select(*rows.columns, amount))
+
+
+def season(orders: DataFrame, as_of: Column, horizon: timedelta) -> float | None:
+    """The revenue to expect in the horizon from ``as_of``, as a multiple of that in the horizon before it.
+
+    It is the revenue of the same days a year earlier, times the growth since then, as far as the last
+    horizon has days a year earlier to compare with. None if the history does not reach back a year.
+    """
+    days_ago = F.datediff(as_of, day_of())
+    reach = orders.agg(F.max(days_ago)).first()[0] or 0
+    if not horizon.days <= YEAR_DAYS <= reach:
+        return None
+
+    def revenue(latest: int, days: int) -> Column:
+        return as_double(total(F.when(days_ago.between(latest, latest + days - 1), F.col("revenue"))))
+
+    compared = min(horizon.days, reach - YEAR_DAYS)
+    periods = (YEAR_DAYS - horizon.days + 1, horizon.days), (1, horizon.days), (1, compared), (YEAR_DAYS + 1, compared)
+    year_ago, just_past, lately, lately_year_ago = orders.agg(*(revenue(*period) for period in periods)).first()
+    if not (year_ago and just_past):
+        return None
+    growth = (lately / lately_year_ago) ** (compared / horizon.days) if lately and lately_year_ago else 1
+    return growth * year_ago / just_past
 
 
 def forecast(
@@ -45,19 +84,36 @@ def forecast(
 ) -> DataFrame:
     """Every labelled customer's ``probability`` of buying in the horizon from ``as_of``, and ``expected_GBP``.
 
-    Both parts are learned from the horizon just before that day, and later lines play no role. Seasons
-    are not modelled: the overall level is that of the period learned from. ``lines`` should be a stored table.
+    The more orders a customer placed in the last horizon, the more their own spend then replaces the
+    models' estimate, which would shrink a large account. All amounts are scaled so that they add up to
+    what known customers spent then, times the ``season``. ``method`` names the parts that the history
+    allowed. Lines from ``as_of`` on play no role. ``lines`` should be a stored table.
     """
-    as_of = F.lit(as_of) if as_of else as_of_day(lines)
-    training, current = repurchase.consecutive_periods(lines, as_of, horizon)
-    with_chance, with_amount = repurchase.learn(training, horizon), learn_amount(training)
+    day = F.lit(as_of) if as_of else as_of_day(lines)
+    orders = materialize(order_totals(known_on(lines, day)), "orders")
+    training, current = repurchase.consecutive_periods(lines, day, horizon)
+    chance, amount, factor = repurchase.learn(training, horizon), learn_amount(training), season(orders, day, horizon)
     # The models see dated lines only, whereas undated ones count for a label.
-    labelled = label(rfm(order_totals(lines.where(day_of().isNull() | (day_of() < as_of))), as_of), rules)
-    customers = current.join(labelled.select("CustomerID", "segment"), "CustomerID")
-    return with_amount(with_chance(customers)).select(
+    labels = label(rfm(orders, day), rules).select("CustomerID", "segment")
+    lately = (
+        orders.where(day_of() >= F.date_sub(day, horizon.days))
+        .groupBy("CustomerID")
+        .agg(as_double(total("revenue")).alias("own_spend"), F.count_distinct("InvoiceNo").alias("own_orders"))
+    )
+    customers = current.join(labels, "CustomerID").join(lately, "CustomerID", "left").fillna(0, lately.columns[1:])
+    trust = F.col("own_orders") / (F.col("own_orders") + CREDIBLE_ORDERS)
+    blended = (trust * F.col("own_spend") + (1 - trust) * F.col("if_buying_GBP")).alias("unscaled")
+    predicted = amount.apply(chance.apply(customers)).select("CustomerID", "segment", "probability", blended)
+    estimates = materialize(predicted, "estimates")
+
+    estimated = estimates.agg(F.sum(F.col("probability") * F.col("unscaled"))).first()[0]
+    spent = training.agg(F.sum("spent")).first()[0]
+    if_buying = F.col("unscaled") * (spent / estimated if spent and estimated else 1) * (factor or 1)
+    return estimates.select(
         "CustomerID",
         "segment",
         "probability",
-        F.round("if_buying_GBP", 2).alias("if_buying_GBP"),
-        F.round(F.col("probability") * F.col("if_buying_GBP"), 2).alias("expected_GBP"),
+        F.round(if_buying, 2).alias("if_buying_GBP"),
+        F.round(F.col("probability") * if_buying, 2).alias("expected_GBP"),
+        F.lit(f"{chance.method}, {amount.method}, {'seasonal' if factor else 'no season'}").alias("method"),
     )

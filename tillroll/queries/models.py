@@ -3,6 +3,7 @@
 from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tillroll.models import centres, diagnostics, mixture, repurchase, spend
 from tillroll.models.scaling import Z_COLUMNS, Scaling
@@ -91,7 +92,8 @@ def repurchase_model(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def repurchase_lift(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether the predicted chances came true, tenth by tenth, and how many churners a campaign would reach."""
-    return repurchase.lift(repurchase_model(spark, data_dir))
+    backtest = repurchase.backtest(Shop(spark, data_dir).stored_lines("Description"))
+    return repurchase.lift(backtest.predictions).withColumn("method", F.lit(backtest.method))
 
 
 def spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
