@@ -44,6 +44,8 @@ def test_jobs_on_the_history(run):
     assert run(f'sql @raw_lines "{statement}"')[1] == ["Champion", "600.0"]
     assert run("rfm @raw_lines @out --clean @out --as-of 2024-05-11")[1][:3] == ["recency", "2", "10.0"]
     assert run("winback @raw_lines @out") == [["Exported", "0", "customers"]]
+    assert [row[0] for row in run("audiences @raw_lines @out")[1:]] == ["conversion", "loyalty"]
+    assert ["customer", "2"] in run("star @raw_lines @out --clean @out")
     assert run("backfill @raw_lines @out")[1] == ["2024-05", "Champion", "1", "600.0", "1"]
     run("fit @raw_lines @model")
     assert ["1", "True", "1"] in run("score @raw_lines @model @out --feed @feed")
@@ -57,6 +59,7 @@ def test_updates_can_share_one_store(run):
 
 def test_streaming_jobs(run):
     assert ["Côte", "10.0", "1"] in run("watch-export @export @countries")
+    assert ["C\ufffdte", "10.0", "1"] in run("watch-export @export @misread --encoding UTF-8")
     assert run("stream monthly-revenue @feed @months")[1] == ["2024-05", "10.0", "1", "1"]
     assert len(run("follow customer-segments @raw_lines @feed @segments")) == 1 + 3
 

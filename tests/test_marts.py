@@ -74,6 +74,14 @@ def test_the_main_job_writes_marts_report_and_views_and_can_be_repeated(spark, t
     assert_rows(spark.sql("SELECT CustomerID, segment FROM customers JOIN transactions USING (CustomerID)"), labels)
     assert (output / "report.txt").read_text() == run.report
     assert run.report.splitlines()[3].split() == ["9", "4", "5", "4", "4", "3", "2024-05-02"]
+    assert all(shown in run.report for shown in ("Raw schema", "First rows: labelled", "£5 CAFÉ"))
+    inspection = run.inspection()
+    sizes = [("raw", 9, 5), ("rfm", 4, 4), ("features", 4, 4), ("labelled", 3, 3)]
+    assert_rows(inspection.groupBy("stage", "stage_rows").count(), sizes)
+    first = {row.stage: row for row in inspection.where("row_no = 1").collect()}
+    assert (first["raw"].raw_schema[0], first["raw"].record) == ("InvoiceNo string", list(SALES[0]))
+    assert first["rfm"][5:] == (" 1", 1.0, 1, 600.0, *[None] * 8)
+    assert (first["features"].avg_basket_value, first["labelled"].segment) == (600.0, "Champion")
 
 
 @pytest.mark.parametrize("useless", [line(customer=""), line(at="unknown")], ids=["no line", "no date"])

@@ -72,6 +72,7 @@ DEFINITIONS = {
     sales.product_revenue_ranking: sales_sql.PRODUCT_REVENUE_RANKING,
     sales.description_conflicts: sales_sql.DESCRIPTION_CONFLICTS,
     sales.product_cancellations: sales_sql.PRODUCT_CANCELLATIONS,
+    sales.mispriced_lines: sales_sql.MISPRICED_LINES,
     dashboard.dashboard_refresh: dashboard_sql.DASHBOARD_HEADLINE,
     dashboard.chart_series: dashboard_sql.CHART_SERIES,
     dashboard.segment_filter_choices: dashboard_sql.SEGMENT_FILTER_CHOICES,
@@ -83,6 +84,7 @@ DEFINITIONS = {
     updates.refresh_touched_months: updates_sql.REFRESHED_MONTHS,
     streams.stream_clean_lines: streams_sql.CLEAN_FEED_LINES,
     streams.stream_daily_revenue: streams_sql.DAILY_REVENUE,
+    streams.corrected_daily_revenue: streams_sql.CORRECTED_DAILY_REVENUE,
     streams.stream_monthly_revenue: streams_sql.MONTHLY_FEED_REVENUE,
     streams.stream_top_products: streams_sql.WEEKLY_TOP_PRODUCTS,
     streams.stream_feed_quality: streams_sql.HOURLY_FEED_QUALITY,

@@ -90,6 +90,12 @@ def test_daily_revenue_sets_every_late_message_aside_once(spark, awkward_shop, t
     assert len(late) == len(set(late)) == result.agg(F.sum("late_messages")).first()[0]
 
 
+def test_late_messages_are_folded_in_once_however_often_that_is_done(spark, awkward_shop, tmp_path):
+    job = feed.CorrectedDailyRevenue(spark, str(tmp_path / "job"))
+    run_roughly(spark, job, awkward_shop, tmp_path / "landing")
+    assert_matches_sql(job.result(), awkward_shop, streams_sql.CORRECTED_DAILY_REVENUE)
+
+
 def test_a_product_returns_to_the_list_with_its_full_revenue(spark, tmp_path):
     sales = [("A", "10"), ("B", "15"), ("A", "6")]
     for number, (code, price) in enumerate(sales):

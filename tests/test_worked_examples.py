@@ -3,13 +3,13 @@
 The latest sale is on 30 June 2024, so recency is counted from 1 July. Nothing was sold in February or May.
 """
 
-from datetime import datetime
+from datetime import date, datetime
 
 import pytest
 
-from tests.support import assert_rows, line, write_shop
+from tests.support import assert_rows, line, message, write_shop
 from tillroll.functions.rules import AT_RISK, CHAMPION, NEW, REGULAR, UNLABELLED
-from tillroll.queries import customers, sales, segments
+from tillroll.queries import customers, sales, segments, streams
 
 LINES = [
     line("ann", "1", "2024-01-01", quantity="10", price="10"),
@@ -128,3 +128,20 @@ def test_a_recent_newcomer_only_counts_for_as_long_as_they_have_waited(spark, tm
     visits = {"quick": ["01-01", "01-06"], "slow": ["01-01", "01-31"], "never": ["01-01"], "recent": ["01-21"]}
     shop = write_shop(tmp_path, *(line(who, day, f"2024-{day}") for who, days in visits.items() for day in days))
     assert_rows(customers.repeat_purchase_curve(spark, shop), [(0, 5, 4, 1, 25.0), (0, 30, 2, 1, 62.5)])
+
+
+def test_a_price_must_be_more_than_tenfold_off_the_median(spark, tmp_path):
+    prices = ["0.029", "0.03", "0.2", "0.4", "3", "3.01"]
+    shop = write_shop(tmp_path, *(line(quantity="2", price=price) for price in prices), line(code="B", price="900"))
+    found = sales.mispriced_lines(spark, shop).select("UnitPrice", "usual_price", "direction", "excess_GBP")
+    assert sorted(found.collect()) == [(0.029, 0.3, "low", -0.542), (3.01, 0.3, "high", 5.42)]
+
+
+def test_only_late_lines_that_are_new_restate_a_day(spark, tmp_path):
+    sent = [("2024-05-01 11:00", "1.004"), ("2024-05-09", "1.004"), ("2024-05-09", "2.004"), ("2024-06-09", "2.0040")]
+    feed = [message(number, received, price=price) for number, (received, price) in enumerate(sent)]
+    shop = write_shop(tmp_path, feed=[*feed, message(9, "2024-05-02", at="2024-05-02")])
+    assert_rows(
+        streams.corrected_daily_revenue(spark, shop),
+        [(date(2024, 5, 1), 1.0, 3, 1, 2, 3.01, 1, 2.01), (date(2024, 5, 2), 10.0, 0, 0, 1, 10.0, 1, 0.0)],
+    )

@@ -19,6 +19,7 @@ from tillroll.operators.customers import RFM, features, rfm
 from tillroll.operators.distributions import rfm_statistics
 from tillroll.operators.losses import cleaning_report
 from tillroll.operators.orders import order_totals
+from tillroll.operators.segments import label
 from tillroll.operators.timeline import sizes_over_time
 from tillroll.plans import campaigns, ingest
 from tillroll.plans.dashboard import chart_series, refresh_dashboard
@@ -28,6 +29,7 @@ from tillroll.plans.reconciliation import reconcile
 from tillroll.plans.report import render
 from tillroll.plans.sales import Sales
 from tillroll.plans.segmentation import register_views, run_segmentation
+from tillroll.plans.star import publish_star_schema
 from tillroll.queries.catalogue import QUERIES
 from tillroll.session import session_builder
 from tillroll.settings import Settings
@@ -40,6 +42,7 @@ from tillroll.streaming import centres, customers, feed
 FEED_JOBS = {
     "clean-lines": feed.CleanLines,
     "daily-revenue": feed.DailyRevenue,
+    "corrected-daily-revenue": feed.CorrectedDailyRevenue,
     "monthly-revenue": feed.MonthlyRevenue,
     "country-revenue": feed.CountryRevenue,
     "top-products": feed.WeeklyTopProducts,
@@ -77,7 +80,7 @@ ARGUMENTS = {
     "--settings": {"type": _settings_file, "default": Settings(), "help": "TOML file of changed settings"},
     "--clean": {"help": "output folder of the clean job; its lines are used while they match the history"},
     "--rows": {"type": int, "default": 5},
-    "--as-of": {"type": date.fromisoformat, "help": "show the customers as they stood on this day, without later sales"},
+    "--as-of": {"type": date.fromisoformat, "help": "count recency from this day, and leave out later sales"},
     "--month": {"action": "append", "help": "replace only this month, as yyyy-MM; may be given several times"},
     "--encoding": {"help": "character set of the files"},
     "--period": {"choices": ("week", "month", "quarter"), "default": "month", "help": "arrivals per batch"},
@@ -104,10 +107,11 @@ def _history(spark: SparkSession, options: argparse.Namespace) -> History:
     return History(spark, options.history, options.clean, options.settings.cleaning)
 
 
-@job("run", "export", "output", "--settings")
+@job("run", "export", "output", "--encoding", "--settings")
 def run(spark, options):
     """Clean the CSV export, cluster and label the customers, and write the marts and the report."""
-    return run_segmentation(spark, options.export, options.output, options.settings).report
+    encoding = options.encoding or EXPORT_ENCODING
+    return run_segmentation(spark, options.export, options.output, options.settings, encoding).report
 
 
 @job("preview", "export", "--rows", "--encoding")
@@ -188,6 +192,21 @@ def winback(spark, options):
     return f"Exported {campaigns.export_winback_list(lines, options.output, options.settings.lapsed).count()} customers"
 
 
+@job("audiences", "history", "output", "--clean", "--settings")
+def audiences(spark, options):
+    """Export each campaign's audience as CSV, and store the customers who are held back."""
+    labelled = label(rfm(order_totals(_history(spark, options).lines())), options.settings.segments)
+    members = campaigns.export_audiences(labelled, options.output, options.settings.lapsed)
+    return members.groupBy("campaign", "is_control").count().orderBy("campaign", "is_control")
+
+
+@job("star", "history", "output", "--clean", "--settings")
+def star(spark, options):
+    """Publish the clean sales as a fact table with four dimensions, and check every key."""
+    members = publish_star_schema(_history(spark, options).stored_lines(), options.output, options.settings.segments)
+    return members.groupBy("dimension").count().orderBy("dimension")
+
+
 @job("backfill", "history", "output", "--month", "--clean", "--settings")
 def backfill(spark, options):
     """Write every customer's label as it stood at each month's end."""

@@ -13,7 +13,7 @@ from tillroll.sources.schemas import CLEAN_COLUMNS, LINE_COLUMNS
 PARSERS = {"Quantity": parse_number, "InvoiceDate": parse_time, "UnitPrice": parse_number}
 
 
-def _total_price() -> Column:
+def total_price() -> Column:
     return F.expr("Quantity * UnitPrice AS TotalPrice")
 
 
@@ -30,7 +30,7 @@ def _parsed(raw: DataFrame, *names: str) -> DataFrame:
 
 def type_lines(raw: DataFrame) -> DataFrame:
     """Type quantity, time and price in place and append ``TotalPrice``. Other columns pass through."""
-    return _parsed(raw, *PARSERS).select("*", _total_price())
+    return _parsed(raw, *PARSERS).select("*", total_price())
 
 
 def valid_lines(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
@@ -40,7 +40,7 @@ def valid_lines(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataF
 
 def clean_lines(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """Every valid line once. Typed values are compared, so ``5`` repeats ``5.0``."""
-    return valid_lines(raw, rules).select(*LINE_COLUMNS).distinct().select("*", _total_price())
+    return valid_lines(raw, rules).select(*LINE_COLUMNS).distinct().select("*", total_price())
 
 
 def _once_each(history: DataFrame, wanted: Column) -> DataFrame:
@@ -61,7 +61,7 @@ def _once_each(history: DataFrame, wanted: Column) -> DataFrame:
 
 def clean_history(history: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """The ``clean_lines`` of a stored table, laid out so that steps per invoice need no further shuffle."""
-    return _once_each(history, is_valid_line(rules)).select("*", _total_price())
+    return _once_each(history, is_valid_line(rules)).select("*", total_price())
 
 
 def credit_lines(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
@@ -86,7 +86,7 @@ def tally_lines(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataF
     One pass over the input thus gives both the ``kept_lines`` and the account of all the others.
     """
     counted = type_lines(raw).groupBy(*LINE_COLUMNS).agg(F.count("*").alias("copies"))
-    return counted.select("*", _total_price(), reject_reason(rules).alias("reason"))
+    return counted.select("*", total_price(), reject_reason(rules).alias("reason"))
 
 
 def tally_history(history: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:

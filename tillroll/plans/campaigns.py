@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from tillroll.models.kmeans import ClusterModel
 from tillroll.models.scaling import Z_COLUMNS, model_ready
+from tillroll.operators.audiences import CAMPAIGNS, campaign_audiences
 from tillroll.operators.customers import rfm
 from tillroll.operators.orders import order_totals
 from tillroll.operators.retention import winback_list
@@ -24,6 +25,17 @@ def export_winback_list(lines: DataFrame, output: str, rule: LapsedRule = Lapsed
     return lapsed
 
 
+def export_audiences(labelled: DataFrame, output: str, rule: LapsedRule = LapsedRule()) -> DataFrame:
+    """Replace a CSV folder per campaign under ``audiences``, and the table ``control_customers``; return everyone."""
+    members = materialize(campaign_audiences(labelled, rule), "audiences")
+    # Written first, so that no audience can go out without a record of who was held back.
+    write_table(members.where("is_control").drop("is_control"), f"{output}/control_customers")
+    for campaign in CAMPAIGNS:
+        addressed = members.where((F.col("campaign") == campaign) & ~F.col("is_control"))
+        write_csv(addressed.select("CustomerID", "monetary", "block_no"), f"{output}/audiences/{campaign}")
+    return members
+
+
 def backfill_snapshots(
     orders: DataFrame, output: str, rules: SegmentRules = SegmentRules(), months: Sequence[str] | None = None
 ) -> DataFrame:

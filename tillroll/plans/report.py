@@ -9,18 +9,18 @@ from tillroll.parallel import side_by_side
 ROWS_SHOWN = 200
 
 
-def render(table: DataFrame, shown: int = ROWS_SHOWN) -> str:
+def render(table: DataFrame, shown: int | None = ROWS_SHOWN) -> str:
     """The table in aligned columns, with a last line that says so if it has more rows than are shown."""
-    rows = table.take(shown + 1)
+    rows = table.collect() if shown is None else table.take(shown + 1)
     cells = [table.columns, *(["" if value is None else str(value) for value in row] for row in rows[:shown])]
     widths = [max(map(len, column)) for column in zip(*cells, strict=True)]
     lines = ["  ".join(map(str.ljust, row, widths)).rstrip() for row in cells]
-    if len(rows) > shown:
+    if shown is not None and len(rows) > shown:
         lines.append(f"(only the first {shown} rows are shown)")
     return "\n".join(lines)
 
 
 def render_sections(spark: SparkSession, sections: Mapping[str, DataFrame]) -> str:
-    """Several tables, each under its title."""
-    tables = side_by_side(spark, lambda title: render(sections[title]), sections)
+    """Several tables in full, each under its title. Each must be bounded, such as by a limit or by the calendar."""
+    tables = side_by_side(spark, lambda title: render(sections[title], None), sections)
     return "".join(f"{title}\n{'-' * len(title)}\n{table}\n\n" for title, table in tables.items())

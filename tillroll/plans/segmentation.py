@@ -2,16 +2,18 @@
 
 import logging
 from dataclasses import dataclass
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.rules import line_checks
 from tillroll.operators.cleaning import kept_lines, tally_lines
 from tillroll.operators.clusters import cluster_profile, top_customers_per_cluster
-from tillroll.operators.customers import top_customers
+from tillroll.operators.customers import FEATURE_COLUMNS, RFM, top_customers
 from tillroll.operators.distributions import rfm_statistics
 from tillroll.operators.losses import cleaning_report
+from tillroll.operators.profiling import schema_report
 from tillroll.operators.ranking import top
 from tillroll.operators.retention import at_risk_customers
 from tillroll.operators.segments import revenue_shares
@@ -19,19 +21,42 @@ from tillroll.plans.report import render_sections
 from tillroll.plans.sales import Sales
 from tillroll.settings import Settings
 from tillroll.sources import files
-from tillroll.sources.export import read_export
+from tillroll.sources.export import EXPORT_ENCODING, preview_export, read_export
 from tillroll.sources.marts import COUNTRY_REVENUE, MONTHLY_REVENUE, SEGMENT_SUMMARY, Mart, close_run, open_run
+from tillroll.sources.schemas import LINE_COLUMNS
 from tillroll.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Stage:
+    """A step of the run: its ``first`` rows, numbered by ``row_no``, and the number of all its ``rows``."""
+
+    first: DataFrame
+    rows: Column
+
+
 @dataclass(frozen=True)
 class Segmentation:
-    """What a run wrote."""
+    """What a run wrote, and a look at each of its stages."""
 
     marts: dict[Mart, DataFrame]
     report: str
+    stages: dict[str, Stage]
+
+    def inspection(self) -> DataFrame:
+        """The first rows of all stages in one table. A raw record and its schema are arrays."""
+        raw = self.stages["raw"].first
+        schema = F.lit([" ".join(field) for field in raw.select(*LINE_COLUMNS).dtypes])
+        records = raw.select("row_no", schema.alias("raw_schema"), F.array(*LINE_COLUMNS).alias("record"))
+        parts = [
+            (records if name == "raw" else stage.first).withColumns({"stage": F.lit(name), "stage_rows": stage.rows})
+            for name, stage in self.stages.items()
+        ]
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts).select(
+            "stage", "row_no", "stage_rows", "raw_schema", "record", *FEATURE_COLUMNS, "cluster", "segment"
+        )
 
 
 def register_views(sales: Sales) -> None:
@@ -55,6 +80,19 @@ def _volumes(tally: DataFrame, sales: Sales) -> DataFrame:
     )
 
 
+def _stages(first_records: DataFrame, tally: DataFrame, sales: Sales) -> dict[str, Stage]:
+    def by_id(customers: DataFrame, count: int) -> Stage:
+        first = top(customers, ["CustomerID"], count).withColumnRenamed("rank_no", "row_no")
+        return Stage(first, customers.agg(F.count("*")).scalar())
+
+    return {
+        "raw": Stage(first_records, tally.agg(F.sum("copies")).scalar()),
+        "rfm": by_id(sales.features.select("CustomerID", *RFM), 8),
+        "features": by_id(sales.features, 5),
+        "labelled": by_id(sales.clustered.select("CustomerID", "cluster", "segment", *RFM), 15),
+    }
+
+
 def _report_sections(tally: DataFrame, sales: Sales, marts: dict[Mart, DataFrame]) -> dict[str, DataFrame]:
     return {
         "Cleaning": _volumes(tally, sales),
@@ -72,20 +110,26 @@ def _report_sections(tally: DataFrame, sales: Sales, marts: dict[Mart, DataFrame
 
 
 def run_segmentation(
-    spark: SparkSession, export_folder: str, output: str, settings: Settings = Settings()
+    spark: SparkSession,
+    export_folder: str,
+    output: str,
+    settings: Settings = Settings(),
+    encoding: str = EXPORT_ENCODING,
 ) -> Segmentation:
     """Load, clean, profile, cluster and label; replace the marts and ``report.txt`` under ``output``.
 
-    The export is read once. If no clean line or no date remains, the job ends with NoDataError and the
-    earlier marts stay as they are.
+    The report ends with the raw schema and the first rows of each stage. If no clean line or no date
+    remains, the job ends with NoDataError and the earlier marts stay as they are.
     """
-    tally = materialize(tally_lines(read_export(spark, export_folder), settings.cleaning), "tally")
+    tally = materialize(tally_lines(read_export(spark, export_folder, encoding), settings.cleaning), "tally")
     sales = Sales(kept_lines(tally), settings)
     open_run(spark, output, spark.sparkContext.applicationId)
     marts = sales.write_marts(output)
     close_run(spark, output)
     register_views(sales)
-    report = render_sections(spark, _report_sections(tally, sales, marts))
+    stages = _stages(preview_export(spark, export_folder, encoding=encoding), tally, sales)
+    sections = _report_sections(tally, sales, marts) | {"Raw schema": schema_report(stages["raw"].first.drop("row_no"))}
+    report = render_sections(spark, sections | {f"First rows: {name}": stage.first for name, stage in stages.items()})
     files.write_text(spark, f"{output}/report.txt", report)
     log.info("Wrote %d marts and report.txt to %s", len(marts), output)
-    return Segmentation(marts, report)
+    return Segmentation(marts, report, stages)

@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillroll.operators.products import top_products
 from tillroll.operators.revenue import country_revenue, monthly_revenue
 from tillroll.operators.segments import segment_summary
+from tillroll.plans import star
 from tillroll.plans.rebuild import MartRebuild
 from tillroll.plans.reconciliation import CHECKED_MARTS, reconcile
 from tillroll.queries.shop import Shop
@@ -64,3 +65,9 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     sales, root = Shop(spark, data_dir).sales("Description"), scratch_folder(spark, "marts")
     sales.write_marts(root, CHECKED_MARTS)
     return reconcile(sales.lines, root)
+
+
+def publish_star_schema(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the sales as facts with customer, product, country and day dimensions, and total each member's facts."""
+    shop = Shop(spark, data_dir)
+    return star.publish_star_schema(shop.stored_lines(), scratch_folder(spark, "star"), shop.settings.segments)

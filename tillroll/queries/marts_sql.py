@@ -58,3 +58,16 @@ checks (check_name, actual, expected, allowed) AS (
     SELECT 'segment_customers', sum(customers)::DOUBLE, (SELECT count(*)::DOUBLE FROM labelled), 0
     FROM segment_summary)
 SELECT *, abs(actual - expected) <= allowed AS passed FROM checks"""
+
+STAR_MEMBERS_WITHOUT_KEY = f"""{HISTORY},
+calendar AS (SELECT unnest(generate_series(min(sale_day), max(sale_day), INTERVAL 1 DAY)) AS day FROM clean),
+carried(dimension, member, detail, revenue) AS (
+    SELECT 'customer', CustomerID, coalesce(segment, 'Unlabelled'), revenue
+    FROM clean LEFT JOIN labelled USING (CustomerID)
+    UNION ALL SELECT 'product', StockCode, Description, revenue FROM clean
+    UNION ALL SELECT 'country', Country, NULL, revenue FROM clean
+    UNION ALL SELECT 'day', sale_day::VARCHAR, month, revenue FROM clean
+    UNION ALL SELECT 'day', strftime(day, '%Y-%m-%d'), strftime(day, '%Y-%m'), NULL FROM calendar)
+SELECT dimension, member, detail, count(revenue) AS line_count,
+    coalesce(round(sum(revenue), 2), 0)::DOUBLE AS revenue_GBP
+FROM carried GROUP BY ALL"""

@@ -1,13 +1,14 @@
-"""Clusters, soft segments, churn risk and future spend, learned from the customers' features."""
+"""What is learned from customers and their purchases: clusters, churn risk, future spend and what to offer."""
 
 from operator import call
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillroll.models import centres, diagnostics, mixture, repurchase, spend
+from tillroll.models import baskets, centres, diagnostics, mixture, recommendations, repurchase, spend
 from tillroll.models.scaling import Z_COLUMNS, Scaling
 from tillroll.operators import clusters
+from tillroll.operators.cleaning import valid_lines
 from tillroll.parallel import side_by_side
 from tillroll.plans import campaigns
 from tillroll.queries.shop import Shop
@@ -100,3 +101,14 @@ def spend_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every customer's chance of buying in the next 90 days, and the spend to expect from them."""
     shop = Shop(spark, data_dir)
     return spend.forecast(shop.stored_lines("Description"), rules=shop.settings.segments)
+
+
+def basket_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Products that are bought together, as rules from some codes of a basket to a further one."""
+    return baskets.basket_rules(Shop(spark, data_dir).lines())
+
+
+def product_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten products that each customer has not bought yet, and whether they then did in the feed."""
+    shop = Shop(spark, data_dir)
+    return recommendations.tested_offers(shop.lines(), valid_lines(shop.feed(), shop.settings.cleaning))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillroll.operators import products, revenue, sketches
+from tillroll.operators import pricing, products, revenue, sketches
 from tillroll.operators.cleaning import sales_and_credits, valid_lines
 from tillroll.queries.shop import Shop
 from tillroll.sources.scratch import materialize
@@ -44,3 +44,8 @@ def approx_customer_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     shop = Shop(spark, data_dir)
     summaries = sketches.reach_summaries(valid_lines(shop.history(), shop.settings.cleaning))
     return sketches.reach(materialize(summaries, "reach_summaries"))
+
+
+def mispriced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean lines priced more than tenfold off their product's median, and the revenue that each adds or loses."""
+    return pricing.mispriced_lines(Shop(spark, data_dir).stored_lines())

@@ -66,3 +66,11 @@ EXACT_CUSTOMER_REACH = f"""{HISTORY}
 SELECT ['month_country', 'month', 'country', 'all'][grouping(month, Country) + 1] AS grain, month, Country,
     count(DISTINCT CustomerID) AS customers, count(DISTINCT InvoiceNo) AS invoices
 FROM clean GROUP BY CUBE (month, Country)"""
+
+MISPRICED_LINES = f"""{HISTORY},
+priced AS (
+    SELECT *, UnitPrice::DECIMAL(23, 8) AS price, median(price) OVER (PARTITION BY StockCode) AS usual
+    FROM clean WHERE StockCode IS NOT NULL)
+SELECT {LINE}, usual::DOUBLE AS usual_price, if(price > usual, 'high', 'low') AS direction,
+    Quantity * (price - usual)::DOUBLE AS excess_GBP
+FROM priced WHERE price > 10 * usual OR 10 * price < usual"""

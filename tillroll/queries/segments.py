@@ -6,7 +6,7 @@ from tillroll.operators import distributions, products, segments, sketches, time
 from tillroll.operators.cleaning import credit_lines
 from tillroll.operators.customers import RFM, rfm
 from tillroll.operators.orders import order_totals
-from tillroll.plans.campaigns import backfill_snapshots
+from tillroll.plans.campaigns import backfill_snapshots, export_audiences
 from tillroll.queries.shop import Shop
 from tillroll.sources.scratch import scratch_folder
 
@@ -83,3 +83,9 @@ def customer_id_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Customers whose history is split over several spellings of one id, and the label they would have."""
     shop = Shop(spark, data_dir)
     return segments.id_variants(shop.stored_orders(), shop.settings.segments)
+
+
+def campaign_audiences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the loyalty, win-back and conversion audiences, holding back one in ten similar spenders."""
+    shop = Shop(spark, data_dir)
+    return export_audiences(shop.labelled(), scratch_folder(spark, "campaigns"), shop.settings.lapsed)

@@ -135,3 +135,14 @@ SELECT account, CustomerID, spent AS monetary, coalesce(segment, 'Unlabelled') A
 FROM (SELECT CustomerID, round(sum(revenue), 2)::DOUBLE AS spent FROM clean GROUP BY CustomerID)
 LEFT JOIN labelled USING (CustomerID) JOIN accounts USING (CustomerID) JOIN merged USING (account)
 QUALIFY variants > 1"""
+
+AUDIENCES_WITHOUT_DRAW = f"""{HISTORY},
+members AS (
+    SELECT CustomerID, monetary, CASE
+        WHEN segment = 'Champion' THEN 'loyalty'
+        WHEN segment = 'At-Risk Customer' AND monetary > 500 THEN 'winback'
+        WHEN segment = 'New / One-Time' THEN 'conversion' END AS campaign
+    FROM labelled)
+SELECT CustomerID, campaign, monetary,
+    (row_number() OVER (PARTITION BY campaign ORDER BY monetary DESC, CustomerID) + 9) // 10 AS block_no
+FROM members WHERE campaign IS NOT NULL"""

@@ -6,7 +6,14 @@ from tillroll.queries.shop import Shop
 from tillroll.sources.scratch import scratch_folder
 from tillroll.streaming.centres import CentreScoring, OnlineClusters
 from tillroll.streaming.customers import CustomerSegments, HistoryJob, WinbackAlerts
-from tillroll.streaming.feed import CleanLines, DailyRevenue, FeedQuality, MonthlyRevenue, WeeklyTopProducts
+from tillroll.streaming.feed import (
+    CleanLines,
+    CorrectedDailyRevenue,
+    DailyRevenue,
+    FeedQuality,
+    MonthlyRevenue,
+    WeeklyTopProducts,
+)
 from tillroll.streaming.job import StreamJob
 
 
@@ -30,6 +37,11 @@ def stream_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     return _on_feed(DailyRevenue, Shop(spark, data_dir))
 
 
+def corrected_daily_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each day's revenue with its late messages folded back in, beside what was first reported."""
+    return _on_feed(CorrectedDailyRevenue, Shop(spark, data_dir))
+
+
 def stream_monthly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
     """The feed's monthly mart, with exact invoice and customer counts."""
     return _on_feed(MonthlyRevenue, Shop(spark, data_dir))

@@ -48,3 +48,12 @@ GROUP BY CustomerID, last_purchase_at"""
 FEED_CUSTOMER_CENTRES = f"""{HISTORY_AND_FEED}
 SELECT CustomerID, centre_id, sq_distance FROM ({nearest("all_labelled")})
 WHERE CustomerID IN (SELECT CustomerID FROM feed_clean)"""
+
+CORRECTED_DAILY_REVENUE = f"""{FEED},
+whole_days AS (
+    SELECT sale_day, count(*) AS line_count, round(sum(revenue), 2) AS revenue, count(DISTINCT InvoiceNo) AS invoices
+    FROM clean GROUP BY sale_day)
+SELECT sale_day, reported.revenue_GBP AS reported_GBP, late_messages,
+    whole_days.line_count - reported.line_count AS added_lines, whole_days.line_count, revenue::DOUBLE AS revenue_GBP,
+    whole_days.invoices, (revenue - reported.revenue_GBP::DECIMAL(20, 2))::DOUBLE AS restated_GBP
+FROM ({DAILY_REVENUE}) AS reported JOIN whole_days USING (sale_day)"""

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tillroll.functions.money import line_revenue, rounded, total
+from tillroll.functions.money import amount_of, as_double, less, line_revenue, rounded, total
 from tillroll.functions.periods import day_of, month_of, seconds_between, week_of
 from tillroll.functions.rules import line_checks, reject_reason
 from tillroll.operators.cleaning import rejected_lines, type_lines, valid_lines
@@ -14,7 +14,8 @@ from tillroll.operators.orders import dated
 from tillroll.operators.products import PRODUCT, sales_figures
 from tillroll.operators.ranking import top_per_group
 from tillroll.sources.marts import TOP_PRODUCTS
-from tillroll.sources.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA
+from tillroll.sources.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, LINE_COLUMNS
+from tillroll.sources.state import CurrentTable
 from tillroll.streaming.distinct import WHOLE_LINE, count_sighted, drop_repeats, first_sightings
 from tillroll.streaming.job import StreamJob
 
@@ -131,6 +132,49 @@ class DailyRevenue(RunningFigures):
         return {**super().writers(stream), "late_messages": _appending(late, f"{self.folder}/late_messages")}
 
 
+class CorrectedDailyRevenue(DailyRevenue):
+    """Daily revenue that also keeps its on-time lines, so that the late messages can be folded back into their days."""
+
+    def writers(self, stream: DataFrame) -> dict[str, DataStreamWriter]:
+        on_time, _ = self._on_time_and_late(stream)
+        lines = on_time.select(*CLEAN_COLUMNS, day_of().alias("sale_day"))
+        return {**super().writers(stream), "on_time": _appending(lines, f"{self.folder}/on_time_lines")}
+
+    def result(self) -> DataFrame:
+        """Fold in the late messages so far, store the days in ``corrected``, and return them.
+
+        A day with late messages is counted anew from its distinct lines, so no message counts twice.
+        """
+        reported = super().result()
+        restated_days = [row.sale_day for row in reported.where("late_messages > 0").collect()]
+        reader = self.spark.read.schema(f"{CLEAN_SCHEMA}, sale_day date")
+        on_time = reader.parquet(f"{self.folder}/on_time_lines").where(F.col("sale_day").isin(restated_days))
+        late = reader.parquet(f"{self.folder}/late_messages")
+        recounted = (
+            on_time.withColumn("added", F.lit(False))
+            .unionByName(late.withColumn("added", F.lit(True)))
+            .groupBy(*LINE_COLUMNS)
+            .agg(F.bool_and("added").alias("added"))
+            .groupBy(day_of().alias("sale_day"))
+            .agg(
+                F.count_if("added").alias("added_lines"),
+                F.count("*").alias("line_count"),
+                rounded(total(line_revenue()), 2).alias("revenue_GBP"),
+                F.count_distinct("InvoiceNo").alias("invoices"),
+            )
+        )
+        figures = ("line_count", "revenue_GBP", "invoices")
+        days = reported.join(recounted, "sale_day", "left").select(
+            "sale_day",
+            reported["revenue_GBP"].alias("reported_GBP"),
+            "late_messages",
+            F.coalesce("added_lines", F.lit(0)).alias("added_lines"),
+            *(F.coalesce(recounted[name], reported[name]).alias(name) for name in figures),
+        )
+        restated = days.withColumn("restated_GBP", as_double(less(amount_of("revenue_GBP"), amount_of("reported_GBP"))))
+        return CurrentTable(self.spark, f"{self.folder}/corrected").publish(restated, self.table.last_batch())
+
+
 class WeeklyTopProducts(RunningFigures):
     """Each week's best-selling products.
 
