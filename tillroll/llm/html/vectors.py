@@ -22,7 +22,7 @@ def _hashed_words(texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
     words, offsets = split_words(Ragged.from_arrow(pa.array(texts, pa.large_string())), WHITE_SPACE)
     buckets = Ragged((words.hashes() % np.uint64(WORD_BUCKETS)).view(np.int64), offsets)
     counts = np.bincount(buckets.row_numbers * WORD_BUCKETS + buckets.values, minlength=len(texts) * WORD_BUCKETS)
-    return counts.reshape(-1, WORD_BUCKETS), buckets.lengths
+    return counts.reshape(-1, WORD_BUCKETS).astype(np.float32), buckets.lengths
 
 
 def leaf_vectors(pages: Sequence[Sequence[Leaf]]) -> np.ndarray:
@@ -31,7 +31,7 @@ def leaf_vectors(pages: Sequence[Sequence[Leaf]]) -> np.ndarray:
     if not everything:
         return np.empty((0, WIDTH), np.float32)
     texts, link_shares, elements = zip(*everything, strict=True)
-    fields = Element(*(np.array(values) for values in zip(*elements, strict=True)))
+    fields = Element("", *np.array([element[1:] for element in elements], np.int64).T)
     word_counts, n_words = _hashed_words(list(texts))
 
     sizes = np.array([len(page) for page in pages])
@@ -52,5 +52,5 @@ def leaf_vectors(pages: Sequence[Sequence[Leaf]]) -> np.ndarray:
     ]
     tags = [_bits(masks, len(TAG_BIT)) for masks in (fields.own_tag, fields.path_tags)]
     regions = [_bits(masks, len(REGION_BIT)) for masks in (fields.nearest_regions, fields.path_regions)]
-    word_shares = word_counts / (n_words[:, None] + 2)
+    word_shares = word_counts / (n_words[:, None] + 2).astype(np.float32)
     return np.hstack([*tags, *regions, word_shares, np.column_stack(proportions)], dtype=np.float32)
