@@ -36,12 +36,22 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+def _sample_tables(size: str) -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail(f"Set TEST_DATA_DIR to the folder that holds the sample tables in {size}/", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / size)
+
+
 @pytest.fixture(scope="session")
 def sample_shop() -> str:
     """Tables of a realistic size and shape."""
-    if "TEST_DATA_DIR" not in os.environ:
-        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample tables in sf0.01/", pytrace=False)
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return _sample_tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def large_shop() -> str:
+    """Ten times as many customers, so that chance moves a month's revenue by only a few percent."""
+    return _sample_tables("sf0.1")
 
 
 @pytest.fixture(scope="session")

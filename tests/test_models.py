@@ -301,12 +301,12 @@ def test_the_spend_forecast_ranks_a_held_out_period_better_than_the_last_periods
     [(date(2024, 11, 30), 63, 0.15), (date(2024, 9, 1), 90, 0.2)],
     ids=["feed", "autumn"],
 )
-def test_the_spend_forecast_has_the_level_of_what_is_then_spent(spark, sample_shop, start, days, tolerance):
+def test_the_spend_forecast_has_the_level_of_what_is_then_spent(spark, large_shop, start, days, tolerance):
     """The total is within the tolerance, and the largest account's figure within twice that."""
-    result = by_customer(spend.forecast(Shop(spark, sample_shop).stored_lines(), start, timedelta(days)))
+    result = by_customer(spend.forecast(Shop(spark, large_shop).stored_lines(), start, timedelta(days)))
     later = f"""{shop_sql.HISTORY_AND_FEED} SELECT CustomerID, sum(TotalPrice) AS spent FROM all_clean
         WHERE sale_day - DATE '{start}' BETWEEN 0 AND {days - 1} GROUP BY CustomerID"""
-    spent = table(sample_shop, later).spent.reindex(result.index, fill_value=0)
+    spent = table(large_shop, later).spent.reindex(result.index, fill_value=0)
     assert result.expected_GBP.sum() == pytest.approx(spent.sum(), rel=tolerance)
     assert result.expected_GBP[spent.idxmax()] == pytest.approx(spent.max(), rel=2 * tolerance)
     assert set(result.method) == {"logistic regression, spend regression, seasonal"}

@@ -28,6 +28,7 @@ log = logging.getLogger(__name__)
 
 # Fifty-two weeks, so that weekdays match.
 YEAR_DAYS = 364
+LEAST_GROWTH_DAYS = 28
 # With so many orders in the last horizon, a customer's own spend counts as much as the models' estimate.
 CREDIBLE_ORDERS = 10
 
@@ -56,8 +57,9 @@ def learn_amount(training: DataFrame) -> Predictor:
 def season(orders: DataFrame, as_of: Column, horizon: timedelta) -> float | None:
     """The revenue to expect in the horizon from ``as_of``, as a multiple of that in the horizon before it.
 
-    It is the revenue of the same days a year earlier, times the growth since then, as far as the last
-    horizon has days a year earlier to compare with. None if the history does not reach back a year.
+    It is the revenue of the same days a year earlier, times the growth since then. Growth compares the
+    latest weeks with those a year before them or, in a history of barely a year, with its first weeks,
+    which are next to them in the season. None if the history does not reach back a year.
     """
     days_ago = F.datediff(as_of, day_of())
     reach = orders.agg(F.max(days_ago)).first()[0] or 0
@@ -67,13 +69,14 @@ def season(orders: DataFrame, as_of: Column, horizon: timedelta) -> float | None
     def revenue(latest: int, days: int) -> Column:
         return as_double(total(F.when(days_ago.between(latest, latest + days - 1), F.col("revenue"))))
 
-    compared = min(horizon.days, reach - YEAR_DAYS)
-    periods = (YEAR_DAYS - horizon.days + 1, horizon.days), (1, horizon.days), (1, compared), (YEAR_DAYS + 1, compared)
-    year_ago, just_past, lately, lately_year_ago = orders.agg(*(revenue(*period) for period in periods)).first()
-    if not (year_ago and just_past):
-        return None
-    growth = (lately / lately_year_ago) ** (compared / horizon.days) if lately and lately_year_ago else 1
-    return growth * year_ago / just_past
+    compared = max(LEAST_GROWTH_DAYS, min(horizon.days, reach - YEAR_DAYS))
+    year_ago, just_past, lately, formerly = orders.agg(
+        revenue(YEAR_DAYS - horizon.days + 1, horizon.days),
+        revenue(1, horizon.days),
+        revenue(1, compared),
+        revenue(min(YEAR_DAYS, reach - compared) + 1, compared),
+    ).first()
+    return year_ago / just_past * lately / formerly if year_ago and just_past and lately and formerly else None
 
 
 def forecast(
