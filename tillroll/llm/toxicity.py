@@ -17,13 +17,15 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.logistic import Features, fit_logistic, sigmoid
 from tillroll.llm.ragged import Ragged, byte_class, offsets_of, ranges, split_words
+from tillroll.llm.shingles import MINHASH_BYTES, sketch
 from tillroll.llm.tables import bounded_sample, broadcast_if_few, working_tables
 
-# Common English words that mark each kind of abuse. They only sort texts that are labelled toxic into kinds.
+# English words that mark each kind of abuse, and are no everyday words of other languages.
+# They only sort texts that are labelled toxic into kinds.
 CATEGORY_WORDS = {
     "insult": "dumb fool idiot imbecile jerk loser moron pathetic scum stupid ugly worthless",
     "profanity": "arse asshole bastard bitch bullshit crap damn fuck fucking piss shit",
-    "threat": "attack burn destroy die hurt kill murder punch shoot stab strangle",
+    "threat": "attack burn destroy hurt kill murder punch shoot stab strangle",
 }
 CATEGORIES = (*CATEGORY_WORDS, "veiled", "toxic")
 
@@ -41,7 +43,7 @@ Counts = Column | np.ndarray
 class ToxicitySettings:
     # The chain is fitted on at most so many labelled documents, and uses at most so many words.
     max_labelled: int = 40_000
-    max_words: int = 4_000
+    max_words: int = 8_000
     # A model uses a word if it is so many times as common in the category as outside it, and the
     # likelihood-ratio statistic of that is large enough to rule out chance.
     least_lift: float = 3.0
@@ -190,6 +192,15 @@ def with_categories(docs: DataFrame) -> DataFrame:
     return overt.withColumn("veiled", toxic & ~F.array_contains(F.array(*CATEGORY_WORDS), True))
 
 
+def _without_copies(labelled: DataFrame) -> DataFrame:
+    """One of the rows whose texts share their first two minwise tokens, as most near copies do.
+
+    Every word of a much-copied text would otherwise look telling, and would leak from fold to fold.
+    """
+    tokens = F.substring(sketch("text", width=3, seed=1)["minhash"], 1, 2 * MINHASH_BYTES)
+    return labelled.groupBy(tokens).agg(F.max(F.struct("*")).alias("row")).select("row.*")
+
+
 def fit_chain(
     docs: DataFrame,
     labels: DataFrame,
@@ -201,18 +212,17 @@ def fit_chain(
     ``categories`` are the 0/1 columns of ``labels`` in the chain's order, the overall verdict last.
     Without them, ``labels`` needs only ``toxic``, from which ``with_categories`` derives the rest.
 
-    Rows with a null id, text or label are not used. Equal texts count once, with their highest labels.
+    Rows with a null id, text or label are not used. An id or a text counts once, with its highest labels.
     Without examples the chain finds nothing toxic.
     """
     given = list(categories or ["toxic"])
     categories = tuple(categories or CATEGORIES)
-    highest = [F.max(name).alias(name) for name in given]
     with working_tables(docs.sparkSession) as store:
         complete = labels.select("doc_id", *given).dropna()
-        known = store(complete.groupBy("doc_id").agg(*highest))
+        known = store(complete.groupBy("doc_id").agg(*(F.max(name).alias(name) for name in given)))
         chosen = broadcast_if_few(store(bounded_sample(known, "doc_id", settings.max_labelled)))
         texts = docs.select("doc_id", "text").dropna().join(chosen, "doc_id")
-        labelled = texts.groupBy("text").agg(*highest)
+        labelled = _without_copies(texts.select(*given, "text"))
         flags = F.array(*(F.col(name).cast("boolean").cast("int") for name in categories)).alias("labels")
         sample = store((labelled if list(categories) == given else with_categories(labelled)).select("text", flags))
         vocabulary = tuple(_telling_words(sample, len(categories), settings))
