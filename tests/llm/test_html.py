@@ -38,6 +38,8 @@ SITES = {
         <li><a>Home</a><li><a>Local</a></ul><div class="ad-slot">Boats for sale at the lowest prices in town.</div>
         <div class="entry-content">{BODY}</div><div class="comment-list"><div><b>Ann</b><p>{OPINION}</p></div></div>
         <div class="widget">Tide tables for the coming week</div><div class="site-footer">Coastal Media</div>""",
+    "one big form": f"""<form id="page"><div id="menu">{LINKS}</div><div id="story">{BODY}</div>
+        <div id="footer">Published by Coastal Media.</div></form>""",
     "unmarked": f"""<div>{LINKS}</div><div><div>{BODY}</div><div><ul><li><a>Ferry times change</a></li>
         <li><a>New lifeboat named</a></li></ul></div></div><div>&copy; 2024 Coastal Media</div>""",
 }

@@ -71,7 +71,8 @@ class PageMaker:
     def _wrapped(self, inner: str) -> str:
         named = ['<div id="content">{}</div>', "<main>{}</main>"] if self._by_name == 1 else []
         plain = ["{}", "{}", "{}", "<div>{}</div>", "<div><div>{}</div></div>", "<table><tr><td>{}</td></tr></table>"]
-        return self._random.choice(plain + named).format(inner)
+        misleading = ["<form>{}</form>", '<div class="content-sidebar-wrap">{}</div>']
+        return self._random.choice(misleading if named and self._chance(0.05) else plain + named).format(inner)
 
     def _region(self, region: str, inner: str) -> str:
         if region in _OWN_TAG and self._chance(self._by_tag) or region == "form" and self._chance(0.7):
