@@ -22,6 +22,8 @@ from tillroll.llm.vocabularies import ByteBpe
 
 _NUMBERS = ("doc_id", "start", "length", "doc_tokens", "sequence_id", "offset")
 _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("token_ids", pa.binary())])
+# The window count rises by this share, and by one at least.
+_RISE = 0.002
 # After so many rounds of trimming, only further windows are tried.
 _TRIMS = 4
 
@@ -31,7 +33,7 @@ class PackingSettings:
     capacity: int = 2048
     end_id: int = 1
     # Documents that fit a window stay whole unless that would leave more than this share of windows empty.
-    max_padding: float = 0.015
+    max_padding: float = 0.008
     pool_tokens: int = 2**23
 
 
@@ -91,7 +93,7 @@ def fill_windows(lengths: Sequence[int], settings: PackingSettings = PackingSett
         windows = balance(pieces, count)
         if all(load <= capacity for load, _ in windows):
             return sorted(full + [window for _, window in windows], key=lambda window: window[0][1:])
-        more = count + math.ceil(count / 200)
+        more = count + math.ceil(count * _RISE)
         if 1 - least / more > settings.max_padding and trims < _TRIMS:
             pieces = [piece for load, window in windows for piece in _trimmed(window, load - capacity)]
             trims += 1
