@@ -6,6 +6,7 @@ from tests.support import assert_rows, configured, frame
 from tillroll.llm import tables
 from tillroll.llm.cross_polytope import CrossPolytope, hadamard
 from tillroll.llm.embeddings import EmbeddingSettings, embedding_duplicates
+from tillroll.llm.tiles import compare_in_tiles
 
 EMBEDDINGS = "vec_id bigint, embedding array<float>"
 
@@ -47,20 +48,38 @@ def test_the_tuned_tables_reach_the_recall_at_any_size(vectors, dimension):
     assert found.any(axis=2).mean() > 1.3 * found[..., 0].mean(), "probing finds more than the own bucket"
 
 
-@pytest.mark.parametrize("block_rows, broadcast_rows", [(1024, tables.BROADCAST_ROWS), (16, 0)])
-def test_links_and_groups_are_those_of_brute_force(spark, monkeypatch, block_rows, broadcast_rows):
+@pytest.mark.parametrize(
+    "settings, broadcast_rows",
+    [(EmbeddingSettings(crowd_rows=1000), tables.BROADCAST_ROWS), (EmbeddingSettings(crowd_rows=1, block_rows=16), 0)],
+    ids=["plain", "cliques and tiles"],
+)
+def test_links_and_groups_are_those_of_brute_force(spark, monkeypatch, settings, broadcast_rows):
     rng = np.random.default_rng(2)
     apart = rng.normal(size=(120, 64))
     chain = [apart[:1]]
     for _ in range(8):
         chain.append(at_cosine(chain[-1], 0.96, rng))
-    crowd = at_cosine(np.repeat(apart[1:2], 100, axis=0), 0.985, rng)
+    crowd = np.vstack([at_cosine(np.repeat(apart[1:2], 50, axis=0), cosine, rng) for cosine in (0.984, 0.995)])
     near, not_quite = 7 * at_cosine(apart[2:20], 0.9502, rng), at_cosine(apart[20:40], 0.9498, rng)
     vectors = rng.permutation(np.vstack([apart, *chain, crowd, crowd[:5], near, not_quite])).astype(np.float32)
     monkeypatch.setattr(tables, "BROADCAST_ROWS", broadcast_rows)
     rows = frame(spark, enumerate(vectors.tolist()), EMBEDDINGS)
     with configured(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": 50}):
-        assert_rows(embedding_duplicates(rows, EmbeddingSettings(block_rows=block_rows)), brute_force(vectors))
+        assert_rows(embedding_duplicates(rows, settings), brute_force(vectors))
+
+
+def test_a_large_crowd_of_near_copies_is_not_compared_pair_by_pair(spark, monkeypatch):
+    rng, compared = np.random.default_rng(3), []
+    crowd = at_cosine(np.repeat(rng.normal(size=(1, 64)), 5000, axis=0), 0.995, rng)
+
+    def count_and_compare(rows, *arguments):
+        compared.append(rows.count())
+        return compare_in_tiles(rows, *arguments)
+
+    monkeypatch.setattr("tillroll.llm.embeddings.compare_in_tiles", count_and_compare)
+    found = embedding_duplicates(frame(spark, enumerate(crowd.tolist()), EMBEDDINGS))
+    assert_rows(found, [(no, 4999, 0, no == 0) for no in range(5000)])
+    assert compared == [0]
 
 
 def test_odd_vectors_link_with_nothing(spark):

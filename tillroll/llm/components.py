@@ -1,5 +1,6 @@
 """Connected components of a graph of any size."""
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,17 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     return edges.select("id", "component")
 
 
-def with_component(rows: DataFrame, components: DataFrame, id_column: str = "id") -> DataFrame:
+def with_component(rows: DataFrame, components: DataFrame) -> DataFrame:
     """Add ``component`` to rows; an id without links is a component of its own."""
-    joined = rows.join(components.toDF(id_column, "component"), id_column, "left")
-    return joined.withColumn("component", F.coalesce("component", id_column))
+    joined = rows.join(components.toDF("id", "component"), "id", "left")
+    return joined.withColumn("component", F.coalesce("component", "id"))
+
+
+def local_roots(one: np.ndarray, other: np.ndarray, count: int) -> np.ndarray:
+    """For each of a tile's ``count`` rows, the first that the given edges connect it with."""
+    roots = np.arange(count)
+    while (roots[one] != roots[other]).any():
+        np.minimum.at(roots, np.maximum(roots[one], roots[other]), np.minimum(roots[one], roots[other]))
+        while (roots != roots[roots]).any():
+            roots = roots[roots]
+    return roots

@@ -3,8 +3,12 @@
 Equal vectors are hashed once. A pair is a candidate if the vector with the smaller id probes the
 other's own bucket, and it counts only in the first table where it does. So each tile can add up its
 links and reduce them to one edge per vector, and no pair is ever shuffled.
+
+A crowd of near copies would still be compared pair by pair. But vectors within half the threshold's
+angle of the crowd's centre are all linked with each other, so such a *clique* is counted, not compared.
 """
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial
@@ -14,15 +18,18 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.llm.components import connected_components, with_component
+from tillroll.llm.columns import let
+from tillroll.llm.components import connected_components, local_roots, with_component
 from tillroll.llm.cross_polytope import CrossPolytope, padded_width, rescaled
 from tillroll.llm.ragged import Ragged
 from tillroll.llm.tables import Store, broadcast_if_few, working_tables
-from tillroll.llm.tiles import Tile, compare_in_tiles
+from tillroll.llm.tiles import ROLES, Tile, compare_in_tiles
 from tillroll.sources.scratch import materialize
+from tillroll.sources.tables import empty_table
 
 # So many coordinates, under all their rotations, stay in a core's cache.
 _HASHED_AT_ONCE = 2**13
+_ROUNDING_MARGIN = 1e-9
 
 
 @dataclass(frozen=True)
@@ -31,6 +38,8 @@ class EmbeddingSettings:
     # The chance to find a pair at the threshold. Closer pairs are found more surely.
     recall: float = 0.999
     probes: int = 4
+    # Cliques are sought around buckets with more vectors than this. That saves work and changes no link.
+    crowd_rows: int = 64
     block_rows: int = 1024
     seed: int = 1
 
@@ -54,23 +63,14 @@ def _probes(embedding: str, family: CrossPolytope) -> Column:
     return cross_polytope_probes(embedding)
 
 
-def _local_roots(one: np.ndarray, other: np.ndarray, count: int) -> np.ndarray:
-    """For each of ``count`` vertices, the first that the given edges connect it with."""
-    roots = np.arange(count)
-    while (roots[one] != roots[other]).any():
-        np.minimum.at(roots, np.maximum(roots[one], roots[other]), np.minimum(roots[one], roots[other]))
-        while (roots != roots[roots]).any():
-            roots = roots[roots]
-    return roots
-
-
 def _links(tile: Tile, threshold: float, probes: int) -> Iterator[np.ndarray]:
     """For each vector with links that are new in this table: its id, their number, and an id that they reach."""
     asking, answering = np.flatnonzero(tile.asks), np.flatnonzero(tile.answers)
     vectors = rescaled(tile.embedding)
     norms = np.sqrt((vectors * vectors).sum(axis=1))
     cosines = vectors[asking] @ vectors[answering].T / (norms[asking, None] * norms[answering])
-    rows, columns = np.nonzero((cosines >= threshold) & (tile.id[asking, None] < tile.id[answering]))
+    open_pairs = (tile.id[asking, None] < tile.id[answering]) & (tile.clique[asking, None] != tile.clique[answering])
+    rows, columns = np.nonzero(open_pairs & (cosines >= threshold))
     one, other = asking[rows], answering[columns]
     for first in range(0, tile.earlier.shape[1], probes):
         if not len(one):
@@ -80,33 +80,91 @@ def _links(tile: Tile, threshold: float, probes: int) -> Iterator[np.ndarray]:
         one, other = one[new], other[new]
     if len(one):
         links = np.bincount(one, tile.copies[other], len(vectors)) + np.bincount(other, tile.copies[one], len(vectors))
-        reached = tile.id[_local_roots(one, other, len(vectors))]
+        reached = tile.id[local_roots(one, other, len(vectors))]
         yield np.column_stack((tile.id, links.astype(np.int64), reached))[links > 0]
 
 
+def _dot(one: Column | str, other: Column | str) -> Column:
+    return F.aggregate(F.zip_with(one, other, lambda a, b: a * b), F.lit(0.0), lambda total, term: total + term)
+
+
+def _direction(vector: str) -> Column:
+    """The unit vector. Its components are null if the length is too extreme to be computed accurately."""
+    doubles = F.col(vector).cast("array<double>")
+
+    def divided_by(length: Column) -> Column:
+        return F.transform(doubles, lambda value: F.when(length.between(1e-100, 1e100), value / length))
+
+    return let(F.sqrt(_dot(doubles, doubles)), divided_by)
+
+
+def _visits(hashed: DataFrame, probes: int) -> DataFrame:
+    """A row per probed ``bucket``, in which the vector ``answers`` if it is its own, with its ``earlier`` probes."""
+    rank = F.col("place") % probes
+    roles = {"answers": rank == 0, "earlier": F.slice("probes", 1, F.col("place") - rank)}
+    visits = hashed.select("*", F.posexplode("probes").alias("place", "bucket"))
+    return visits.withColumns(roles).drop("probes", "place")
+
+
+def _cliques(hashed: DataFrame, probes: int, settings: EmbeddingSettings, store: Store) -> DataFrame:
+    """Each member's ``id``, its ``links`` within its ``clique``, and that clique's smallest id."""
+    homes = _visits(hashed, probes).where("answers")
+    sizes = homes.groupBy("bucket").agg(F.count("*").alias("size"), F.min("id").alias("leader"))
+    crowded = store(sizes.where(F.col("size") > settings.crowd_rows))
+    if crowded.isEmpty():
+        return empty_table(hashed.sparkSession, "id bigint, links bigint, clique bigint")
+    followers = homes.join(broadcast_if_few(crowded), "bucket").groupBy("id").agg(F.min("leader").alias("leader"))
+    crowds = hashed.join(broadcast_if_few(store(followers)), "id")
+    members = store(crowds.select("id", "copies", "leader", _direction("embedding").alias("unit")))
+
+    coordinates = members.select("leader", F.posexplode("unit").alias("axis", "value"))
+    sums = coordinates.groupBy("leader", "axis").agg(F.sum("value").alias("value"))
+    summed = sums.groupBy("leader").agg(F.sort_array(F.collect_list(F.struct("axis", "value")))["value"].alias("sum"))
+    centres = store(summed.select("leader", _direction("sum").alias("centre")))
+    within_half_angle = _dot("unit", "centre") >= math.sqrt((1 + settings.threshold) / 2) + _ROUNDING_MARGIN
+    close = store(members.join(centres, "leader").where(within_half_angle).drop("unit", "centre"))
+    totals = store(close.groupBy("leader").agg(F.sum("copies").alias("total"), F.min("id").alias("clique")))
+    return store(close.join(totals, "leader").select("id", (F.col("total") - F.col("copies")).alias("links"), "clique"))
+
+
+def _meetings(visits: DataFrame, store: Store) -> DataFrame:
+    """The rows for ``compare_in_tiles``. Vectors only travel to buckets that hold a candidate pair.
+
+    A bucket with a single clique is searched as two: all against the others, and the others against the clique.
+    """
+    answers, in_clique = F.col("answers"), F.col("clique").isNotNull()
+    one_clique = F.min("clique") == F.max("clique")
+    asking, answering = F.count("*"), F.count_if(answers)
+    clique_asking = F.when(one_clique, F.count_if(in_clique)).otherwise(0)
+    clique_answering = F.when(one_clique, F.count_if(in_clique & answers)).otherwise(0)
+    buckets = visits.groupBy("bucket").agg(
+        asking.alias("all_asking"),
+        (asking - clique_asking).alias("others_asking"),
+        (answering - clique_answering).alias("others_answering"),
+        clique_answering.alias("clique_answering"),
+        (F.min("id") < F.max(F.when(answers, F.col("id")))).alias("holds_pair"),
+    )
+    shared = broadcast_if_few(store(buckets.where("holds_pair AND others_asking > 0").drop("holds_pair")))
+    inside = in_clique & (F.col("others_asking") < F.col("all_asking"))
+    against_others = F.struct("bucket", F.lit(True), answers & ~inside, "all_asking", "others_answering")
+    against_clique = F.struct(F.bitwise_not("bucket"), ~inside, answers & inside, "others_asking", "clique_answering")
+    halves = F.inline(F.array(against_others.cast(ROLES), against_clique.cast(ROLES)))
+    carried = "id", "copies", "embedding", "earlier", F.coalesce("clique", "id").alias("clique")
+    return visits.join(shared, "bucket").select(*carried, halves).where("(asks OR answers) AND n_answering > 0")
+
+
 def _search(distinct: DataFrame, settings: EmbeddingSettings, store: Store) -> DataFrame:
-    """What ``_links`` finds in all buckets. Vectors only travel to buckets that hold a candidate pair."""
+    """Rows of an ``id``, a number of its ``links`` and an id that these have ``reached``. No link counts twice."""
     count, dimension = distinct.agg(F.count("*"), F.mode(F.size("embedding"), deterministic=True)).first()
     family = CrossPolytope.tuned(
         count, dimension or 1, settings.threshold, settings.recall, settings.probes, settings.seed
     )
     hashed = store(distinct.withColumn("probes", _probes("embedding", family)))
-    rank = F.col("place") % family.probes
-    visits = hashed.select("*", F.posexplode("probes").alias("place", "bucket")).select(
-        "bucket",
-        *distinct.columns,
-        F.lit(True).alias("asks"),
-        (rank == 0).alias("answers"),
-        F.slice("probes", 1, F.col("place") - rank).alias("earlier"),
-    )
-    buckets = visits.groupBy("bucket").agg(
-        F.count("*").alias("n_asking"),
-        F.count_if("answers").alias("n_answering"),
-        (F.min("id") < F.max(F.when(F.col("answers"), F.col("id")))).alias("holds_pair"),
-    )
-    shared = broadcast_if_few(store(buckets.where("holds_pair").drop("holds_pair")))
+    cliques = _cliques(hashed, family.probes, settings, store)
+    marked = hashed.join(broadcast_if_few(cliques.drop("links")), "id", "left")
+    meetings = _meetings(_visits(marked, family.probes), store)
     compare = partial(_links, threshold=settings.threshold, probes=family.probes)
-    return compare_in_tiles(visits.join(shared, "bucket"), compare, ["id", "links", "reached"], settings.block_rows)
+    return compare_in_tiles(meetings, compare, ["id", "links", "reached"], settings.block_rows).union(cliques)
 
 
 def embedding_duplicates(embeddings: DataFrame, settings: EmbeddingSettings = EmbeddingSettings()) -> DataFrame:

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from tillroll.llm.ragged import Ragged
 
-# The rows of a tile, with one NumPy array per column. A list or binary column is a matrix.
+# A row's bucket, what it does there, and how many rows of the bucket do each.
+ROLES = "struct<bucket: bigint, asks: boolean, answers: boolean, n_asking: bigint, n_answering: bigint>"
+# A tile has a NumPy array per column. A list or binary column is a matrix, and text stays Arrow.
 Tile = SimpleNamespace
 
 
@@ -53,6 +55,7 @@ def _unbroken(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _tiles(batch: pa.RecordBatch) -> Iterator[Tile]:
     columns = dict(zip(batch.column_names, batch.columns, strict=True))
     plain = {name: column.to_numpy(False) for name, column in columns.items() if pa.types.is_primitive(column.type)}
+    plain |= {name: column for name, column in columns.items() if column.type in (pa.string(), pa.large_string())}
     wide = {name: Ragged.from_arrow(column) for name, column in columns.items() if name not in plain}
     for first, end in pairwise([*_tile_starts(batch), len(batch)]):
         yield Tile(
@@ -66,8 +69,7 @@ def compare_in_tiles(
 ) -> DataFrame:
     """Call ``compare`` on every tile. It yields matrices of integers, which become rows with ``columns``.
 
-    ``rows`` has ``bucket``, ``id``, the flags ``asks`` and ``answers``, their counts in the bucket as
-    ``n_asking`` and ``n_answering``, both positive, and whatever ``compare`` needs. Nothing is null.
+    ``rows`` has ``id``, the fields of ``ROLES`` with positive counts, and what ``compare`` needs. Nothing is null.
     """
 
     def compare_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
