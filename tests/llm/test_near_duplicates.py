@@ -1,5 +1,7 @@
 import random
+from dataclasses import replace
 
+import numpy as np
 import pyarrow as pa
 import pytest
 from hypothesis import given, settings
@@ -17,7 +19,7 @@ from tests.support import assert_rows
 from tillroll.llm import tables
 from tillroll.llm.chosen_path import ChosenPathSettings
 from tillroll.llm.near_duplicates import drop_near_duplicates, near_duplicates
-from tillroll.llm.shingles import hashed_sets, shingle_set
+from tillroll.llm.shingles import hashed_sets, overlaps, shingle_set
 
 FOUR_WORDS = ChosenPathSettings(shingle_words=4)
 
@@ -61,6 +63,20 @@ def test_deep_branching_tiles_and_shuffle_joins_find_the_same_groups(spark, monk
     assert_rows(found, brute_force_groups(tangled_texts, 4))
 
 
+def test_tangles_that_are_compared_by_their_full_sets_give_the_same_groups(spark, tangled_texts):
+    always_tangled = replace(FOUR_WORDS, pairs_per_row=0, text_block_rows=32)
+    found = near_duplicates(documents(spark, tangled_texts.items()), always_tangled)
+    assert_rows(found, brute_force_groups(tangled_texts, 4))
+
+
+def test_overlaps_of_long_sets_are_exact():
+    words = prose(9, 9000).split()
+    texts = [" ".join(words[start : start + 6000]) for start in (0, 1000, 3000, 8999)]
+    sets, everyone = [plain_shingles(text, 4) for text in texts], np.arange(len(texts))
+    shared = overlaps(list(hashed_sets(pa.array(texts), 4)), everyone[:2], everyone[2:])
+    assert shared.tolist() == [[len(one & other) for other in sets[2:]] for one in sets[:2]]
+
+
 def test_pairs_exactly_at_the_threshold_are_linked_and_those_just_below_are_not(spark):
     texts = {}
     for no in range(0, 600, 2):

@@ -8,20 +8,24 @@ independent trees bring the chance of finding a pair up to the target recall.
 Near copies never part, so a large group of them would never give small nodes. Each node's members are
 therefore first compared with one of them, its pivot. From then on only members outside the node's
 largest connected group count towards its size, and only pairs that are not yet connected are compared.
+
+A node is compared by profiles, and the pairs that those leave open are confirmed one by one. Where they
+leave more than a few per document open, no pair is written: the documents of such a *tangle* meet once
+more, in tiles with their full sets.
 """
 
 import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from fractions import Fraction
-from functools import partial, reduce
+from functools import cached_property, partial, reduce
 
 import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm import shingles
-from tillroll.llm.components import connected_components, with_component
+from tillroll.llm.components import connected_components, local_roots, with_component
 from tillroll.llm.tables import Store, broadcast_if_few
 from tillroll.llm.tiles import Tile, compare_in_tiles
 
@@ -40,10 +44,14 @@ class ChosenPathSettings:
     max_depth: int = 12
     # A node with at most so many members outside its largest group is compared exhaustively.
     leaf_rows: int = 2048
+    # Documents per side of a tile, as profiles and with their texts.
     block_rows: int = 1024
+    text_block_rows: int = 128
+    # A tile with more open pairs than so many per document is a tangle.
+    pairs_per_row: int = 4
     seed: int = 1
 
-    @property
+    @cached_property
     def exact_threshold(self) -> Fraction:
         return Fraction(self.threshold).limit_denominator(10**6)
 
@@ -69,16 +77,38 @@ def descend(members: DataFrame, threshold: float) -> DataFrame:
     return members
 
 
-def _open_pairs(tile: Tile, threshold: Fraction) -> Iterator[np.ndarray]:
-    """The plausible pairs of a tile that would join two groups, each once."""
-    profiles = tile.profile.view(shingles.PROFILE)[:, 0]
+def _open_pairs(tile: Tile, settings: ChosenPathSettings) -> Iterator[np.ndarray]:
+    """The plausible pairs that would join two groups, and 0. In a tangle, their documents with the first one, and 1."""
+    profiles, threshold = tile.profile.view(shingles.PROFILE)[:, 0], settings.exact_threshold
     ids, groups, outside = tile.id[tile.answers], tile.component[tile.answers], tile.outside[tile.answers]
-    answering = profiles[tile.answers]
+    answering, pairs = profiles[tile.answers], [np.empty((0, 2), np.int64)]
     for row in np.flatnonzero(tile.asks):
         unconnected = (groups != tile.component[row]) & ~(outside & (ids < tile.id[row]))
         partners = ids[unconnected & shingles.may_reach(profiles[row], answering, threshold)]
         if len(partners):
-            yield np.column_stack((np.maximum(partners, tile.id[row]), np.minimum(partners, tile.id[row])))
+            pairs.append(np.column_stack((np.maximum(partners, tile.id[row]), np.minimum(partners, tile.id[row]))))
+    found = np.concatenate(pairs)
+    if tangled := len(found) > settings.pairs_per_row * len(tile.id):
+        found = np.column_stack(np.broadcast_arrays(np.unique(found), found.min()))
+    yield np.column_stack((found, np.full(len(found), tangled)))
+
+
+def _exact_links(tile: Tile, settings: ChosenPathSettings) -> Iterator[np.ndarray]:
+    """Each linked document of a tile with one that its links lead to, from the full sets."""
+    sets, threshold = list(shingles.hashed_sets(tile.text, settings.shingle_words)), settings.exact_threshold
+    asking, answering, sizes = np.flatnonzero(tile.asks), np.flatnonzero(tile.answers), np.array(list(map(len, sets)))
+    shared = shingles.overlaps(sets, asking, answering)
+    united = sizes[asking, None] + sizes[answering] - shared
+    rows, columns = np.nonzero(threshold.denominator * shared >= threshold.numerator * united)
+    reached = tile.id[local_roots(asking[rows], answering[columns], len(sets))]
+    yield np.column_stack((tile.id, reached))[tile.id != reached]
+
+
+def _with_roles(members: DataFrame) -> DataFrame:
+    """Members outside their node's largest group ask, and all answer."""
+    outside = F.col("component") != F.col("largest")
+    roles = {"bucket": F.col("node"), "outside": outside, "asks": outside, "answers": F.lit(True)}
+    return members.withColumns(roles).drop("node", "largest")
 
 
 class ChosenPathJoin:
@@ -99,8 +129,12 @@ class ChosenPathJoin:
         if not leaves:
             return groups
         rows = reduce(DataFrame.unionByName, leaves).join(docs.select("id", "profile"), "id")
-        compare = partial(_open_pairs, threshold=settings.exact_threshold)
-        links = self._confirmed(compare_in_tiles(rows, compare, ["one", "other"], settings.block_rows).distinct(), docs)
+        compare = partial(_open_pairs, settings=settings)
+        found = store(compare_in_tiles(rows, compare, ["one", "other", "tangled"], settings.block_rows).distinct())
+        pairs, tangles = (found.where(F.col("tangled") == flag).drop("tangled") for flag in (0, 1))
+        links = self._confirmed(pairs, docs)
+        if not tangles.isEmpty():
+            links = links.union(self._untangled(tangles, groups, docs))
         return groups if links.isEmpty() else connected_components(groups.union(links), store)
 
     def _shared_nodes(self, minhashes: DataFrame) -> DataFrame:
@@ -126,26 +160,37 @@ class ChosenPathJoin:
             pairs = pairs.join(docs.select("id", column).toDF(side, f"{side}_{column}"), side)
         return pairs
 
+    def _mixed_nodes(self, members: DataFrame) -> DataFrame:
+        """The nodes that hold several groups, with the ``largest`` and the numbers of members outside it and in all."""
+        sizes = members.groupBy("node", "component").count()
+        nodes = sizes.groupBy("node").agg(
+            (F.sum("count") - F.max("count")).alias("n_asking"),
+            F.sum("count").alias("n_answering"),
+            F.max_by("component", "count").alias("largest"),
+        )
+        return self._store(nodes.where("n_asking > 0"))
+
+    def _untangled(self, tangles: DataFrame, groups: DataFrame, docs: DataFrame) -> DataFrame:
+        """The links within tangles. All trees find much the same ones, so those that overlap become one node."""
+        settings, store = self._settings, self._store
+        nodes = with_component(tangles.select("one").distinct().toDF("id"), connected_components(tangles, store))
+        members = store(with_component(nodes.toDF("id", "node"), groups))
+        rows = _with_roles(members.join(self._mixed_nodes(members), "node")).join(docs.select("id", "text"), "id")
+        compare = partial(_exact_links, settings=settings)
+        return store(compare_in_tiles(rows, compare, ["one", "other"], settings.text_block_rows))
+
     def _leaves(self, members: DataFrame, docs: DataFrame) -> Iterator[DataFrame]:
         """Step by step, the members of nodes that hold several groups and are small or at the greatest depth."""
         settings = self._settings
         minhashes = docs.select("id", shingles.minhash_of("profile").alias("minhash"))
         for depth in range(LEVELS_PER_STEP, settings.max_depth + LEVELS_PER_STEP, LEVELS_PER_STEP):
             members = self._store(members)
-            sizes = members.groupBy("node", "component").count()
-            nodes = sizes.groupBy("node").agg(
-                (F.sum("count") - F.max("count")).alias("n_asking"),
-                F.sum("count").alias("n_answering"),
-                F.max_by("component", "count").alias("largest"),
-            )
             is_leaf = (F.col("n_asking") <= settings.leaf_rows) | F.lit(depth >= settings.max_depth)
-            mixed = self._store(nodes.where("n_asking > 0"))
+            mixed = self._mixed_nodes(members)
             n_leaves, n_large = mixed.agg(F.count_if(is_leaf), F.count_if(~is_leaf)).first()
             placed = members.join(mixed, "node")
             if n_leaves:
-                outside = F.col("component") != F.col("largest")
-                roles = {"bucket": F.col("node"), "outside": outside, "asks": outside, "answers": F.lit(True)}
-                yield placed.where(is_leaf).withColumns(roles).drop("node", "largest")
+                yield _with_roles(placed.where(is_leaf))
             if not n_large:
                 return
             large = placed.where(~is_leaf).select(*members.columns)

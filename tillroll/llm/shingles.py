@@ -5,7 +5,7 @@ runs of ``width`` words; a text with fewer words has them all as one shingle, an
 """
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from fractions import Fraction
 from functools import lru_cache, partial
 
@@ -48,6 +48,21 @@ def hashed_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
             yield np.concatenate((own[:1], own[1:][own[1:] != own[:-1]]))
 
 
+def overlaps(sets: Sequence[np.ndarray], ones: np.ndarray, others: np.ndarray) -> np.ndarray:
+    """The number of shingles that each of some hashed sets shares with each of some others, itself aside."""
+    everything = Ragged(np.concatenate(sets), offsets_of([len(own) for own in sets]))
+    _, numbers, holders = np.unique(everything.values, return_inverse=True, return_counts=True)
+    repeated = (holders > 1)[numbers]
+    rows, columns = everything.row_numbers[repeated], (np.cumsum(holders > 1) - 1)[numbers[repeated]]
+    blocks, places = np.divmod(columns, _SHINGLES_AT_ONCE)
+    shared = np.zeros((len(ones), len(others)))
+    for entries in Ragged(np.argsort(blocks, kind="stable"), offsets_of(np.bincount(blocks))):
+        holds = np.zeros((len(sets), _SHINGLES_AT_ONCE), np.float32)
+        holds[rows[entries], places[entries]] = 1
+        shared += holds[ones] @ holds[others].T
+    return shared.astype(np.int64)
+
+
 def _minhash(shingles: np.ndarray, factors: np.ndarray) -> np.ndarray:
     """The minwise tokens: under each of the random orders, 16 bits that name the set's first shingle."""
     least = np.full(MINHASHES, 2**32 - 1, np.uint32)
