@@ -19,10 +19,11 @@ from tillroll.queries import customers_sql, sales, sales_sql, segments, segments
 from tillroll.queries.shop import Shop
 from tillroll.sources.scratch import materialize, release_scratch, shared_folder
 
-# As on a large input: nothing is broadcast unasked, and shuffles keep all their partitions.
+# As on a large input: nothing is broadcast unasked, no table fits one task, and shuffles keep all their partitions.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": -1,
     "spark.sql.adaptive.coalescePartitions.enabled": False,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
     "spark.sql.shuffle.partitions": 13,
 }
 

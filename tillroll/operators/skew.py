@@ -24,12 +24,22 @@ def salt(columns: Sequence[str], ways: Column | int) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(ways))
 
 
+def _fits_one_task(table: DataFrame) -> bool:
+    """Whether the whole table, by the size of its files, is within what the session gives to one task of a shuffle."""
+    spark = table.sparkSession
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
+    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    return size <= spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advised)
+
+
 def invoices_fit_in_tasks(raw: DataFrame) -> bool:
     """Whether the lines can be partitioned by invoice: none has more than one task's fair share of them.
 
     The sample only chooses between two plans with the same result. Drawing it takes a pass over two
-    columns, which pays for Parquet tables and not for CSV files.
+    columns, which pays for Parquet tables and not for CSV files, and is spared for a small table.
     """
+    if _fits_one_task(raw):
+        return True
     sizes = raw.sample(SAMPLED_SHARE, seed=0).groupBy(*INVOICE).count()
     largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
     return not total or largest <= max(MIN_SIGHTINGS, total / shuffle_partitions(raw))
