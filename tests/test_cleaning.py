@@ -68,10 +68,13 @@ def test_all_ways_to_clean_agree(spark):
 def test_the_bridge_leads_from_the_booked_value_to_the_revenue(spark):
     sold = [line(price="1.005")] * 3
     dropped = [*[line(customer=None)] * 2, line(invoice="C1", quantity="-2"), line(quantity="5000000")]
-    unvalued = [line(price="tbc", at=None), line(quantity="1e300", at=None)]
+    undated = [line(price="tbc", at=None), line(quantity="1e300", at=None)]
     assert_rows(
-        revenue_bridge(tally_lines(raw(spark, *sold, *dropped, *unvalued))),
-        [("2024-05", 50_000_003.02, 20.0, 0.0, -20.0, 0.0, 0.0, 50_000_000.0, 2.01, 1.01, 0), (None, *[0.0] * 9, 2)],
+        revenue_bridge(tally_lines(raw(spark, *sold, *dropped, *undated))),
+        [
+            ("2024-05", 50_000_003.02, 20.0, 0.0, -20.0, 0.0, 0.0, 50_000_000.0, 2.01, 1.01, 0),
+            (None, 1e301, 0.0, 0.0, 0.0, 0.0, 0.0, 1e301, 0.0, 0.0, 1),
+        ],
     )
 
 
