@@ -8,6 +8,7 @@ import heapq
 import math
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import islice
 from pathlib import Path
 from typing import NamedTuple
 
@@ -26,6 +27,7 @@ _PIECES = pa.schema([*((name, pa.int64()) for name in _NUMBERS), ("token_ids", p
 _RISE = 0.002
 # After so many rounds of trimming, only further windows are tried.
 _TRIMS = 4
+_ROWS_PER_BATCH = 1024
 
 
 @dataclass(frozen=True)
@@ -114,6 +116,21 @@ def _pools(documents: Iterable[tuple], tokens: int) -> Iterator[list[tuple]]:
         yield pool
 
 
+def _placed(documents: Iterable[tuple], settings: PackingSettings) -> Iterator[tuple]:
+    """The rows of all pieces of one task's documents, each of which is the task's number, its id and its tokens."""
+    sequence = 0
+    for pool in _pools(documents, settings.pool_tokens):
+        for window in fill_windows([len(ids) for _, _, ids in pool], settings):
+            offset = 0
+            for length, document, start in window:
+                task, doc_id, ids = pool[document]
+                token_ids = ids[start : start + length].tobytes()
+                yield doc_id, start, length, len(ids), task << 32 | sequence, offset, token_ids
+                offset += length
+            sequence += 1
+        pool.clear()
+
+
 def pack(docs: DataFrame, tokenizer_file: str, settings: PackingSettings = PackingSettings()) -> DataFrame:
     """Tokenize ``text``, end each document with ``end_id``, and place every id in exactly one sequence.
 
@@ -134,17 +151,8 @@ def pack(docs: DataFrame, tokenizer_file: str, settings: PackingSettings = Packi
             for tasks, doc_ids, texts in (batch.columns for batch in batches)
             for task, doc_id, text in zip(tasks.to_pylist(), doc_ids.to_pylist(), decoded(texts), strict=True)
         )
-        sequences = 0
-        for pool in _pools(documents, settings.pool_tokens):
-            rows = []
-            for window in fill_windows([len(ids) for _, _, ids in pool], settings):
-                offset = 0
-                for length, document, start in window:
-                    task, doc_id, ids = pool[document]
-                    token_ids = ids[start : start + length].tobytes()
-                    rows.append((doc_id, start, length, len(ids), task << 32 | sequences, offset, token_ids))
-                    offset += length
-                sequences += 1
+        pieces = _placed(documents, settings)
+        while rows := list(islice(pieces, _ROWS_PER_BATCH)):
             yield pa.record_batch(list(zip(*rows, strict=True)), _PIECES)
 
     texts = docs.select(F.spark_partition_id(), F.col("doc_id").cast("bigint"), F.col("text").cast("string"))

@@ -8,7 +8,7 @@ import numpy as np
 import pyarrow as pa
 
 # A task works through its texts in chunks of about this size, which bounds its working memory.
-CHUNK_BYTES = 2**21
+CHUNK_BYTES = 2**20
 # So many hashes and their temporaries stay in a core's cache.
 _HASHED_AT_ONCE = 2**15
 
