@@ -65,9 +65,8 @@ class Element(NamedTuple):
     """An open element. Sets of tags and of regions are bit masks."""
 
     tag: str = ""
-    # The innermost block element up to here, the one around that, and how many there are.
+    # The number of the innermost block element up to here, how many there are, and its tag.
     block: int = 0
-    container: int = 0
     depth: int = 0
     own_tag: int = 0
     path_tags: int = 0
@@ -81,6 +80,8 @@ class Leaf(NamedTuple):
     text: str
     link_share: float
     element: Element
+    # The innermost block element that also holds the leaf before.
+    joint: Element
 
 
 def _regions(tag: str, attributes: dict[str, str]) -> int:
@@ -98,6 +99,7 @@ class _LeafBuilder:
     def __init__(self):
         self.leaves: list[Leaf] = []
         self._open, self._open_tags, self._blocks = [Element()], Counter(), 0
+        self._joint = self._open[0]
         self._runs: list[tuple[str, Element]] = []
 
     def end_leaf(self) -> None:
@@ -108,11 +110,15 @@ class _LeafBuilder:
         if text := " ".join(raw.split()):
             linked = sum([len(run) for run, element in runs if element.linked])
             _, element = max(runs, key=lambda pair: len(pair[0].strip()))
-            self.leaves.append(Leaf(text, linked / len(raw), element))
+            self.leaves.append(Leaf(text, linked / len(raw), element, self._joint))
+            self._joint = element
 
     def _close_innermost(self) -> Element:
-        self._open_tags[self._open[-1].tag] -= 1
-        return self._open.pop()
+        closed = self._open.pop()
+        self._open_tags[closed.tag] -= 1
+        if self._open[-1].depth < self._joint.depth:
+            self._joint = self._open[-1]
+        return closed
 
     def open(self, tag: str, attributes: dict[str, str]) -> None:
         if tag in _VOID:
@@ -129,7 +135,7 @@ class _LeafBuilder:
         regions = 0 if tag in ("html", "body") else _regions(tag, attributes)
         hidden = "hidden" in attributes or "style" in attributes and _NOT_DISPLAYED.search(attributes["style"])
         self._blocks += 1
-        place = (self._blocks, outer.block, outer.depth + 1, bit) if bit else outer[1:5]
+        place = (self._blocks, outer.depth + 1, bit) if bit else (outer.block, outer.depth, outer.own_tag)
         path = outer.path_tags | bit, outer.path_regions | regions, regions or outer.nearest_regions
         unseen = outer.unseen or tag in _UNSEEN or bool(hidden)
         self._open.append(Element(tag, *place, *path, outer.linked or tag == "a", unseen))

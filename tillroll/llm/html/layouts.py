@@ -6,6 +6,7 @@ tag, by class or not at all, which makes the labeller learn from length, links a
 
 import html
 import random
+import re
 from collections.abc import Callable, Sequence
 
 from tillroll.llm.html.blocks import REGION_WORDS
@@ -14,7 +15,8 @@ from tillroll.llm.html.blocks import REGION_WORDS
 MAIN_MARK = ""
 
 # How likely a site is to mark a region by its own tag, and otherwise by a telling class.
-_HOUSE_STYLES = [(1, 1), (1, 1), (0.6, 1), (0, 1), (0.7, 0.6), (1, 0), (0, 0)]
+_HOUSE_STYLES = [(1, 1), (1, 1), (0.6, 1), (0, 1), (0.7, 0.6), (1, 0), (0, 0), (0, 0)]
+_PLAIN_BOX = re.compile(r'<(?:div|section) class="box">')
 _OWN_TAG = {
     "article": "article",
     "menu": "nav",
@@ -49,11 +51,19 @@ class PageMaker:
         if self._chance(0.08):
             return self._random.choice(["{}", "<body>{}</body>"]).format(self._story(bare=True))
         main = "" if self._by_name == 1 and self._chance(0.05) else self._region("article", self._story())
-        middle = self._some(0.2, self._sidebar, self._advert, self._menu) + main
-        middle += self._some(0.35, self._trimmings, self._advert, self._comments, self._sidebar, self._form)
-        top = self._some(0.55, self._header, self._menu) + self._some(0.25, self._notice, self._advert)
+        left = self._some(0.2, self._sidebar, self._advert, self._menu)
+        right = self._some(0.35, self._trimmings, self._advert, self._comments, self._sidebar, self._form)
+        top = self._some(0.15, self._notice) + self._some(0.55, self._header, self._menu)
+        top += self._some(0.25, self._notice, self._advert)
         bottom = self._some(0.85, self._footer) + self._some(0.15, self._notice)
-        return f"<body>{self._wrapped(self._some(0.15, self._notice) + top + self._wrapped(middle) + bottom)}</body>"
+        if self._chance(0.2):
+            rows = ("".join(map(self._cell, row)) for row in ([top], [left, main, right], [bottom]))
+            return f"<body><table><tr>{'<tr>'.join(rows)}</table></body>"
+        return f"<body>{self._wrapped(top + self._wrapped(left + main + right) + bottom)}</body>"
+
+    def _cell(self, inner: str) -> str:
+        """A cell of a layout table, which takes the place of the unmarked boxes in it."""
+        return self._in("td", _PLAIN_BOX.sub("", inner) if self._by_name == 0 else inner)
 
     def _chance(self, probability: float) -> bool:
         return self._random.random() < probability
@@ -117,9 +127,9 @@ class PageMaker:
         link = self._some(0.5, lambda: f" <a>{self._text(1, 2)}</a>")
         return self._region("notice", self._in("p span", self._text(6, 35, "notice") + link))
 
-    def _advert(self) -> str:
-        tags = "a p span span" if self._by_name == 1 else "a"
-        return self._region("advert", self._in(tags, self._text(1, 40, "advert")))
+    def _advert(self, tags: str = "a p span span") -> str:
+        most = 40 if self._by_name == 1 else 20
+        return self._region("advert", self._in(tags, self._text(1, most, "advert")))
 
     def _form(self) -> str:
         return self._region("form", self._several(1, 3, lambda: self._in("p label h3 div", self._text(1, 12, "form"))))
@@ -142,16 +152,20 @@ class PageMaker:
         return self._region("comments", heading + self._several(1, 5, comment))
 
     def _main(self, tags: str, fewest: int, most: int) -> str:
-        """A leaf of the main text. Only a marked article may hold one that is little more than a link."""
+        """A leaf of the main text, in one of some tags or in a template. Short ones link only in a marked article."""
         text = self._text(fewest, most)
         if self._chance(0.15) and (len(text) > 80 or self._by_name == 1):
             text += f" <a>{self._text(1, 5)}</a>"
-        return self._in(tags, MAIN_MARK + text)
+        return tags.format(MAIN_MARK + text) if "{}" in tags else self._in(tags, MAIN_MARK + text)
 
     def _story_part(self, paragraph: str, bare: bool) -> str:
         def row() -> str:
             return self._in("tr", self._several(2, 3, lambda: self._main("td td th", 1, 5)))
 
+        def advert() -> str:
+            """Within a story, an advert that is neither marked nor a link would be a paragraph like any other."""
+            return self._advert() if self._by_name == 1 else self._advert("a")
+
         weights = {
             lambda: self._main(paragraph, 15, 150): 50,
             lambda: self._main(paragraph, 1, 15): 20,
@@ -162,14 +176,14 @@ class PageMaker:
             lambda: self._in("figure", self._main("figcaption", 3, 15)): 1,
             lambda: self._in("dl", self._main("dt", 1, 3) + self._main("dd", 3, 25)): 1,
             lambda: self._in("table", self._in("tbody span", self._several(1, 3, row))): 2,
-            lambda: self._some(0.3, self._advert, self._advert, self._sidebar, self._form): 0 if bare else 7,
+            lambda: self._some(0.3, advert, advert, self._sidebar, self._form): 0 if bare else 7,
         }
         return self._random.choices(list(weights), list(weights.values()))[0]()
 
     def _story(self, bare: bool = False) -> str:
         if bare and self._chance(0.3):
             return self._several(1, 3, lambda: self._main("span", 1, 60) + "<br>")
-        paragraph = self._random.choice(["p", "p", "p", "p", "div"])
+        paragraph = self._random.choice(["p", "p", "p", "p", "div", "<div><p>{}</p></div>", "{}<br><br>"])
         title = self._some(0.85, lambda: self._main("h1 h1 h1 h2", 1, 14))
         if not bare:
             title += self._some(0.2, self._trimmings)

@@ -15,6 +15,8 @@ from tillroll.llm.tables import bounded_sample
 
 # Longer pages are learnt from in stretches of so many leaves. Extraction always reads a page whole.
 _TRAINING_LEAVES = 64
+# A page of the crawl itself counts as so many composed ones.
+_CRAWLED_WEIGHT = 3
 
 
 @dataclass(frozen=True)
@@ -22,8 +24,8 @@ class LabellerSettings:
     # At most so many pages of the crawl, each of at most so many bytes, are collected to learn from.
     sampled_pages: int = 200
     sampled_page_bytes: int = 500_000
-    composed_pages: int = 1200
-    steps: int = 400
+    composed_pages: int = 2000
+    steps: int = 800
     width: int = 32
     hidden: int = 16
     seed: int = 1
@@ -39,7 +41,7 @@ def _by_markup(page: Sequence[Leaf]) -> list[bool]:
 def train_labeller(sample: Sequence[str], settings: LabellerSettings = LabellerSettings()) -> BiLstm:
     """Learn from the sample's pages that mark their article, and from its wording set into other layouts."""
     crawled = [leaves(html.replace(MAIN_MARK, "")) for html in sample]
-    labelled = [(page, labels) for page in crawled if any(labels := _by_markup(page))]
+    labelled = [(page, labels) for page in crawled if any(labels := _by_markup(page))] * _CRAWLED_WEIGHT
     maker = PageMaker([word for page in crawled for leaf in page for word in leaf.text.split()], settings.seed)
     for _ in range(settings.composed_pages):
         marked = leaves(maker.page())

@@ -9,7 +9,7 @@ from tillroll.llm.html.blocks import REGION_BIT, TAG_BIT, Element, Leaf
 from tillroll.llm.ragged import WHITE_SPACE, Ragged, ranges, split_words
 
 WORD_BUCKETS = 64
-_PROPORTIONS = 11
+_PROPORTIONS = 13
 WIDTH = 2 * len(TAG_BIT) + 2 * len(REGION_BIT) + WORD_BUCKETS + _PROPORTIONS
 
 
@@ -30,13 +30,16 @@ def leaf_vectors(pages: Sequence[Sequence[Leaf]]) -> np.ndarray:
     everything = [leaf for page in pages for leaf in page]
     if not everything:
         return np.empty((0, WIDTH), np.float32)
-    texts, link_shares, elements = zip(*everything, strict=True)
+    texts, link_shares, elements, joints = zip(*everything, strict=True)
     fields = Element("", *np.array([element[1:] for element in elements], np.int64).T)
     word_counts, n_words = _hashed_words(list(texts))
 
     sizes = np.array([len(page) for page in pages])
     page, place = np.repeat(np.arange(len(pages)), sizes), ranges(0, sizes)
-    _, container = np.unique(page << 32 | fields.container, return_inverse=True)
+    joint, joint_depth = np.array([(element.block, element.depth) for element in joints]).T
+    # A leaf's container is the innermost block element that holds a neighbour as well.
+    shared = np.where(joint_depth >= np.roll(joint_depth, -1), joint, np.roll(joint, -1))
+    _, container = np.unique(page << 32 | shared, return_inverse=True)
     proportions = [
         np.ones(len(texts)),
         np.minimum(np.log1p(n_words) / 3, 2),
@@ -44,8 +47,10 @@ def leaf_vectors(pages: Sequence[Sequence[Leaf]]) -> np.ndarray:
         [text.endswith((".", "!", "?")) for text in texts],
         ["\N{COPYRIGHT SIGN}" in text for text in texts],
         np.minimum(fields.depth / 8, 1.5),
-        np.clip(np.diff(fields.depth, prepend=0), -2, 2) / 2 * (place > 0),
+        np.minimum(fields.depth - joint_depth, 4) / 2,
+        np.minimum(fields.depth - np.roll(joint_depth, -1), 4) / 2,
         np.diff(container, prepend=-1) == 0,
+        np.diff(container, append=-1) == 0,
         np.bincount(container, n_words)[container] / np.bincount(page, n_words)[page],
         np.bincount(container, fields.own_tag == TAG_BIT["h1"])[container] > 0,
         place / sizes[page],
