@@ -99,7 +99,7 @@ def _exact_links(tile: Tile, settings: ChosenPathSettings) -> Iterator[np.ndarra
     asking, answering, sizes = np.flatnonzero(tile.asks), np.flatnonzero(tile.answers), np.array(list(map(len, sets)))
     shared = shingles.overlaps(sets, asking, answering)
     united = sizes[asking, None] + sizes[answering] - shared
-    rows, columns = np.nonzero(threshold.denominator * shared >= threshold.numerator * united)
+    rows, columns = np.nonzero((shared > 0) & (threshold.denominator * shared >= threshold.numerator * united))
     reached = tile.id[local_roots(asking[rows], answering[columns], len(sets))]
     yield np.column_stack((tile.id, reached))[tile.id != reached]
 
