@@ -10,7 +10,7 @@ from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillroll.llm.ragged import Ragged
@@ -22,8 +22,12 @@ Tile = SimpleNamespace
 
 
 def _dealt(rows: DataFrame, block_rows: int) -> DataFrame:
-    """Copy each row to the tiles of its blocks."""
-    height, width = (F.ceil(F.col(count) / block_rows) for count in ("n_asking", "n_answering"))
+    """Copy each row to the tiles of its blocks. A side is cut finer if the other is small, and so cheap to copy."""
+
+    def blocks_of(side: str, other: str) -> Column:
+        return F.ceil(F.col(side) / F.least(F.lit(block_rows), F.greatest(other, F.lit(block_rows // 16))))
+
+    height, width = blocks_of("n_asking", "n_answering"), blocks_of("n_answering", "n_asking")
     row, column = (F.pmod(F.xxhash64("id"), blocks) for blocks in (height, width))
     across = F.when(F.col("asks"), F.sequence(row * width, (row + 1) * width - 1)).otherwise(F.array())
     down = F.when(F.col("answers"), F.sequence(column, height * width - 1, width)).otherwise(F.array())
