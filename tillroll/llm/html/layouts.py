@@ -12,7 +12,7 @@ from collections.abc import Callable, Sequence
 from tillroll.llm.html.blocks import REGION_WORDS
 
 # A private-use character that begins each leaf of the main text.
-MAIN_MARK = ""
+MAIN_MARK = "\ue000"
 
 # How likely a site is to mark a region by its own tag, and otherwise by a telling class.
 _HOUSE_STYLES = [(1, 1), (1, 1), (0.6, 1), (0, 1), (0.7, 0.6), (1, 0), (0, 0), (0, 0)]
