@@ -112,6 +112,14 @@ def test_the_same_text_in_another_encoding_gives_the_same_records(spark, tmp_pat
     assert_rows(read_export(spark, str(tmp_path), named).drop("source_file"), RECORDS.values())
 
 
+@pytest.mark.parametrize("encoding", ["ISO-8859-1", "latin1", "UTF-8"])
+def test_text_in_the_usual_encodings_does_not_pass_through_python(spark, tmp_path, encoding):
+    write_file(tmp_path / "a.csv", [EXPORT_HEADER, *RECORDS])
+    plan = read_export(spark, str(tmp_path), encoding)._jdf.queryExecution().executedPlan().toString()
+    (in_python,) = [step for step in plan.splitlines() if "Arrow" in step]
+    assert "opens_split(xxhash64(" in in_python
+
+
 def test_the_audit_of_every_file_is_stored(spark, tmp_path):
     for number in range(205):
         write_file(tmp_path / "in" / f"{number:03}.csv", [EXPORT_HEADER if number < 204 else "Other,Names"])

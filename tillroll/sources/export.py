@@ -6,11 +6,11 @@ text, cut at line feeds only, and each line is then parsed as CSV. Large files s
 
 import codecs
 import re
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession, Window
+from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
@@ -46,26 +46,49 @@ def _with_position(lines: DataFrame) -> DataFrame:
     return lines.withColumn("position", F.monotonically_increasing_id())
 
 
+def _is_header() -> Column:
+    """True for the first line of each file, on lines as they come from the scan.
+
+    No Spark function sees the row before without a shuffle, so Python is shown one number per line.
+    """
+
+    @F.arrow_udf("boolean")
+    def opens_split(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        before = pa.nulls(1, pa.int64())
+        for splits in batches:
+            yield pc.not_equal(splits, pa.concat_arrays([before, splits[:-1]])).fill_null(True)
+            before = splits[-1:]
+
+    # Nondeterministic, so that Spark moves no other filter in front of it.
+    return opens_split.asNondeterministic()(F.xxhash64("source_file", "split_start")) & (F.col("split_start") == 0)
+
+
+def _decoded(codec: str) -> Column:
+    """A line's text, with a replacement mark for invalid bytes. Only the rarer encodings go through Python."""
+    if codec == "iso8859-1":
+        return F.decode("raw_bytes", "ISO-8859-1")
+    if codec == "utf-8":
+        return F.make_valid_utf8(F.col("raw_bytes").cast("string"))
+
+    @F.arrow_udf("string")
+    def decode_lines(lines: pa.Array) -> pa.Array:
+        return pa.array([data.decode(codec, "replace") for data in lines.to_numpy(False)], pa.string())
+
+    return decode_lines("raw_bytes")
+
+
 def _records(lines: DataFrame, codec: str) -> DataFrame:
     """The fields of every line but each file's first and those of spaces only.
 
     Fields go by position whatever the header says; short and long records are padded or cut.
     """
-
-    def decode_after_header(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        file_before = ""
-        for batch in batches:
-            files = batch["source_file"]
-            same_file = pc.equal(files, pa.concat_arrays([pa.array([file_before], files.type), files[:-1]]))
-            file_before = files[-1].as_py()
-            body = batch.filter(pc.or_(same_file, pc.greater(batch["split_start"], 0)))
-            texts = [data.decode(codec, "replace").removesuffix("\r") for data in body["raw_bytes"].to_numpy(False)]
-            yield body.drop_columns("raw_bytes").append_column("text", pa.array(texts, pa.string()))
-
-    places = lines.drop("raw_bytes")
-    texts = lines.mapInArrow(decode_after_header, places.schema.toNullable().add("text", "string"))
+    places = lines.drop("raw_bytes").columns
+    decoded = lines.where(~_is_header()).select(*places, _decoded(codec).alias("line"))
+    without_return = F.when(F.col("line").endswith("\r"), F.left("line", F.length("line") - 1)).otherwise(F.col("line"))
+    # Exploding one element makes Spark compute it once, instead of again in each expression that uses it.
+    texts = decoded.select(*places, F.explode(F.array(without_return)).alias("text"))
     fields = F.from_csv("text", RAW_SCHEMA, {**CSV_QUOTING, "mode": "PERMISSIVE"})
-    return texts.where(~is_blank("text")).select(*places.columns, F.inline(F.array(fields)))
+    return texts.where(~is_blank("text")).select(*places, F.inline(F.array(fields)))
 
 
 def _in_natural_order(paths: list[str]) -> list[str]:
