@@ -90,5 +90,13 @@ def test_odd_vectors_link_with_nothing(spark):
     assert_rows(embedding_duplicates(rows), [*alone, (20, 2, 20, True), (20, 2, 20, True), (21, 2, 20, False)])
 
 
+def test_copies_find_their_group_without_a_broadcast_whatever_the_sign_of_their_zeros(spark, monkeypatch):
+    vectors = [[0.0, 1.0], [-0.0, 1.0], [1.0, 0.0], [1.0, 0.01], [1.0, 0.01], [-1.0, 0.0], [1.0], None]
+    monkeypatch.setattr(tables, "BROADCAST_ROWS", 0)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        found = embedding_duplicates(frame(spark, enumerate(vectors), EMBEDDINGS)).drop("kept")
+    assert_rows(found, [(0, 1, 0), (1, 1, 0), (2, 2, 2), (3, 2, 2), (4, 2, 2), (5, 0, 5), (6, 0, 6), (7, 0, 7)])
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert_rows(embedding_duplicates(frame(spark, [], EMBEDDINGS)), [])

@@ -98,6 +98,12 @@ def _direction(vector: str) -> Column:
     return let(F.sqrt(_dot(doubles, doubles)), divided_by)
 
 
+def _digest(vector: str) -> Column:
+    """128 bits that stand for a whole vector in joins, whatever its length. Null for a null vector."""
+    halves = (F.xxhash64(F.lit(half), vector).alias(half) for half in ("high", "low"))
+    return F.when(F.col(vector).isNotNull(), F.struct(*halves)).alias("digest")
+
+
 def _visits(hashed: DataFrame, probes: int) -> DataFrame:
     """A row per probed ``bucket``, in which the vector ``answers`` if it is its own, with its ``earlier`` probes."""
     rank = F.col("place") % probes
@@ -190,9 +196,12 @@ def embedding_duplicates(embeddings: DataFrame, settings: EmbeddingSettings = Em
         found = store(_search(distinct, settings, store))
         components = connected_components(found.select("id", "reached"), store)
         links = found.groupBy("id").agg(F.sum("links").alias("links"))
-        judged = with_component(distinct.join(links, "id", "left"), components)
+        digested = distinct.select("id", "copies", _digest("embedding"))
+        linked = digested.join(links, "id", "left").where("copies > 1 OR links > 0")
+        judged = store(with_component(linked, components).drop("id"))
         component = F.coalesce("component", "vec_id")
-        verdicts = rows.join(judged, "embedding", "left").select(
+        everyone = rows.select("vec_id", _digest("embedding"))
+        verdicts = everyone.join(judged, "digest", "left").select(
             "vec_id",
             (F.coalesce(F.col("copies") - 1, F.lit(0)) + F.coalesce("links", F.lit(0))).alias("n_links"),
             component.alias("component_id"),
