@@ -15,12 +15,15 @@ from tillroll.llm.ragged import Ragged, decoded, mix
 SIGNATURE_SIZE = 128
 # Big-endian, so that a fingerprint reads as ascending numbers of eight hexadecimal digits.
 _HASH = np.dtype(">u4")
+# Python hashes a number by reducing it modulo this prime, alike in every 64-bit process.
+_PRIME = 2**61 - 1
 
 
 def phrase_set(data: bytes) -> set[int]:
     """Cut bytes into phrases, each the shortest that is new. A rest that repeats a phrase adds none.
 
-    A phrase is held as the number whose digits in base 257 are a 1 and then its bytes.
+    A phrase is held as the number whose digits in base 257 are a 1 and then its bytes. A long one
+    is reduced to its hash as it grows, so that time stays linear however repetitive the text is.
     """
     dictionary, phrase = set(), 1
     for byte in data:
@@ -28,11 +31,12 @@ def phrase_set(data: bytes) -> set[int]:
         if phrase not in dictionary:
             dictionary.add(phrase)
             phrase = 1
+        elif phrase >= _PRIME:
+            phrase %= _PRIME
     return dictionary
 
 
 def _signature(data: bytes, size: int) -> str:
-    # Python hashes a number by reducing it modulo 2**61 - 1, alike in every 64-bit process.
     hashes = mix(np.fromiter(map(hash, phrase_set(data)), np.int64).view(np.uint64)).astype(np.uint32)
     return np.sort(hashes)[:size].astype(_HASH).tobytes().hex()
 
