@@ -5,6 +5,10 @@ on all that the stage before it kept. All but the last return the columns that t
 ones included. An empty table passes through every stage as an empty table.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,8 +17,10 @@ from tillroll.llm.near_duplicates import drop_near_duplicates
 from tillroll.llm.packing import pack
 from tillroll.llm.pii.redaction import redact
 from tillroll.llm.queries import PACKING_VOCABULARY, corpus_table, with_checksum
+from tillroll.llm.stages import run_stages
 from tillroll.llm.toxicity import drop_toxic, fit_chain
 from tillroll.llm.vocabularies import vocabulary_file
+from tillroll.session import session_builder
 from tillroll.sources.scratch import materialize
 
 
@@ -64,3 +70,20 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for name, stage in STAGES:
         docs = materialize(stage(spark, docs, sf_dir), name)
     return docs
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Turn documents into training sequences, and keep every stage's table. Run it again to continue after a stop."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("data", help="the folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="the folder for the stages' tables")
+    options = parser.parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("tillroll").setLevel(logging.INFO)
+    spark = session_builder().getOrCreate()
+    for name, path in run_stages(spark, STAGES, options.data, options.output).items():
+        print(f"{name}\t{spark.read.parquet(path).count()} rows\t{path}")
+
+
+if __name__ == "__main__":
+    main()
