@@ -3,10 +3,11 @@ from collections import Counter
 from fractions import Fraction
 
 import pytest
+from pyspark.sql import functions as F
 
 from tests.llm.support import documents, runs_python, with_clashing_columns
 from tests.support import assert_rows, configured
-from tillroll.llm.mixing import MAX_PERIOD, mix, mix_schedule, one_period, slots_per_period, tempered_weights
+from tillroll.llm.mixing import mix, mix_schedule, tempered_weights
 
 
 def from_sources(spark, sizes: dict):
@@ -32,15 +33,31 @@ def worst_deviation(order: list, weights: dict) -> float:
     return worst
 
 
-def test_weights_become_whole_numbers():
-    assert slots_per_period([0.5, 0.3, 0.2, 0]) == [5, 3, 2, 0]
-    assert slots_per_period([20, 20, 20]) == [1, 1, 1]
-    assert sum(slots_per_period([math.pi, math.e, 1])) == pytest.approx(MAX_PERIOD, abs=2)
+@pytest.mark.parametrize("weights", [[0.5, 0.3, 0.2, 0], [20, 20, 20], [math.pi, math.e, 1], [1, 1e-6]])
+def test_windows_follow_the_unrounded_weights(spark, weights):
+    exact = {str(no): Fraction(str(weight)) for no, weight in enumerate(weights)}
+    docs = from_sources(spark, dict.fromkeys(exact, 300))
+    rows = mix_schedule(docs, dict(zip(exact, weights, strict=True))).where("slot IS NOT NULL").collect()
+    assert Counter(row.source for row in rows) == {source: 300 for source in exact if exact[source]}
+    for row in rows:
+        share = exact[row.source] / sum(exact.values())
+        assert row.target_weight == pytest.approx(float(share), rel=1e-14)
+        assert row.block // share == row.release <= row.slot < row.deadline == math.ceil((row.block + 1) / share)
+
+
+def test_a_few_rows_without_a_source_do_not_cut_the_mixture_short(spark):
+    no = F.col("id")
+    source = F.when(no >= 20_000, "hot").when(no >= 2, (no % 19).cast("string"))
+    docs = spark.range(30_000).select(no.alias("doc_id"), source.alias("source"))
+    kept = Counter(dict(mix(docs, tempered_weights(docs)).groupBy("source").count().collect()))
+    assert 24_000 <= kept.total() < 24_000 + len(kept)
+    assert kept[None] == 2 and kept.total() - kept["hot"] == 20_000
 
 
 @pytest.mark.parametrize("slots", [[1], [5, 3, 0, 2], [20, *[1] * 20], [97, 31, 13, 7, 2]])
 def test_a_period_is_served_by_earliest_deadline(spark, slots):
-    order = [row.stream for row in one_period(spark, slots).orderBy("place").collect()]
+    sizes = {f"{no:02}": own for no, own in enumerate(slots)}
+    order = [int(row.source) for row in mix(from_sources(spark, sizes), sizes).collect()]
     assert order == plain_earliest_deadline_first(slots, sum(slots))
     assert worst_deviation(order, {no: Fraction(own, sum(slots)) for no, own in enumerate(slots)}) < 1
 

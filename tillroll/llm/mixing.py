@@ -4,29 +4,30 @@ Block ``j`` of a source with weight ``w`` is released at slot ``floor(j / w)`` a
 ``ceil((j + 1) / w)``, and each slot goes to the released block with the earliest deadline. After any
 number of slots, every source is then less than one block from its share.
 
-With weights that are fractions of a common period, the schedule repeats. So one period is worked out,
-and every document finds its slot from its rank within its source, without a pass through one task.
+Weights are never rounded to whole slots. Every block is scheduled by its own release and deadline, and
+every document finds its block from its rank within its source, without a pass through one task.
 """
 
 import math
-from collections.abc import Mapping, Sequence
-from fractions import Fraction
+from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillroll.llm.columns import let
+from tillroll.llm.scheduling import divided, with_slots
 from tillroll.operators.skew import shuffle_partitions
 from tillroll.sources.scratch import materialize
 
 # By source. The key None stands for all sources that are not named, and for rows without one.
 Weights = Mapping[str | None, float]
 
-# Weights that would need a longer period are rounded to so many parts. This bounds the broadcast period.
-MAX_PERIOD = 10_000
 # ``tempered_weights`` pools the sources with a smaller share of the rows, which bounds how many it names.
 LEAST_NAMED_SHARE = 0.001
 _SLICES_PER_TASK = 4
+# The relative error by which a quotient of doubles, such as 3 / 0.3, may miss the whole number that it stands for.
+_QUOTIENT_ERROR = 2e-15
+# A time that no mixture reaches. It keeps the windows of a vanishing weight within a bigint.
+_NEVER = 2.0**62
 
 
 def tempered_weights(docs: DataFrame, exponent: float = 0.5, keep: float = 0.8) -> dict[str | None, float]:
@@ -45,100 +46,94 @@ def tempered_weights(docs: DataFrame, exponent: float = 0.5, keep: float = 0.8)
     return {source: quota / (keep * total) for source, quota in quotas.items()}
 
 
-def slots_per_period(weights: Sequence[float]) -> list[int]:
-    """The smallest whole numbers in the proportions of the weights, or those rounded to ``MAX_PERIOD`` parts."""
-    total = sum(weights) or 1
-    shares = [Fraction(weight / total).limit_denominator(MAX_PERIOD**2) for weight in weights]
-    period = min(MAX_PERIOD, math.lcm(*(share.denominator for share in shares)))
-    return [round(share * period) for share in shares]
+def _stream(source: Column) -> Column:
+    """A key that is never null, and sorts the sources by name with the null one last."""
+    return F.coalesce(F.concat(F.lit("0"), source.cast("string")), F.lit("1"))
 
 
-def _divided(dividend: Column, divisor: Column | int) -> Column:
-    return F.call_function("div", dividend.cast("bigint"), F.lit(divisor).cast("bigint"))
+def _streams(docs: DataFrame, weights: Weights) -> tuple[Column, DataFrame]:
+    """The stream of a document, and the ``weight`` of each ``stream``."""
+    source = F.col("source").cast("string")
+    names = F.lit(list(weights)).cast("array<string>")
+    values = F.lit([float(weight) for weight in weights.values()]).cast("array<double>")
+    table = docs.sparkSession.range(0, 1, 1, 1).select(F.inline(F.arrays_zip(names, values)))
+    source, weights = F.when(F.array_contains(names, source), source), table.toDF("source", "weight")
+    return _stream(source), weights.select(_stream(F.col("source")).alias("stream"), F.col("weight").cast("double"))
 
 
-def _release(block: Column, slots: Column, period: int) -> Column:
-    return _divided(block * period, slots)
-
-
-def _deadline(block: Column, slots: Column, period: int) -> Column:
-    return _divided((block + 1) * period + slots - 1, slots)
-
-
-def one_period(spark: SparkSession, slots: Sequence[int]) -> DataFrame:
-    """``stream``, its ``turn`` and the ``place`` of that turn in a period in which each stream has so many ``slots``.
-
-    All three count from 0. Equal deadlines go to the first stream.
-    """
-    period, shares = sum(slots), F.lit(list(slots)).cast("array<int>")
-
-    def if_released(block: Column, stream: Column, slot: Column) -> Column:
-        due = F.struct(_deadline(block, shares[stream], period).alias("deadline"), stream.alias("stream"))
-        return F.when(shares[stream] > 0, F.when(_release(block, shares[stream], period) <= slot, due))
-
-    def after_serving(state: Column, chosen: Column) -> Column:
-        served = F.transform(state["served"], lambda blocks, stream: blocks + (stream == chosen).cast("int"))
-        return F.struct(served.alias("served"), F.array_append(state["order"], chosen).alias("order"))
-
-    def serve_earliest_deadline(state: Column, slot: Column) -> Column:
-        released = F.transform(state["served"], lambda block, stream: if_released(block, stream, slot))
-        return let(F.array_min(released)["stream"], lambda chosen: after_serving(state, chosen))
-
-    nothing = F.struct(F.array_repeat(F.lit(0), len(slots)), F.array())
-    start = nothing.cast("struct<served: array<int>, order: array<int>>")
-    order = F.aggregate(F.slice(F.sequence(F.lit(0), F.lit(period)), 1, period), start, serve_earliest_deadline)
-    places = spark.range(0, 1, 1, 1).select(F.posexplode(order["order"]).alias("place", "stream"))
-    return places.withColumn("turn", F.row_number().over(Window.partitionBy("stream").orderBy("place")) - 1)
-
-
-def _ranked(docs: DataFrame, named: list[str], seed: int) -> tuple[DataFrame, dict[int, int]]:
-    """Each ``row`` with its ``stream`` and its ``rank`` in that stream's random order, and the size of each stream.
+def _ranked(docs: DataFrame, stream: Column, seed: int) -> tuple[DataFrame, DataFrame]:
+    """Each ``row`` with its ``stream`` and its ``rank`` in that stream's random order, and the slices of that order.
 
     The order is cut into even slices by its leading bits. A slice is ranked on its own and takes over
     the count of those before it, so a source is spread over all tasks however large it is.
     """
-    place = F.array_position(F.lit(named).cast("array<string>"), F.col("source").cast("string"))
     draw = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "doc_id"), 32)
     rows = docs.select(
         F.struct("*").alias("row"),
-        F.when(place > 0, place - 1).otherwise(len(named)).cast("int").alias("stream"),
+        stream.alias("stream"),
         draw.alias("draw"),
         F.shiftright(draw * (_SLICES_PER_TASK * shuffle_partitions(docs)), 32).alias("slice"),
     )
-    so_far = F.sum("count").over(Window.partitionBy("stream").orderBy("slice"))
-    slices = materialize(rows.groupBy("stream", "slice").count().withColumn("so_far", so_far), "source-slices")
+    whole = Window.partitionBy("stream")
+    sums = {"so_far": F.sum("count").over(whole.orderBy("slice")), "size": F.sum("count").over(whole)}
+    slices = materialize(rows.groupBy("stream", "slice").count().withColumns(sums), "source-slices")
     within = F.row_number().over(Window.partitionBy("stream", "slice").orderBy("draw", "row.doc_id"))
     numbered = rows.withColumn("within", within).join(slices, ["stream", "slice"])
     rank = F.col("so_far") - F.col("count") + F.col("within") - 1
-    return numbered.select("row", "stream", rank.alias("rank")), dict(slices.groupBy("stream").sum("count").collect())
+    return numbered.select("row", "stream", rank.alias("rank")), slices
+
+
+def _shares(weights: DataFrame) -> DataFrame:
+    """Each stream's ``target_weight``. The weights are added as decimals, whose sum does not depend on their order."""
+    weights = materialize(weights, "stream-weights")
+    largest = weights.agg(F.max("weight")).first()[0] or 1.0
+    scaled = F.col("weight") / 2.0 ** (math.frexp(largest)[1] - 1)
+    total = weights.agg(F.sum(scaled.cast("decimal(38, 26)"))).first()[0] or 1
+    return weights.select("stream", (scaled / float(total)).alias("target_weight"))
+
+
+def _time_of(block: Column) -> Column:
+    """When a stream's share of the slots reaches so many blocks."""
+    time = F.least(block / F.col("target_weight"), F.lit(_NEVER))
+    return F.when(F.abs(time - F.rint(time)) <= time * _QUOTIENT_ERROR, F.rint(time)).otherwise(time)
+
+
+def _blocks(slices: DataFrame, weights: DataFrame, block_size: int) -> DataFrame:
+    """The windows of each weighted stream's whole blocks, and of the first one that is ``missing``."""
+    block, is_last = F.col("block"), F.col("so_far") == F.col("size")
+    stocked = slices.where(is_last & (F.col("size") >= block_size))
+    shares = _shares(weights.where("weight > 0").join(stocked, "stream", "semi"))
+    first = divided(F.col("so_far") - F.col("count"), block_size)
+    last = divided(F.col("so_far"), block_size) - (~is_last).cast("int")
+    spread = slices.join(shares, "stream").repartition(shuffle_partitions(slices), "stream", "slice")
+    return spread.where(first <= last).withColumn("block", F.explode(F.sequence(first, last))).select(
+        "stream",
+        "block",
+        "target_weight",
+        F.floor(_time_of(block)).alias("release"),
+        F.ceil(_time_of(block + 1)).alias("deadline"),
+        (block == divided(F.col("size"), block_size)).alias("missing"),
+    )
 
 
 def _scheduled(docs: DataFrame, weights: Weights, block_size: int, seed: int) -> DataFrame:
     """Each ``row`` of ``docs`` as a struct, with the columns that ``mix_schedule`` describes."""
-    if block_size < 1 or not all(0 <= weight < math.inf for weight in weights.values()):
+    stream, weights = _streams(docs, weights)
+    valid = (F.col("weight") >= 0) & (F.col("weight") < math.inf)
+    if block_size < 1 or not weights.where(~valid.eqNullSafe(True)).isEmpty():
         raise ValueError("Blocks must hold a document, and weights must be finite and not negative")
-    named = sorted(source for source in weights if source is not None)
-    ranked, sizes = _ranked(docs, named, seed)
-    blocks = [sizes.get(stream, 0) // block_size for stream in range(len(named) + 1)]
-    slots = slots_per_period([weights.get(name, 0) if n else 0 for name, n in zip([*named, None], blocks, strict=True)])
-    period, own_slots = sum(slots), F.nullif(F.lit(slots)[F.col("stream")], F.lit(0))
-    turns = materialize(one_period(docs.sparkSession, slots), "period")
-
-    def slot_of(block: Column) -> Column:
-        return _divided(block, own_slots) * period + F.col("place")
-
-    missing = F.lit(blocks)[F.col("stream")]
-    end = turns.where(F.col("turn") == missing % own_slots).agg(F.min(slot_of(missing))).first()[0] or 0
-    block = _divided(F.col("rank"), block_size)
-    placed = ranked.withColumn("turn", block % own_slots).join(F.broadcast(turns), ["stream", "turn"], "left")
-    position = F.when(slot_of(block) < end, slot_of(block) * block_size + F.col("rank") % block_size)
+    ranked, slices = _ranked(docs, stream, seed)
+    blocks = materialize(with_slots(_blocks(slices, weights, block_size), ["deadline", "stream", "block"]), "blocks")
+    end = blocks.where("missing").agg(F.min("slot")).first()[0] or 0
+    placed = ranked.withColumn("block", divided(F.col("rank"), block_size)).join(blocks, ["stream", "block"], "left")
+    position = F.when(F.col("slot") < end, F.col("slot") * block_size + F.col("rank") % block_size)
     return placed.select(
         "row",
-        F.coalesce(own_slots / max(period, 1), F.lit(0.0)).alias("target_weight"),
-        block.alias("block"),
-        _release(block, own_slots, period).alias("release"),
-        _deadline(block, own_slots, period).alias("deadline"),
-        slot_of(block).alias("slot"),
+        F.coalesce("target_weight", F.lit(0.0)).alias("target_weight"),
+        "block",
+        "release",
+        "deadline",
+        "slot",
         position.alias("position"),
         position.isNotNull().alias("kept"),
     )
@@ -150,7 +145,8 @@ def mix_schedule(docs: DataFrame, weights: Weights, block_size: int = 1, seed: i
     Returns for each row ``doc_id``, ``source``, the ``target_weight`` in force, its ``block`` within
     the source, that block's ``release``, ``deadline`` and ``slot``, the document's ``position`` in the
     mixture (gapless from 0) and ``kept``. No document is repeated, so the mixture ends at the first
-    slot that its source cannot fill; later documents have no position and are not kept.
+    slot that its source cannot fill; later documents have no position and are not kept. Equal deadlines
+    go to the first source by name, and to the null one last.
 
     Weights are relative, and a source without a whole block is left out of them. A source without
     weight has no slots. A null source goes with the key None. Repeated rows and rows without an id are
