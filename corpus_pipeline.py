@@ -45,7 +45,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Interleave the sources by tempered weights, and leave out what they have beyond their share.
 
-    Rows without a source count as one source, together with the very small ones.
+    Every source has a weight of its own, however small it is. Rows without a source count as one source.
     """
     return mix(docs, tempered_weights(docs))
 

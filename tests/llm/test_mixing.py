@@ -90,8 +90,23 @@ def test_the_order_does_not_depend_on_partitions_and_keeps_all_columns(spark):
 
 def test_tempered_weights_favour_small_sources_as_far_as_they_reach(spark):
     docs = from_sources(spark, {"web": 1600, "books": 400, "tiny": 1, None: 99})
-    assert tempered_weights(docs, keep=0.2) == pytest.approx({"web": 4 / 7, "books": 2 / 7, None: 1 / 7})
-    assert tempered_weights(docs, keep=5 / 7) == pytest.approx({"web": 10 / 15, "books": 4 / 15, None: 1 / 15})
+    roots = {"web": 40, "books": 20, None: math.sqrt(99)}
+    thinned = {source: 419 * root / sum(roots.values()) for source, root in roots.items()}
+    for wanted, quotas in {420: {**thinned, "tiny": 1}, 1500: {"web": 1000, "books": 400, "tiny": 1, None: 99}}.items():
+        weights = dict(tempered_weights(docs, keep=wanted / 2100).collect())
+        assert weights == pytest.approx({source: quota / wanted for source, quota in quotas.items()})
+
+
+def test_every_source_of_a_long_tail_has_its_own_weight_and_windows(spark):
+    tail = {f"site{no}": 5 for no in range(1334)}
+    docs, quotas = from_sources(spark, {"hot": 3330, **tail}), {"hot": 1330, **tail}
+    kept = mix_schedule(docs, tempered_weights(docs)).where("kept").collect()
+    # One more block of the hot source is due before the first one that the tail cannot fill.
+    assert Counter(row.source for row in kept) == {**quotas, "hot": 1331}
+    assert sorted(row.position for row in kept) == list(range(8001))
+    for row in kept:
+        share = Fraction(quotas[row.source], 8000)
+        assert row.block // share == row.release <= row.slot < row.deadline == math.ceil((row.block + 1) / share)
 
 
 def test_odd_rows(spark):
@@ -105,5 +120,6 @@ def test_odd_rows(spark):
 
 def test_an_empty_table_gives_no_rows(spark):
     docs = documents(spark, [])
-    assert tempered_weights(docs) == {}
+    assert_rows(tempered_weights(docs), [])
+    assert_rows(mix(docs, tempered_weights(docs)), [])
     assert_rows(mix_schedule(docs, {}), [])

@@ -18,11 +18,10 @@ from tillroll.llm.scheduling import divided, with_slots
 from tillroll.operators.skew import shuffle_partitions
 from tillroll.sources.scratch import materialize
 
-# By source. The key None stands for all sources that are not named, and for rows without one.
-Weights = Mapping[str | None, float]
+# A table with one row of ``source`` and ``weight`` for each of any number of sources, the null one included.
+# Or a mapping by source, whose key None stands for all sources that are not named, and for rows without one.
+Weights = DataFrame | Mapping[str | None, float]
 
-# ``tempered_weights`` pools the sources with a smaller share of the rows, which bounds how many it names.
-LEAST_NAMED_SHARE = 0.001
 _SLICES_PER_TASK = 4
 # The relative error by which a quotient of doubles, such as 3 / 0.3, may miss the whole number that it stands for.
 _QUOTIENT_ERROR = 2e-15
@@ -30,20 +29,23 @@ _QUOTIENT_ERROR = 2e-15
 _NEVER = 2.0**62
 
 
-def tempered_weights(docs: DataFrame, exponent: float = 0.5, keep: float = 0.8) -> dict[str | None, float]:
-    """Weights that even out the sources, for a mixture of about the share ``keep`` of all rows or more.
+def tempered_weights(docs: DataFrame, exponent: float = 0.5, keep: float = 0.8) -> DataFrame:
+    """A ``weight`` for every ``source`` that evens them out, for a mixture of the share ``keep`` of all rows or more.
 
-    A source's quota follows its size to the power ``exponent``, but never exceeds what it has.
+    A source's quota follows its size to the power ``exponent``, but never exceeds what it has. Rows without
+    a source count as one source. Only the distinct sizes are collected: fewer than ``sqrt(2 n)`` for n rows.
     """
-    sizes = materialize(docs.groupBy(F.col("source").cast("string").alias("source")).count(), "source-sizes")
-    total = sizes.agg(F.sum("count")).first()[0] or 0
-    name = F.when(F.col("count") >= total * LEAST_NAMED_SHARE, F.col("source")).alias("name")
-    smallest_first = sizes.groupBy(name).agg(F.sum("count").alias("size")).orderBy("size", "name").collect()
-    quotas, wanted = {}, keep * total
-    for no, (source, size) in enumerate(smallest_first):
-        quotas[source] = min(size, wanted * size**exponent / sum(row.size**exponent for row in smallest_first[no:]))
-        wanted -= quotas[source]
-    return {source: quota / (keep * total) for source, quota in quotas.items()}
+    sources = docs.groupBy(F.col("source").cast("string").alias("source"))
+    sizes = materialize(sources.agg(F.count("*").alias("size")), "source-sizes")
+    roomiest_first = sorted(sizes.groupBy("size").count().collect(), reverse=exponent < 1)
+    total = sum(size * count for size, count in roomiest_first)
+    # With the first sources thinned and the others whole, any split but the right one understates the factor.
+    factor, thinned, whole = 0.0, 0.0, total
+    for size, count in roomiest_first:
+        thinned, whole = thinned + count * size**exponent, whole - count * size
+        factor = max(factor, (keep * total - whole) / thinned)
+    quota = F.least("size", factor * F.col("size") ** exponent)
+    return sizes.select("source", (quota / (keep * total)).alias("weight"))
 
 
 def _stream(source: Column) -> Column:
@@ -54,10 +56,11 @@ def _stream(source: Column) -> Column:
 def _streams(docs: DataFrame, weights: Weights) -> tuple[Column, DataFrame]:
     """The stream of a document, and the ``weight`` of each ``stream``."""
     source = F.col("source").cast("string")
-    names = F.lit(list(weights)).cast("array<string>")
-    values = F.lit([float(weight) for weight in weights.values()]).cast("array<double>")
-    table = docs.sparkSession.range(0, 1, 1, 1).select(F.inline(F.arrays_zip(names, values)))
-    source, weights = F.when(F.array_contains(names, source), source), table.toDF("source", "weight")
+    if isinstance(weights, Mapping):
+        names = F.lit(list(weights)).cast("array<string>")
+        values = F.lit([float(weight) for weight in weights.values()]).cast("array<double>")
+        table = docs.sparkSession.range(0, 1, 1, 1).select(F.inline(F.arrays_zip(names, values)))
+        source, weights = F.when(F.array_contains(names, source), source), table.toDF("source", "weight")
     return _stream(source), weights.select(_stream(F.col("source")).alias("stream"), F.col("weight").cast("double"))
 
 
