@@ -63,6 +63,15 @@ def test_customers_are_offered_what_those_with_their_taste_buy(spark):
     assert (offers, best_sellers) == (["STRAINER", "HOSE", "SPADE"], ["HOSE", "SPADE", "STRAINER"])
 
 
+def test_a_heavy_buyer_is_offered_the_partner_that_comes_after_all_those_they_own(spark):
+    owned, popular = [f"CUP{number}" for number in range(30)], [f"SEED{number}" for number in range(10)]
+    lines = [line(f"tea{number}", code=code) for number in range(40) for code in [*owned, "STRAINER"]]
+    lines += [line(f"garden{number}", code=code) for number in range(44) for code in popular]
+    offers = Recommender(clean(spark, *lines, *(line("heavy", code=code) for code in owned))).offers()
+    offered = [row.StockCode for row in offers.where("CustomerID = 'heavy'").orderBy("rank_no").collect()]
+    assert offered == ["STRAINER", *popular[:9]]
+
+
 def test_offers_are_new_to_the_customer_and_hold_up_against_best_sellers(spark, sample_shop, caplog):
     def purchases(lines: str) -> set[tuple]:
         sql = f"{shop_sql.HISTORY_AND_FEED} SELECT CustomerID, StockCode FROM {lines} WHERE StockCode IS NOT NULL"

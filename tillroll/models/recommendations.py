@@ -17,9 +17,10 @@ log = logging.getLogger(__name__)
 
 PURCHASE = ["CustomerID", "StockCode"]
 FAVOURITES = 5
-# A favourite lifts so many products. Until it has many fans, they are diluted by so many average customers.
-LIFTED_PER_FAVOURITE = 20
+# Until a favourite has many fans, they are diluted by so many average customers.
 AVERAGE_CUSTOMERS = 20
+# Rounding keeps the order in which lifts were added up out of the ranking.
+SCORE_PLACES = 12
 
 
 class Recommender:
@@ -48,26 +49,34 @@ class Recommender:
         return self._leading(places.join(materialize(chart.toDF("place", "StockCode", "score"), "chart"), "place"))
 
     def _lifts(self, favourites: DataFrame) -> DataFrame:
-        """For each ``favourite``, the products whose share of buyers is most ``lift`` higher among its fans."""
+        """For each ``favourite``, all products whose ``share`` of buyers is some ``lift`` higher among its fans."""
         fans = materialize(favourites.groupBy("favourite").agg(F.count("*").alias("fans")), "fans")
         together = join_customers(self.bought, favourites).where("favourite <> StockCode")
         repeated = together.groupBy("favourite", "StockCode").count().where("count > 1")
         lift = (F.col("count") - F.col("fans") * F.col("share")) / (F.col("fans") + AVERAGE_CUSTOMERS)
         measured = repeated.join(self.shares, "StockCode").join(fans, "favourite")
-        lifted = materialize(measured.select("favourite", "StockCode", lift.alias("lift")).where("lift > 0"), "lifts")
-        return top_per_group(lifted, "favourite", [F.desc("lift"), "StockCode"], LIFTED_PER_FAVOURITE)
+        return measured.select("favourite", "StockCode", "share", lift.alias("lift")).where("lift > 0")
+
+    def _contenders(self, favourites: DataFrame, lifts: DataFrame) -> DataFrame:
+        """Every product that can be among a customer's offers, however far down their favourites' lists it is.
+
+        An offer scores no less than the share of the customer's last unbought best seller, and no more than
+        its own share plus its largest lift.
+        """
+        bars = self.best_sellers.groupBy("CustomerID").agg((F.min("score") - 10.0**-SCORE_PLACES).alias("bar"))
+        within_reach = favourites.join(bars, "CustomerID").join(lifts, "favourite").where("share + lift >= bar")
+        return self.best_sellers.select(*PURCHASE).union(within_reach.select(*PURCHASE)).distinct()
 
     def offers(self) -> DataFrame:
         """The score estimates the share of similar customers who buy the product."""
         order = [F.desc("line_count"), F.xxhash64(*PURCHASE), "StockCode"]
         leaders = top_per_group(self.bought, "CustomerID", order, FAVOURITES)
         favourites = materialize(leaders.select("CustomerID", F.col("StockCode").alias("favourite")), "favourites")
-        lifted = favourites.join(materialize(self._lifts(favourites), "strongest_lifts"), "favourite")
-        fallbacks = self.best_sellers.select(*PURCHASE, F.lit(0.0).alias("lift"))
-        proposals = fallbacks.union(lifted.select(*fallbacks.columns))
-        candidates = proposals.groupBy(*PURCHASE).agg(F.sum("lift").alias("lift"))
-        # Rounding keeps the order in which lifts were added up out of the ranking.
-        score = F.round(F.col("share") + F.col("lift") / FAVOURITES, 12)
+        lifts = materialize(self._lifts(favourites), "lifts")
+        proposals = self._contenders(favourites, lifts).join(favourites, "CustomerID")
+        lifted = proposals.join(lifts, ["favourite", "StockCode"], "left").fillna(0.0, "lift")
+        candidates = lifted.groupBy(*PURCHASE).agg(F.sum("lift").alias("lift"))
+        score = F.round(F.col("share") + F.col("lift") / FAVOURITES, SCORE_PLACES)
         return self._leading(candidates.join(self.shares, "StockCode").select(*PURCHASE, score.alias("score")))
 
 
