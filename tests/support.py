@@ -1,7 +1,7 @@
 """Builders of small inputs, and comparisons of results."""
 
 import math
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterable, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
@@ -10,7 +10,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -109,6 +109,24 @@ def stopping_before(marker: str) -> Iterator[None]:
         yield
 
 
+@contextmanager
+def watching_writes(watch: Callable[[DataFrame], object]) -> Iterator[None]:
+    """Show ``watch`` every frame that the block is about to store."""
+    parquet = DataFrameWriter.parquet
+
+    def watch_and_write(writer: DataFrameWriter, *args, **options) -> None:
+        watch(writer._df)
+        parquet(writer, *args, **options)
+
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", watch_and_write)
+        yield
+
+
+def plan_of(rows: DataFrame) -> str:
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def run_sql(data_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """The column names and rows that DuckDB gives over the tables of a folder."""
     with duckdb.connect() as database:

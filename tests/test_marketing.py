@@ -7,7 +7,7 @@ from itertools import combinations
 
 import pytest
 
-from tests.support import assert_matches_sql, assert_rows, clean, frame, line, run_sql
+from tests.support import assert_matches_sql, assert_rows, clean, frame, line, plan_of, run_sql, watching_writes
 from tillroll.errors import ReconciliationError
 from tillroll.models.baskets import basket_rules
 from tillroll.models.recommendations import Recommender
@@ -51,6 +51,18 @@ def test_basket_rules_are_those_of_counting_every_subset(spark):
     assert basket_rules(clean(spark, line())).isEmpty()
 
 
+def test_long_baskets_are_counted_in_aggregations_that_can_spill(spark):
+    bundled, *others = random.Random(2).sample(list(combinations(range(12), 5)), 400)
+    lines = [line(invoice=str(basket), code=str(code)) for code, baskets in enumerate(others) for basket in baskets]
+    lines += [line(invoice=str(basket), code=code) for basket in bundled for code in "ABC"]
+    plans = []
+    with watching_writes(lambda rows: plans.append(plan_of(rows))):
+        rules = basket_rules(clean(spark, *lines)).select("antecedent", "consequent", "baskets").collect()
+    expected = [(sorted(set(codes) - {code}), code, 5) for codes in ("AB", "AC", "BC", "ABC") for code in codes]
+    assert sorted(rules) == sorted(expected)
+    assert plans and not any("ExistingRDD" in plan for plan in plans)
+
+
 def test_customers_are_offered_what_those_with_their_taste_buy(spark):
     tastes = {"tea": ["POT", "CUP", "STRAINER"], "garden": ["SPADE", "HOSE"]}
     fans = [("tea", number) for number in range(40)] + [("garden", number) for number in range(44)]

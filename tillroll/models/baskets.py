@@ -2,30 +2,59 @@
 
 import math
 from fractions import Fraction
+from functools import reduce
 
-from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillroll.operators.skew import INVOICE, shuffle_partitions
+from tillroll.operators.ranking import ranked
+from tillroll.operators.sizing import lookup, small_tasks
+from tillroll.operators.skew import INVOICE
 from tillroll.sources.scratch import materialize
-from tillroll.sources.tables import empty_table
+
+
+def _next_codes(holders: DataFrame) -> DataFrame:
+    """A row for each ``code_no`` in the ``rest`` of a basket, with the rest that follows it."""
+    placed = holders.select("*", F.posexplode("rest").alias("place", "code_no"))
+    return placed.withColumn("rest", F.slice("rest", F.col("place") + 2, F.size("rest"))).drop("place")
+
+
+def _larger_sets(holders: DataFrame, sets: DataFrame, common: DataFrame, least: int) -> DataFrame:
+    """The frequent sets, numbered by ``larger_no``, that add a ``code_no`` to a ``set_no`` of ``sets``."""
+    counted = _next_codes(holders).groupBy("set_no", "code_no").agg(F.sum("alike").alias("baskets"))
+    frequent = counted.where(F.col("baskets") >= least).join(sets.drop("baskets"), "set_no").join(common, "code_no")
+    added = {"larger_no": F.monotonically_increasing_id(), "codes": F.array_append("codes", F.col("StockCode"))}
+    return materialize(frequent.withColumns(added).drop("StockCode"), "frequent_sets")
+
+
+def _holders_of(larger: DataFrame, holders: DataFrame) -> DataFrame:
+    """Carry the ``holders`` over to the ``larger`` sets. Baskets with the same rest are counted together from here."""
+    steps = lookup(larger.select("set_no", "code_no", "larger_no"))
+    grown = _next_codes(holders.join(steps, "set_no", "semi")).join(steps, ["set_no", "code_no"])
+    merged = grown.groupBy(F.col("larger_no").alias("set_no"), "rest").agg(F.sum("alike").alias("alike"))
+    return materialize(merged, "holders")
 
 
 def _frequent_sets(contents: DataFrame, least: int) -> DataFrame:
     """The sorted ``codes`` of every set that lies in at least ``least`` baskets, and in how many ``baskets``.
 
-    Rare codes are taken out first, which bounds a basket by the number of frequent codes.
+    Frequent sets grow by one code at a time until none does. A *holder* stands for the baskets that contain
+    a set and are ``alike`` in the ``rest`` of their codes, by which it can still grow. Codes are numbered from
+    the rarest up, so that each set is reached once and the sets with many holders have short rests. Tasks
+    keep counters only, never a tree of the baskets.
     """
-    common = materialize(contents.groupBy("StockCode").count().where(F.col("count") >= least), "common_codes")
-    by_basket = contents.join(common, "StockCode", "semi").groupBy(*INVOICE)
-    baskets = materialize(by_basket.agg(F.collect_list("StockCode").alias("items")).select("items"), "baskets")
-    if not (count := baskets.count()):
-        return empty_table(contents.sparkSession, "codes array<string>, baskets bigint")
-    # Spark rounds the share up to a count again, so half a basket less is safe from floating-point noise.
-    miner = FPGrowth(minSupport=(least - 0.5) / count, numPartitions=shuffle_partitions(contents))
-    found = miner.fit(baskets).freqItemsets
-    return materialize(found.select(F.sort_array("items"), "freq").toDF("codes", "baskets"), "frequent_sets")
+    counts = materialize(contents.groupBy("StockCode").count().where(F.col("count") >= least), "common_codes")
+    numbered = ranked(counts, ["count", "StockCode"]).withColumn("code_no", F.col("rank_no").cast("int"))
+    numbered = materialize(numbered.select("StockCode", "code_no", "count"), "code_numbers")
+    common = lookup(numbered.drop("count"))
+    baskets = contents.join(common, "StockCode").groupBy(*INVOICE).agg(F.collect_list("code_no").alias("rest"))
+    baskets = materialize(baskets.select(F.sort_array("rest").alias("rest")), "baskets")
+    holders = _next_codes(baskets).select(F.col("code_no").alias("set_no"), "rest", F.lit(1).alias("alike"))
+    found = [numbered.select("code_no", F.array("StockCode"), "count").toDF("set_no", "codes", "baskets")]
+    while not (larger := _larger_sets(holders, found[-1], common, least)).isEmpty():
+        found.append(larger.select(F.col("larger_no").alias("set_no"), "codes", "baskets"))
+        holders = _holders_of(larger, holders)
+    return reduce(DataFrame.unionByName, found).select(F.sort_array("codes").alias("codes"), "baskets")
 
 
 def basket_rules(
@@ -36,9 +65,10 @@ def basket_rules(
     A basket is the set of codes on one invoice of a customer. Rules come from the sets that lie in the
     share ``support`` of all baskets and in ``least_baskets``, and must reach the ``confidence``.
     """
-    contents = materialize(lines.select(*INVOICE, "StockCode").dropna().distinct(), "basket_contents")
-    everything = contents.select(*INVOICE).distinct().count()
-    sets = _frequent_sets(contents, max(least_baskets, math.ceil(Fraction(str(support)) * everything)))
+    with small_tasks(lines):
+        contents = materialize(lines.select(*INVOICE, "StockCode").dropna().distinct(), "basket_contents")
+        everything = contents.select(*INVOICE).distinct().count()
+        sets = _frequent_sets(contents, max(least_baskets, math.ceil(Fraction(str(support)) * everything)))
     singles = sets.where(F.size("codes") == 1).select(F.col("codes")[0], "baskets")
     return (
         sets.where(F.size("codes") > 1)

@@ -3,7 +3,7 @@
 import math
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 INVOICE = ("CustomerID", "InvoiceNo")
@@ -12,6 +12,7 @@ SAMPLED_SHARE = 0.01
 MIN_SIGHTINGS = 20
 # A heavy customer is cut into parts of a fraction of a task's share, since several may meet in one task.
 PARTS_PER_SHARE = 4
+ADVISED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
 def shuffle_partitions(rows: DataFrame) -> int:
@@ -24,12 +25,19 @@ def salt(columns: Sequence[str], ways: Column | int) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(ways))
 
 
+def bytes_setting(spark: SparkSession, name: str) -> int:
+    """A size among the session's settings, such as ``64m``, in bytes."""
+    return spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(spark.conf.get(name, "64m"))
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    """The size of a table, judged by that of its files."""
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
 def _fits_one_task(table: DataFrame) -> bool:
     """Whether the whole table, by the size of its files, is within what the session gives to one task of a shuffle."""
-    spark = table.sparkSession
-    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes", "64m")
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= spark._jvm.org.apache.spark.network.util.JavaUtils.byteStringAsBytes(advised)
+    return estimated_bytes(table) <= bytes_setting(table.sparkSession, ADVISED_SIZE)
 
 
 def invoices_fit_in_tasks(raw: DataFrame) -> bool:
