@@ -2,6 +2,7 @@
 
 import logging
 import random
+import re
 from collections import Counter, defaultdict
 from itertools import combinations
 
@@ -84,6 +85,28 @@ def test_a_heavy_buyer_is_offered_the_partner_that_comes_after_all_those_they_ow
     assert offered == ["STRAINER", *popular[:9]]
 
 
+def test_offers_are_those_of_scoring_every_product_without_pairing_each_fan_with_each_lift(spark):
+    dice, codes = random.Random(3), [f"P{number}" for number in range(200)]
+    owned = {str(who): dice.sample(codes[who % 8 :: 8], dice.randint(1, 16)) for who in range(240)}
+    owned |= {"nearly all": codes[3:], "all": codes}
+    lines = [line(who, code=code) for who, own in owned.items() for code in own]
+    lines += [line(who, "again", code=code) for who, own in owned.items() for code in own[:5]]
+    share = {code: sum(code in own for own in owned.values()) / len(owned) for code in codes}
+    fans = Counter(liked for own in owned.values() for liked in own[:5])
+    together = Counter((liked, code) for own in owned.values() for liked in own[:5] for code in own)
+
+    def score(own: list[str], code: str) -> float:
+        counted = [(together[liked, code], fans[liked]) for liked in own[:5] if together[liked, code] > 1]
+        return round(share[code] + sum(max(0, (count - n * share[code]) / (n + 20)) for count, n in counted) / 5, 12)
+
+    best = {who: sorted((-score(own, code), code) for code in set(codes) - set(own))[:10] for who, own in owned.items()}
+    plans = []
+    with watching_writes(lambda rows: plans.append(plan_of(rows))):
+        offers = Recommender(clean(spark, *lines)).offers()
+    assert not re.search(r"Join \[favourite#\d+\], .* bar#", "\n".join([*plans, plan_of(offers)]))
+    assert_rows(offers, [(who, rank, code, -value) for who in best for rank, (value, code) in enumerate(best[who], 1)])
+
+
 def test_offers_are_new_to_the_customer_and_hold_up_against_best_sellers(spark, sample_shop, caplog):
     def purchases(lines: str) -> set[tuple]:
         sql = f"{shop_sql.HISTORY_AND_FEED} SELECT CustomerID, StockCode FROM {lines} WHERE StockCode IS NOT NULL"

@@ -6,11 +6,12 @@ per pair of purchases, keeps the work linear in the purchases however much one c
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillroll.operators.ranking import ranked, top_per_group
-from tillroll.operators.skew import join_customers
+from tillroll.operators.sizing import lookup, small_tasks
+from tillroll.operators.skew import salt
 from tillroll.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -21,63 +22,126 @@ FAVOURITES = 5
 AVERAGE_CUSTOMERS = 20
 # Rounding keeps the order in which lifts were added up out of the ranking.
 SCORE_PLACES = 12
+# The fans of one favourite are counted in so many parts.
+FAN_PARTS = 4
+# A favourite's lifts are looked up a page of so many places at a time.
+PAGE_PLACES = 64
+
+
+def _band(share: Column) -> Column:
+    """Shares within a factor of two have one band."""
+    return F.floor(F.log2(share)).cast("int")
+
+
+def _page(place: Column) -> Column:
+    return F.floor(place / PAGE_PLACES).cast("int")
 
 
 class Recommender:
-    """Learns from the clean lines that have a stock code. Offers have ``rank_no`` and ``score``."""
+    """Learns from the clean lines that have a stock code. Offers have ``rank_no`` and ``score``.
+
+    Products go by their ``place`` in the chart of best sellers. A customer is one row of such numbers,
+    which the product range bounds however many lines they have.
+    """
 
     def __init__(self, lines: DataFrame, count: int = 10):
-        self.count = count
-        pairs = lines.dropna(subset="StockCode").groupBy(*PURCHASE)
-        self.bought = materialize(pairs.agg(F.count("*").alias("line_count")), "purchases")
-        variety = materialize(self.bought.groupBy("CustomerID").agg(F.count("*").alias("variety")), "variety")
-        shares = self.bought.groupBy("StockCode").agg((F.count("*") / variety.count()).alias("share"))
-        self.shares = materialize(shares, "buyer_shares")
-        self.best_sellers = materialize(self._unbought_best_sellers(variety), "best_sellers")
-
-    def _leading(self, scored: DataFrame) -> DataFrame:
-        """Each customer's best of the products that they have not bought."""
-        unbought = scored.join(self.bought, PURCHASE, "anti")
-        leaders = top_per_group(unbought, "CustomerID", [F.desc("score"), "StockCode"], self.count)
-        return leaders.select("CustomerID", "rank_no", "StockCode", "score")
-
-    def _unbought_best_sellers(self, variety: DataFrame) -> DataFrame:
-        """Whoever has bought n products finds enough others among the first n + ``count`` best sellers."""
-        chart = ranked(self.shares, [F.desc("share"), "StockCode"]).select("rank_no", "StockCode", "share")
-        depth = F.least(F.col("variety") + self.count, F.lit(self.shares.count()))
-        places = variety.select("CustomerID", F.explode(F.sequence(F.lit(1), depth)).alias("place"))
-        return self._leading(places.join(materialize(chart.toDF("place", "StockCode", "score"), "chart"), "place"))
-
-    def _lifts(self, favourites: DataFrame) -> DataFrame:
+        self.lines, self.count = lines, count
+        with small_tasks(lines):
+            pairs = lines.dropna(subset="StockCode").groupBy(*PURCHASE)
+            bought = materialize(pairs.agg(F.count("*").alias("line_count")), "purchases")
+            buyers = materialize(bought.groupBy("StockCode").agg(F.count("*").alias("buyers")), "buyers")
+            chart = ranked(buyers, [F.desc("buyers"), "StockCode"]).withColumn("place", F.col("rank_no").cast("int"))
+            chart = lookup(materialize(chart.select("place", "StockCode", "buyers"), "chart"))
+            self.customers = materialize(self._described(bought.join(chart, "StockCode"), buyers.count()), "tastes")
+        self.chart = chart.select("place", "StockCode", (F.col("buyers") / self.customers.count()).alias("share"))
+        unbought = self.customers.select("CustomerID", F.posexplode("unbought").alias("before", "place"))
+        self.best_sellers = unbought.join(self.chart, "place").select(
+            "CustomerID", (F.col("before") + 1).alias("rank_no"), "StockCode", F.col("share").alias("score")
+        )
+
+    def _described(self, bought: DataFrame, products: int) -> DataFrame:
+        """Each customer's ``owned`` products, their ``favourites`` and their first ``unbought`` best sellers.
+
+        Whoever has bought n products finds enough others among the first n + ``count`` best sellers.
+        """
+        liking = Window.partitionBy("CustomerID").orderBy(F.desc("line_count"), F.xxhash64(*PURCHASE), "StockCode")
+        favourite = F.when(F.row_number().over(liking) <= FAVOURITES, F.col("place"))
+        first_places = F.sequence(F.lit(1), F.least(F.size("owned") + self.count, F.lit(products)))
+        return (
+            bought.repartition("CustomerID")
+            .withColumn("favourite", favourite)
+            .groupBy("CustomerID")
+            .agg(F.collect_list("place").alias("owned"), F.collect_list("favourite").alias("favourites"))
+            .withColumn("unbought", F.slice(F.sort_array(F.array_except(first_places, "owned")), 1, self.count))
+        )
+
+    def _lifts(self) -> DataFrame:
         """For each ``favourite``, all products whose ``share`` of buyers is some ``lift`` higher among its fans."""
+        favourites = self.customers.select("CustomerID", "owned", F.explode("favourites").alias("favourite"))
         fans = materialize(favourites.groupBy("favourite").agg(F.count("*").alias("fans")), "fans")
-        together = join_customers(self.bought, favourites).where("favourite <> StockCode")
-        repeated = together.groupBy("favourite", "StockCode").count().where("count > 1")
+        # Gathered as lists, the purchases of a favourite's fans are added up before they are shuffled as pairs.
+        gathered = favourites.repartition("favourite", salt(["CustomerID"], FAN_PARTS))
+        together = gathered.select("favourite", F.explode("owned").alias("place")).where("favourite <> place")
+        repeated = together.groupBy("favourite", "place").count().where("count > 1")
         lift = (F.col("count") - F.col("fans") * F.col("share")) / (F.col("fans") + AVERAGE_CUSTOMERS)
-        measured = repeated.join(self.shares, "StockCode").join(fans, "favourite")
-        return measured.select("favourite", "StockCode", "share", lift.alias("lift")).where("lift > 0")
+        measured = repeated.join(self.chart, "place").join(lookup(fans), "favourite")
+        return measured.select("favourite", "place", "share", lift.alias("lift")).where("lift > 0")
 
-    def _contenders(self, favourites: DataFrame, lifts: DataFrame) -> DataFrame:
-        """Every product that can be among a customer's offers, however far down their favourites' lists it is.
+    def _contenders(self, lifts: DataFrame) -> DataFrame:
+        """The ``places`` of all products that can be among a customer's offers, however far down the chart.
 
-        An offer scores no less than the share of the customer's last unbought best seller, and no more than
-        its own share plus its largest lift.
+        An offer scores no less than the ``bar``, the share of the customer's last unbought best seller, and no
+        more than its own share plus its largest lift. A fan meets only the lifts that span their bar's band,
+        not every lift of their favourite.
         """
-        bars = self.best_sellers.groupBy("CustomerID").agg((F.min("score") - 10.0**-SCORE_PLACES).alias("bar"))
-        within_reach = favourites.join(bars, "CustomerID").join(lifts, "favourite").where("share + lift >= bar")
-        return self.best_sellers.select(*PURCHASE).union(within_reach.select(*PURCHASE)).distinct()
+        slack = 10.0**-SCORE_PLACES
+        reach = F.col("share") + F.col("lift") + slack
+        spans = lifts.withColumn("band", F.explode(F.sequence(_band(F.col("share")), _band(reach))))
+        risers = (
+            self.customers.select("CustomerID", "favourites", F.array_max("unbought").alias("last_place"))
+            .join(self.chart.select("place", "share").toDF("last_place", "bar"), "last_place")
+            .select("CustomerID", "last_place", "bar", F.explode("favourites").alias("favourite"))
+            .withColumn("band", _band(F.col("bar")))
+            .join(spans.hint("merge"), ["favourite", "band"])
+            .where((F.col("place") > F.col("last_place")) & (reach >= F.col("bar")))
+            .groupBy("CustomerID")
+            .agg(F.collect_set("place").alias("risers"))
+        )
+        places = F.coalesce(F.concat("unbought", F.array_except("risers", "owned")), "unbought")
+        return self.customers.join(risers, "CustomerID", "left").select(
+            "CustomerID", "favourites", places.alias("places")
+        )
+
+    @staticmethod
+    def _summed_lifts(contenders: DataFrame, lifts: DataFrame) -> DataFrame:
+        """A row for each ``place`` of the contenders, with the ``lift`` that it gets from all the favourites."""
+        entries = F.map_from_entries(F.collect_list(F.struct("place", "lift")))
+        pages = lifts.groupBy("favourite", _page(F.col("place")).alias("page")).agg(entries.alias("entries"))
+        looked_up = F.transform("places", lambda place: F.coalesce(F.col("entries")[place], F.lit(0.0)))
+        zeros = F.array_repeat(F.lit(0.0), F.size("places"))
+        summed = F.aggregate(F.collect_list("lifts"), zeros, lambda sums, more: F.zip_with(sums, more, F.try_add))
+        return (
+            contenders.withColumn("page", F.explode(F.array_distinct(F.transform("places", _page))))
+            .withColumn("places", F.filter("places", lambda place: _page(place) == F.col("page")))
+            .withColumn("favourite", F.explode("favourites"))
+            # Spark judges exploded rows by the small table that they come from, and would broadcast them.
+            .join(pages.hint("merge"), ["favourite", "page"], "left")
+            .select("CustomerID", "places", looked_up.alias("lifts"))
+            .repartition("CustomerID")
+            .groupBy("CustomerID", "places")
+            .agg(summed.alias("lifts"))
+            .select("CustomerID", F.inline(F.arrays_zip("places", "lifts")).alias("place", "lift"))
+        )
 
     def offers(self) -> DataFrame:
         """The score estimates the share of similar customers who buy the product."""
-        order = [F.desc("line_count"), F.xxhash64(*PURCHASE), "StockCode"]
-        leaders = top_per_group(self.bought, "CustomerID", order, FAVOURITES)
-        favourites = materialize(leaders.select("CustomerID", F.col("StockCode").alias("favourite")), "favourites")
-        lifts = materialize(self._lifts(favourites), "lifts")
-        proposals = self._contenders(favourites, lifts).join(favourites, "CustomerID")
-        lifted = proposals.join(lifts, ["favourite", "StockCode"], "left").fillna(0.0, "lift")
-        candidates = lifted.groupBy(*PURCHASE).agg(F.sum("lift").alias("lift"))
-        score = F.round(F.col("share") + F.col("lift") / FAVOURITES, SCORE_PLACES)
-        return self._leading(candidates.join(self.shares, "StockCode").select(*PURCHASE, score.alias("score")))
+        with small_tasks(self.lines):
+            lifts = materialize(self._lifts(), "lifts")
+            candidates = self._summed_lifts(materialize(self._contenders(lifts), "contenders"), lifts)
+            score = F.round(F.col("share") + F.col("lift") / FAVOURITES, SCORE_PLACES)
+            scored = candidates.join(self.chart, "place").select(*PURCHASE, score.alias("score"))
+            leaders = top_per_group(scored, "CustomerID", [F.desc("score"), "StockCode"], self.count)
+            return materialize(leaders.select("CustomerID", "rank_no", "StockCode", "score"), "offers")
 
 
 def tested_offers(lines: DataFrame, later_lines: DataFrame, count: int = 10) -> DataFrame:
@@ -86,8 +150,9 @@ def tested_offers(lines: DataFrame, later_lines: DataFrame, count: int = 10) ->
     The number of hits is logged beside that of offering everyone their unbought best sellers.
     """
     recommender = Recommender(lines, count)
-    taken_up = materialize(later_lines.select(*PURCHASE, F.lit(True).alias("hit")).distinct(), "later_purchases")
-    offers = materialize(recommender.offers().join(taken_up, PURCHASE, "left").fillna(False, "hit"), "offers")
-    hits = offers.where("hit").count(), recommender.best_sellers.join(taken_up, PURCHASE).count()
+    with small_tasks(lines):
+        taken_up = materialize(later_lines.select(*PURCHASE, F.lit(True).alias("hit")).distinct(), "later_purchases")
+        offers = materialize(recommender.offers().join(taken_up, PURCHASE, "left").fillna(False, "hit"), "tested")
+        hits = offers.where("hit").count(), recommender.best_sellers.join(taken_up, PURCHASE).count()
     log.info("%d offers were taken up, against %d of the best sellers", *hits)
     return offers.select("CustomerID", "rank_no", "StockCode", "score", "hit")
