@@ -12,6 +12,7 @@ from tillroll.operators.orders import order_totals
 from tillroll.operators.products import top_products
 from tillroll.operators.revenue import country_revenue, monthly_revenue
 from tillroll.operators.segments import label, segment_summary
+from tillroll.operators.sizing import small_tasks
 from tillroll.parallel import side_by_side
 from tillroll.settings import Settings
 from tillroll.sources import marts
@@ -38,7 +39,8 @@ class Sales:
 
     @cached_property
     def features(self) -> DataFrame:
-        return materialize(customers.features(self.lines, self.as_of), "features")
+        with small_tasks(self.lines):
+            return materialize(customers.features(self.lines, self.as_of), "features")
 
     @cached_property
     def clustered(self) -> DataFrame:
