@@ -5,11 +5,12 @@ import random
 import pytest
 
 from tests.support import configured, line, watching_writes, write_shop
-from tillroll.queries import dashboard
+from tillroll.queries import dashboard, marts
 
 ONE_TASK = {"spark.sql.shuffle.partitions": 1, "spark.sql.adaptive.coalescePartitions.enabled": False}
 QUERIES = [
     dashboard.dashboard_refresh,
+    marts.mart_rebuild_with_restart,
 ]
 
 
