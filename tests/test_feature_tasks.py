@@ -11,6 +11,7 @@ ONE_TASK = {"spark.sql.shuffle.partitions": 1, "spark.sql.adaptive.coalesceParti
 QUERIES = [
     dashboard.dashboard_refresh,
     marts.mart_rebuild_with_restart,
+    marts.mart_reconciliation,
 ]
 
 
