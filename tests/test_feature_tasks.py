@@ -5,13 +5,14 @@ import random
 import pytest
 
 from tests.support import configured, line, watching_writes, write_shop
-from tillroll.queries import dashboard, marts
+from tillroll.queries import dashboard, marts, models
 
 ONE_TASK = {"spark.sql.shuffle.partitions": 1, "spark.sql.adaptive.coalescePartitions.enabled": False}
 QUERIES = [
     dashboard.dashboard_refresh,
     marts.mart_rebuild_with_restart,
     marts.mart_reconciliation,
+    models.choose_cluster_count,
 ]
 
 

@@ -24,6 +24,7 @@ from tillroll.functions.money import (
 )
 from tillroll.functions.periods import day_of
 from tillroll.operators.ranking import top
+from tillroll.operators.sizing import small_tasks
 from tillroll.sources.scratch import materialize
 
 log = logging.getLogger(__name__)
@@ -171,6 +172,9 @@ def features(lines: DataFrame, as_of: AsOf = None) -> DataFrame:
     The lines are read once. Each is split into its LINE_PARTS, which leaves a customer one row per
     invoice, per product and per country: the first two kinds are counted, and the third holds the sums.
     A reseller's rows spread over all tasks until they have been reduced to a few.
+
+    That takes a hash table entry for nearly every line, so the totals are stored by ``small_tasks``. With a
+    column for ``as_of`` nothing is stored here, and that is left to the caller.
     """
     amounts = line_totals()
     own_part = [f"if(part = {part}, {name}, NULL) AS {name}" for part, names in enumerate(LINE_PARTS) for name in names]
@@ -185,7 +189,8 @@ def features(lines: DataFrame, as_of: AsOf = None) -> DataFrame:
         .groupBy("CustomerID")
         .agg(*combined(amounts), *counts, _first_country("first_purchase_at"))
     )
-    return with_features(*_anchored(totals, as_of)).select(*FEATURE_COLUMNS)
+    with small_tasks(lines):
+        return with_features(*_anchored(totals, as_of)).select(*FEATURE_COLUMNS)
 
 
 def top_customers(customers: DataFrame, count: int = 10) -> DataFrame:
