@@ -13,6 +13,7 @@ QUERIES = [
     marts.mart_rebuild_with_restart,
     marts.mart_reconciliation,
     models.choose_cluster_count,
+    models.cluster_profile,
 ]
 
 
