@@ -14,6 +14,7 @@ QUERIES = [
     marts.mart_reconciliation,
     models.choose_cluster_count,
     models.cluster_profile,
+    models.cluster_segment_crosstab,
 ]
 
 
