@@ -15,6 +15,7 @@ QUERIES = [
     models.choose_cluster_count,
     models.cluster_profile,
     models.cluster_segment_crosstab,
+    models.cluster_stability,
 ]
 
 
