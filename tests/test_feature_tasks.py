@@ -5,7 +5,7 @@ import random
 import pytest
 
 from tests.support import configured, line, watching_writes, write_shop
-from tillroll.queries import dashboard, marts, models
+from tillroll.queries import customers, dashboard, marts, models
 
 ONE_TASK = {"spark.sql.shuffle.partitions": 1, "spark.sql.adaptive.coalescePartitions.enabled": False}
 QUERIES = [
@@ -16,6 +16,7 @@ QUERIES = [
     models.cluster_profile,
     models.cluster_segment_crosstab,
     models.cluster_stability,
+    customers.customer_features,
 ]
 
 
