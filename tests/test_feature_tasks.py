@@ -17,6 +17,7 @@ QUERIES = [
     models.cluster_segment_crosstab,
     models.cluster_stability,
     customers.customer_features,
+    marts.customer_segments_mart,
 ]
 
 
