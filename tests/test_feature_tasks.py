@@ -18,6 +18,7 @@ QUERIES = [
     models.cluster_stability,
     customers.customer_features,
     marts.customer_segments_mart,
+    dashboard.customer_table,
 ]
 
 
