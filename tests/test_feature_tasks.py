@@ -19,6 +19,7 @@ QUERIES = [
     customers.customer_features,
     marts.customer_segments_mart,
     dashboard.customer_table,
+    models.kmeans_clusters,
 ]
 
 
