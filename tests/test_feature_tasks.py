@@ -20,6 +20,7 @@ QUERIES = [
     marts.customer_segments_mart,
     dashboard.customer_table,
     models.kmeans_clusters,
+    models.kmeans_from_start_centres,
 ]
 
 
