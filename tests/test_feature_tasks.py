@@ -21,6 +21,7 @@ QUERIES = [
     dashboard.customer_table,
     models.kmeans_clusters,
     models.kmeans_from_start_centres,
+    models.nearest_centre,
 ]
 
 
