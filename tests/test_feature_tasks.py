@@ -22,6 +22,7 @@ QUERIES = [
     models.kmeans_clusters,
     models.kmeans_from_start_centres,
     models.nearest_centre,
+    models.scaled_features,
 ]
 
 
