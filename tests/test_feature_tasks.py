@@ -23,6 +23,7 @@ QUERIES = [
     models.kmeans_from_start_centres,
     models.nearest_centre,
     models.scaled_features,
+    models.soft_segments,
 ]
 
 
