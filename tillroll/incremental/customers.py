@@ -20,6 +20,7 @@ from tillroll.operators.customers import (
     with_rfm,
 )
 from tillroll.operators.segments import label
+from tillroll.operators.sizing import small_tasks
 from tillroll.settings import CleaningRules, Settings
 from tillroll.sources import files
 from tillroll.sources.state import CurrentTable, GrowingTable, ids_of
@@ -99,7 +100,8 @@ class StoredTotals:
         done = self.table.last_batch()
         for batch in self.ledger.batches():
             if done < batch <= last:
-                self._fold(self.ledger.read([batch]), batch)
+                with small_tasks(self.ledger.read()):
+                    self._fold(self.ledger.read([batch]), batch)
 
     def _fold(self, lines: DataFrame, batch: int) -> None:
         values = lines.unpivot("CustomerID", list(self.counts.values()), "field", "value").dropna().distinct()

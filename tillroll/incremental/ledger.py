@@ -7,7 +7,8 @@ from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tillroll.functions.periods import day_of, month_of
-from tillroll.operators.cleaning import clean_history, valid_lines
+from tillroll.operators.cleaning import clean_months, valid_lines
+from tillroll.operators.sizing import small_tasks
 from tillroll.settings import CleaningRules
 from tillroll.sources import files
 from tillroll.sources.schemas import CLEAN_COLUMNS, CLEAN_SCHEMA, LINE_COLUMNS
@@ -46,9 +47,15 @@ class Ledger(GrowingTable):
 
     def start_from(self, history: DataFrame) -> None:
         """Store the raw ``history`` as the first batch, unless that has been done."""
-        if HISTORY_BATCH not in self.batches():
-            added = {"first_received_at": F.lit(None).cast("timestamp_ntz"), "month": month_of()}
-            self.append_unseen(clean_history(history, self.rules).withColumns(added), LINE_COLUMNS, HISTORY_BATCH)
+        if HISTORY_BATCH in (stored := self.batches()):
+            return
+        with small_tasks(history):
+            never = F.lit(None).cast("timestamp_ntz").alias("first_received_at")
+            lines = clean_months(history, self.rules).select(*CLEAN_COLUMNS, never, "month")
+            if stored:
+                self.append_unseen(lines, LINE_COLUMNS, HISTORY_BATCH)
+            else:
+                self.append(lines, HISTORY_BATCH, gathered=True)
 
     def add(self, messages: DataFrame, batch: int | None = None) -> int:
         """Store the new clean lines of feed ``messages`` as this batch, or as the next; return its number."""

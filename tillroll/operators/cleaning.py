@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from tillroll.errors import NoDataError
 from tillroll.functions.parsing import is_blank, parse_number, parse_time
+from tillroll.functions.periods import month_of
 from tillroll.functions.rules import is_credit, is_valid_line, reject_reason
-from tillroll.operators.skew import INVOICE, invoices_fit_in_tasks
+from tillroll.operators.skew import INVOICE, SAMPLED_SHARE, gathered_by, invoices_fit_in_tasks
 from tillroll.settings import CleaningRules
 from tillroll.sources.schemas import CLEAN_COLUMNS, LINE_COLUMNS
 
@@ -43,6 +44,16 @@ def clean_lines(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataF
     return valid_lines(raw, rules).select(*LINE_COLUMNS).distinct().select("*", total_price())
 
 
+def _of_known_customers(raw: DataFrame) -> DataFrame:
+    return raw.where(F.isnotnull("InvoiceNo") & ~is_blank("CustomerID"))
+
+
+def _first_copies(lines: DataFrame, *layout: str) -> DataFrame:
+    """Every line once. ``layout`` names any derived columns by which the lines are partitioned already."""
+    copies = Window.partitionBy(F.xxhash64(*INVOICE), *LINE_COLUMNS, *layout).orderBy("InvoiceNo")
+    return lines.withColumn("copy_no", F.row_number().over(copies)).where("copy_no = 1")
+
+
 def _once_each(history: DataFrame, wanted: Column) -> DataFrame:
     """The distinct ``wanted`` lines of known customers in a stored table, if possible partitioned by invoice.
 
@@ -51,12 +62,10 @@ def _once_each(history: DataFrame, wanted: Column) -> DataFrame:
     makes that sort cheap and keeps an invoice's lines together. If one invoice is too large for a
     task, copies are combined where they are read and the lines are spread by all their values.
     """
-    history = history.where(F.isnotnull("InvoiceNo") & ~is_blank("CustomerID"))
+    history = _of_known_customers(history)
     if not invoices_fit_in_tasks(history):
         return type_lines(history).where(wanted).select(*LINE_COLUMNS).distinct()
-    lines = type_lines(history.repartition(*INVOICE)).where(wanted)
-    copies = Window.partitionBy(F.xxhash64(*INVOICE), *LINE_COLUMNS).orderBy("InvoiceNo")
-    return lines.withColumn("copy_no", F.row_number().over(copies)).where("copy_no = 1").select(*LINE_COLUMNS)
+    return _first_copies(type_lines(history.repartition(*INVOICE)).where(wanted)).select(*LINE_COLUMNS)
 
 
 def clean_history(history: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
@@ -64,6 +73,23 @@ def clean_history(history: DataFrame, rules: CleaningRules = CleaningRules()) ->
     return _once_each(history, is_valid_line(rules)).select("*", total_price())
 
 
+def clean_months(history: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
+    """The ``clean_lines`` of a stored table with their ``month``, laid out to be written month by month.
+
+    A repeat has the month of the line it repeats, so one shuffle both gathers the months and brings the
+    repeats together. It takes two only if an invoice is too large for a task.
+    """
+    lines, sampled = (
+        valid_lines(raw, rules).select(*LINE_COLUMNS, month_of().alias("month"))
+        for raw in (history, history.sample(SAMPLED_SHARE, seed=0))
+    )
+    if invoices_fit_in_tasks(_of_known_customers(history)):
+        once = _first_copies(gathered_by(lines, sampled, "month", INVOICE), "task")
+    else:
+        once = lines.distinct().hint("rebalance", "month")
+    return once.select(*LINE_COLUMNS, total_price(), "month")
+
+
 def credit_lines(raw: DataFrame, rules: CleaningRules = CleaningRules()) -> DataFrame:
     """Every line once that cancels a sale."""
     return type_lines(raw).where(is_credit(rules)).select(*CLEAN_COLUMNS).distinct()

@@ -2,6 +2,7 @@
 
 import math
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +13,7 @@ SAMPLED_SHARE = 0.01
 MIN_SIGHTINGS = 20
 # A heavy customer is cut into parts of a fraction of a task's share, since several may meet in one task.
 PARTS_PER_SHARE = 4
+ROWS_PER_TASK = 500_000
 ADVISED_SIZE = "spark.sql.adaptive.advisoryPartitionSizeInBytes"
 
 
@@ -53,6 +55,23 @@ def invoices_fit_in_tasks(raw: DataFrame) -> bool:
     return not total or largest <= max(MIN_SIGHTINGS, total / shuffle_partitions(raw))
 
 
+def gathered_by(rows: DataFrame, sampled: DataFrame, period: str, together: Sequence[str]) -> DataFrame:
+    """Deal the rows to even tasks that each hold few values of a calendar ``period``, and add their ``task``.
+
+    The periods are laid end to end, each as long as it is among the SAMPLED_SHARE of the rows, and that line
+    is cut evenly. A rare period goes to one task. Rows of a period that agree in ``together`` stay together.
+    """
+    sizes = sampled.groupBy(period).count().where(F.col("count") >= MIN_SIGHTINGS).orderBy(period).collect()
+    *starts, total = accumulate((size for _, size in sizes), initial=0)
+    tasks = math.ceil(total / SAMPLED_SHARE / ROWS_PER_TASK) or shuffle_partitions(rows)
+    dealt = (
+        F.when(F.col(period).eqNullSafe(value), F.floor((start + salt(together, size)) * tasks / total))
+        for (value, size), start in zip(sizes, starts, strict=True)
+    )
+    task = F.coalesce(*dealt, salt([period], tasks)).cast("int")
+    return rows.withColumn("task", task).repartitionById(tasks, "task")
+
+
 def join_customers(rows: DataFrame, customers: DataFrame, how: str = "inner") -> DataFrame:
     """Join distinct ``rows`` to their one row in ``customers``: an inner, left, semi or anti join.
 

@@ -16,7 +16,7 @@ from pyspark.sql.types import StructType
 from tillroll.errors import NoDataError
 from tillroll.functions.keys import is_one_of, same_key
 from tillroll.sources import files
-from tillroll.sources.tables import empty_table, write_table
+from tillroll.sources.tables import empty_table, write_gathered, write_table
 
 # Up to this many 64-bit hashes or ids, about a hundred megabytes in memory, are broadcast.
 MAX_BROADCAST_HASHES = 2_000_000
@@ -113,14 +113,18 @@ class GrowingTable:
         holding = [part for part in parts if any(part.first <= batch <= part.last for batch in batches)]
         return self._scan(holding).where(F.col("batch").isin(list(batches))).drop("batch")
 
-    def _write(self, rows: DataFrame, part: _Part) -> None:
-        write_table(rows, f"{self.folder}/{part.name}", self.partition)
+    def _write(self, rows: DataFrame, part: _Part, gathered: bool = False) -> None:
+        write = write_gathered if gathered else write_table
+        write(rows, f"{self.folder}/{part.name}", self.partition)
         files.write_text(self.spark, self._marker(part))
 
-    def append(self, rows: DataFrame, batch: int) -> DataFrame:
-        """Store ``rows`` as this batch unless it is complete already, and return the batch."""
+    def append(self, rows: DataFrame, batch: int, gathered: bool = False) -> DataFrame:
+        """Store ``rows`` as this batch unless it is complete already, and return the batch.
+
+        Rows that come ``gathered`` by partition are not shuffled again.
+        """
         if batch not in self.batches():
-            self._write(rows, _Part(batch, batch, 0))
+            self._write(rows, _Part(batch, batch, 0), gathered)
         self._compact()
         return self.read([batch])
 

@@ -56,19 +56,27 @@ def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
     return spark.range(0).select(*(F.lit(None).cast(field.dataType).alias(field.name) for field in fields))
 
 
+def _gathered(rows: DataFrame, partition: str | None) -> DataFrame:
+    """Unless rows are gathered first, every task writes a file to every partition. Spark splits the large ones."""
+    return rows.hint("rebalance", partition) if partition else rows
+
+
 def _overwrite(rows: DataFrame, path: str, partition: str | None, mode: str) -> DataFrame:
-    # Unless rows are gathered first, every task writes a file to every partition. Spark splits the large ones.
-    writer = (rows.hint("rebalance", partition) if partition else rows).write
-    writer.mode("overwrite").option("partitionOverwriteMode", mode).parquet(path, partitionBy=partition)
+    rows.write.mode("overwrite").option("partitionOverwriteMode", mode).parquet(path, partitionBy=partition)
     written = rows.sparkSession.read.schema(rows.schema).parquet(path)
     return written.select(*rows.columns) if partition else written
 
 
 def write_table(rows: DataFrame, path: str, partition: str | None = None) -> DataFrame:
     """Replace the table at ``path`` with ``rows``, and return it as written."""
+    return _overwrite(_gathered(rows, partition), path, partition, "static")
+
+
+def write_gathered(rows: DataFrame, path: str, partition: str | None) -> DataFrame:
+    """As ``write_table``, without a shuffle, for rows of which each task holds only a few partitions."""
     return _overwrite(rows, path, partition, "static")
 
 
 def replace_partitions(rows: DataFrame, path: str, partition: str) -> DataFrame:
     """Replace the partitions that occur in ``rows``, leave the others as they are, and return the table."""
-    return _overwrite(rows, path, partition, "dynamic")
+    return _overwrite(_gathered(rows, partition), path, partition, "dynamic")
