@@ -24,6 +24,7 @@ QUERIES = [
     models.nearest_centre,
     models.scaled_features,
     models.soft_segments,
+    models.top_customers_per_cluster,
 ]
 
 
