@@ -11,6 +11,7 @@ from tillroll.sources.scratch import materialize
 
 QUERIES = [
     streams.stream_online_clusters,
+    streams.stream_centre_scoring,
 ]
 
 
