@@ -25,6 +25,7 @@ QUERIES = [
     models.scaled_features,
     models.soft_segments,
     models.top_customers_per_cluster,
+    models.feature_drift,
 ]
 
 
