@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from tillroll.errors import IncompleteMartsError
 from tillroll.functions.money import rounded_sum
 from tillroll.operators.cleaning import clean_history
+from tillroll.operators.sizing import small_tasks
 from tillroll.parallel import side_by_side
 from tillroll.plans.sales import Sales
 from tillroll.settings import Settings
@@ -46,7 +47,9 @@ class MartRebuild:
         folder = f"{self.root}/rebuild_lines"
         if files.exists(self.spark, self._marker(folder)):
             return Sales(self.spark.read.schema(CLEAN_SCHEMA).parquet(folder), self.settings)
-        sales = Sales(write_table(clean_history(raw, self.settings.cleaning), folder), self.settings)
+        with small_tasks(raw):
+            lines = write_table(clean_history(raw, self.settings.cleaning), folder)
+        sales = Sales(lines, self.settings)
         files.write_text(self.spark, self._marker(folder))
         return sales
 
