@@ -31,3 +31,12 @@ def test_a_rebuild_spreads_its_lines_its_orders_and_its_revenue_marts(spark, bul
     with configured(spark, ONE_TASK), counting, pytest.raises(ConnectionError):
         marts.mart_rebuild_with_restart(spark, bulky_shop)
     assert len(tasks) == 4 and min(tasks) > 1
+
+
+def test_the_lines_to_reconcile_with_are_cleaned_by_several_tasks(spark, bulky_shop):
+    def stop_at_lines(rows):
+        raise ConnectionError("made-up stop", rows.rdd.getNumPartitions())
+
+    with configured(spark, ONE_TASK), watching_writes(stop_at_lines), pytest.raises(ConnectionError) as stop:
+        marts.mart_reconciliation(spark, bulky_shop)
+    assert stop.value.args[1] > 1

@@ -10,6 +10,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from tillroll.operators.cleaning import clean_history
+from tillroll.operators.sizing import small_tasks
 from tillroll.plans.ingest import CLEAN_TABLE, store_clean_lines
 from tillroll.settings import CleaningRules
 from tillroll.sources import files
@@ -54,7 +55,9 @@ class History:
         """The clean lines for a job that reads them more than once, without the columns it leaves unused."""
         if self._is_current():
             return self._read().drop(*unused)
-        return materialize(clean_history(self.raw(), self.rules).drop(*unused), "clean_lines")
+        raw = self.raw()
+        with small_tasks(raw):
+            return materialize(clean_history(raw, self.rules).drop(*unused), "clean_lines")
 
     def _origin(self) -> str:
         return hashlib.sha256(f"{fingerprint(self.spark, self.path)} {self.rules}".encode()).hexdigest()
