@@ -7,6 +7,7 @@ from tillroll.errors import NoDataError
 from tillroll.functions.parsing import is_blank, parse_number, parse_time
 from tillroll.functions.periods import month_of
 from tillroll.functions.rules import is_credit, is_valid_line, reject_reason
+from tillroll.operators.sizing import small_tasks
 from tillroll.operators.skew import INVOICE, SAMPLED_SHARE, gathered_by, invoices_fit_in_tasks
 from tillroll.settings import CleaningRules
 from tillroll.sources.schemas import CLEAN_COLUMNS, LINE_COLUMNS
@@ -63,7 +64,9 @@ def _once_each(history: DataFrame, wanted: Column) -> DataFrame:
     task, copies are combined where they are read and the lines are spread by all their values.
     """
     history = _of_known_customers(history)
-    if not invoices_fit_in_tasks(history):
+    with small_tasks(history):
+        by_invoice = invoices_fit_in_tasks(history)
+    if not by_invoice:
         return type_lines(history).where(wanted).select(*LINE_COLUMNS).distinct()
     return _first_copies(type_lines(history.repartition(*INVOICE)).where(wanted)).select(*LINE_COLUMNS)
 

@@ -42,17 +42,22 @@ def _fits_one_task(table: DataFrame) -> bool:
     return estimated_bytes(table) <= bytes_setting(table.sparkSession, ADVISED_SIZE)
 
 
+def _groups_fit_in_tasks(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether, by a sample, no ``key`` has more than one task's fair share of the rows, nor over ROWS_PER_TASK."""
+    sizes = rows.sample(SAMPLED_SHARE, seed=0).groupBy(*key).count()
+    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
+    if not total:
+        return True
+    return largest <= max(MIN_SIGHTINGS, min(total / shuffle_partitions(rows), ROWS_PER_TASK * SAMPLED_SHARE))
+
+
 def invoices_fit_in_tasks(raw: DataFrame) -> bool:
-    """Whether the lines can be partitioned by invoice: none has more than one task's fair share of them.
+    """Whether the lines can be partitioned by invoice: none is too long for a task, however long the history.
 
     The sample only chooses between two plans with the same result. Drawing it takes a pass over two
     columns, which pays for Parquet tables and not for CSV files, and is spared for a small table.
     """
-    if _fits_one_task(raw):
-        return True
-    sizes = raw.sample(SAMPLED_SHARE, seed=0).groupBy(*INVOICE).count()
-    largest, total = sizes.agg(F.max("count"), F.sum("count")).first()
-    return not total or largest <= max(MIN_SIGHTINGS, total / shuffle_partitions(raw))
+    return _fits_one_task(raw) or _groups_fit_in_tasks(raw, INVOICE)
 
 
 def gathered_by(rows: DataFrame, sampled: DataFrame, period: str, together: Sequence[str]) -> DataFrame:
