@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import rounded_percent
 from tillroll.operators.customers import RFM, by_spend
 from tillroll.operators.ranking import top_per_group
+from tillroll.operators.sizing import small_tasks
+from tillroll.sources.scratch import materialize
 
 EVERYONE = "All"
 
@@ -47,9 +49,10 @@ def filter_choices(labelled: DataFrame) -> DataFrame:
 
 
 def customer_table(labelled: DataFrame, count: int = 200) -> DataFrame:
-    """The biggest spenders under each choice."""
+    """The biggest spenders under each choice. A task sorts all that it reads, so ``small_tasks`` store them."""
     leaders = top_per_group(_under_each_choice(labelled), "choice", by_spend(), count)
-    return leaders.select("choice", "rank_no", *labelled.columns)
+    with small_tasks(labelled):
+        return materialize(leaders.select("choice", "rank_no", *labelled.columns), "customer_table")
 
 
 def scatter_sample(labelled: DataFrame, count: int = 2000, seed: int = 42) -> DataFrame:
