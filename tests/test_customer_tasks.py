@@ -21,3 +21,11 @@ def test_the_customer_table_is_picked_by_several_tasks(spark):
         table = panels.customer_table(many_customers(spark), 1)
     assert max(tasks, default=1) > 1
     assert_rows(table.select("choice", "monetary"), [("All", COUNT - 1.0), ("Champion", COUNT - 1.0)])
+
+
+def test_the_leaders_of_the_clusters_are_picked_by_several_tasks(spark):
+    tasks = []
+    with configured(spark, ONE_TASK), watching_writes(lambda rows: tasks.append(rows.rdd.getNumPartitions())):
+        leaders = clusters.top_customers_per_cluster(many_customers(spark), 1)
+    assert max(tasks, default=1) > 1
+    assert_rows(leaders.select("cluster", "spend_GBP"), [(0, COUNT - 2.0), (1, COUNT - 1.0)])

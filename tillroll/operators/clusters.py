@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import percent, rounded_mean, rounded_sum
 from tillroll.operators.customers import by_spend
 from tillroll.operators.ranking import top_per_group
+from tillroll.operators.sizing import small_tasks
+from tillroll.sources.scratch import materialize
 
 
 def cluster_profile(clustered: DataFrame) -> DataFrame:
@@ -19,9 +21,11 @@ def cluster_profile(clustered: DataFrame) -> DataFrame:
 
 
 def top_customers_per_cluster(clustered: DataFrame, count: int = 3) -> DataFrame:
-    """The biggest spenders of each cluster, with their segments."""
+    """The biggest spenders of each cluster, with their segments. They are sorted and stored by ``small_tasks``."""
     leaders = top_per_group(clustered, "cluster", by_spend(), count)
-    return leaders.select("cluster", "rank_no", "CustomerID", F.col("monetary").alias("spend_GBP"), "segment")
+    shown = leaders.select("cluster", "rank_no", "CustomerID", F.col("monetary").alias("spend_GBP"), "segment")
+    with small_tasks(clustered):
+        return materialize(shown, "cluster_leaders")
 
 
 def cluster_segment_crosstab(clustered: DataFrame) -> DataFrame:
