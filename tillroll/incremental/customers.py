@@ -104,8 +104,8 @@ class StoredTotals:
                     self._fold(self.ledger.read([batch]), batch)
 
     def _fold(self, lines: DataFrame, batch: int) -> None:
-        values = lines.unpivot("CustomerID", list(self.counts.values()), "field", "value").dropna().distinct()
-        first_seen = self.counted.append_unseen(values.select("*", self.bucket), values.columns, batch)
+        values = lines.unpivot("CustomerID", list(self.counts.values()), "field", "value").dropna()
+        first_seen = self.counted.append_once_each(values.select("*", self.bucket), values.columns, batch)
         counts = {name: (F.col("field") == field).cast("bigint") for name, field in self.counts.items()}
         amounts = line_totals()
         parts = _per_customer(lines, amounts | {"changed_in": F.lit(batch)}).unionByName(

@@ -61,13 +61,10 @@ class Ledger(GrowingTable):
         """Store the new clean lines of feed ``messages`` as this batch, or as the next; return its number."""
         if batch is None:
             batch = max(self.batches(), default=HISTORY_BATCH) + 1
-        lines = (
-            valid_lines(messages, self.rules)
-            .groupBy(*CLEAN_COLUMNS)
-            .agg(F.min("received_at").alias("first_received_at"))
-            .withColumn("month", month_of())
-        )
-        self.append_unseen(lines, LINE_COLUMNS, batch)
+        received = F.col("received_at").alias("first_received_at")
+        lines = valid_lines(messages, self.rules).select(*CLEAN_COLUMNS, received, month_of().alias("month"))
+        with small_tasks(messages):
+            self.append_once_each(lines, LINE_COLUMNS, batch)
         return batch
 
     def merge(self, feed: DataFrame, period: str = "month") -> list[int]:

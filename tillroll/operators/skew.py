@@ -60,20 +60,26 @@ def invoices_fit_in_tasks(raw: DataFrame) -> bool:
     return _fits_one_task(raw) or _groups_fit_in_tasks(raw, INVOICE)
 
 
-def gathered_by(rows: DataFrame, sampled: DataFrame, period: str, together: Sequence[str]) -> DataFrame:
-    """Deal the rows to even tasks that each hold few values of a calendar ``period``, and add their ``task``.
+def worth_gathering(rows: DataFrame, key: Sequence[str]) -> bool:
+    """Whether the rows take several tasks, and can be shuffled with their repeats, since no ``key`` overfills one."""
+    return not _fits_one_task(rows) and _groups_fit_in_tasks(rows, key)
 
-    The periods are laid end to end, each as long as it is among the SAMPLED_SHARE of the rows, and that line
-    is cut evenly. A rare period goes to one task. Rows of a period that agree in ``together`` stay together.
+
+def gathered_by(rows: DataFrame, sampled: DataFrame, partition: str, together: Sequence[str]) -> DataFrame:
+    """Deal the rows to even tasks that each hold few values of ``partition``, and add their ``task``.
+
+    Partitions are calendar periods or a fixed number of buckets. They are laid end to end, each as long as it is
+    among the SAMPLED_SHARE of the rows, and that line is cut evenly. A rare one goes to one task. Rows of a
+    partition that agree in ``together`` stay together.
     """
-    sizes = sampled.groupBy(period).count().where(F.col("count") >= MIN_SIGHTINGS).orderBy(period).collect()
-    *starts, total = accumulate((size for _, size in sizes), initial=0)
+    label = F.xxhash64(partition)
+    sizes = dict(sorted(sampled.groupBy(label).count().where(F.col("count") >= MIN_SIGHTINGS).collect()))
+    *starts, total = accumulate(sizes.values(), initial=0)
     tasks = math.ceil(total / SAMPLED_SHARE / ROWS_PER_TASK) or shuffle_partitions(rows)
-    dealt = (
-        F.when(F.col(period).eqNullSafe(value), F.floor((start + salt(together, size)) * tasks / total))
-        for (value, size), start in zip(sizes, starts, strict=True)
-    )
-    task = F.coalesce(*dealt, salt([period], tasks)).cast("int")
+    labels, *spans = (F.lit(list(numbers)).cast("array<bigint>") for numbers in (sizes, starts, sizes.values()))
+    start, size = (F.try_element_at(F.map_from_arrays(labels, numbers), label) for numbers in spans)
+    dealt = F.floor(F.try_divide((start + salt(together, size)) * tasks, F.lit(total)))
+    task = F.coalesce(dealt, salt([partition], tasks)).cast("int")
     return rows.withColumn("task", task).repartitionById(tasks, "task")
 
 

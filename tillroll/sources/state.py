@@ -15,11 +15,13 @@ from pyspark.sql.types import StructType
 
 from tillroll.errors import NoDataError
 from tillroll.functions.keys import is_one_of, same_key
+from tillroll.operators.skew import SAMPLED_SHARE, gathered_by, worth_gathering
 from tillroll.sources import files
 from tillroll.sources.tables import empty_table, write_gathered, write_table
 
 # Up to this many 64-bit hashes or ids, about a hundred megabytes in memory, are broadcast.
 MAX_BROADCAST_HASHES = 2_000_000
+KEYS_PER_WORD = 8
 
 
 def _with_hash_among(stored: DataFrame, few_rows: DataFrame, key: Sequence[str]) -> DataFrame:
@@ -151,6 +153,43 @@ class GrowingTable:
             rows = rows.alias("new").join(stored.alias("old"), same_key("new", "old", key), "left_anti")
         return self.append(rows, batch)
 
+    def append_once_each(self, rows: DataFrame, key: Sequence[str], batch: int) -> DataFrame:
+        """As ``append_unseen``, for a partitioned table and rows that may repeat. Repeats give their least values.
+
+        For a large batch, one shuffle brings the repeats together, meets the stored rows and gathers the
+        partitions. That takes three if a key is too frequent for a task, since its repeats are combined first.
+        """
+        complete, columns = self.batches(), rows.columns
+        alike = list(dict.fromkeys([*key, self.partition]))
+        least = [F.min(name).alias(name) for name in columns if name not in alike]
+        if batch in complete or not worth_gathering(rows, key):
+            return self.append_unseen(rows.groupBy(*alike).agg(*least) if least else rows.distinct(), key, batch)
+        rivals = rows.withColumn("seen", F.lit(False))
+        if complete:
+            incoming = write_table(rivals, f"{self.folder}/incoming")
+            rivals = incoming.unionByName(self._sifted(incoming, key).withColumn("seen", F.lit(True)))
+        dealt = gathered_by(rivals, rivals.sample(SAMPLED_SHARE, seed=0), self.partition, key)
+        unseen = dealt.groupBy("task", *alike).agg(F.max("seen").alias("seen"), *least).where(~F.col("seen"))
+        return self.append(unseen.select(*columns), batch, gathered=True)
+
+    def _sifted(self, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Every stored row whose ``key`` is among ``rows``, and about a thirtieth of the others in their partitions.
+
+        A Bloom filter gives each key three bits of a 64-bit word. A batch too large for a broadcast's words
+        shares them more densely, which lets more rows through to the exact comparison and loses none.
+        """
+        sizes = self.rows_by_partition(rows)
+        words = max(1, min(MAX_BROADCAST_HASHES, sum(sizes.values()) // KEYS_PER_WORD))
+        key_hash = F.xxhash64(*key)
+        word = F.shiftrightunsigned(key_hash, 18) % words
+        places = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (0, 6, 12))
+        one, two, three = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+        bits = one.bitwiseOR(two).bitwiseOR(three)
+        sieve = rows.groupBy(word.alias("word")).agg(F.bit_or(bits).alias("bits"))
+        sieve = write_table(sieve, f"{self.folder}/sieve")
+        passes = (word == sieve["word"]) & (bits.bitwiseAND(sieve["bits"]) == bits)
+        return self.read().where(is_one_of(self.partition, sizes)).join(F.broadcast(sieve), passes, "left_semi")
+
     def rows_by_partition(self, rows: DataFrame) -> dict[str | int | None, int]:
         """The number of ``rows`` in each partition. Partitions are calendar periods or a fixed number of buckets."""
         return dict(rows.groupBy(self.partition).count().collect())
