@@ -29,3 +29,11 @@ def test_the_leaders_of_the_clusters_are_picked_by_several_tasks(spark):
         leaders = clusters.top_customers_per_cluster(many_customers(spark), 1)
     assert max(tasks, default=1) > 1
     assert_rows(leaders.select("cluster", "spend_GBP"), [(0, COUNT - 2.0), (1, COUNT - 1.0)])
+
+
+def test_the_values_behind_bands_are_sorted_by_several_tasks(spark):
+    tasks, customers = [], many_customers(spark)
+    with configured(spark, ONE_TASK), watching_writes(lambda rows: tasks.append(rows.rdd.getNumPartitions())):
+        bands = distributions.rank_bands(customers, ["monetary"], 2)
+    assert min(tasks) > 1
+    assert_rows(customers.groupBy(bands["monetary"]).count(), [(1, COUNT // 2), (2, COUNT // 2)])

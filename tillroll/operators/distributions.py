@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from tillroll.functions.money import amount_of, rounded_sum
 from tillroll.operators.customers import RFM, by_spend
 from tillroll.operators.ranking import ranked_with_shares, running_sums
+from tillroll.operators.sizing import small_tasks
 
 SCORE_COLUMNS = {"recency": "r_score", "frequency": "f_score", "monetary": "m_score"}
 SCORES = 5
@@ -99,12 +100,13 @@ def rank_bands(customers: DataFrame, metrics: Sequence[str], bands: int) -> dict
     """
     counts = customers.unpivot([], list(metrics), "metric", "value").groupBy("metric", "value").count()
     lower = F.col("reached") - F.col("count")
-    steps = (
-        running_sums(counts, ["value"], {"reached": F.col("count")}, ["metric"])
-        .groupBy("metric", (_quotient(lower * bands, F.col("reached_total")) + 1).alias("band"))
-        .agg(F.min("value").alias("begins"))
-        .collect()
-    )
+    with small_tasks(customers):
+        steps = (
+            running_sums(counts, ["value"], {"reached": F.col("count")}, ["metric"])
+            .groupBy("metric", (_quotient(lower * bands, F.col("reached_total")) + 1).alias("band"))
+            .agg(F.min("value").alias("begins"))
+            .collect()
+        )
 
     def band(metric: str) -> Column:
         reached = [f"if({metric} >= {step.begins!r}D, {step.band}, 1)" for step in steps if step.metric == metric]
