@@ -150,6 +150,16 @@ def test_start_centres_must_be_usable_and_may_be_many(spark):
         nearest_of(2, F.lit(float("nan")))
 
 
+def test_the_customers_of_one_centre_are_not_gathered_in_one_task(spark):
+    values = [f"double(id) AS {name}" for name in MODEL_FEATURES]
+    customers = spark.range(400, numPartitions=4).selectExpr("string(id) AS CustomerID", *values)
+    given = spark.range(1).selectExpr("id AS centre_id", "'only' AS centre_name", *values)
+    with configured(spark, {"spark.sql.autoBroadcastJoinThreshold": -1}):
+        named = nearest_centre(customers, given, Scaling((0.0,) * 7, (1.0,) * 7))
+        tasks = named.groupBy(F.spark_partition_id(), "centre_name").count()
+        assert_rows(tasks, [(task, "only", 100) for task in range(4)])
+
+
 def silhouette(points: np.ndarray, clusters: np.ndarray) -> float:
     scores = []
     for apart, own in zip(distances(points, points), clusters, strict=True):

@@ -99,7 +99,8 @@ def nearest_centre(customers: DataFrame, start_centres: DataFrame, scaling: Scal
     """Give each customer the nearest of ``start_centres``, which are in plain units and do not move."""
     given = _usable(start_centres)
     assigned = assign(scaling.apply(customers), [scaling.standardise(row.plain) for row in given])
-    named = assigned.join(_identities(customers.sparkSession, given), "cluster")
+    # A shuffle by cluster would sort all the customers of one centre in one task.
+    named = assigned.join(F.broadcast(_identities(customers.sparkSession, given)), "cluster")
     return named.select("CustomerID", "centre_id", "centre_name", "sq_distance")
 
 
